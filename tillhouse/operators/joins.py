@@ -1,64 +1,74 @@
-"""Many-to-one joins that spread crowded keys, and the effective-dated lookup built on them."""
+"""Joins that spread crowded keys: many to one, within blocks, and by effective date."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Sequence
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.sizing import (
+    crowded_keys,
+    is_broadcastable,
+    key_hash,
+    reads_little,
+    shuffle_partitions,
+)
 
-ROWS_PER_SLICE = 5_000
-# The only rows ever broadcast by hint. A key outside them holds under 0.1% of the rows.
-MAX_CROWDED_KEYS = 1_000
+# Slices are dealt to partitions by hash, which is only even if each gets several.
+SLICES_PER_PARTITION = 16
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str | Sequence[str],
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row, or a few, per key.
+    """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or a left join type.
 
-    ``how`` is inner, left, left_semi or left_anti. If Spark's size estimate lets it broadcast
-    either side, this is a plain join. Otherwise each crowded key is cut into slices by a hash of
-    ``spread_by``, which should tell the key's rows apart, and its row of ``table`` is repeated
-    per slice. The hash keeps a row in the same slice when a lost task is run again.
+    If ``table`` is too large to broadcast, the keys of ``rows`` are counted first. A crowded key
+    is cut into slices by a hash of ``spread_by``, which should tell its rows apart, and its row of
+    ``table`` is repeated per slice. The hash keeps a row in its slice when a lost task runs again.
+    Spark's adaptive skew handling cannot do this, because ``table`` is usually an aggregate.
+    """
+    on = list(on)
+    crowded = {} if reads_little(rows) or is_broadcastable(table) else crowded_keys(rows, on)
+    if not crowded:
+        return rows.join(table, on, how)
+    wanted = max(crowded.values()) * shuffle_partitions(rows) * SLICES_PER_PARTITION
+    slices = _slices(on, crowded, ceil(wanted))
+    sliced = rows.withColumn("_slice", _own_slice(spread_by, slices))
+    repeated = table.withColumn("_slice", _every_slice(slices))
+    return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
+
+
+def block_join(left: DataFrame, right: DataFrame, block: Sequence[str], row_id: str) -> DataFrame:
+    """The rows that share a block, side by side as the structs ``a`` (left) and ``b`` (right).
+
+    A filter on the result is applied inside the join, so pairs that fail it are never emitted. A
+    crowded block is cut into a grid, and each task compares one slice of either side.
     """
-    keys = _names(on)
-    if is_small(table) or is_small(rows):
-        return rows.join(table, keys, how)
-
-    max_slices = 4 * shuffle_partitions(rows)
-    crowded = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > ROWS_PER_SLICE)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_CROWDED_KEYS)
-        .select(
-            *keys,
-            F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(max_slices)).alias("_slices"),
+    partitions = shuffle_partitions(left)
+    grid = ceil(sqrt(partitions * SLICES_PER_PARTITION))
+
+    def slices_of(rows: DataFrame) -> Column:
+        return _slices(block, crowded_keys(rows, block, cost=lambda count: count * count), grid)
+
+    slices = {"a": slices_of(left)}
+    slices["b"] = slices["a"] if right is left else slices_of(right)
+    cell = [*block, "_slice_a", "_slice_b"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.select(
+            *block,
+            F.struct(*(name for name in rows.columns if name not in block)).alias(own),
+            _own_slice(row_id, slices[own]).alias(f"_slice_{own}"),
+            _every_slice(slices[other]).alias(f"_slice_{other}"),
         )
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    # A null key matches nothing, so those rows may go to any slice.
-    has_null_key = reduce(or_, (F.col(name).isNull() for name in keys))
-    row_slice = F.pmod(
-        F.xxhash64(*_names(spread_by)), F.when(has_null_key, max_slices).otherwise(slices)
-    )
-    sliced = rows.join(crowded, keys, "left").withColumn("_slice", row_slice)
-    repeated = table.join(crowded, keys, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    joined = sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
-    return joined.drop("_slice")
+        # A fixed number: Spark would merge partitions by their bytes, blind to the pairs in them.
+        return placed.repartition(partitions, *cell)
+
+    return in_cells(left, "a", "b").join(in_cells(right, "b", "a"), cell).select(*block, "a", "b")
 
 
 def in_force(day: Column) -> Column:
@@ -72,36 +82,30 @@ def lookup_as_of(
     history: DataFrame,
     key: str,
     day: str,
-    tie_break: Sequence[str],
+    values: Sequence[str],
     *,
     spread_by: str,
 ) -> DataFrame:
-    """Give each row the ``history`` entry in force on its own ``day``, or nulls.
+    """Give each row the ``values`` of the ``history`` entry in force on its own ``day``, or nulls.
 
-    The latest ``effective_from`` wins, then the highest ``tie_break`` values. The choice is made
-    once per key and day, so overlapping entries are never multiplied by the rows of a busy key.
+    The latest ``effective_from`` wins, then the highest ``values``. The choice is made once per
+    key and day, so overlapping entries are never multiplied by the rows of a busy key.
     """
     # Of entries that differ only in their end, the one that lasts longest covers the others.
-    longest = history.groupBy(key, "effective_from", *tie_break).agg(
-        F.when(F.every(F.col("effective_to").isNotNull()), F.max("effective_to")).alias(
-            "effective_to"
-        )
-    )
+    last_end = F.when(F.every(F.col("effective_to").isNotNull()), F.max("effective_to"))
+    longest = history.groupBy(key, "effective_from", *values).agg(last_end.alias("effective_to"))
     candidates = rows.select(key, day).distinct().join(longest, key).where(in_force(F.col(day)))
-    chosen = last_per_key(candidates.drop("effective_to"), [key, day], "effective_from", *tie_break)
+    chosen = last_per_key(candidates.drop("effective_to"), [key, day], "effective_from", *values)
     return lookup(rows, chosen, [key, day], "left", spread_by=spread_by)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+def _slices(keys: Sequence[str], crowded: Collection[int], count: int) -> Column:
+    return F.when(key_hash(keys).isin(*crowded), count).otherwise(1) if crowded else F.lit(1)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _own_slice(row_id: str, slices: Column) -> Column:
+    return F.pmod(F.hash(row_id), slices)
 
 
-def _names(columns: str | Sequence[str]) -> list[str]:
-    return [columns] if isinstance(columns, str) else list(columns)
+def _every_slice(slices: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), slices - 1))

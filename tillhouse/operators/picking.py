@@ -4,55 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HISTOGRAM_BUCKETS = 10_000
-SORTABLE_ROWS = 100_000
+HISTOGRAM_BUCKETS = 4_096
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Keep each key's row with the highest ``order``, which must not be null.
+def newest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Keep each key's row with the highest ``version``. Rows that tie must be copies.
 
-    Rows that tie must be copies. As an aggregate this shrinks a crowded key before the shuffle
-    and reads only the columns that are used later.
+    Spark applies the rank filter before the shuffle too, so a task sends one row per key however
+    often the key repeats. On wide rows this is faster than an aggregate.
     """
-    return _one_per_key(rows, key, F.max_by, order)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(version)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
-    """Keep each key's row with the lowest ``order``; see ``last_per_key``."""
+    """Keep each key's row with the lowest ``order``. Rows that tie must be copies.
+
+    As an aggregate the result is known to have unique keys, which lets Spark drop a left join to
+    it from any query that uses none of its columns.
+    """
     return _one_per_key(rows, key, F.min_by, order)
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """Keep each key's row with the highest ``order``; see ``first_per_key``."""
+    return _one_per_key(rows, key, F.max_by, order)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], pick: Callable[..., Column], order: Sequence[str]
 ) -> DataFrame:
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picked).select(*rows.columns)
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    picked = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row"))
+    return picked.select(*key, "_row.*")
 
 
-def value_at_rank(rows: DataFrame, column: str, rank_for: Callable[[int], int]) -> int | None:
-    """The value of an id column after skipping ``rank_for(row count)`` rows in ascending order.
+def value_at_rank(
+    rows: DataFrame, column: str, weight: str, rank_for: Callable[[int], int]
+) -> int | None:
+    """The id reached by skipping ``rank_for(total weight)`` units of weight in ascending order.
 
-    Sorting to a deep offset would send that many rows of every partition to one task. Instead
-    histograms narrow the range of ids until it holds one id or few enough rows to sort.
+    Sorting to a deep offset would send that many rows of every partition to one task. Instead a
+    few histograms of fixed size narrow the range of ids until it holds just one.
     """
     value = F.col(column)
-    summary = (F.count(value), F.min(value), F.max(value))
-    count, low, high = rows.agg(*summary).first()
-    rank = rank_for(count)
-    if not 0 <= rank < count:
-        return None
-    while count > SORTABLE_ROWS and low < high:
-        width = (high - low) // HISTOGRAM_BUCKETS + 1
-        bucket = F.call_function("div", value - low, F.lit(width))
-        histogram = rows.where(value.between(low, high)).groupBy(bucket).agg(*summary)
-        for _, count, low, high in sorted(histogram.collect()):
-            if rank < count:
-                break
-            rank -= count
-    if low == high:
+    summary = (F.sum(weight), F.min(value), F.max(value))
+    weighted = rows.select(column, weight).where(value.isNotNull()).persist()
+    try:
+        total, low, high = weighted.agg(*summary).first()
+        rank = rank_for(total or 0)
+        if not 0 <= rank < (total or 0):
+            return None
+        while low < high:
+            width = (high - low) // HISTOGRAM_BUCKETS + 1
+            bucket = F.call_function("div", value - low, F.lit(width))
+            histogram = weighted.where(value.between(low, high)).groupBy(bucket).agg(*summary)
+            for _, bucket_weight, low, high in sorted(histogram.collect()):
+                if rank < bucket_weight:
+                    break
+                rank -= bucket_weight
         return low
-    return rows.where(value.between(low, high)).select(value).orderBy(value).offset(rank).first()[0]
+    finally:
+        weighted.unpersist()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.picking import newest_versions
 from tillhouse.schema import ID, INT, require_schema
 from tillhouse.sources.tables import (
     CODE_LISTS,
@@ -75,7 +75,7 @@ class Extracts:
             # Within one pull repeats are copies. Unlike picking a version, this lets a filter on
             # any column reach the scan.
             return rows.select(*table.schema.names).distinct()
-        return last_per_key(rows, table.key, PULL).drop(PULL)
+        return newest_versions(rows, table.key, PULL).drop(PULL)
 
     def delivered(self, name: str) -> DataFrame:
         """Every row as it was delivered, with all versions and repeats."""

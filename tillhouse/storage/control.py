@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.measures import total
-from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.picking import newest_versions
 from tillhouse.schema import BIGINT, ID, INT, TEXT, TIME, fields, literal_rows
 from tillhouse.storage.files import Folder, Journal
 
@@ -85,7 +85,7 @@ class LoadState:
     def read(self) -> DataFrame:
         """One row per table."""
         records = _records(Folder(self.spark, self.path), "*/*.json", LOAD_STATE)
-        return last_per_key(records, ["table_name"], "number").drop("number")
+        return newest_versions(records, ["table_name"], "number").drop("number")
 
     def _journal(self, table_name: str) -> Journal:
         return Journal(self.spark, f"{self.path}/{table_name}")
@@ -133,8 +133,7 @@ class RunLog:
     def read(self) -> DataFrame:
         """One row per run and table. A process that was killed leaves its entry RUNNING."""
         records = _records(self._folder, "*.json", RUN_LOG)
-        staged = records.withColumn("_finished", F.col("finished_at").isNotNull())
-        return last_per_key(staged, ["log_id"], "_finished").drop("_finished")
+        return newest_versions(records, ["log_id"], "finished_at")
 
     def summary(self) -> DataFrame:
         """How many tables each run took on per layer and status, and the rows it wrote."""

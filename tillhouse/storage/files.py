@@ -65,12 +65,12 @@ class Folder:
             self._fs.delete(self._at(name), True)
             raise
 
-    @contextmanager
-    def temporary_subfolder(self, prefix: str = "") -> Iterator[str]:
-        """Like ``new_subfolder``, but what is written lasts only until the application ends."""
-        with self.new_subfolder(prefix) as name:
-            yield name
+    def temporary_subfolder(self, prefix: str = "") -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        name = prefix + uuid4().hex
+        self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
 
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -2,20 +2,23 @@
 
 Only files that hold an affected row are rewritten; the others pass into the next version as they
 are. Tables that take upserts are sorted by their key, and ids rise with time, so a load usually
-rewrites a few recent files. Each function publishes exactly one version.
+rewrites a few recent files. Each function publishes at most one version.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizing import is_broadcastable
 from tillhouse.storage.table import Snapshot, Table
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 Selection = Callable[[DataFrame], DataFrame]
 
@@ -39,25 +42,26 @@ def insert_missing(
         if not stored_keys.isEmpty():
             unseen = table.scan(staged).join(stored_keys, list(key), "left_anti")
             staged = table.stage(unseen, staged.layout)
-    table.amend(base, [staged])
+    if staged.files or not base:
+        table.amend(base, [staged])
     return staged.rows
 
 
-def upsert(table: Table, staged: Snapshot, key: Sequence[str], **properties: object) -> Snapshot:
+def upsert(table: Table, staged: Snapshot, key: Sequence[str]) -> Snapshot:
     """Add the staged rows, which have unique keys, in place of stored rows with the same key."""
     if not staged.files:
-        return append(table, staged, **properties)
-    return replace_keys(table, staged, table.scan(staged).select(*key), **properties)
+        return table.current() or append(table, staged)
+    return replace_keys(table, staged, table.scan(staged).select(*key))
 
 
-def replace_keys(table: Table, staged: Snapshot, keys: DataFrame, **properties: object) -> Snapshot:
+def replace_keys(table: Table, staged: Snapshot, keys: DataFrame) -> Snapshot:
     """Add the staged rows in place of the stored rows that match a row of ``keys``."""
     return _swap(
         table,
         staged,
         outdated=lambda rows: rows.join(keys, keys.columns, "left_semi"),
         kept=lambda rows: rows.join(keys, keys.columns, "left_anti"),
-        properties=properties,
+        keeps_order=is_broadcastable(keys),
     )
 
 
@@ -68,7 +72,7 @@ def replace_where(table: Table, staged: Snapshot, condition: Column) -> Snapshot
         staged,
         outdated=lambda rows: rows.where(condition),
         kept=lambda rows: rows.where(~condition.eqNullSafe(True)),
-        properties={},
+        keeps_order=True,
     )
 
 
@@ -77,46 +81,43 @@ def update(table: Table, condition: Column, values: Mapping[str, Column]) -> int
     base = table.version()
     touched = table.files_holding(base, lambda rows: rows.where(condition))
     if touched:
-        changed = table.scan(base, touched).withColumns(
-            {
-                name: F.when(condition, value.cast(base.schema[name].dataType)).otherwise(
-                    F.col(name)
-                )
-                for name, value in values.items()
-            }
-        )
-        staged = table.stage(changed, base.layout)
+        assignments = {
+            name: F.when(condition, value.cast(base.schema[name].dataType)).otherwise(F.col(name))
+            for name, value in values.items()
+        }
+        changed = table.scan(base, touched).withColumns(assignments)
+        staged = table.stage(changed, base.layout, shuffle=False)
         table.amend(base, [staged], touched, staged.rows)
     return sum(touched.values())
 
 
 def compact(table: Table) -> Snapshot:
-    """Merge the small files of every partition that has more than one."""
+    """Rewrite every partition that is scattered over several writes or split into small files."""
     base = table.version()
-    small = defaultdict(list)
-    for name, size in base.files.items():
-        if size < SMALL_FILE_BYTES:
-            small[tuple(name.split("/")[1:-1])].append(name)
-    crumbs = [name for names in small.values() if len(names) > 1 for name in names]
-    if not crumbs:
+    in_one_folder = table.partition_folders(base)
+    untidy = []
+    for partition, names in base.partitions().items():
+        is_crumbled = len(names) > 1 and mean(map(base.files.get, names)) < SMALL_FILE_BYTES
+        if is_crumbled or partition not in in_one_folder:
+            untidy.extend(names)
+    if not untidy:
         return base
-    rows = table.scan(base, crumbs)
-    is_arranged = base.layout.partition_by or base.layout.sort_by
-    staged = table.stage(rows if is_arranged else rows.hint("rebalance"), base.layout)
-    return table.amend(base, [staged], crumbs, staged.rows)
+    rows, order = table.scan(base, untidy), base.layout.order()
+    tasks = ceil(sum(map(base.files.get, untidy)) / TARGET_FILE_BYTES)
+    spread = rows.repartitionByRange(tasks, *order) if order else rows.coalesce(tasks)
+    staged = table.stage(spread, base.layout, shuffle=False)
+    return table.amend(base, [staged], untidy, staged.rows)
 
 
 def _swap(
-    table: Table,
-    staged: Snapshot,
-    outdated: Selection,
-    kept: Selection,
-    properties: Mapping[str, object],
+    table: Table, staged: Snapshot, outdated: Selection, kept: Selection, keeps_order: bool
 ) -> Snapshot:
+    """Rewrite the files with outdated rows; with no shuffle if ``kept`` leaves rows in place."""
     base = table.current()
     touched = table.files_holding(base, outdated) if base else {}
-    if not touched:
-        return table.amend(base, [staged], **properties)
-    rest = table.stage(kept(table.scan(base, touched)).select(*base.schema.names), base.layout)
-    dropped_rows = rest.rows + sum(touched.values())
-    return table.amend(base, [rest, staged], touched, dropped_rows, **properties)
+    dropped_rows = sum(touched.values())
+    if not touched or dropped_rows == base.rows:
+        return table.amend(base, [staged], touched, dropped_rows)
+    survivors = kept(table.scan(base, touched)).select(*base.schema.names)
+    rest = table.stage(survivors, base.layout, shuffle=not keeps_order)
+    return table.amend(base, [rest, staged], touched, dropped_rows + rest.rows)

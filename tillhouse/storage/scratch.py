@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.sizing import reads_little
 from tillhouse.storage.files import Folder
 
 
@@ -22,8 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/tillhouse-{purpose}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder of our own below the shared one. It is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder("tillhouse-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,8 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike an RDD checkpoint, Parquet
     lets later steps prune columns and gives the planner true sizes.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark))
-    with folder.temporary_subfolder("tillhouse-step-") as name:
-        rows.write.parquet(f"{folder.path}/{name}")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are read several times: materialized, unless computing them again is cheaper."""
+    return rows if reads_little(rows) else materialize(rows)

@@ -8,8 +8,10 @@ time.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +23,7 @@ from tillhouse.schema import literal_rows, require_schema
 from tillhouse.storage.files import Folder, Journal
 
 # Named like a partition, so that Spark reads the files of several writes as one table.
-WRITE_PREFIX = "write_id="
+WRITE_PREFIX = "write_id=w"
 
 
 class MissingTable(LookupError):
@@ -38,18 +40,22 @@ class Layout:
 
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        order = [
+    def order(self) -> list[Column]:
+        return [
             F.desc(name[1:]) if name.startswith("-") else F.asc(name)
             for name in self.partition_by + self.sort_by
         ]
-        return rows.orderBy(*order) if order else rows
 
-    def writer_options(self) -> dict[str, str]:
-        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.bloom_filters}
-        return {**filters, "parquet.bloom.filter.adaptive.enabled": "true"}
+    def arrange(self, rows: DataFrame, shuffle: bool) -> DataFrame:
+        """Sort the rows, either as a whole or within the tasks that already hold them."""
+        order = self.order()
+        if not order:
+            return rows
+        return rows.orderBy(*order) if shuffle else rows.sortWithinPartitions(*order)
+
+
+AS_DELIVERED = Layout()
 
 
 @dataclass(frozen=True)
@@ -68,6 +74,13 @@ class Snapshot:
     def size_bytes(self) -> int:
         return sum(self.files.values())
 
+    def partitions(self) -> dict[str, list[str]]:
+        """The files of each partition, such as 'month=2025-01-01'; just '' without partitions."""
+        partitions = defaultdict(list)
+        for name in self.files:
+            partitions["/".join(name.split("/")[1:-1])].append(name)
+        return dict(partitions)
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str):
@@ -117,17 +130,22 @@ class Table:
             for uri, count in select(rows).groupBy("_file").count().collect()
         }
 
-    def stage(self, rows: DataFrame, layout: Layout = Layout(), **metrics: Column) -> Snapshot:
+    def stage(
+        self,
+        rows: DataFrame,
+        layout: Layout = AS_DELIVERED,
+        shuffle: bool = True,
+        **metrics: Column,
+    ) -> Snapshot:
         """Write rows without publishing them, computing the aggregates ``metrics`` on the way."""
         observation = Observation()
-        observed = layout.arrange(rows).observe(
+        observed = layout.arrange(rows, shuffle).observe(
             observation,
             F.count("*").alias("_rows"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
-        writer = observed.write.options(**layout.writer_options()).partitionBy(*layout.partition_by)
         with self._data.new_subfolder(WRITE_PREFIX) as name:
-            writer.parquet(f"{self._data.path}/{name}")
+            observed.write.partitionBy(*layout.partition_by).parquet(f"{self._data.path}/{name}")
         measured = dict(observation.get)
         count = measured.pop("_rows")
         files = self._files_of(name, layout) if count else {}
@@ -138,7 +156,7 @@ class Table:
         number = self._versions.last_number() + 1
         return self._commit(replace(staged, number=number, properties=properties))
 
-    def overwrite(self, rows: DataFrame, layout: Layout = Layout()) -> Snapshot:
+    def overwrite(self, rows: DataFrame, layout: Layout = AS_DELIVERED) -> Snapshot:
         return self.replace(self.stage(rows, layout))
 
     def amend(
@@ -168,6 +186,10 @@ class Table:
             )
         )
 
+    def truncate(self) -> Snapshot:
+        """Publish a version without rows."""
+        return self.replace(replace(self.version(), files={}, rows=0))
+
     def restore(self, number: int) -> Snapshot:
         """Roll back by publishing an earlier version again. No data is copied."""
         earlier = self.version(number)
@@ -189,14 +211,18 @@ class Table:
         widened = T.StructType([*base.schema, *new])
         return self._commit(replace(base, number=base.number + 1, schema=widened))
 
-    def folder_of(self, snapshot: Snapshot) -> str | None:
-        """The folder that holds exactly the snapshot's files, if one does."""
+    def partition_folders(self, snapshot: Snapshot) -> dict[str, str]:
+        """For each partition whose files are exactly those of one folder, that folder."""
         writes = {name.split("/")[0] for name in snapshot.files}
-        if len(writes) != 1:
-            return None
-        name = writes.pop()
-        is_whole = self._files_of(name, snapshot.layout) == snapshot.files
-        return f"{self._data.path}/{name}" if is_whole else None
+        written = Counter(
+            dirname(name) for write in writes for name in self._files_of(write, snapshot.layout)
+        )
+        folders = {}
+        for partition, names in snapshot.partitions().items():
+            folder = dirname(names[0])
+            if Counter(map(dirname, names)) == {folder: written[folder]}:
+                folders[partition] = f"{self._data.path}/{folder}"
+        return folders
 
     def _files_of(self, write: str, layout: Layout) -> dict[str, int]:
         return self._data.sizes(f"{write}/{'*/' * len(layout.partition_by)}part-*")

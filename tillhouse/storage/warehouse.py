@@ -9,24 +9,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now, wall_clock
 from tillhouse.storage.control import LoadState, RunLog
-from tillhouse.storage.scratch import new_scratch_path
-from tillhouse.storage.table import Layout, Snapshot, Table
+from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.table import AS_DELIVERED, Layout, Snapshot, Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-SERVING, QUALITY, IDENTITY = "serving", "quality", "identity"
+ROLLUPS, SERVING, QUALITY, IDENTITY = "rollups", "serving", "quality", "identity"
+
+# The run id of a self-contained job that loads only once.
+FIRST_RUN = "run_1"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """``catalog_prefix`` keeps apart the databases of several warehouses in one Spark catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog_prefix = catalog_prefix
         self.log = RunLog(spark, f"{self.root}/control/run_log")
         self.load_state = LoadState(spark, f"{self.root}/control/load_state")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder, for one self-contained job."""
-        return cls(spark, new_scratch_path(spark, "warehouse"))
+        """An empty warehouse in the cluster's shared folder that ends with the application."""
+        root = scratch_folder(spark)
+        return cls(spark, root, catalog_prefix=f"scratch_{root[-12:]}_")
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")
@@ -45,7 +52,7 @@ class Warehouse:
         name: str,
         build: Callable[[], DataFrame],
         run_id: str,
-        layout: Layout = Layout(),
+        layout: Layout = AS_DELIVERED,
     ) -> Snapshot:
         """Replace a table whole with freshly stamped rows, as one logged run."""
         with self.log.run(layer, name, run_id) as run:
