@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +17,12 @@ from tillhouse.bronze.loader import (
 )
 from tillhouse.operators.compare import differences, union_all
 from tillhouse.sources.extracts import PULLS, Extracts
-from tillhouse.storage.faults import InjectedFault, with_unwritable_marks
+from tillhouse.storage.faults import expecting_fault, with_unwritable_marks
 from tillhouse.storage.table import Layout
 from tillhouse.storage.warehouse import BRONZE, Warehouse
 
 
-def reference_reload(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_tables_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the ten lookup tables twice and count their rows by lineage: only the last stays."""
     warehouse, names = Warehouse.temporary(spark), tables_loaded_by(Strategy.FULL_RELOAD)
     for run_id in ("run_1", "run_2"):
@@ -111,7 +110,7 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A drill: stop a load between its data and its mark, retry it, and show the run log."""
     warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
     load_table(warehouse, extracts.pull(1), "order_items", "run_1")
-    with suppress(InjectedFault):
+    with expecting_fault():
         load_table(with_unwritable_marks(warehouse), extracts.pull(2), "order_items", "run_2")
     restarted = Warehouse(spark, warehouse.root)
     load_table(restarted, extracts.pull(2), "order_items", "run_2_retry")

@@ -25,6 +25,14 @@ def amount_if(value: str, condition: Column) -> Column:
     return sum_if(value, condition).cast(TOTAL)
 
 
+def net_revenue() -> Column:
+    return amount("line_total").alias("net_revenue")
+
+
+def units() -> Column:
+    return total("qty").alias("units")
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient to two decimals, half away from zero.
 

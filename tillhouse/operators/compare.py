@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import hashlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.functions.measures import total
+
 FINGERPRINT_DIGITS = 10
 
 
@@ -36,24 +40,40 @@ def differences(expected: DataFrame, actual: DataFrame, key: Sequence[str]) -> D
 
 
 def row_hash(columns: Sequence[str]) -> Column:
-    """A hash whose sum over a table of any size is equal for equal rows in any order."""
+    """A 64-bit hash of these values. Two nulls are equal."""
     # xxhash64 skips nulls, so without the flags (null, 1) and (1, null) would look alike.
-    null_flags = [F.isnull(name) for name in columns]
-    return F.xxhash64(*columns, *null_flags).cast("decimal(28,0)")
+    values = [f"`{name}`, `{name}` IS NULL" for name in columns]
+    return F.expr(f"xxhash64({', '.join(values)})")
 
 
-def fingerprint(result: DataFrame) -> DataFrame:
-    """One row with ``row_count`` and the short MD5 ``fingerprint`` of a sorted result.
+def fingerprints(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``result_name``, the ``row_count`` and a short MD5 ``fingerprint`` of the sorted rows.
 
     Any other tool can compute the same figure: values are joined by '|' and rows by line feeds.
-    MD5 reads its text in order, so this is for report-sized results. Use ``row_hash`` for tables.
+    MD5 has to read its text in order, so each result streams through one task. That suits reports,
+    whose size the calendar bounds. To compare tables, add up their ``row_hash`` instead.
     """
-    line = F.concat_ws("|", *(_as_text(field) for field in result.schema))
-    rows = F.sort_array(F.collect_list(F.struct(*result.columns, line.alias("_line"))))
-    digest = F.md5(F.array_join(rows["_line"], "\n"))
-    return result.agg(
-        F.count("*").alias("row_count"),
-        F.left(digest, F.lit(FINGERPRINT_DIGITS)).alias("fingerprint"),
+    return union_all(_fingerprint(name, result) for name, result in results.items())
+
+
+def _fingerprint(name: str, result: DataFrame) -> DataFrame:
+    # Nested, so that it is sent by value and executors need not have this package installed.
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        md5, count = hashlib.md5(usedforsecurity=False), 0
+        for batch in filter(len, batches):
+            md5.update(b"\n" * bool(count) + "\n".join(batch["line"].to_pylist()).encode())
+            count += len(batch)
+        short = md5.hexdigest()[:FINGERPRINT_DIGITS]
+        yield pa.record_batch({"row_count": [count], "fingerprint": [short]})
+
+    line = F.concat_ws("|", *map(_as_text, result.schema)).alias("line")
+    lines = result.repartition(1).sortWithinPartitions(*result.columns).select(line)
+    # A task without rows is never run, so the aggregate supplies the figures of an empty result.
+    of_no_text = hashlib.md5(usedforsecurity=False).hexdigest()[:FINGERPRINT_DIGITS]
+    return lines.mapInArrow(digest, "row_count bigint, fingerprint string").select(
+        F.lit(name).alias("result_name"),
+        total("row_count").alias("row_count"),
+        F.coalesce(F.max("fingerprint"), F.lit(of_no_text)).alias("fingerprint"),
     )
 
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.sizing import (
-    crowded_keys,
+    Workload,
     is_broadcastable,
     key_hash,
+    pairs_per_block,
     reads_little,
+    rows_per_key,
     shuffle_partitions,
 )
+from tillhouse.schema import BIGINT, INT, fields, literal_rows
 
 # Slices are dealt to partitions by hash, which is only even if each gets several.
 SLICES_PER_PARTITION = 16
+MIN_PAIRS_PER_TASK = 50_000
 
 
 def lookup(
@@ -26,49 +30,55 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner or a left join type.
 
-    If ``table`` is too large to broadcast, the keys of ``rows`` are counted first. A crowded key
+    If ``table`` is too large to broadcast, the keys of ``rows`` are probed first. A crowded key
     is cut into slices by a hash of ``spread_by``, which should tell its rows apart, and its row of
     ``table`` is repeated per slice. The hash keeps a row in its slice when a lost task runs again.
     Spark's adaptive skew handling cannot do this, because ``table`` is usually an aggregate.
     """
     on = list(on)
-    crowded = {} if reads_little(rows) or is_broadcastable(table) else crowded_keys(rows, on)
-    if not crowded:
+    is_easy = reads_little(rows) or is_broadcastable(table)
+    workload = Workload() if is_easy else rows_per_key(rows, on, spread_by)
+    if not workload.crowded:
         return rows.join(table, on, how)
-    wanted = max(crowded.values()) * shuffle_partitions(rows) * SLICES_PER_PARTITION
-    slices = _slices(on, crowded, ceil(wanted))
-    sliced = rows.withColumn("_slice", _own_slice(spread_by, slices))
-    repeated = table.withColumn("_slice", _every_slice(slices))
+    partitions = shuffle_partitions(rows)
+    slices = {key.key_hash: _pieces(key, workload, partitions) for key in workload.crowded}
+    sliced = _in_own_slice(rows, on, slices, "_slice", spread_by)
+    repeated = _in_every_slice(table, on, slices, "_slice")
     return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
-def block_join(left: DataFrame, right: DataFrame, block: Sequence[str], row_id: str) -> DataFrame:
+def block_join(
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    row_id: str,
+    workload: Workload | None = None,
+) -> DataFrame:
     """The rows that share a block, side by side as the structs ``a`` (left) and ``b`` (right).
 
     A filter on the result is applied inside the join, so pairs that fail it are never emitted. A
-    crowded block is cut into a grid, and each task compares one slice of either side.
+    crowded block is cut into a grid, and each task compares one slice of either side. Pass the
+    ``workload`` if the pairs per block have been counted already.
     """
-    partitions = shuffle_partitions(left)
-    grid = ceil(sqrt(partitions * SLICES_PER_PARTITION))
-
-    def slices_of(rows: DataFrame) -> Column:
-        return _slices(block, crowded_keys(rows, block, cost=lambda count: count * count), grid)
-
-    slices = {"a": slices_of(left)}
-    slices["b"] = slices["a"] if right is left else slices_of(right)
-    cell = [*block, "_slice_a", "_slice_b"]
-
-    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.select(
-            *block,
-            F.struct(*(name for name in rows.columns if name not in block)).alias(own),
-            _own_slice(row_id, slices[own]).alias(f"_slice_{own}"),
-            _every_slice(slices[other]).alias(f"_slice_{other}"),
-        )
-        # A fixed number: Spark would merge partitions by their bytes, blind to the pairs in them.
-        return placed.repartition(partitions, *cell)
-
-    return in_cells(left, "a", "b").join(in_cells(right, "b", "a"), cell).select(*block, "a", "b")
+    workload = workload or pairs_per_block(left, right, block)
+    # A fixed number: Spark would merge partitions by their bytes, blind to the pairs in them.
+    partitions = min(shuffle_partitions(left), int(workload.total // MIN_PAIRS_PER_TASK) + 1)
+    a, b, cell = packed(left, block, "a"), packed(right, block, "b"), list(block)
+    if workload.crowded:
+        slices_a, slices_b = _grids(workload, partitions)
+        a = _in_own_slice(a, block, slices_a, "_slice_a", f"a.{row_id}")
+        a = _in_every_slice(a, block, slices_b, "_slice_b")
+        b = _in_own_slice(b, block, slices_b, "_slice_b", f"b.{row_id}")
+        b = _in_every_slice(b, block, slices_a, "_slice_a")
+        cell += ["_slice_a", "_slice_b"]
+    pairs = a.repartition(partitions, *cell).join(b.repartition(partitions, *cell), cell)
+    return pairs.select(*block, "a", "b")
+
+
+def packed(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
+    """The block columns, and all others in one struct."""
+    others = (column for column in rows.columns if column not in block)
+    return rows.select(*block, F.struct(*others).alias(name))
 
 
 def in_force(day: Column) -> Column:
@@ -99,13 +109,37 @@ def lookup_as_of(
     return lookup(rows, chosen, [key, day], "left", spread_by=spread_by)
 
 
-def _slices(keys: Sequence[str], crowded: Collection[int], count: int) -> Column:
-    return F.when(key_hash(keys).isin(*crowded), count).otherwise(1) if crowded else F.lit(1)
+def _pieces(key: Row, workload: Workload, partitions: int) -> int:
+    return ceil(key.cost / workload.total * partitions * SLICES_PER_PARTITION)
+
 
+def _grids(workload: Workload, partitions: int) -> tuple[dict[int, int], dict[int, int]]:
+    """The slices of each crowded block's two sides. Square cells repeat the fewest rows."""
+    left, right = {}, {}
+    for block in workload.crowded:
+        cells = _pieces(block, workload, partitions)
+        left[block.key_hash] = min(cells, ceil(sqrt(cells * block.left / max(block.right, 1))) or 1)
+        right[block.key_hash] = ceil(cells / left[block.key_hash])
+    return left, right
 
-def _own_slice(row_id: str, slices: Column) -> Column:
-    return F.pmod(F.hash(row_id), slices)
+
+def _in_own_slice(
+    rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int], name: str, row_id: str
+) -> DataFrame:
+    return _with_slice_count(rows, keys, slices, name).withColumn(name, F.pmod(F.hash(row_id), name))
+
+
+def _in_every_slice(
+    rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int], name: str
+) -> DataFrame:
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    return _with_slice_count(rows, keys, slices, name).withColumn(name, every_slice)
 
 
-def _every_slice(slices: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), slices - 1))
+def _with_slice_count(
+    rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int], name: str
+) -> DataFrame:
+    # Safe to broadcast: a workload has fewer crowded keys than twice the shuffle partitions.
+    counts = literal_rows(rows.sparkSession, fields(key_hash=BIGINT, **{name: INT}), slices.items())
+    counted = rows.select("*", key_hash(keys)).join(F.broadcast(counts), "key_hash", "left")
+    return counted.fillna({name: 1}).drop("key_hash")

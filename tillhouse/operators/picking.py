@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import materialize
+
 HISTOGRAM_BUCKETS = 4_096
 
 
@@ -52,20 +54,18 @@ def value_at_rank(
     """
     value = F.col(column)
     summary = (F.sum(weight), F.min(value), F.max(value))
-    weighted = rows.select(column, weight).where(value.isNotNull()).persist()
-    try:
-        total, low, high = weighted.agg(*summary).first()
-        rank = rank_for(total or 0)
-        if not 0 <= rank < (total or 0):
-            return None
-        while low < high:
-            width = (high - low) // HISTOGRAM_BUCKETS + 1
-            bucket = F.call_function("div", value - low, F.lit(width))
-            histogram = weighted.where(value.between(low, high)).groupBy(bucket).agg(*summary)
-            for _, bucket_weight, low, high in sorted(histogram.collect()):
-                if rank < bucket_weight:
-                    break
-                rank -= bucket_weight
-        return low
-    finally:
-        weighted.unpersist()
+    weighted = materialize(rows.select(column, weight).where(value.isNotNull()))
+    total, low, high = weighted.agg(*summary).first()
+    rank = rank_for(total or 0)
+    if not 0 <= rank < (total or 0):
+        return None
+    while low < high:
+        width = (high - low) // HISTOGRAM_BUCKETS + 1
+        bucket = F.call_function("div", value - low, F.lit(width))
+        histogram = weighted.where(value.between(low, high)).groupBy(bucket).agg(*summary)
+        for _, bucket_weight, bucket_low, bucket_high in sorted(histogram.collect()):
+            if rank < bucket_weight:
+                low, high = bucket_low, bucket_high
+                break
+            rank -= bucket_weight
+    return low

@@ -1,4 +1,4 @@
-"""An exact join of sets by Jaccard similarity that does not compare all with all."""
+"""Grouping sets by Jaccard similarity, exactly and without comparing all with all."""
 
 from __future__ import annotations
 
@@ -8,15 +8,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import block_join, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.linking import links_in_blocks
 from tillhouse.storage.scratch import materialize
 
 
-def similar_sets(sets: DataFrame, within: Sequence[str], threshold: Fraction) -> DataFrame:
-    """The ids ``a`` and ``b`` of sets that share at least ``threshold`` of their joint items.
+def similar_set_links(sets: DataFrame, within: Sequence[str], threshold: Fraction) -> DataFrame:
+    """Ids ``a`` and ``b`` that connect all sets sharing ``threshold`` of their joint items.
 
     ``sets`` has a unique ``id``, an array ``items`` without repeats, and the columns ``within``
-    that both sets must agree on. A pair may come more than once.
+    that both sets must agree on. A link may come more than once.
 
     With each set sorted from its rarest item on, two similar sets must meet among their first few
     items (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Only those items become blocks, so a
@@ -35,12 +36,8 @@ def similar_sets(sets: DataFrame, within: Sequence[str], threshold: Fraction) ->
     size_a, size_b = F.size("a.items"), F.size("b.items")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
     common = F.size(F.array_intersect("a.items", "b.items"))
-    joint = size_a + size_b - common
-    return (
-        block_join(smaller, larger, [*within, "item"], "id")
-        .where(in_order & (common * threshold.denominator >= joint * threshold.numerator))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    )
+    is_similar = common * threshold.denominator >= (size_a + size_b - common) * threshold.numerator
+    return links_in_blocks(smaller, larger, [*within, "item"], is_similar, in_order)
 
 
 def _rarest_first(sets: DataFrame, within: Sequence[str]) -> DataFrame:

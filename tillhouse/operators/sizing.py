@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Below this many rows, or pairs of rows, a key is too cheap to be worth splitting.
-MIN_CROWDED_COST = 5_000
+MIN_CROWDED_ROWS = 2_000
+MIN_CROWDED_PAIRS = 50_000
+# So much input per shuffle partition shows every key that would overfill one.
+PROBE_BYTES_PER_PARTITION = 128 * 1024
+
+
+@dataclass(frozen=True)
+class Workload:
+    """The work that a join causes, and the keys that take over half a partition's fair share.
+
+    A crowded key has its ``key_hash`` and its ``cost``. The costs add up to at most ``total``, so
+    there are fewer such keys than twice the shuffle partitions, whatever the size of the data.
+    """
+
+    total: float = 0
+    crowded: Sequence[Row] = ()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,32 +38,52 @@ def is_broadcastable(rows: DataFrame) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all inputs together are so small that neither skew nor reading twice matters."""
-    leaves = _plan(rows).collectLeaves()
-    sizes = (_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
-    return sum(sizes) <= _broadcast_threshold(rows)
+    return _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys)
+    return F.xxhash64(*keys).alias("key_hash")
 
 
-def crowded_keys(
-    rows: DataFrame, keys: Sequence[str], cost: Callable[[Column], Column] = lambda count: count
-) -> dict[int, float]:
-    """Each ``key_hash`` that takes over half a partition's fair share, with its part of the cost.
+def rows_per_key(rows: DataFrame, keys: Sequence[str], row_id: str) -> Workload:
+    """Estimate how the rows spread over their keys. This steers partitioning, never a result.
 
-    ``cost`` turns a key's row count into the work it causes. The parts add up to at most 1, so
-    there are fewer such keys than twice the shuffle partitions, whatever the size of the data.
+    The estimate probes rows by a hash of ``row_id``. Unlike a random sample, Spark can apply that
+    at the scan, before any shuffle that picks the newest version of each row.
     """
-    count = F.count("*").cast("double")
-    costs = rows.groupBy(key_hash(keys).alias("hash")).agg(cost(count).alias("cost"))
-    part = F.col("cost") / costs.select(F.sum("cost")).scalar()
-    crowded = (
-        costs.where(F.col("cost") > MIN_CROWDED_COST)
-        .select("hash", part.alias("part"))
-        .where(F.col("part") > 0.5 / shuffle_partitions(rows))
+    probe_bytes = PROBE_BYTES_PER_PARTITION * shuffle_partitions(rows)
+    fraction = probe_bytes / max(_input_bytes(rows), probe_bytes)
+    probe = rows.where(F.abs(F.xxhash64(row_id) / 2.0**63) <= fraction)
+    costs = probe.groupBy(key_hash(keys)).agg((F.count("*") / fraction).alias("cost"))
+    return _workload(costs, MIN_CROWDED_ROWS)
+
+
+def pairs_per_block(left: DataFrame, right: DataFrame, block: Sequence[str]) -> Workload:
+    """Count the pairs in each block. A crowded one also has its ``left`` and ``right`` rows."""
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        sides = (F.lit(rows is left).alias("left"), F.lit(rows is right).alias("right"))
+        return rows.select(key_hash(block), *sides)
+
+    members = tagged(left) if right is left else tagged(left).union(tagged(right))
+    sizes = members.groupBy("key_hash").agg(
+        *(F.count_if(side).cast("double").alias(side) for side in ("left", "right"))
     )
-    return dict(crowded.collect())
+    cost = F.col("left") * F.col("right") + F.col("left") + F.col("right")
+    return _workload(sizes.withColumn("cost", cost), MIN_CROWDED_PAIRS)
+
+
+def _workload(costs: DataFrame, min_crowded_cost: int) -> Workload:
+    total, highest = costs.agg(F.sum("cost"), F.max("cost")).first()
+    if not total:
+        return Workload()
+    limit = max(min_crowded_cost, total / shuffle_partitions(costs) / 2)
+    return Workload(total, costs.where(F.col("cost") > limit).collect() if highest > limit else ())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = _plan(rows).collectLeaves()
+    return sum(_estimated_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
 def _plan(rows: DataFrame):

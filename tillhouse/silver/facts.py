@@ -61,6 +61,8 @@ FACT_CART_ITEMS = fields(
     updated_at=TIME,
 )
 
+# What reports add up over order lines. Unit prices and rates are never summed.
+ORDER_MEASURES = ("qty", "line_taxable", "discount_line", "gst_line_total", "line_total")
 # The columns that are the same on all lines of an order, or of a cart.
 ORDER_HEADER = ("order_datetime", "order_status", "channel", "customer_id")
 CART_HEADER = (
@@ -97,11 +99,26 @@ def cart_headers(carts: DataFrame) -> DataFrame:
     return carts.withColumnsRenamed(renamed).select("cart_id", *CART_HEADER)
 
 
+def order_totals(items: DataFrame, orders: DataFrame, *header: str) -> DataFrame:
+    """One row per order with lines: its id, status, these header columns and its line sums.
+
+    Lines are added up before they meet their header. That shuffles a row per order instead of a
+    row per line, and no order is ever too large for the join.
+    """
+    headers = orders.select("order_id", "order_status", *header)
+    return headers.join(sum_order_lines(items, "order_id"), "order_id")
+
+
+def cart_totals(items: DataFrame, carts: DataFrame, *header: str) -> DataFrame:
+    """One row per cart with lines, made like ``order_totals``."""
+    headers = cart_headers(carts).select("cart_id", "cart_status", *header)
+    return headers.join(sum_cart_lines(items, "cart_id"), "cart_id")
+
+
 def sum_order_lines(lines: DataFrame, *key: str) -> DataFrame:
     """Add up order lines. The sums keep the names of the line columns; ``lines`` counts them."""
-    additive = ("qty", "line_taxable", "discount_line", "gst_line_total", "line_total")
     return lines.groupBy(*key).agg(
-        F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in additive)
+        F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ORDER_MEASURES)
     )
 
 

@@ -9,7 +9,9 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.rules import cart_line_value
 from tillhouse.parallel import run_all
 from tillhouse.silver import dimensions, facts
 from tillhouse.sources.extracts import Extracts
@@ -33,6 +35,7 @@ STAR_TABLES = {
         ("variant_attribute_values", "attributes", "attribute_values"),
     ),
 }
+STAR_INPUTS = tuple(dict.fromkeys(name for _, inputs in STAR_TABLES.values() for name in inputs))
 # The self-contained jobs look up tax as of a fixed day, so that their results don't age.
 REPORTING_DAY = date(2026, 1, 31)
 
@@ -51,14 +54,16 @@ class Star(Protocol):
     def carts(self, *header: str) -> DataFrame:
         """One row per cart with lines: its id, status, these header columns and line sums."""
 
+    def order_sums(self, *header: str) -> DataFrame:
+        """Like ``orders``, but in any number of rows per order, for questions that only add up."""
+
+    def cart_sums(self, *header: str) -> DataFrame:
+        """Like ``carts``, but in any number of rows per cart, for questions that only add up."""
+
 
 @dataclass(frozen=True)
 class DerivedStar:
-    """Computes what is asked for from the source, and stores nothing.
-
-    Totals are added up before they meet their headers. That shuffles a row per order instead of a
-    row per line, and no order or cart is ever too large for the join.
-    """
+    """Computes what is asked for from the source, and stores nothing."""
 
     source: Source
     as_of: date = field(default_factory=date.today)
@@ -73,14 +78,15 @@ class DerivedStar:
         return build(*map(self.source.read, inputs), **parameters)
 
     def orders(self, *header: str) -> DataFrame:
-        headers = self.source.read("shop_orders").select("order_id", "order_status", *header)
-        totals = facts.sum_order_lines(self.source.read("order_items"), "order_id")
-        return headers.join(totals, "order_id")
+        read = self.source.read
+        return facts.order_totals(read("order_items"), read("shop_orders"), *header)
 
     def carts(self, *header: str) -> DataFrame:
-        headers = facts.cart_headers(self.source.read("carts"))
-        totals = facts.sum_cart_lines(self.source.read("cart_items"), "cart_id")
-        return headers.select("cart_id", "cart_status", *header).join(totals, "cart_id")
+        read = self.source.read
+        return facts.cart_totals(read("cart_items"), read("carts"), *header)
+
+    order_sums = orders
+    cart_sums = carts
 
 
 @dataclass(frozen=True)
@@ -105,6 +111,15 @@ class StoredStar:
         lines = self.table("fact_cart_items")
         return facts.sum_cart_lines(lines, "cart_id", "cart_status", *header)
 
+    def order_sums(self, *header: str) -> DataFrame:
+        return self.table("fact_order_items").select(
+            "order_id", "order_status", *header, F.lit(1).alias("lines"), *facts.ORDER_MEASURES
+        )
+
+    def cart_sums(self, *header: str) -> DataFrame:
+        measures = (F.lit(1).alias("lines"), "qty", cart_line_value().alias("value"))
+        return self.table("fact_cart_items").select("cart_id", "cart_status", *header, *measures)
+
 
 def store_star(
     warehouse: Warehouse, star: Star, run_id: str, names: Sequence[str] = tuple(STAR_TABLES)

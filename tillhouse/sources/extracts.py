@@ -25,8 +25,9 @@ from tillhouse.sources.tables import (
 )
 
 PULL = "extract_no"
+HISTORY = 1
 # The history and the two increments that the self-contained jobs play through.
-PULLS = (1, 2, 3)
+PULLS = (HISTORY, 2, 3)
 STEWARD_LABEL = "reviewed_person_id"
 DELIVERED_WHOLE = (CODE_LISTS.name, PRODUCT_TAX_PROFILES.name, VARIANT_ATTRIBUTE_VALUES.name)
 
@@ -82,11 +83,10 @@ class Extracts:
         rows = self.spark.read.schema(delivered_schema(name)).parquet(self._path(name))
         return self._in_pulls(name, rows)
 
-    def stream(self, name: str, max_files_per_block: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_block: int = 1_000) -> DataFrame:
         """The delivered rows as a stream that picks up every new file of the table."""
         reader = self.spark.readStream.schema(delivered_schema(name))
-        if max_files_per_block:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_block)
+        reader = reader.option("maxFilesPerTrigger", files_per_block)
         # A file stream refuses a plain file, but as a glob the path may be a file or a folder.
         rows = reader.parquet(f"{self.folder.rstrip('/')}/{{{name}.parquet}}")
         return self._in_pulls(name, rows)

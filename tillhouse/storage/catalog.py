@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from posixpath import dirname
 from urllib.parse import unquote
 
 from tillhouse.storage.merge import compact
+from tillhouse.storage.table import WRITE_PREFIX
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -18,7 +20,7 @@ def register(warehouse: Warehouse, layer: str, name: str) -> str:
     spark, table = warehouse.spark, warehouse.table(layer, name)
     version = compact(table)
     folders = table.partition_folders(version)
-    database = f"`{warehouse.catalog_prefix}{layer}`"
+    database = _database(warehouse, layer)
     full_name = f"{database}.`{name}`"
     home = f"{warehouse.root}/control/catalog/{layer}"
 
@@ -44,6 +46,22 @@ def register(warehouse: Warehouse, layer: str, name: str) -> str:
     return full_name
 
 
+def follow(warehouse: Warehouse, layer: str, name: str) -> None:
+    """Point the partitions of a registered table at its current version; statistics stay."""
+    spark, table = warehouse.spark, warehouse.table(layer, name)
+    full_name = f"{_database(warehouse, layer)}.`{name}`"
+    if not spark.catalog.tableExists(full_name):
+        return
+    folders = table.partition_folders(compact(table))
+    registered = {unquote(dirname(path)) for path in spark.table(full_name).inputFiles()}
+    for partition, folder in folders.items():
+        if not any(path.endswith(folder[folder.rindex(WRITE_PREFIX) :]) for path in registered):
+            spark.sql(
+                f"ALTER TABLE {full_name} PARTITION ({_partition_values(partition)}) "
+                f"SET LOCATION {_quoted(folder)}"
+            )
+
+
 def refresh_statistics(warehouse: Warehouse, full_name: str, columns: Sequence[str]) -> None:
     """Record a registered table's size and the distribution of its join and filter columns."""
     warehouse.spark.sql(
@@ -51,6 +69,10 @@ def refresh_statistics(warehouse: Warehouse, full_name: str, columns: Sequence[s
     )
 
 
+def _database(warehouse: Warehouse, layer: str) -> str:
+    return f"`{warehouse.catalog_prefix}{layer}`"
+
+
 def _partition_values(partition: str) -> str:
     pairs = (level.split("=", 1) for level in partition.split("/"))
     return ", ".join(f"{column} = {_quoted(unquote(value))}" for column, value in pairs)

@@ -6,6 +6,7 @@ side never write to the same file. Both tables are queried as DataFrames.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -22,6 +23,8 @@ from tillhouse.operators.picking import newest_versions
 from tillhouse.schema import BIGINT, ID, INT, TEXT, TIME, fields, literal_rows
 from tillhouse.storage.files import Folder, Journal
 
+logger = logging.getLogger(__name__)
+
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 MAX_ERROR_CHARACTERS = 2_000
 
@@ -109,6 +112,11 @@ class Run:
     details: dict[str, float | None] = field(default_factory=dict)
     error_message: str | None = None
 
+    def describe(self) -> str:
+        figures = {"rows_written": self.rows_written, **self.details}
+        listed = ", ".join(f"{name}={value}" for name, value in figures.items())
+        return f"{self.run_id} {self.layer}.{self.table_name} {self.status}: {listed}"
+
 
 class RunLog:
     def __init__(self, spark: SparkSession, path: str):
@@ -129,6 +137,7 @@ class RunLog:
         finally:
             entry.finished_at = utc_now()
             self._folder.write_record(f"{entry.log_id}-finished.json", asdict(entry))
+            logger.info("%s", entry.describe())
 
     def read(self) -> DataFrame:
         """One row per run and table. A process that was killed leaves its entry RUNNING."""

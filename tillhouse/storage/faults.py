@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from tillhouse.parallel import JobsFailed
 from tillhouse.storage.control import LoadState
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
@@ -11,6 +15,18 @@ class InjectedFault(RuntimeError):
     """A failure that a drill asked for."""
 
 
+@contextmanager
+def expecting_fault() -> Iterator[None]:
+    """Go on after the injected fault. Any other failure is real, and is raised."""
+    try:
+        yield
+    except InjectedFault:
+        return
+    except JobsFailed as failure:
+        if not all(isinstance(error, InjectedFault) for error in failure.errors.values()):
+            raise
+
+
 def with_unwritable_marks(warehouse: Warehouse) -> Warehouse:
     """The same warehouse, where a load stops after storing its data and before saving its mark."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_now, wall_clock
@@ -61,9 +61,17 @@ class Warehouse:
         return version
 
 
+def stamp(run_id: str) -> dict[str, Column]:
+    """The columns that record on each derived row when and by which run it was written."""
+    return {"_loaded_at": wall_clock(utc_now()), "_batch_id": F.lit(run_id)}
+
+
 def stamped(rows: DataFrame, run_id: str) -> DataFrame:
-    """Record on each derived row when and by which run it was written."""
-    return rows.withColumns({"_loaded_at": wall_clock(utc_now()), "_batch_id": F.lit(run_id)})
+    return rows.withColumns(stamp(run_id))
+
+
+def written_by(run_id: str) -> Column:
+    return F.col("_batch_id").eqNullSafe(run_id)
 
 
 def business_columns(rows: DataFrame) -> DataFrame:
