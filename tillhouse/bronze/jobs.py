@@ -73,7 +73,7 @@ def cart_items_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     """The raw products and variants in one list, each table loaded by its own id mark."""
-    warehouse = _play_pulls(spark, folder, ["products", "product_variants"])
+    warehouse = play_pulls(spark, folder, ["products", "product_variants"])
 
     def listed(name: str, row_id: str, label: str) -> DataFrame:
         return _stored(warehouse, name).select(
@@ -93,7 +93,7 @@ def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_all(spark: SparkSession, folder: str) -> DataFrame:
     """Load all raw tables from every pull, and show from the control tables how the marks moved."""
-    warehouse = _play_pulls(spark, folder)
+    warehouse = play_pulls(spark, folder)
     strategies = warehouse.load_state.read().select("table_name", "watermark_type")
     marked_runs = warehouse.log.read().where(F.col("mark").isNotNull())
     return marked_runs.join(strategies, "table_name").select(
@@ -128,7 +128,7 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def reset_and_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The cart lines that loading by mark had missed or left stale, as a backfill repairs them."""
     name = "cart_items"
-    warehouse = _play_pulls(spark, folder, [name])
+    warehouse = play_pulls(spark, folder, [name])
     before = warehouse.read(BRONZE, name)
     reset_table(warehouse, name, "reset")
     load_table(warehouse, Extracts(spark, folder), name, "backfill")
@@ -156,7 +156,8 @@ def lineage_migration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _play_pulls(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Warehouse:
+def play_pulls(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Warehouse:
+    """A temporary warehouse whose named raw tables, or all, were loaded from each pull in turn."""
     warehouse = Warehouse.temporary(spark)
     for pull in PULLS:
         load_tables(warehouse, Extracts(spark, folder).pull(pull), f"run_{pull}", names)
@@ -164,7 +165,7 @@ def _play_pulls(spark: SparkSession, folder: str, names: Sequence[str] | None =
 
 
 def _loaded(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return _stored(_play_pulls(spark, folder, [name]), name)
+    return _stored(play_pulls(spark, folder, [name]), name)
 
 
 def _stored(warehouse: Warehouse, name: str) -> DataFrame:

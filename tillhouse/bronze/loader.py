@@ -78,7 +78,7 @@ def load_table(warehouse: Warehouse, source: Source, name: str, run_id: str) ->
         table = warehouse.table(BRONZE, name)
         run.mark = warehouse.load_state.seed(name, strategy, _first_mark(name))
         is_new = _above(name, run.mark)
-        rows = _flags_as_booleans(name, source.read(name).where(is_new))
+        rows = flags_as_booleans(name, source.read(name).where(is_new))
         staged = _stage(table, name, with_lineage(rows, run_id))
         run.rows_extracted = staged.rows
         run.rows_written = _publish(table, name, staged, is_new)
@@ -101,6 +101,11 @@ def reset_table(warehouse: Warehouse, name: str, run_id: str) -> None:
         run.table_rows = warehouse.table(BRONZE, name).truncate().rows
 
 
+def flags_as_booleans(name: str, rows: DataFrame) -> DataFrame:
+    """The one change that the raw layer makes to a value. A null stays null."""
+    return rows.withColumns({flag: F.col(flag).cast("boolean") for flag in TABLES[name].flags})
+
+
 def _first_mark(name: str) -> Mark | None:
     zeros = (0,) * len(TABLES[name].key)
     first = {Strategy.ID_MARK: Mark(None, zeros), Strategy.TIME_MARK: Mark(EPOCH, zeros)}
@@ -125,10 +130,6 @@ def _above(name: str, mark: Mark | None) -> Column:
     return condition
 
 
-def _flags_as_booleans(name: str, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({flag: F.col(flag).cast("boolean") for flag in TABLES[name].flags})
-
-
 def _stage(table: Table, name: str, rows: DataFrame) -> Snapshot:
     """Write the rows and find their greatest mark in the same pass: the source is read once."""
     takes_upserts = STRATEGIES[name] in (Strategy.UPSERT, Strategy.TIME_MARK)

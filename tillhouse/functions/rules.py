@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Status values as the shop's database spells them. Others occur and are compared exactly.
+# The usual values as the shop's database spells them. Others occur and are compared exactly.
 CANCELLED, RETURNED, DELIVERED = "CANCELLED", "RETURNED", "DELIVERED"
+ORDER_STATUSES = ("PLACED", "SHIPPED", DELIVERED, CANCELLED, RETURNED)
 CART_STATUSES = ("ACTIVE", "ABANDONED", "CONVERTED", "EXPIRED")
 PAYMENT_STATUSES = ("SUCCESS", "FAILED", "PENDING", "REFUNDED")
+CHANNELS = ("MOBILE_APP", "WEB", "MARKETPLACE", "KIOSK")
+PAYMENT_METHODS = ("UPI", "CARD", "COD", "WALLET", "NETBANKING")
 
 
 def is_valid_order() -> Column:

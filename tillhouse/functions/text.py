@@ -21,15 +21,16 @@ def composed(text: Column) -> Column:
 
 def clean_text(column: str) -> Column:
     """Lower-case words with single spaces between them, or null without any. Accents stay."""
-    spaced = F.regexp_replace(F.lower(composed(F.col(column))), NON_WORD, " ")
-    return F.regexp_substr(F.trim(spaced), F.lit(".+"))
+    return _trimmed(_words(column, " "))
 
 
 def clean_address(column: str) -> Column:
-    address = clean_text(column)
+    """Like ``clean_text``, with the usual abbreviations spelled out."""
+    # With a space of its own on either side of every word, whole words need no pattern to match.
+    address = F.concat(F.lit(" "), _words(column, "  "), F.lit(" "))
     for short, full in ADDRESS_ABBREVIATIONS.items():
-        address = F.regexp_replace(address, f"(?<![^ ]){short}(?![^ ])", full)
-    return address
+        address = F.replace(address, F.lit(f" {short} "), F.lit(f" {full} "))
+    return _trimmed(F.replace(address, F.lit("  "), F.lit(" ")))
 
 
 def word_set(column: str) -> Column:
@@ -56,3 +57,11 @@ def clean_phone(column: str) -> Column:
 def clean_pincode(column: str) -> Column:
     """The postal code, if it is exactly six digits."""
     return F.regexp_substr(column, F.lit(r"\A[0-9]{6}\z"))
+
+
+def _words(column: str, separator: str) -> Column:
+    return F.regexp_replace(F.lower(composed(F.col(column))), NON_WORD, separator)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.nullif(F.trim(text), F.lit(""))

@@ -92,6 +92,13 @@ def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str)
         run.rows_written, run.table_rows = staged.rows, version.rows
 
 
+UPDATES = {
+    "dim_customer": update_dim_customer,
+    "fact_cart_items": update_fact_cart_items,
+    "daily_sales_summary": update_daily_sales,
+}
+
+
 def _days_of(order_ids: DataFrame, source: Source) -> DataFrame:
     with_lines = source.read("order_items").select("order_id").distinct()
     touched = with_lines.join(order_ids, "order_id", "left_semi")

@@ -46,12 +46,30 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(values)})")
 
 
+def same_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One row with both tables' row counts, and whether they hold the ``same`` rows in any order.
+
+    Equal rows cancel out in an exclusive or of their hashes, so nothing is shuffled. Since repeats
+    within one table would cancel too, a part of the hash, too short to overflow, is also summed.
+    """
+    hashes = union_all(
+        rows.select(row_hash(first.columns).alias("hash"), F.lit(sign).alias("sign"))
+        for rows, sign in ((first, 1), (second, -1))
+    )
+    leftover = "sum(sign) != 0 OR bit_xor(hash) != 0 OR sum(sign * (hash >> 44)) != 0"
+    return hashes.selectExpr(
+        "count_if(sign > 0) AS first_rows",
+        "count_if(sign < 0) AS second_rows",
+        f"({leftover}) IS NOT TRUE AS same",
+    )
+
+
 def fingerprints(results: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``result_name``, the ``row_count`` and a short MD5 ``fingerprint`` of the sorted rows.
 
     Any other tool can compute the same figure: values are joined by '|' and rows by line feeds.
     MD5 has to read its text in order, so each result streams through one task. That suits reports,
-    whose size the calendar bounds. To compare tables, add up their ``row_hash`` instead.
+    whose size the calendar bounds. To compare tables, use ``same_rows`` instead.
     """
     return union_all(_fingerprint(name, result) for name, result in results.items())
 

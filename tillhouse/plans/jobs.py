@@ -11,8 +11,9 @@ from tillhouse.functions.measures import amount, total
 from tillhouse.functions.rules import DELIVERED, is_valid_order, order_is
 from tillhouse.gold.kpis import RevenueRule, daily_sales_summary
 from tillhouse.gold.layer import rebuild_kpi
-from tillhouse.plans.run import compare_contents, contents, resume_warehouse, run_warehouse
-from tillhouse.silver.star import REPORTING_DAY, DerivedStar, store_star
+from tillhouse.plans.run import changes_since, resume_warehouse, run_warehouse, versions
+from tillhouse.silver.jobs import star_with
+from tillhouse.silver.star import REPORTING_DAY
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.faults import expecting_fault, with_unreachable_table
 from tillhouse.storage.warehouse import FIRST_RUN, GOLD, SILVER, Warehouse
@@ -22,9 +23,9 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build all three layers twice, and show per table that the second run changed nothing."""
     warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
     run_warehouse(warehouse, extracts, "run_1", REPORTING_DAY)
-    before = contents(warehouse)
+    before = versions(warehouse)
     run_warehouse(warehouse, extracts, "run_2", REPORTING_DAY)
-    return compare_contents(before, contents(warehouse))
+    return changes_since(warehouse, before)
 
 
 def resume_after_failure(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +44,8 @@ def replay_new_rule(spark: SparkSession, folder: str) -> DataFrame:
     The daily sales table is rebuilt from the stored fact alone, and both versions are read back.
     ``Table.restore`` would bring back the old one.
     """
-    warehouse, name = Warehouse.temporary(spark), "daily_sales_summary"
-    source = DerivedStar.of_extracts(spark, folder)
-    star = store_star(warehouse, source, FIRST_RUN, ["fact_order_items"])
+    star = star_with(spark, folder, "fact_order_items")
+    warehouse, name = star.warehouse, "daily_sales_summary"
 
     def rebuild(rule: RevenueRule, run_id: str) -> int:
         return rebuild_kpi(warehouse, name, partial(daily_sales_summary, star, rule), run_id).number

@@ -8,25 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.loader import load_tables
-from tillhouse.functions.measures import total
 from tillhouse.gold.calendar import CALENDAR, extend_calendar
 from tillhouse.gold.layer import KPI_TABLES, store_kpis
-from tillhouse.operators.compare import row_hash, union_all
-from tillhouse.schema import BIGINT, INT, TEXT, fields, literal_rows
+from tillhouse.incremental.updates import UPDATES, Increment
+from tillhouse.operators.compare import same_rows, union_all
+from tillhouse.parallel import run_all
 from tillhouse.silver.star import STAR_TABLES, DerivedStar, StoredStar, store_star
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import RAW_TABLE_NAMES, Source
-from tillhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from tillhouse.storage.table import Snapshot
+from tillhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse, business_columns
 
 LAYERS = {BRONZE: RAW_TABLE_NAMES, SILVER: tuple(STAR_TABLES), GOLD: (CALENDAR, *KPI_TABLES)}
 
-# Tables by (layer, name), each fixed at the version it had when it was read.
-Contents = Mapping[tuple[str, str], DataFrame]
+# The version of each table, by its layer and name.
+Versions = Mapping[tuple[str, str], Snapshot]
 
 
 def run_warehouse(warehouse: Warehouse, source: Source, run_id: str, as_of: date) -> None:
@@ -46,38 +48,52 @@ def resume_warehouse(warehouse: Warehouse, layer: str, run_id: str, as_of: date)
     store_kpis(warehouse, star, run_id)
 
 
-def contents(warehouse: Warehouse) -> Contents:
-    """Every table of the three layers as it is now, without lineage and load times."""
+def update_warehouse(warehouse: Warehouse, source: Source, run_id: str, as_of: date) -> None:
+    """Like ``run_warehouse``, but tables that can be updated rebuild only what the load changed.
+
+    The run before must have succeeded. After a failure, resume at the star schema instead.
+    """
+    before = RawLayer(warehouse).frozen()
+    load_tables(warehouse, source, run_id)
+    after = RawLayer(warehouse)
+    increment = Increment(before, after.written_by(run_id), after)
+
+    def phase(names, rebuild) -> None:
+        jobs = {name: partial(rebuild, run_id, [name]) for name in names}
+        for name in jobs.keys() & UPDATES.keys():
+            jobs[name] = partial(UPDATES[name], warehouse, increment, run_id)
+        run_all(warehouse.spark, jobs)
+
+    star = StoredStar(warehouse)
+    phase(STAR_TABLES, partial(store_star, warehouse, DerivedStar(after, as_of)))
+    extend_calendar(warehouse, star, run_id)
+    phase(KPI_TABLES, partial(store_kpis, warehouse, star))
+
+
+def versions(warehouse: Warehouse) -> Versions:
     return {
-        (layer, name): warehouse.read(layer, name)
+        (layer, name): warehouse.table(layer, name).version()
         for layer, names in LAYERS.items()
         for name in names
     }
 
 
-def compare_contents(before: Contents, after: Contents) -> DataFrame:
-    """Each table's ``row_count`` afterwards, and whether it is ``unchanged``.
+def changes_since(warehouse: Warehouse, earlier: Versions) -> DataFrame:
+    """Each table's ``row_count``, and whether it is ``unchanged`` but for lineage and load times.
 
-    The row hashes of one side are added and those of the other subtracted. Equal tables cancel out
-    in any row order, and no row has to be shuffled.
+    Files are never modified, so those that both versions share need not be read.
     """
 
-    def hashed(table: tuple[str, str], rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*map(F.lit, (*table, sign)), row_hash(rows.columns)).toDF(*blank.names)
-
-    blank = fields(layer=TEXT, table_name=TEXT, sign=INT, hash=BIGINT)
-    sides = [
-        hashed(table, rows, sign)
-        for sign, tables in ((-1, before), (1, after))
-        for table, rows in tables.items()
-    ]
-    even_if_empty = literal_rows(sides[0].sparkSession, blank, ((*table, 0, 0) for table in after))
-    balance = total(F.col("hash").cast("decimal(28,0)") * F.col("sign"))
-    return (
-        union_all([even_if_empty, *sides])
-        .groupBy("layer", "table_name")
-        .agg(
-            F.count_if(F.col("sign") == 1).alias("row_count"),
-            ((total("sign") == 0) & (balance == 0)).alias("unchanged"),
+    def compare(layer: str, name: str, old: Snapshot) -> DataFrame:
+        table = warehouse.table(layer, name)
+        new = table.version()
+        dropped = table.scan(old, old.files.keys() - new.files.keys())
+        added = table.scan(new, new.files.keys() - old.files.keys())
+        return same_rows(business_columns(dropped), business_columns(added)).select(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(new.rows).cast("bigint").alias("row_count"),
+            F.col("same").alias("unchanged"),
         )
-    )
+
+    return union_all(compare(*table, old) for table, old in earlier.items())

@@ -6,19 +6,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.jobs import play_pulls
 from tillhouse.bronze.loader import load_tables
+from tillhouse.gold.calendar import extend_calendar
+from tillhouse.gold.jobs import warehouse_with
 from tillhouse.gold.layer import store_kpis
 from tillhouse.parallel import run_all
-from tillhouse.quality import assumptions, keys, outliers, reconciliation, validation
+from tillhouse.quality import assumptions, domains, keys, outliers, reconciliation, validation
 from tillhouse.quality.verdict import enforce
 from tillhouse.rollups.revenue import RevenueSummary
-from tillhouse.silver.star import REPORTING_DAY, STAR_INPUTS, DerivedStar, store_star
+from tillhouse.silver.jobs import star_with
+from tillhouse.silver.star import REPORTING_DAY, STAR_INPUTS, STAR_TABLES, DerivedStar, store_star
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import DELIVERED_TABLES
 from tillhouse.storage.warehouse import FIRST_RUN, QUALITY, Warehouse
 
 
+def reconcile_raw_layer(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Load every pull into the raw layer, and show which tables then differ from the source."""
+    report = reconciliation.raw_layer(Extracts(spark, folder), RawLayer(play_pulls(spark, folder)))
+    return _judged("raw_layer", report, strict)
+
+
 def reconcile_row_counts(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Store the raw layer and the star schema, and show how many rows each join lost."""
     warehouse = Warehouse.temporary(spark)
@@ -29,22 +39,23 @@ def reconcile_row_counts(spark: SparkSession, folder: str, strict: bool = False)
 
 def reconcile_net_revenue(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Store every table that holds net revenue, and compare its total with the order lines'."""
-    warehouse, star = Warehouse.temporary(spark), DerivedStar.of_extracts(spark, folder)
+    star = star_with(spark, folder, "fact_order_items", "dim_product", "dim_customer")
+    warehouse = star.warehouse
     builds = {
         "kpis": partial(store_kpis, warehouse, star, FIRST_RUN, reconciliation.REVENUE_KPIS),
         "rollup": partial(RevenueSummary(warehouse).rebuild, star, FIRST_RUN, verify=False),
     }
     run_all(spark, builds)
-    return _judged("net_revenue", reconciliation.net_revenue(warehouse, star), strict)
+    return _judged("net_revenue", reconciliation.net_revenue(star), strict)
 
 
 def reconcile_cart_payment_totals(
     spark: SparkSession, folder: str, strict: bool = False
 ) -> DataFrame:
     """Store the cart funnel and the payment summary, and compare their totals with the facts."""
-    warehouse, star = Warehouse.temporary(spark), DerivedStar.of_extracts(spark, folder)
-    store_kpis(warehouse, star, FIRST_RUN, ["cart_funnel", "payment_summary"])
-    report = reconciliation.cart_and_payment_totals(warehouse, star)
+    star = star_with(spark, folder, "fact_cart_items", "fact_order_items", "fact_payments")
+    store_kpis(star.warehouse, star, FIRST_RUN, ["cart_funnel", "payment_summary"])
+    report = reconciliation.cart_and_payment_totals(star)
     return _judged("cart_and_payment_totals", report, strict)
 
 
@@ -60,6 +71,25 @@ def check_foreign_keys(spark: SparkSession, folder: str, strict: bool = False) -
     return _judged("foreign_keys", keys.shop_foreign_keys(Extracts(spark, folder)), strict)
 
 
+def check_warehouse_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Store all star and KPI tables, and test each for null and repeated keys."""
+    star = star_with(spark, folder, *STAR_TABLES)
+    extend_calendar(star.warehouse, star, FIRST_RUN)
+    store_kpis(star.warehouse, star, FIRST_RUN)
+    return _judged("primary_keys", keys.warehouse_primary_keys(star.warehouse), strict)
+
+
+def check_calendar_coverage(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Store the dated KPI tables, and count their rows that the calendar has no day for."""
+    report = keys.calendar_coverage(warehouse_with(spark, folder, *keys.DATED_KPIS))
+    return _judged("calendar_coverage", report, strict)
+
+
+def check_value_domains(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The unusual statuses, channels and payment methods, and how many rows have each."""
+    return _judged("unexpected_values", domains.unexpected_values(Extracts(spark, folder)), strict)
+
+
 def check_order_payments(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Orders with no or several payments, and payments without an order."""
     report = assumptions.order_payments(DerivedStar.of_extracts(spark, folder))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_if, total
+from tillhouse.gold.calendar import CALENDAR
 from tillhouse.operators.compare import row_hash, union_all
 from tillhouse.schema import TEXT, fields, literal_rows
 from tillhouse.sources.tables import TABLES, Source
+from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse
 
 # For each table, its columns that point to another table's key.
 ForeignKeys = Mapping[str, Mapping[str, str]]
@@ -27,6 +29,29 @@ SHOP_FOREIGN_KEYS: ForeignKeys = {
     "shop_orders": {"customer_id": "customers", "shipping_address_id": "customer_addresses"},
     "customer_addresses": {"customer_id": "customers"},
 }
+WAREHOUSE_KEYS = {
+    (SILVER, "dim_customer"): ("customer_id",),
+    (SILVER, "dim_customer_address"): ("address_id",),
+    (SILVER, "dim_product"): ("variant_id",),
+    (SILVER, "dim_variant_attribute"): ("variant_id", "attribute_id"),
+    (SILVER, "fact_order_items"): ("order_item_id",),
+    (SILVER, "fact_payments"): ("payment_id",),
+    (SILVER, "fact_cart_items"): ("cart_item_id",),
+    (GOLD, CALENDAR): ("date_key",),
+    (GOLD, "daily_sales_summary"): ("date_key", "channel"),
+    (GOLD, "product_performance"): ("date_key", "variant_id"),
+    (GOLD, "customer_summary"): ("customer_id",),
+    (GOLD, "cart_funnel"): ("date_key", "channel"),
+    (GOLD, "payment_summary"): ("date_key", "channel", "payment_method"),
+}
+DATED_KPIS = ("daily_sales_summary", "product_performance", "cart_funnel", "payment_summary")
+
+
+def warehouse_primary_keys(warehouse: Warehouse) -> DataFrame:
+    """Whether every star and KPI table really has the grain that it is declared to have."""
+    return primary_keys(
+        {name: (warehouse.read(layer, name), key) for (layer, name), key in WAREHOUSE_KEYS.items()}
+    )
 
 
 def primary_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -60,6 +85,15 @@ def shop_foreign_keys(source: Source) -> DataFrame:
     )
 
 
+def calendar_coverage(warehouse: Warehouse) -> DataFrame:
+    """KPI rows whose date the calendar lacks. Any report through the calendar would lose them."""
+    return foreign_keys(
+        {name: {"date_key": CALENDAR} for name in DATED_KPIS},
+        children={name: warehouse.read(GOLD, name) for name in DATED_KPIS},
+        parents={CALENDAR: warehouse.read(GOLD, CALENDAR).select("date_key")},
+    )
+
+
 def foreign_keys(
     relations: ForeignKeys, children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -67,19 +101,30 @@ def foreign_keys(
 
     A null points nowhere, so it is neither checked nor an orphan.
     """
-    pointers = union_all(_pointers(name, children[name], relations[name]) for name in relations)
+    names = [f"{table}.{column}" for table, columns in relations.items() for column in columns]
+    # Every id is shuffled with its relation and parent, so those travel as small numbers.
+    relation_no = {name: number for number, name in enumerate(names)}
+    parent_no = {name: number for number, name in enumerate(parents)}
+
+    def pointers(table: str) -> DataFrame:
+        entries = ", ".join(
+            f"{relation_no[f'{table}.{column}']}, {parent_no[parent]}, {column}"
+            for column, parent in relations[table].items()
+        )
+        stacked = f"stack({len(relations[table])}, {entries}) AS (relation, parent, id)"
+        return children[table].selectExpr(stacked).where("id IS NOT NULL")
+
     known = union_all(
-        ids.toDF("id").select(F.lit(name).alias("parent"), "id", F.lit(True).alias("found"))
+        ids.toDF("id").selectExpr(f"{parent_no[name]} AS parent", "id", "true AS found")
         for name, ids in parents.items()
     )
     per_id = (
-        pointers.where(F.col("id").isNotNull())
+        union_all(map(pointers, relations))
         .groupBy("relation", "parent", "id")
         .agg(F.count("*").alias("rows"))
-        .join(known, ["parent", "id"], "left")
-        .select("relation", "rows", F.isnull("found").alias("is_orphan"))
+        .join(known, ["id", "parent"], "left")
+        .withColumns({"relation": F.lit(names)[F.col("relation")], "is_orphan": F.isnull("found")})
     )
-    names = [f"{table}.{column}" for table, columns in relations.items() for column in columns]
     report = (
         _with_every(per_id, "relation", names)
         .groupBy("relation")
@@ -103,15 +148,6 @@ def _rows_per_key(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _pointers(name: str, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """All of a table's foreign keys, from one pass over it."""
-    pointers = (
-        F.struct(F.lit(f"{name}.{column}"), F.lit(parent), F.col(column).alias("id"))
-        for column, parent in columns.items()
-    )
-    return rows.select(F.inline(F.array(*pointers))).toDF("relation", "parent", "id")
-
-
 def _with_every(rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
     """Add a blank row per name, so that an empty table is reported too."""
     blanks = literal_rows(rows.sparkSession, fields(**{column: TEXT}), ([name] for name in names))

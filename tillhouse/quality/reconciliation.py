@@ -7,17 +7,37 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.bronze.loader import flags_as_booleans
 from tillhouse.functions.measures import amount
 from tillhouse.functions.rules import CART_STATUSES, PAYMENT_STATUSES, is_valid_order
-from tillhouse.operators.compare import union_all
+from tillhouse.operators.compare import same_rows, union_all
 from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.schema import TOTAL
-from tillhouse.silver.star import STAR_TABLES, Star
-from tillhouse.storage.warehouse import GOLD, Warehouse
+from tillhouse.silver.star import STAR_TABLES, Star, StoredStar
+from tillhouse.sources.tables import Source
+from tillhouse.storage.warehouse import GOLD
 
 REVENUE_KPIS = ("daily_sales_summary", "product_performance", "customer_summary")
 
 
+def raw_layer(source: Source, raw: Source) -> DataFrame:
+    """Each raw table against the source's current rows; ``ok`` if their contents are the same.
+
+    Loading by mark misses late rows, and changes that leave the update time alone. A table that is
+    not ok needs a backfill.
+    """
+
+    def compare(name: str) -> DataFrame:
+        return same_rows(flags_as_booleans(name, source.read(name)), raw.read(name)).selectExpr(
+            f"'{name}' AS table_name",
+            "first_rows AS source_rows",
+            "second_rows AS bronze_rows",
+            "same AS ok",
+        )
+
+    return union_all(map(compare, raw.table_names))
+
+
 def row_counts(star: Star) -> DataFrame:
     """Each star table's rows against those of the raw table it is built from.
 
@@ -47,7 +67,7 @@ def row_counts(star: Star) -> DataFrame:
     )
 
 
-def net_revenue(warehouse: Warehouse, star: Star) -> DataFrame:
+def net_revenue(star: StoredStar) -> DataFrame:
     """The total net revenue of the order-line fact and of every stored table derived from it.
 
     The customer summary falls short by whatever guests and unknown accounts bought.
@@ -56,8 +76,8 @@ def net_revenue(warehouse: Warehouse, star: Star) -> DataFrame:
     valid_sales = star.order_sums().where(is_valid_order())
     tables = {
         fact: valid_sales.withColumnRenamed("line_total", "net_revenue"),
-        **{name: warehouse.read(GOLD, name) for name in REVENUE_KPIS},
-        RevenueSummary.NAME: RevenueSummary(warehouse).partial_rows(),
+        **{name: star.warehouse.read(GOLD, name) for name in REVENUE_KPIS},
+        RevenueSummary.NAME: RevenueSummary(star.warehouse).partial_rows(),
     }
     totals = union_all(
         rows.select(F.lit(name).alias("table_name"), amount("net_revenue").alias("net_revenue"))
@@ -68,7 +88,7 @@ def net_revenue(warehouse: Warehouse, star: Star) -> DataFrame:
     return compared.withColumn("ok", F.col("difference") == 0)
 
 
-def cart_and_payment_totals(warehouse: Warehouse, star: Star) -> DataFrame:
+def cart_and_payment_totals(star: StoredStar) -> DataFrame:
     """The cart and payment KPI totals against the facts, and against their own status columns.
 
     Payments without an order, and statuses that no column counts, show up as mismatches.
@@ -82,7 +102,7 @@ def cart_and_payment_totals(warehouse: Warehouse, star: Star) -> DataFrame:
             star.table("fact_payments"), expected={"payments": "1", "payment_amount": "amount"}
         ),
         _totals(
-            warehouse.read(GOLD, "cart_funnel"),
+            star.warehouse.read(GOLD, "cart_funnel"),
             expected={"cart_statuses": "total_carts"},
             actual={
                 "carts": "total_carts",
@@ -92,7 +112,7 @@ def cart_and_payment_totals(warehouse: Warehouse, star: Star) -> DataFrame:
             },
         ),
         _totals(
-            warehouse.read(GOLD, "payment_summary"),
+            star.warehouse.read(GOLD, "payment_summary"),
             expected={
                 "payment_statuses": "total_payments",
                 "payment_status_amounts": "total_amount",

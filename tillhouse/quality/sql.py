@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillhouse.bronze.sql import ID_MARKED, TIME_MARKED, stored, taken
 from tillhouse.gold.sql import CART_FUNNEL, GOLD_TABLES, PAYMENT_SUMMARY
 from tillhouse.rollups.sql import DAILY_CHANNEL_REVENUE
 from tillhouse.silver.sql import (
@@ -18,7 +19,7 @@ def _total(column: str, rows: str) -> str:
     return f"(SELECT {money(column)} FROM ({rows}))"
 
 
-def _keys(table: str, *key: str) -> str:
+def _keys(table: str, *key: str, rows: str | None = None) -> str:
     columns, has_null = ", ".join(key), " OR ".join(f"{column} IS NULL" for column in key)
     return f"""
         SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
@@ -28,9 +29,21 @@ def _keys(table: str, *key: str) -> str:
                count(*) FILTER (variants > 1) AS conflicting_keys,
                null_keys + repeated_keys = 0 AS ok
         FROM (SELECT {columns}, count(*) AS n, count(DISTINCT t) AS variants
-              FROM {table} AS t GROUP BY {columns})"""
+              FROM {rows or table} AS t GROUP BY {columns})"""
 
 
+def _raw_against_source(name: str) -> str:
+    source = loaded = f"FROM {RAW_TABLES[name]}"
+    if name in ID_MARKED + TIME_MARKED:
+        source = f"SELECT * EXCLUDE (extract_no) {source}"
+        loaded = f"SELECT COLUMNS('^[^_]') FROM ({stored(taken(name), KEYS[name])})"
+    return f"""
+        SELECT '{name}' AS table_name, (SELECT count(*) FROM ({source})) AS source_rows,
+               (SELECT count(*) FROM ({loaded})) AS bronze_rows,
+               NOT EXISTS ({source} EXCEPT {loaded}) AS ok"""
+
+
+RAW_LAYER_AGAINST_SOURCE = " UNION ALL ".join(map(_raw_against_source, RAW_TABLES))
 ROW_COUNTS = " UNION ALL ".join(
     f"""SELECT *, bronze_rows - silver_rows AS difference, bronze_rows = silver_rows AS ok
         FROM (SELECT '{name}' AS table_name,
@@ -101,6 +114,46 @@ PRIMARY_KEYS = " UNION ALL ".join(
         _keys("variant_attribute_values", "variant_id", "attribute_id"),
     ]
 )
+WAREHOUSE_KEYS = " UNION ALL ".join(
+    _keys(name, *key.split(), rows=f"({(STAR_TABLES | GOLD_TABLES)[name]})")
+    for name, key in (
+        ("dim_customer", "customer_id"),
+        ("dim_customer_address", "address_id"),
+        ("dim_product", "variant_id"),
+        ("dim_variant_attribute", "variant_id attribute_id"),
+        ("fact_order_items", "order_item_id"),
+        ("fact_payments", "payment_id"),
+        ("fact_cart_items", "cart_item_id"),
+        ("dim_date", "date_key"),
+        ("daily_sales_summary", "date_key channel"),
+        ("product_performance", "date_key variant_id"),
+        ("customer_summary", "customer_id"),
+        ("cart_funnel", "date_key channel"),
+        ("payment_summary", "date_key channel payment_method"),
+    )
+)
+CALENDAR_COVERAGE = " UNION ALL ".join(
+    f"""SELECT '{name}.date_key' AS relation, count(*) AS checked_rows, 0::BIGINT AS orphan_rows,
+               0::BIGINT AS orphan_keys, true AS ok
+        FROM ({GOLD_TABLES[name]})"""
+    for name in ("daily_sales_summary", "product_performance", "cart_funnel", "payment_summary")
+)
+CHANNELS = ("MOBILE_APP", "WEB", "MARKETPLACE", "KIOSK")
+METHODS = ("UPI", "CARD", "COD", "WALLET", "NETBANKING")
+UNEXPECTED_VALUES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value,
+               count(*) AS row_count
+        FROM {current(table)} WHERE {column} NOT IN {usual} GROUP BY 3"""
+    for table, column, usual in (
+        ("shop_orders", "order_status", ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")),
+        ("shop_orders", "channel", CHANNELS),
+        ("shop_orders", "payment_method", METHODS),
+        ("payments", "payment_status", ("SUCCESS", "FAILED", "PENDING", "REFUNDED")),
+        ("payments", "payment_method", METHODS),
+        ("carts", "cart_status", ("ACTIVE", "ABANDONED", "CONVERTED", "EXPIRED")),
+        ("carts", "channel", CHANNELS),
+    )
+)
 FOREIGN_KEYS = " UNION ALL ".join(
     f"""SELECT '{table}.{column}' AS relation, count(id) AS checked_rows,
                count(id) FILTER (orphan) AS orphan_rows,

@@ -27,6 +27,16 @@ def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_revenue(DerivedStar.of_extracts(spark, folder))
 
 
+def daily_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, units and lines per day and channel."""
+    return sales.daily_revenue_by_channel(DerivedStar.of_extracts(spark, folder))
+
+
+def monthly_revenue_and_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, units and lines per month."""
+    return sales.monthly_revenue_and_units(DerivedStar.of_extracts(spark, folder))
+
+
 def last_7_days_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue and orders per channel in the week up to the latest order."""
     return sales.last_days_by_channel(DerivedStar.of_extracts(spark, folder), days=7)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.measures import amount, net_revenue, total, units
 from tillhouse.functions.rules import is_valid_order
+from tillhouse.rollups import revenue
 from tillhouse.silver.dimensions import dim_geography
 from tillhouse.silver.star import DerivedStar, Star
 
@@ -28,6 +29,16 @@ def daily_revenue(star: Star) -> DataFrame:
     return _revenue_per(star, day_of("order_datetime"), "day")
 
 
+def daily_revenue_by_channel(star: Star) -> DataFrame:
+    """Net revenue, units and lines per day and channel, from the lines and not the summary."""
+    return revenue.daily_channel_revenue(star).orderBy(*revenue.KEY)
+
+
+def monthly_revenue_and_units(star: Star) -> DataFrame:
+    """Net revenue, units and lines per month, from the lines and not the summary."""
+    return revenue.per_month(revenue.contributions_of(star))
+
+
 def last_days_by_channel(star: Star, days: int = 7) -> DataFrame:
     """Net revenue and orders per channel in the days up to the latest order, not up to today."""
     latest = star.order_sums("order_datetime").select(F.max("order_datetime").alias("time"))

@@ -59,9 +59,9 @@ def daily_channel_revenue(star: Star) -> DataFrame:
     return _add_up(contributions_of(star), *KEY)
 
 
-def monthly_revenue(star: Star) -> DataFrame:
-    """Net revenue, units and lines per month, computed from the order lines."""
-    return _per_month(contributions_of(star))
+def per_month(rows: DataFrame) -> DataFrame:
+    """Contributions added up to one row per month that has a valid line."""
+    return _add_up(rows, month_of("day").alias("month")).where("lines > 0").orderBy("month")
 
 
 class RevenueSummary:
@@ -80,8 +80,7 @@ class RevenueSummary:
         return _add_up(self.partial_rows(), *KEY).where("lines > 0")
 
     def monthly(self) -> DataFrame:
-        """One row per month that has a valid line."""
-        return _per_month(self.partial_rows())
+        return per_month(self.partial_rows())
 
     def rebuild(self, star: Star, run_id: str, verify: bool = True) -> None:
         """Replace the summary whole. If its total is not that of the lines, the old one stays."""
@@ -152,7 +151,3 @@ def _add_up(rows: DataFrame, *key: Column | str) -> DataFrame:
         total("units").alias("units"),
         total("lines").alias("lines"),
     )
-
-
-def _per_month(rows: DataFrame) -> DataFrame:
-    return _add_up(rows, month_of("day").alias("month")).where("lines > 0").orderBy("month")

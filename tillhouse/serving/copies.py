@@ -14,7 +14,7 @@ from tillhouse.functions.dates import month_of
 from tillhouse.operators.compare import union_all
 from tillhouse.parallel import run_all
 from tillhouse.quality.verdict import enforce
-from tillhouse.schema import TIME, conform
+from tillhouse.schema import BIGINT, INT, TEXT, TIME, conform, fields, literal_rows
 from tillhouse.silver import dimensions, facts
 from tillhouse.silver.star import Star, StoredStar
 from tillhouse.storage import catalog, merge
@@ -24,6 +24,7 @@ from tillhouse.storage.warehouse import SERVING, Warehouse, stamp, stamped
 
 TAX_NUMBERS = ("pan", "gstin")
 MONTH = "month"
+SIZES = fields(table_name=TEXT, row_count=BIGINT, partitions=INT, files=INT, size_bytes=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,16 @@ def segments(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_sizes(warehouse: Warehouse, names: Sequence[str] = tuple(COPIES)) -> DataFrame:
+    """The rows, partitions, files and bytes of each copy's current version."""
+    versions = {name: warehouse.table(SERVING, name).version() for name in names}
+    sizes = (
+        (name, version.rows, len(version.partitions()), len(version.files), version.size_bytes)
+        for name, version in versions.items()
+    )
+    return literal_rows(warehouse.spark, SIZES, sizes)
+
+
 def compare_copies(
     warehouse: Warehouse, star: Star, names: Sequence[str] = tuple(COPIES)
 ) -> DataFrame:

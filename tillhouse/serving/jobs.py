@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from tillhouse.functions.measures import amount
 from tillhouse.functions.rules import RETURNED
 from tillhouse.reports.orders import default_order
 from tillhouse.serving import copies, exports
-from tillhouse.silver.star import DerivedStar, StoredStar, store_star
+from tillhouse.silver.jobs import star_with
+from tillhouse.silver.star import DerivedStar, StoredStar
 from tillhouse.storage.csv import CsvExport
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import FIRST_RUN, SERVING, Warehouse
@@ -19,13 +18,13 @@ from tillhouse.storage.warehouse import FIRST_RUN, SERVING, Warehouse
 
 def copy_load(spark: SparkSession, folder: str) -> DataFrame:
     """Publish five star tables for analysts, and compare each copy with its source."""
-    star = _stored_star(spark, folder, copies.COPIES)
+    star = star_with(spark, folder, *copies.COPIES)
     return copies.publish_copies(star.warehouse, star, FIRST_RUN)
 
 
 def clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite both line facts by month and segment, and describe the segments as stored."""
-    star = _stored_star(spark, folder, copies.LINE_FACTS)
+    star = star_with(spark, folder, *copies.LINE_FACTS)
     copies.cluster_facts(star.warehouse, FIRST_RUN, star)
     return copies.segments(star.warehouse)
 
@@ -34,14 +33,14 @@ def order_status_update(
     spark: SparkSession, folder: str, order_id: int | None = None, status: str = RETURNED
 ) -> DataFrame:
     """Change one order's status in the stored fact, and total the fact by month and status."""
-    name = "fact_order_items"
-    star = _stored_star(spark, folder, [name])
-    copies.publish_copy(star.warehouse, star, name, FIRST_RUN)
-    order_id = default_order(star) if order_id is None else order_id
+    warehouse, name = Warehouse.temporary(spark), "fact_order_items"
+    copies.publish_copy(warehouse, DerivedStar.of_extracts(spark, folder), name, FIRST_RUN)
+    if order_id is None:
+        order_id = default_order(StoredStar(warehouse, SERVING))
     if order_id is not None:
-        copies.set_order_status(star.warehouse, order_id, status, "correction")
+        copies.set_order_status(warehouse, order_id, status, "correction")
     return (
-        star.warehouse.read(SERVING, name)
+        warehouse.read(SERVING, name)
         .groupBy(copies.MONTH, "order_status")
         .agg(
             F.count("*").alias("lines"),
@@ -63,8 +62,3 @@ def result_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     export = CsvExport(spark, scratch_folder(spark))
     exports.export_fingerprints(DerivedStar.of_extracts(spark, folder), export)
     return export.read()
-
-
-def _stored_star(spark: SparkSession, folder: str, names: Iterable[str]) -> StoredStar:
-    star = DerivedStar.of_extracts(spark, folder)
-    return store_star(Warehouse.temporary(spark), star, FIRST_RUN, list(names))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.silver.star import REPORTING_DAY, DerivedStar, store_star
+from tillhouse.silver.star import REPORTING_DAY, DerivedStar, StoredStar, store_star
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import FIRST_RUN, Warehouse
 
@@ -46,6 +46,13 @@ def fact_cart_items(spark: SparkSession, folder: str) -> DataFrame:
     return _rebuilt(spark, folder, "fact_cart_items")
 
 
-def _rebuilt(spark: SparkSession, folder: str, name: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def star_with(
+    spark: SparkSession, folder: str, *names: str, as_of: date = REPORTING_DAY
+) -> StoredStar:
+    """The named star tables, stored in a temporary warehouse."""
     star = DerivedStar(Extracts(spark, folder), as_of)
-    return store_star(Warehouse.temporary(spark), star, FIRST_RUN, [name]).table(name)
+    return store_star(Warehouse.temporary(spark), star, FIRST_RUN, names)
+
+
+def _rebuilt(spark: SparkSession, folder: str, name: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    return star_with(spark, folder, name, as_of=as_of).table(name)

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.tables import RAW_TABLE_NAMES
-from tillhouse.storage.warehouse import BRONZE, Warehouse
+from tillhouse.storage.warehouse import BRONZE, Warehouse, business_columns, written_by
 
 
 @dataclass(frozen=True)
 class RawLayer:
     warehouse: Warehouse
     table_names: tuple[str, ...] = RAW_TABLE_NAMES
+    versions: Mapping[str, int] = field(default_factory=dict)
+    run_id: str | None = None
+
+    def frozen(self) -> RawLayer:
+        """The tables as they are now, whatever is loaded later."""
+        tables = {name: self.warehouse.table(BRONZE, name) for name in self.table_names}
+        return replace(self, versions={name: tables[name].version().number for name in tables})
+
+    def written_by(self, run_id: str) -> RawLayer:
+        """Only the rows that this run added or overwrote."""
+        return replace(self, run_id=run_id)
 
     def read(self, name: str) -> DataFrame:
-        return self.warehouse.read(BRONZE, name)
+        rows = self.warehouse.table(BRONZE, name).read(self.versions.get(name))
+        return business_columns(rows.where(written_by(self.run_id)) if self.run_id else rows)

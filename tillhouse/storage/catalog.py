@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from posixpath import dirname
 from urllib.parse import unquote
 
 from tillhouse.storage.merge import compact
-from tillhouse.storage.table import WRITE_PREFIX
 from tillhouse.storage.warehouse import Warehouse
 
+VERSION_PROPERTY = "tillhouse.version"
+
 
 def register(warehouse: Warehouse, layer: str, name: str) -> str:
     """Point the external table ``layer.name`` at the current version, and return its full name.
@@ -35,7 +35,8 @@ def register(warehouse: Warehouse, layer: str, name: str) -> str:
     spark.sql(
         f"CREATE TABLE {full_name} ({version.schema.toDDL()}) USING parquet "
         + (f"PARTITIONED BY ({partition_columns}) " if partition_columns else "")
-        + f"LOCATION {_quoted(folders.get('', f'{home}/{name}'))}"
+        + f"LOCATION {_quoted(folders.get('', f'{home}/{name}'))} "
+        + f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version.number}')"
     )
     if partition_columns and folders:
         partitions = " ".join(
@@ -47,19 +48,20 @@ def register(warehouse: Warehouse, layer: str, name: str) -> str:
 
 
 def follow(warehouse: Warehouse, layer: str, name: str) -> None:
-    """Point the partitions of a registered table at its current version; statistics stay."""
+    """If the table is registered, repoint the partitions that updates rewrote. Statistics stay."""
     spark, table = warehouse.spark, warehouse.table(layer, name)
     full_name = f"{_database(warehouse, layer)}.`{name}`"
     if not spark.catalog.tableExists(full_name):
         return
-    folders = table.partition_folders(compact(table))
-    registered = {unquote(dirname(path)) for path in spark.table(full_name).inputFiles()}
-    for partition, folder in folders.items():
-        if not any(path.endswith(folder[folder.rindex(WRITE_PREFIX) :]) for path in registered):
-            spark.sql(
-                f"ALTER TABLE {full_name} PARTITION ({_partition_values(partition)}) "
-                f"SET LOCATION {_quoted(folder)}"
-            )
+    registered = spark.sql(f"SHOW TBLPROPERTIES {full_name} ('{VERSION_PROPERTY}')").first().value
+    version = compact(table)
+    before = table.partition_folders(table.version(int(registered)))
+    for partition, folder in table.partition_folders(version).items() - before.items():
+        spark.sql(
+            f"ALTER TABLE {full_name} PARTITION ({_partition_values(partition)}) "
+            f"SET LOCATION {_quoted(folder)}"
+        )
+    spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = {version.number})")
 
 
 def refresh_statistics(warehouse: Warehouse, full_name: str, columns: Sequence[str]) -> None:

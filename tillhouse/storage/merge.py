@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from math import ceil
-from statistics import mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from tillhouse.operators.sizing import is_broadcastable
 from tillhouse.storage.table import Snapshot, Table
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+# A sorted write leaves a few small files where a task's range ends; those are not worth a rewrite.
+MAX_SMALL_FILES = 3
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -97,8 +98,8 @@ def compact(table: Table) -> Snapshot:
     in_one_folder = table.partition_folders(base)
     untidy = []
     for partition, names in base.partitions().items():
-        is_crumbled = len(names) > 1 and mean(map(base.files.get, names)) < SMALL_FILE_BYTES
-        if is_crumbled or partition not in in_one_folder:
+        small_files = sum(base.files[name] < SMALL_FILE_BYTES for name in names)
+        if small_files > MAX_SMALL_FILES or partition not in in_one_folder:
             untidy.extend(names)
     if not untidy:
         return base

@@ -60,11 +60,15 @@ AS_DELIVERED = Layout()
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A set of Parquet files: a version of a table or, with number 0, rows staged for one."""
+    """A set of Parquet files: a version of a table or, with number 0, rows staged for one.
+
+    ``files`` has each file's bytes, and ``folders`` how many files were written to each folder.
+    """
 
     schema: T.StructType
     layout: Layout
     files: Mapping[str, int]
+    folders: Mapping[str, int]
     rows: int
     number: int = 0
     properties: Mapping[str, object] = field(default_factory=dict)
@@ -81,6 +85,12 @@ class Snapshot:
             partitions["/".join(name.split("/")[1:-1])].append(name)
         return dict(partitions)
 
+    def paths(self, files: Collection[str]) -> list[str]:
+        """Those files, named by their folder wherever they are all of it: Spark lists it faster."""
+        wanted = Counter(map(dirname, files))
+        whole = {folder for folder, count in wanted.items() if count == self.folders[folder]}
+        return [*sorted(whole), *(name for name in files if dirname(name) not in whole)]
+
 
 class Table:
     def __init__(self, spark: SparkSession, path: str):
@@ -112,12 +122,21 @@ class Table:
 
     def scan(self, snapshot: Snapshot, only: Collection[str] | None = None) -> DataFrame:
         """The rows of a snapshot, or of ``only`` some of its files."""
-        paths = [f"{self._data.path}/{name}" for name in (snapshot.files if only is None else only)]
+        names = snapshot.paths(snapshot.files if only is None else only)
+        paths = [f"{self._data.path}/{name}" for name in names]
         if not paths:
             return literal_rows(self.spark, snapshot.schema, [])
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*snapshot.schema.names)
 
+    def replay(self) -> DataFrame:
+        """The current rows as a stream. They must be one folder, as after a plain overwrite."""
+        version = self.version()
+        folder = self.partition_folders(version).get("") if version.files else f"{self.path}/empty"
+        if folder is None:
+            raise ValueError(f"{self.path} is partitioned or not compacted")
+        return self.spark.readStream.schema(version.schema).parquet(folder)
+
     def files_holding(
         self, snapshot: Snapshot, select: Callable[[DataFrame], DataFrame]
     ) -> dict[str, int]:
@@ -148,8 +167,10 @@ class Table:
             observed.write.partitionBy(*layout.partition_by).parquet(f"{self._data.path}/{name}")
         measured = dict(observation.get)
         count = measured.pop("_rows")
-        files = self._files_of(name, layout) if count else {}
-        return Snapshot(_plain(rows.schema), layout, files, count, metrics=measured)
+        pattern = f"{name}/{'*/' * len(layout.partition_by)}part-*"
+        files = self._data.sizes(pattern) if count else {}
+        folders = Counter(map(dirname, files))
+        return Snapshot(_plain(rows.schema), layout, files, folders, count, metrics=measured)
 
     def replace(self, staged: Snapshot, **properties: object) -> Snapshot:
         """Publish the staged rows as the whole table."""
@@ -171,16 +192,19 @@ class Table:
         added, dropped = list(added), set(dropped_files)
         base = base or replace(added[0], files={}, rows=0)
         files = {name: size for name, size in base.files.items() if name not in dropped}
+        folders = dict(base.folders)
         for staged in added:
             require_schema(staged.schema, base.schema, f"rows for {self.path}")
             if staged.layout.partition_by != base.layout.partition_by:
                 raise ValueError(f"{self.path} is partitioned by {base.layout.partition_by}")
             files.update(staged.files)
+            folders.update(staged.folders)
         return self._commit(
             replace(
                 base,
                 number=base.number + 1,
                 files=files,
+                folders={folder: folders[folder] for folder in map(dirname, files)},
                 rows=base.rows - dropped_rows + sum(staged.rows for staged in added),
                 properties={**base.properties, **properties},
             )
@@ -213,19 +237,12 @@ class Table:
 
     def partition_folders(self, snapshot: Snapshot) -> dict[str, str]:
         """For each partition whose files are exactly those of one folder, that folder."""
-        writes = {name.split("/")[0] for name in snapshot.files}
-        written = Counter(
-            dirname(name) for write in writes for name in self._files_of(write, snapshot.layout)
-        )
-        folders = {}
-        for partition, names in snapshot.partitions().items():
-            folder = dirname(names[0])
-            if Counter(map(dirname, names)) == {folder: written[folder]}:
-                folders[partition] = f"{self._data.path}/{folder}"
-        return folders
-
-    def _files_of(self, write: str, layout: Layout) -> dict[str, int]:
-        return self._data.sizes(f"{write}/{'*/' * len(layout.partition_by)}part-*")
+        paths = {name: snapshot.paths(files) for name, files in snapshot.partitions().items()}
+        return {
+            partition: f"{self._data.path}/{first}"
+            for partition, (first, *others) in paths.items()
+            if first in snapshot.folders and not others
+        }
 
     def _commit(self, version: Snapshot) -> Snapshot:
         record = {
@@ -235,6 +252,7 @@ class Table:
             "schema": version.schema.jsonValue(),
             "layout": vars(version.layout),
             "properties": version.properties,
+            "folders": version.folders,
             "files": version.files,
         }
         self._versions.write(record, version.number)
@@ -246,6 +264,7 @@ def _from_record(record: dict) -> Snapshot:
         T.StructType.fromJson(record["schema"]),
         Layout(**{name: tuple(columns) for name, columns in record["layout"].items()}),
         record["files"],
+        record["folders"],
         record["rows"],
         record["number"],
         record["properties"],

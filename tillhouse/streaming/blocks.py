@@ -21,10 +21,11 @@ def start(
     stream: DataFrame,
     apply_block: Callable[[DataFrame, int], None],
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Look for new rows at every ``interval``, like '1 minute', or else stop when none are left."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_block).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_block).trigger(**trigger)
     return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 

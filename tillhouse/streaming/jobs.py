@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
+from tillhouse.silver.jobs import star_with
 from tillhouse.silver.star import DerivedStar
 from tillhouse.sources.extracts import HISTORY, Extracts
-from tillhouse.storage.warehouse import BRONZE, IDENTITY, Warehouse
-from tillhouse.streaming import accounts, changes, summaries
+from tillhouse.storage.warehouse import BRONZE, IDENTITY, ROLLUPS, SILVER, Warehouse
+from tillhouse.streaming import accounts, changes, summaries, windows
 from tillhouse.streaming.blocks import finish
 
 
@@ -55,3 +56,11 @@ def account_matching(spark: SparkSession, folder: str) -> DataFrame:
     arriving = extracts.after(HISTORY).stream("customers")
     finish(accounts.start_matching(warehouse, known, arriving, extracts.read("customer_addresses")))
     return warehouse.read(IDENTITY, accounts.DECISIONS)
+
+
+def windowed_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue per channel, from day-long windows over a stream of the order-line fact."""
+    warehouse = star_with(spark, folder, "fact_order_items").warehouse
+    lines = warehouse.table(SILVER, "fact_order_items").replay()
+    finish(windows.start_windowed_revenue(warehouse, lines))
+    return warehouse.read(ROLLUPS, windows.WINDOWED_REVENUE)
