@@ -77,7 +77,7 @@ def load_table(warehouse: Warehouse, source: Source, name: str, run_id: str) ->
     with warehouse.log.run(BRONZE, name, run_id) as run:
         table = warehouse.table(BRONZE, name)
         run.mark = warehouse.load_state.seed(name, strategy, _first_mark(name))
-        is_new = _above(name, run.mark)
+        is_new = above_mark(name, run.mark)
         rows = flags_as_booleans(name, source.read(name).where(is_new))
         staged = _stage(table, name, with_lineage(rows, run_id))
         run.rows_extracted = staged.rows
@@ -101,6 +101,18 @@ def reset_table(warehouse: Warehouse, name: str, run_id: str) -> None:
         run.table_rows = warehouse.table(BRONZE, name).truncate().rows
 
 
+def above_mark(name: str, mark: Mark | None) -> Column:
+    """``(time, key...) > mark``, spelled out so that Parquet and databases can use it to skip."""
+    if mark is None:
+        return F.lit(True)
+    values = (wall_clock(mark.time), *mark.ids) if mark.time else mark.ids
+    *leading, (last, last_value) = zip(map(F.col, _mark_columns(name)), values, strict=True)
+    condition = last > last_value
+    for column, value in reversed(leading):
+        condition = (column >= value) & ((column > value) | condition)
+    return condition
+
+
 def flags_as_booleans(name: str, rows: DataFrame) -> DataFrame:
     """The one change that the raw layer makes to a value. A null stays null."""
     return rows.withColumns({flag: F.col(flag).cast("boolean") for flag in TABLES[name].flags})
@@ -118,18 +130,6 @@ def _mark_columns(name: str) -> tuple[str, ...]:
     return columns.get(STRATEGIES[name], ())
 
 
-def _above(name: str, mark: Mark | None) -> Column:
-    """``(time, key...) > mark``, spelled out so that Parquet and databases can use it to skip."""
-    if mark is None:
-        return F.lit(True)
-    values = (wall_clock(mark.time), *mark.ids) if mark.time else mark.ids
-    *leading, (last, last_value) = zip(map(F.col, _mark_columns(name)), values, strict=True)
-    condition = last > last_value
-    for column, value in reversed(leading):
-        condition = (column >= value) & ((column > value) | condition)
-    return condition
-
-
 def _stage(table: Table, name: str, rows: DataFrame) -> Snapshot:
     """Write the rows and find their greatest mark in the same pass: the source is read once."""
     takes_upserts = STRATEGIES[name] in (Strategy.UPSERT, Strategy.TIME_MARK)

@@ -28,7 +28,7 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import Source
 from tillhouse.storage.csv import CsvExport
-from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse
+from tillhouse.storage.warehouse import GOLD, SERVING, SILVER, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -101,7 +101,7 @@ def check(warehouse: Warehouse, options: Namespace) -> None:
 def report(warehouse: Warehouse, options: Namespace) -> None:
     """Show a report, or export all of it as CSV."""
     parameters = {name: int(value) for name, value in options.set}
-    rows = answer(StoredStar(warehouse), options.name, **parameters)
+    rows = answer(StoredStar(warehouse, options.layer), options.name, **parameters)
     if options.csv:
         print(CsvExport(warehouse.spark, options.csv).write(rows))
     else:
@@ -164,6 +164,7 @@ def _parser() -> ArgumentParser:
     reports = command(report)
     reports.add_argument("name", choices=REPORT_NAMES)
     reports.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "NUMBER"))
+    reports.add_argument("--layer", choices=(SILVER, SERVING), default=SILVER)
     reports.add_argument("--csv", metavar="FOLDER")
     versions = command(history)
     versions.add_argument("layer")

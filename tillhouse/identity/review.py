@@ -18,7 +18,7 @@ from tillhouse.storage.warehouse import IDENTITY, Warehouse, stamped
 
 MODEL, QUEUE = "probabilistic_model", "uncertain_pairs"
 PAIR = ["left_id", "right_id"]
-# The share of wrong decisions that is accepted among the matches, and among the non-matches.
+# The share of the duplicates that may be missed, and of the other pairs that may be matched.
 MAX_ERROR_RATE = 0.01
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-7
@@ -87,10 +87,13 @@ def estimate(evidence: DataFrame) -> Triage:
             break
         prior, weights = np.log((matches.sum() + 1) / (others.sum() + 1)), refitted
 
+    # A pair with a verdict is decided by that, so only the open ones can go wrong.
+    missed = (matches - confirmed) / max(matches.sum(), 1)
+    mismatched = (others - (judged - confirmed)) / max(others.sum(), 1)
     return Triage(
         MatchModel(float(prior), dict(zip(FEATURES, weights.tolist()))),
-        review_from=1 - _confident_from(1 - probability, pairs, wrong=matches),
-        match_from=_confident_from(probability, pairs, wrong=others),
+        review_from=1 - _confident_from(1 - probability, missed),
+        match_from=_confident_from(probability, mismatched),
     )
 
 
@@ -109,10 +112,10 @@ def _level_shares(counts: np.ndarray) -> np.ndarray:
     return (counts + 1) / (same_field @ (counts + 1))
 
 
-def _confident_from(confidence: np.ndarray, pairs: np.ndarray, wrong: np.ndarray) -> float:
+def _confident_from(confidence: np.ndarray, error_rates: np.ndarray) -> float:
     """The lowest confidence, down to a half, from which decisions keep to the error rate."""
     order = np.argsort(-confidence, kind="stable")
-    too_many = np.cumsum(wrong[order]) > MAX_ERROR_RATE * np.cumsum(pairs[order])
+    too_many = np.cumsum(error_rates[order]) > MAX_ERROR_RATE
     if not too_many.any():
         return 0.5
     # Halfway between the last pattern that may pass and the first that may not.

@@ -91,7 +91,7 @@ class DerivedStar:
 
 @dataclass(frozen=True)
 class StoredStar:
-    """Reads a warehouse's Silver layer, or the serving copy of it."""
+    """Reads a warehouse's Silver layer, or its serving copy for the tables that have one."""
 
     warehouse: Warehouse
     layer: str = SILVER
@@ -101,7 +101,8 @@ class StoredStar:
         return RawLayer(self.warehouse)
 
     def table(self, name: str) -> DataFrame:
-        return self.warehouse.read(self.layer, name)
+        is_copied = self.layer != SILVER and self.warehouse.table(self.layer, name).current()
+        return self.warehouse.read(self.layer if is_copied else SILVER, name)
 
     def orders(self, *header: str) -> DataFrame:
         lines = self.table("fact_order_items")

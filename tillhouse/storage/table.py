@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tillhouse.functions.dates import utc_now
 from tillhouse.schema import literal_rows, require_schema
 from tillhouse.storage.files import Folder, Journal
+from tillhouse.storage.scratch import scratch_folder
 
 # Named like a partition, so that Spark reads the files of several writes as one table.
 WRITE_PREFIX = "write_id=w"
@@ -132,10 +133,11 @@ class Table:
     def replay(self) -> DataFrame:
         """The current rows as a stream. They must be one folder, as after a plain overwrite."""
         version = self.version()
-        folder = self.partition_folders(version).get("") if version.files else f"{self.path}/empty"
-        if folder is None:
+        folder = self.partition_folders(version).get("")
+        if version.files and not folder:
             raise ValueError(f"{self.path} is partitioned or not compacted")
-        return self.spark.readStream.schema(version.schema).parquet(folder)
+        reader = self.spark.readStream.schema(version.schema)
+        return reader.parquet(folder or scratch_folder(self.spark))
 
     def files_holding(
         self, snapshot: Snapshot, select: Callable[[DataFrame], DataFrame]
@@ -177,6 +179,10 @@ class Table:
         number = self._versions.last_number() + 1
         return self._commit(replace(staged, number=number, properties=properties))
 
+    def create(self, schema: T.StructType) -> Snapshot:
+        """Publish a first version without rows."""
+        return self._commit(Snapshot(_plain(schema), AS_DELIVERED, {}, {}, rows=0, number=1))
+
     def overwrite(self, rows: DataFrame, layout: Layout = AS_DELIVERED) -> Snapshot:
         return self.replace(self.stage(rows, layout))
 

@@ -42,6 +42,9 @@ def start_windowed_revenue(
 ) -> StreamingQuery:
     """After each block, store the new totals of the days that it changed."""
     totals, store = revenue_per_window(lines, lateness), partial(_store_totals, warehouse)
+    table = warehouse.table(ROLLUPS, WINDOWED_REVENUE)
+    if not table.current():
+        table.create(stamped(totals, "start").schema)
     return blocks.start(warehouse, WINDOWED_REVENUE, totals, store, interval, output_mode="update")
 
 
