@@ -28,11 +28,11 @@ PAYMENT_STATUSES = ("SUCCESS", "FAILED", "PENDING", "REFUNDED", "DISPUTED")
 AMOUNTS = ("0", "0.01", "-0.50", "0.50", "19.99", "100", "-250.25", "99999999.99")
 RATES = ("0", "0.0500", "0.1250", "0.1249", "0.1800")
 DAYS = ("2017-01-01", "2018-01-01", "2019-09-03", "2026-01-31", "2026-02-01")
-FIRST_NAMES = ("Zoë", "Zoë", " ZOE ", "Z.", "Ravi", "Ravvi", "Ra-vi", "रवि", "𝓡avi", "?", "")
+FIRST_NAMES = ("Zoë", "Zoe\u0308", " ZOE ", "Z.", "Ravi", "Ravvi", "Ra-vi", "रवि", "𝓡avi", "?", "")
 LAST_NAMES = ("Malk", "malk ", "Malek", "Ma", "M", "O'Nix", "Ónix", "-")
 STREETS = ("1, Elm Rd.", "1 elm road", "1 Elm St st", "Apt 2, Strd Lane", "12 Elms Rd", "...")
 PINCODES = ("110011", "110011", "000000", "11001", "110011\n", "१२३४५६")
-WORDS = ("Red", "red", "Mug", "Café", "Café", "XL", "2", "set", "Tall", "--")
+WORDS = ("Red", "red", "Mug", "Café", "Cafe\u0301", "XL", "2", "set", "Tall", "--")
 CROWDED_ROWS, CROWDED_BLOCK = 2_300, 260
 
 

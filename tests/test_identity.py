@@ -29,7 +29,7 @@ def share(frame, condition: str) -> float:
 
 def test_profiles_keep_accents_and_lose_placeholders(shop, deliver):
     contact = {"email": " Z@X.Test ", "pan": " aaaaa0000a ", "phone": "+99 (555) 000-1234"}
-    shop.account(1, " ZOË-Ann/O'Nix", "1 Elm Rd", **contact)
+    shop.account(1, " ZOE\u0308-Ann/O'Nix", "1 Elm Rd", **contact)
     shop.account(2, "?/", "--", "11001", email="n/a", pan="short", phone="10000000000")
     assert rows(profiles_of(deliver(shop)).drop("created_at", "address_norm")) == [
         (1, "zoë ann", "o nix", "z@x.test", "AAAAA0000A", PHONE, "110011"),

@@ -139,7 +139,7 @@ def test_the_log_shows_a_run_while_it_lasts_and_its_error_cut_short(warehouse):
 
 def test_csv_survives_a_trip_out_and_back(spark, tmp_path):
     # Made-up text: every character that means something to a CSV parser, in every neighbourhood.
-    pieces = ("", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "NULL", "007", "é😀", "﻿", "\0")
+    pieces = ("", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "NULL", "007", "é😀", "\ufeff", "\0")
     texts = [None, *map("".join, product(pieces, repeat=3))]
     others = (datetime(2017, 10, 15, 0, 30, 0, 1), date(2020, 2, 29), Decimal("-0.05"))
     written = [(text, *others, text) for text in texts]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.schema import PERCENT, TOTAL
 
+CENT = Decimal("0.01")
+
 
 def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
@@ -16,13 +20,14 @@ def sum_if(value: str, condition: Column) -> Column:
     return total(F.when(condition, F.col(value)))
 
 
-def amount(value: Column | str) -> Column:
-    """The sum of a money column, in the type that reports show."""
-    return total(value).cast(TOTAL)
+def amount(money: Column | str) -> Column:
+    """The exact sum of money, added up in cents: Spark sums integers far faster than decimals."""
+    cents = ((F.col(money) if isinstance(money, str) else money) * 100).cast("bigint")
+    return (total(cents) * CENT).cast(TOTAL)
 
 
-def amount_if(value: str, condition: Column) -> Column:
-    return sum_if(value, condition).cast(TOTAL)
+def amount_if(money: str, condition: Column) -> Column:
+    return amount(F.when(condition, F.col(money)))
 
 
 def net_revenue() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, day_of
-from tillhouse.functions.measures import sum_if, total
+from tillhouse.functions.measures import amount, amount_if, sum_if, total
 from tillhouse.functions.rules import (
     CANCELLED,
     CART_STATUSES,
@@ -159,9 +159,9 @@ def cart_funnel(star: Star) -> DataFrame:
             ),
             F.count_if(is_linked_cart()).alias("converted_carts_linked"),
             total("qty").alias("items_in_carts"),
-            total("value").alias("cart_value"),
-            sum_if("value", cart_is("ABANDONED")).alias("abandoned_cart_value"),
-            sum_if("value", cart_is("CONVERTED")).alias("converted_cart_value"),
+            amount("value").alias("cart_value"),
+            amount_if("value", cart_is("ABANDONED")).alias("abandoned_cart_value"),
+            amount_if("value", cart_is("CONVERTED")).alias("converted_cart_value"),
         )
     )
     return conform(rows.withColumn("date_key", date_key("cart_date")), CART_FUNNEL)
@@ -175,11 +175,11 @@ def payment_summary(star: Star) -> DataFrame:
     per_order = (
         star.table("fact_payments")
         .groupBy("order_id", "payment_method", "payment_status")
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("payments"), amount("amount").alias("amount"))
     )
     by_status = [
-        sum_if(measure, payment_is(status)).alias(f"{status.lower()}_{measure}")
-        for measure in ("payments", "amount")
+        add_up(measure, payment_is(status)).alias(f"{status.lower()}_{measure}")
+        for measure, add_up in (("payments", sum_if), ("amount", amount_if))
         for status in PAYMENT_STATUSES
     ]
     rows = (
@@ -187,7 +187,7 @@ def payment_summary(star: Star) -> DataFrame:
         .groupBy(_order_date(), "channel", "payment_method")
         .agg(
             total("payments").alias("total_payments"),
-            total("amount").alias("total_amount"),
+            amount("amount").alias("total_amount"),
             *by_status,
         )
     )
@@ -203,12 +203,12 @@ def _sales(counted: Column, units_name: str) -> list[Column]:
     return [
         F.count_if(counted).alias("total_orders"),
         sum_if("qty", counted).alias(units_name),
-        sum_if("line_taxable", counted).alias("gross_revenue"),
-        sum_if("discount_line", counted).alias("total_discount"),
-        sum_if("gst_line_total", counted).alias("total_tax"),
-        sum_if("line_total", counted).alias("net_revenue"),
+        amount_if("line_taxable", counted).alias("gross_revenue"),
+        amount_if("discount_line", counted).alias("total_discount"),
+        amount_if("gst_line_total", counted).alias("total_tax"),
+        amount_if("line_total", counted).alias("net_revenue"),
         F.count_if(order_is(CANCELLED)).alias("cancelled_orders"),
-        sum_if("line_total", order_is(CANCELLED)).alias("cancelled_revenue"),
+        amount_if("line_total", order_is(CANCELLED)).alias("cancelled_revenue"),
         F.count_if(order_is(RETURNED)).alias("returned_orders"),
-        sum_if("line_total", order_is(RETURNED)).alias("returned_revenue"),
+        amount_if("line_total", order_is(RETURNED)).alias("returned_revenue"),
     ]

@@ -9,18 +9,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.gold.kpis import daily_sales
 from tillhouse.gold.layer import stage_kpi
 from tillhouse.operators.compare import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.picking import newest_versions
 from tillhouse.silver.dimensions import dim_customer
 from tillhouse.silver.facts import fact_cart_items, order_totals
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.tables import Source
 from tillhouse.storage import merge
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, reusable
 from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse, stamped
 
 
@@ -37,19 +39,17 @@ class Increment:
         return cls(extracts.through(number - 1), extracts.pull(number), extracts.through(number))
 
     def touched(self, column: str, *tables: str) -> DataFrame:
-        """The values of a column among the changes of those tables."""
-        return union_all(self.changes.read(name).select(column) for name in tables).distinct()
+        """The distinct values of a column among the changes of those tables."""
+        values = union_all(self.changes.read(name).select(column) for name in tables)
+        return materialize(values.distinct())
 
 
 def update_dim_customer(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
     """Rebuild the customers who have a new account or a new address."""
     with warehouse.log.run(SILVER, "dim_customer", run_id) as run:
-        read = increment.after.read
-        ids = materialize(increment.touched("customer_id", "customers", "customer_addresses"))
-        rows = dim_customer(
-            read("customers").join(ids, "customer_id", "left_semi"),
-            _having(read("customer_addresses"), ids, spread_by="address_id"),
-        )
+        inputs = ("customers", "customer_addresses")
+        ids = increment.touched("customer_id", *inputs)
+        rows = dim_customer(*(increment.after.read_matching(name, ids) for name in inputs))
         table = warehouse.table(SILVER, "dim_customer")
         staged = table.stage(stamped(rows, run_id))
         run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, ids).rows
@@ -61,17 +61,15 @@ def update_fact_cart_items(warehouse: Warehouse, increment: Increment, run_id: s
     That adds old lines whose cart came late, and removes lines that now name an unknown cart.
     """
     with warehouse.log.run(SILVER, "fact_cart_items", run_id) as run:
-        lines = increment.after.read("cart_items")
-        carts = increment.touched("cart_id", "carts")
-        in_changed_carts = _having(lines, carts, spread_by="cart_item_id").select("cart_item_id")
-        changed = increment.changes.read("cart_items").select("cart_item_id")
-        ids = materialize(changed.union(in_changed_carts).distinct())
-        rows = fact_cart_items(
-            lines.join(ids, "cart_item_id", "left_semi"), increment.after.read("carts")
-        )
+        changed = increment.changes.read("cart_items")
+        old = increment.before.read_matching("cart_items", increment.touched("cart_id", "carts"))
+        both = changed.withColumn("_is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
+        lines = materialize(newest_versions(both, ["cart_item_id"], "_is_new"))
+        carts = increment.after.read_matching("carts", lines.select("cart_id").distinct())
         table = warehouse.table(SILVER, "fact_cart_items")
-        staged = table.stage(stamped(rows, run_id))
-        run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, ids).rows
+        staged = table.stage(stamped(fact_cart_items(lines, carts), run_id))
+        version = merge.replace_keys(table, staged, lines.select("cart_item_id"))
+        run.rows_written, run.table_rows = staged.rows, version.rows
 
 
 def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
@@ -81,11 +79,12 @@ def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str)
     """
     name = "daily_sales_summary"
     with warehouse.log.run(GOLD, name, run_id) as run:
-        order_ids = materialize(increment.touched("order_id", "shop_orders", "order_items"))
+        order_ids = increment.touched("order_id", "shop_orders", "order_items")
         sides = (increment.before, increment.after)
         days = materialize(union_all(_days_of(order_ids, side) for side in sides).distinct())
-        orders = _having(_dated_orders(increment.after), days, spread_by="order_id")
-        items = increment.after.read("order_items")
+        headers = _dated(increment.after.read("shop_orders"))
+        orders = reusable(lookup(headers, days, ["order_date"], "left_semi", spread_by="order_id"))
+        items = increment.after.read_matching("order_items", orders.select("order_id"))
         sales = daily_sales(order_totals(items, orders, "order_datetime", "channel"))
         staged = stage_kpi(warehouse, name, sales, run_id)
         version = merge.replace_keys(warehouse.table(GOLD, name), staged, days)
@@ -100,14 +99,12 @@ UPDATES = {
 
 
 def _days_of(order_ids: DataFrame, source: Source) -> DataFrame:
-    with_lines = source.read("order_items").select("order_id").distinct()
-    touched = with_lines.join(order_ids, "order_id", "left_semi")
-    return _dated_orders(source).join(touched, "order_id").select("order_date")
-
-
-def _dated_orders(source: Source) -> DataFrame:
-    return source.read("shop_orders").withColumn("order_date", day_of("order_datetime"))
+    """The days of those of the orders that have lines."""
+    with_lines = source.read_matching("order_items", order_ids).select("order_id").distinct()
+    orders = _dated(source.read_matching("shop_orders", order_ids))
+    return orders.join(with_lines, "order_id").select("order_date")
 
 
-def _having(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
-    return lookup(rows, keys, keys.columns, "left_semi", spread_by=spread_by)
+def _dated(orders: DataFrame) -> DataFrame:
+    day = day_of("order_datetime").alias("order_date")
+    return orders.select("order_id", "order_status", "order_datetime", "channel", day)

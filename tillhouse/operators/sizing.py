@@ -13,6 +13,7 @@ MIN_CROWDED_ROWS = 2_000
 MIN_CROWDED_PAIRS = 50_000
 # So much input per shuffle partition shows every key that would overfill one.
 PROBE_BYTES_PER_PARTITION = 128 * 1024
+TINY_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,11 @@ def reads_little(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """For short lists: shuffling by their handful of keys would leave most tasks idle."""
+    return F.broadcast(rows) if _input_bytes(rows) <= TINY_BYTES else rows
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("key_hash")
 

@@ -105,8 +105,7 @@ def check_unlinked_carts(spark: SparkSession, folder: str, strict: bool = False)
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Pass the order lines through the quality gate, and return the quarantine."""
     warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
-    for name in ("order_items", "shop_orders", "product_variants"):
-        extracts.require_declared_schema(name)
+    extracts.require_declared_schema("order_items")
     validation.validate_order_lines(warehouse, extracts, FIRST_RUN)
     quarantine = warehouse.read(QUALITY, validation.QUARANTINE)
     return quarantine.select("order_item_id", "rule", "order_id", "line_total")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import in_force, lookup
 from tillhouse.operators.picking import first_per_key, last_per_key
+from tillhouse.operators.sizing import broadcast_if_tiny
 from tillhouse.schema import BOOLEAN, ID, MONEY, ROUNDED_RATE, TEXT, TIME, conform, fields
 
 DIM_CUSTOMER_ADDRESS = fields(
@@ -122,7 +123,7 @@ def dim_geography(cities: DataFrame, states: DataFrame) -> DataFrame:
 
 def labels(code_list: DataFrame, id_name: str, label_name: str) -> DataFrame:
     """A code list under the column names by which other tables refer to it."""
-    return code_list.select("code_id", "label").toDF(id_name, label_name)
+    return broadcast_if_tiny(code_list.select("code_id", "label").toDF(id_name, label_name))
 
 
 def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import amount
 from tillhouse.functions.rules import cart_line_value
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import ID, INT, MONEY, ROUNDED_RATE, TEXT, TIME, conform, fields
@@ -61,8 +62,8 @@ FACT_CART_ITEMS = fields(
     updated_at=TIME,
 )
 
-# What reports add up over order lines. Unit prices and rates are never summed.
-ORDER_MEASURES = ("qty", "line_taxable", "discount_line", "gst_line_total", "line_total")
+# The money that reports add up over order lines. Unit prices are never summed.
+ORDER_AMOUNTS = ("line_taxable", "discount_line", "gst_line_total", "line_total")
 # The columns that are the same on all lines of an order, or of a cart.
 ORDER_HEADER = ("order_datetime", "order_status", "channel", "customer_id")
 CART_HEADER = (
@@ -118,7 +119,9 @@ def cart_totals(items: DataFrame, carts: DataFrame, *header: str) -> DataFrame:
 def sum_order_lines(lines: DataFrame, *key: str) -> DataFrame:
     """Add up order lines. The sums keep the names of the line columns; ``lines`` counts them."""
     return lines.groupBy(*key).agg(
-        F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in ORDER_MEASURES)
+        F.count("*").alias("lines"),
+        F.sum("qty").alias("qty"),
+        *(amount(name).alias(name) for name in ORDER_AMOUNTS),
     )
 
 
@@ -127,5 +130,5 @@ def sum_cart_lines(lines: DataFrame, *key: str) -> DataFrame:
     return lines.groupBy(*key).agg(
         F.count("*").alias("lines"),
         F.sum("qty").alias("qty"),
-        F.sum(cart_line_value()).alias("value"),
+        amount(cart_line_value()).alias("value"),
     )

@@ -113,9 +113,8 @@ class StoredStar:
         return facts.sum_cart_lines(lines, "cart_id", "cart_status", *header)
 
     def order_sums(self, *header: str) -> DataFrame:
-        return self.table("fact_order_items").select(
-            "order_id", "order_status", *header, F.lit(1).alias("lines"), *facts.ORDER_MEASURES
-        )
+        measures = (F.lit(1).alias("lines"), "qty", *facts.ORDER_AMOUNTS)
+        return self.table("fact_order_items").select("order_id", "order_status", *header, *measures)
 
     def cart_sums(self, *header: str) -> DataFrame:
         measures = (F.lit(1).alias("lines"), "qty", cart_line_value().alias("value"))

@@ -22,7 +22,9 @@ from tillhouse.sources.tables import (
     RAW_TABLE_NAMES,
     TABLES,
     VARIANT_ATTRIBUTE_VALUES,
+    Source,
 )
+from tillhouse.storage.scratch import reusable
 
 PULL = "extract_no"
 HISTORY = 1
@@ -43,7 +45,7 @@ def delivered_schema(name: str) -> T.StructType:
 
 
 @dataclass(frozen=True)
-class Extracts:
+class Extracts(Source):
     """The shop's tables as the pulls from ``first_pull`` to ``last_pull`` show them."""
 
     spark: SparkSession
@@ -78,6 +80,16 @@ class Extracts:
             return rows.select(*table.schema.names).distinct()
         return newest_versions(rows, table.key, PULL).drop(PULL)
 
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """Narrows the history first, so that versions are picked only for ids that may match."""
+        table = TABLES[name]
+        if not table.changing:
+            return super().read_matching(name, keys)
+        history, are_ids = self.delivered(name), tuple(keys.columns) == table.key
+        ids = keys if are_ids else reusable(table.matching(history, keys).select(*table.key).distinct())
+        current = newest_versions(table.matching(history, ids), table.key, PULL).drop(PULL)
+        return current if are_ids else table.matching(current, keys)
+
     def delivered(self, name: str) -> DataFrame:
         """Every row as it was delivered, with all versions and repeats."""
         rows = self.spark.read.schema(delivered_schema(name)).parquet(self._path(name))

@@ -7,12 +7,12 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.tables import RAW_TABLE_NAMES
+from tillhouse.sources.tables import RAW_TABLE_NAMES, Source
 from tillhouse.storage.warehouse import BRONZE, Warehouse, business_columns, written_by
 
 
 @dataclass(frozen=True)
-class RawLayer:
+class RawLayer(Source):
     warehouse: Warehouse
     table_names: tuple[str, ...] = RAW_TABLE_NAMES
     versions: Mapping[str, int] = field(default_factory=dict)

@@ -8,19 +8,22 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import DATE, FLAG, ID, INT, MONEY, RATE, TEXT, TIME, fields
 
 
 class Source(Protocol):
     """Anything that yields the current rows of the shop's tables."""
 
-    @property
-    def table_names(self) -> tuple[str, ...]:
-        """The tables that this source offers."""
+    table_names: tuple[str, ...]
 
     def read(self, name: str) -> DataFrame:
         """A table's declared columns, with one row per key if the table has changing rows."""
 
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of ``read`` that agree with one of the distinct ``keys`` on its columns."""
+        return TABLES[name].matching(self.read(name), keys)
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -34,6 +37,10 @@ class SourceTable:
         """The columns that hold 0 for false and any other number for true."""
         return [column.name for column in self.schema if column.dataType == FLAG]
 
+    def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        found = lookup(rows, keys, keys.columns, "left_semi", spread_by=self.key[0])
+        return found.select(*rows.columns)
+
 
 CART_ITEMS = SourceTable(
     "cart_items",

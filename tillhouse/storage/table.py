@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import lru_cache
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -99,10 +100,13 @@ class Table:
         self.path = path.rstrip("/")
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Journal(spark, f"{self.path}/versions")
+        # A version never changes, so the last one opened need not be parsed and listed again.
+        self._snapshot = lru_cache(1)(lambda number: _from_record(self._versions.read(number)))
+        self._rows = lru_cache(1)(lambda number: self.scan(self._snapshot(number)))
 
     def current(self) -> Snapshot | None:
-        record = self._versions.read()
-        return record and _from_record(record)
+        number = self._versions.last_number()
+        return self._snapshot(number) if number else None
 
     def version(self, number: int | None = None) -> Snapshot:
         """The version with that number, or else the current one."""
@@ -110,7 +114,7 @@ class Table:
         number = latest if number is None else number
         if not 1 <= number <= latest:
             raise MissingTable(f"{self.path} has no version {number or 'yet'}")
-        return _from_record(self._versions.read(number))
+        return self._snapshot(number)
 
     def history(self) -> DataFrame:
         self.version()
@@ -119,7 +123,7 @@ class Table:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version. The DataFrame keeps showing them when the table changes."""
-        return self.scan(self.version(number))
+        return self._rows(self.version(number).number)
 
     def scan(self, snapshot: Snapshot, only: Collection[str] | None = None) -> DataFrame:
         """The rows of a snapshot, or of ``only`` some of its files."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
         self.log = RunLog(spark, f"{self.root}/control/run_log")
         self.load_state = LoadState(spark, f"{self.root}/control/load_state")
+        self._open = cache(partial(Table, spark))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -36,7 +38,7 @@ class Warehouse:
         return cls(spark, root, catalog_prefix=f"scratch_{root[-12:]}_")
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return self._open(f"{self.root}/{layer}/{name}")
 
     def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
         """A table's business columns, without lineage and load times."""
