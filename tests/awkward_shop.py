@@ -103,10 +103,11 @@ def _catalogue(shop: Shop, random: Random) -> None:
 def _accounts(shop: Shop, random: Random) -> None:
     for customer_id in range(1, 151):
         number = random.randint(0, 250)
+        email = f"u{number}@x.test"
         shop.account(
             customer_id,
             f"{random.choice(FIRST_NAMES)}/{random.choice(LAST_NAMES)}",
-            email=random.choice(("n/a", "", f" U{number}@x.test", f"u{number}@x.test", "\tu@x.test")),
+            email=random.choice(("n/a", "", email, f" {email.upper()}", f"\t{email}")),
             phone=random.choice(("", "0000000000", "123", f"+99 (55500) 000-{number % 40:02d}")),
             pan=random.choice((None, "", "short", f" aaaaa{random.randint(0, 40):04d}a")),
             created_at=random.choice(TIMES),
@@ -127,9 +128,9 @@ def _accounts(shop: Shop, random: Random) -> None:
         )
     for customer_id in range(1_000, 1_000 + CROWDED_BLOCK):
         stranger = "".join(random.choices("aeioulmnrst", k=6))
-        name = random.choice(("Kim/Lee", "Kim/Lea", "Bartholomew/Lee", f"{stranger}/{stranger[:3]}"))
+        names = ("Kim/Lee", "Kim/Lea", "Bartholomew/Lee", f"{stranger}/{stranger[:3]}")
         contact = {"phone": "5550001234", "extract_no": random.choice((1, 1, 2, 3))}
-        shop.account(customer_id, name, f"{customer_id} {stranger} st", **contact)
+        shop.account(customer_id, random.choice(names), f"{customer_id} {stranger} st", **contact)
 
 
 def _orders(shop: Shop, random: Random) -> None:

@@ -8,14 +8,14 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillhouse.sources.tables import DELIVERED_TABLES
 
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows(frame: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     found = map(tuple, (frame.select(*columns) if columns else frame).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])

@@ -11,14 +11,14 @@ from tests.shop import Shop
 from tillhouse.bronze.lineage import add_lineage_columns
 from tillhouse.bronze.loader import load_table, load_tables, reset_table
 from tillhouse.parallel import JobsFailed
-from tillhouse.sources.tables import INVENTORY
+from tillhouse.sources.tables import INVENTORY, Source
 from tillhouse.storage.control import Mark
 from tillhouse.storage.faults import InjectedFault, with_unreachable_table, with_unwritable_marks
 from tillhouse.storage.warehouse import BRONZE
 
 
 @dataclass
-class OneTable:
+class OneTable(Source):
     rows: DataFrame
 
     def read(self, name: str) -> DataFrame:

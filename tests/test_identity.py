@@ -114,18 +114,28 @@ def test_held_out_labels_and_row_order_do_not_change_the_model(warehouse, eviden
     assert learning.train(warehouse, tampered, "a") == learning.train(warehouse, evidence, "b")
 
 
-@pytest.mark.parametrize("job", [jobs.learned_matcher, jobs.probabilistic_review_loop])
-@pytest.mark.parametrize("accounts", [0, 3])
-def test_every_pair_gets_a_probability_with_nothing_to_learn(spark, shop, deliver, job, accounts):
-    for customer_id in range(accounts):
+@pytest.mark.parametrize(
+    ("job", "copies", "pairs_listed"),
+    [
+        (jobs.learned_matcher, 0, 0),
+        (jobs.learned_matcher, 20, 190),
+        (jobs.probabilistic_review_loop, 0, 0),
+        (jobs.probabilistic_review_loop, 20, 19),
+    ],
+)
+def test_pairs_get_a_probability_with_nothing_to_learn(
+    spark, shop, deliver, job, copies, pairs_listed
+):
+    for customer_id in range(copies):
         shop.account(customer_id, "Mira/Voss", phone=PHONE, reviewed_person_id=2)
     probabilities = values(job(spark, deliver(shop).folder), "probability")
-    assert len(probabilities) == accounts and all(0 <= value <= 1 for value in probabilities)
+    assert len(probabilities) == pairs_listed and all(0 <= value <= 1 for value in probabilities)
 
 
 def test_the_review_loop_decides_well_on_pairs_it_never_asked_about(spark, data_dir, evidence):
     result = materialize(jobs.probabilistic_review_loop(spark, f"{data_dir}/sf0.1"))
-    assert rows(result, *review.PAIR) == rows(evidence, *review.PAIR)
+    partners = result.groupBy("right_id").agg(F.sum("pairs"), F.min("left_id"))
+    assert rows(partners) == rows(evidence.groupBy("right_id").agg(F.count("*"), F.min("left_id")))
     answered = result.where("verdict IS NOT NULL")
     assert share(answered, "first_decision = 'review' AND verdict = (decision = 'match')") == 1
 
@@ -136,8 +146,8 @@ def test_the_review_loop_decides_well_on_pairs_it_never_asked_about(spark, data_
 
 
 def test_verdicts_move_the_weights(evidence):
-    shares_only_email = "first = 'different' AND email = 'equal'"
-    before = review.estimate(evidence).model
-    rejected = evidence.withColumn("verdict", F.expr(f"CASE WHEN {shares_only_email} THEN false END"))
-    after = review.estimate(rejected).model
+    single_pairs = evidence.withColumn("pairs", F.lit(1))
+    rejection = F.when(F.expr("first = 'different' AND email = 'equal'"), False)
+    before = review.estimate(single_pairs).model
+    after = review.estimate(single_pairs.withColumn("verdict", rejection)).model
     assert after.weights["email", "equal"] < before.weights["email", "equal"]

@@ -10,7 +10,7 @@ from tillhouse.storage.warehouse import GOLD, SILVER
 
 
 def updated_twice(warehouse, extracts, layer: str, name: str, *columns) -> list[tuple]:
-    """Store a table from pull 1 as 'old', apply pull 2 as 'new', and check that a repeat is idle."""
+    """Store a table from pull 1 as 'old', and apply pull 2 as 'new', twice with one result."""
     increment = Increment.of_pull(extracts, 2)
     store = store_star if layer == SILVER else store_kpis
     store(warehouse, DerivedStar(increment.before), "old", [name])

@@ -79,8 +79,8 @@ EXPECTED = {
     reports.order_lookup: reports_sql.ORDER_LOOKUP,
     reports.last_7_days_by_channel: reports_sql.LAST_7_DAYS_BY_CHANNEL,
     reports.daily_revenue: reports_sql.DAILY_REVENUE,
-    reports.daily_revenue_by_channel: rollups_sql.DAILY_CHANNEL_REVENUE,
-    reports.monthly_revenue_and_units: rollups_sql.MONTHLY_REVENUE,
+    reports.daily_revenue_by_channel: reports_sql.DAILY_REVENUE_BY_CHANNEL,
+    reports.monthly_revenue_and_units: reports_sql.MONTHLY_REVENUE_AND_UNITS,
     reports.cart_lines_by_status: reports_sql.CART_LINES_BY_STATUS,
     reports.average_order_value_by_channel: reports_sql.AVERAGE_ORDER_VALUE_BY_CHANNEL,
     reports.monthly_revenue_by_calendar: reports_sql.MONTHLY_REVENUE_BY_CALENDAR,
@@ -99,10 +99,10 @@ EXPECTED = {
     incremental.dim_customer: incremental_sql.UPDATED_DIM_CUSTOMER,
     incremental.fact_cart_items: incremental_sql.UPDATED_FACT_CART_ITEMS,
     incremental.daily_sales: incremental_sql.UPDATED_DAILY_SALES,
-    streaming.insert_rollup: rollups_sql.DAILY_CHANNEL_REVENUE,
-    streaming.continuous_rollup: rollups_sql.DAILY_CHANNEL_REVENUE,
+    streaming.insert_rollup: streaming_sql.STREAMED_REVENUE,
+    streaming.continuous_rollup: streaming_sql.STREAMED_REVENUE,
     streaming.order_payment_changes: streaming_sql.PAYMENT_POSITIONS,
-    streaming.windowed_revenue: rollups_sql.DAILY_CHANNEL_REVENUE,
+    streaming.windowed_revenue: streaming_sql.STREAMED_REVENUE,
     quality.reconcile_row_counts: quality_sql.ROW_COUNTS,
     quality.reconcile_raw_layer: quality_sql.RAW_LAYER_AGAINST_SOURCE,
     quality.reconcile_net_revenue: quality_sql.NET_REVENUE_PER_TABLE,
@@ -142,8 +142,8 @@ def started(request, spark, large_scale_spark, data_dir, tmp_path_factory):
         result = job(session, folder)
         return result, spark_result(result)
 
-    tests = [item.callspec.params for item in request.session.items if item.module is request.module]
-    jobs = [test["job"] for test in tests if test["started"] == request.param]
+    tests = [item.callspec for item in request.session.items if item.module is request.module]
+    jobs = [test.params["job"] for test in tests if test.params["started"] == request.param]
     with ThreadPoolExecutor(6) as pool:
         yield folder, {job: pool.submit(run, job) for job in jobs}
         pool.shutdown(cancel_futures=True)

@@ -48,7 +48,7 @@ def test_a_lookup_spreads_a_crowded_key_and_changes_no_result(cluster, how, crow
 
 
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(600, 600), (6, 60_000), (60_000, 6)])
-def test_a_block_join_spreads_a_crowded_block_and_has_each_pair_once(cluster, left_rows, right_rows):
+def test_a_block_join_spreads_a_crowded_block_with_each_pair_once(cluster, left_rows, right_rows):
     left, right = (
         cluster.range(count).selectExpr("id", "if(id % 2 = 0, -1, id) AS block")
         for count in (left_rows, right_rows)

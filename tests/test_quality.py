@@ -63,7 +63,8 @@ def test_each_line_is_either_accepted_or_quarantined_with_every_reason(warehouse
     validation.validate_order_lines(warehouse, deliver(shop), "a")
 
     assert values(warehouse.read(QUALITY, validation.ACCEPTED), "order_item_id") == [1]
-    assert values(warehouse.read(QUALITY, validation.QUARANTINE), "order_item_id") == [2, 2, 2, 2, 3]
+    quarantine = warehouse.read(QUALITY, validation.QUARANTINE)
+    assert values(quarantine, "order_item_id") == [2, 2, 2, 2, 3]
     assert warehouse.log.read().first().details == {
         "accepted": 1,
         "bad_qty": 2,

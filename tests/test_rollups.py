@@ -11,6 +11,7 @@ from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueMismatch, RevenueSummary, contributions_of
 from tillhouse.silver.star import DerivedStar
 from tillhouse.streaming.jobs import daily_distinct_customers
+from tillhouse.streaming.sql import EXACT_DAILY_AUDIENCE
 
 
 def is_close(estimate: int, exact: int) -> bool:
@@ -48,7 +49,7 @@ def test_a_refresh_replaces_its_days_only_and_may_be_repeated(warehouse, shop, d
     summary.rebuild(DerivedStar(extracts.through(1)), "a")
     for _ in range(2):
         summary.refresh(DerivedStar(extracts), date(2025, 3, 2), date(2025, 3, 4), "b")
-        assert rows(summary.daily().select(F.day("day"), "net_revenue")) == [(1, 1), (4, 90), (5, 5)]
+        assert rows(summary.daily(), F.day("day"), "net_revenue") == [(1, 1), (4, 90), (5, 5)]
     assert values(summary.differences_from(DerivedStar(extracts)), "problem") == ["extra"] * 2
 
 
@@ -75,7 +76,7 @@ def test_sketches_stay_small_and_count_a_returning_customer_once(spark, warehous
     ("job", "exact_sql"),
     [
         (jobs.distinct_customers, sql.EXACT_CUSTOMERS_PER_PERIOD),
-        (daily_distinct_customers, sql.EXACT_DAILY_AUDIENCE),
+        (daily_distinct_customers, EXACT_DAILY_AUDIENCE),
     ],
     ids=["batch", "stream"],
 )

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial
 
 import pytest
 
 from tests.helpers import rows, spark_result, values
 from tillhouse import cli
+from tillhouse.bronze.loader import load_tables
 from tillhouse.functions.rules import order_is
 from tillhouse.gold.kpis import daily_sales_summary
 from tillhouse.gold.layer import rebuild_kpi
 from tillhouse.parallel import JobsFailed
-from tillhouse.plans.run import changes_since, versions
+from tillhouse.plans.run import changes_since, update_warehouse, versions
 from tillhouse.quality.suite import CHECKS
 from tillhouse.quality.verdict import CheckFailed
 from tillhouse.reports.catalogue import DASHBOARD_REPORTS, STAR_REPORTS, answer
 from tillhouse.silver.star import DerivedStar, StoredStar
+from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.storage.csv import CsvExport
 from tillhouse.storage.faults import InjectedFault, expecting_fault
@@ -29,9 +32,8 @@ def built(spark, data_dir, tmp_path_factory):
     """A warehouse built from the first pull and updated incrementally with the second."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     extracts = ("--extracts", f"{data_dir}/sf0.001")
-    command(warehouse, "--run-id", "first", "run", *extracts, "--pull", "1")
+    command(warehouse, "--run-id", "first", "run", *extracts, "--pull", "1", "--incremental")
     command(warehouse, "--run-id", "second", "run", *extracts, "--pull", "2", "--incremental")
-    command(warehouse, "rollup")
     return warehouse
 
 
@@ -47,6 +49,14 @@ def test_an_incremental_run_leaves_what_a_full_rebuild_would(built):
     assert values(changes_since(built, before), "unchanged") == [True] * 32
 
 
+def test_an_update_after_an_unfinished_one_rebuilds_what_that_one_loaded(built, data_dir):
+    third_pull = Extracts(built.spark, f"{data_dir}/sf0.001").pull(3)
+    load_tables(built, third_pull, "stopped_after_loading", ["cart_items"])
+    update_warehouse(built, third_pull, "third", date.today())
+    rebuilt = DerivedStar(RawLayer(built)).table("fact_cart_items")
+    assert rows(built.read(SILVER, "fact_cart_items")) == rows(rebuilt)
+
+
 def test_a_changed_table_is_noticed_and_can_be_rolled_back(built):
     name, before = "daily_sales_summary", versions(built)
     only_shipped = partial(daily_sales_summary, StoredStar(built), partial(order_is, "SHIPPED"))
@@ -71,6 +81,7 @@ def test_reports_agree_on_raw_tables_star_schema_and_serving_copy(built):
 
 
 def test_strict_checks_all_run_and_fail_only_on_the_dirt_in_the_data(built):
+    command(built, "rollup")
     with pytest.raises(JobsFailed) as failure:
         command(built, "check", "--strict")
     errors = failure.value.errors

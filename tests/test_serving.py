@@ -65,7 +65,8 @@ def test_clustering_reorders_each_month_and_changes_no_row(warehouse, star):
 
 def test_a_status_change_rewrites_one_month_and_reaches_sql_readers(spark, warehouse, star):
     copies.publish_copy(warehouse, star, FACT, "a")
-    table, in_catalog = warehouse.table(SERVING, FACT), f"{warehouse.catalog_prefix}{SERVING}.{FACT}"
+    table = warehouse.table(SERVING, FACT)
+    in_catalog = f"{warehouse.catalog_prefix}{SERVING}.{FACT}"
     before = table.version()
     assert spark.table(in_catalog).count() == 8
 

@@ -64,7 +64,8 @@ def follow_orders(warehouse, deliver):
     third = Shop().order(1, channel="KIOSK").order(2)
     for block in (first, second, third):
         extracts = deliver(block)
-    versions, lines = extracts.stream("shop_orders", files_per_block=1), extracts.read("order_items")
+    versions = extracts.stream("shop_orders", files_per_block=1)
+    lines = extracts.read("order_items")
     return lambda: summaries.start_following_orders(RevenueSummary(warehouse), versions, lines)
 
 

@@ -79,7 +79,7 @@ def load_table(warehouse: Warehouse, source: Source, name: str, run_id: str) ->
         run.mark = warehouse.load_state.seed(name, strategy, _first_mark(name))
         is_new = above_mark(name, run.mark)
         rows = flags_as_booleans(name, source.read(name).where(is_new))
-        staged = _stage(table, name, with_lineage(rows, run_id))
+        staged = _stage(table, name, with_lineage(rows, run_id), not source.reads_key_ranges)
         run.rows_extracted = staged.rows
         run.rows_written = _publish(table, name, staged, is_new)
         run.table_rows = table.version().rows
@@ -130,15 +130,16 @@ def _mark_columns(name: str) -> tuple[str, ...]:
     return columns.get(STRATEGIES[name], ())
 
 
-def _stage(table: Table, name: str, rows: DataFrame) -> Snapshot:
+def _stage(table: Table, name: str, rows: DataFrame, shuffle: bool) -> Snapshot:
     """Write the rows and find their greatest mark in the same pass: the source is read once."""
     takes_upserts = STRATEGIES[name] in (Strategy.UPSERT, Strategy.TIME_MARK)
     layout = Layout(sort_by=TABLES[name].key) if takes_upserts else AS_DELIVERED
     columns = _mark_columns(name)
     if not columns:
-        return table.stage(rows, layout)
+        return table.stage(rows, layout, shuffle)
     with_microseconds = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return table.stage(rows, layout, mark=F.to_json(F.max(F.struct(*columns)), with_microseconds))
+    greatest = F.to_json(F.max(F.struct(*columns)), with_microseconds)
+    return table.stage(rows, layout, shuffle, mark=greatest)
 
 
 def _greatest_mark(name: str, staged: Snapshot) -> Mark | None:

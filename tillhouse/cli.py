@@ -178,5 +178,5 @@ def _with_source(parser: ArgumentParser) -> ArgumentParser:
     origin.add_argument("--extracts", metavar="FOLDER", help="Parquet extracts of the shop")
     origin.add_argument("--jdbc-url", help="the shop's live database")
     parser.add_argument("--pull", type=int, help="take only this pull of the extracts")
-    parser.add_argument("--jdbc-options", type=Path, help="a JSON file with user, password and so on")
+    parser.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options")
     return parser

@@ -48,8 +48,8 @@ DIM_DATE = f"""
         UNION ALL SELECT unnest([cart_created_at, cart_updated_at, abandoned_at])
                   FROM ({FACT_CART_ITEMS})),
     days AS (
-        SELECT unnest(range(date_trunc('year', min(t)), date_trunc('year', max(t)) + INTERVAL 1 YEAR,
-                            INTERVAL 1 DAY)) AS d
+        SELECT unnest(range(date_trunc('year', min(t)),
+                            date_trunc('year', max(t)) + INTERVAL 1 YEAR, INTERVAL 1 DAY)) AS d
         FROM times)
     SELECT {_dated("d", "full_date")}, year(d)::SMALLINT AS year, quarter(d)::SMALLINT AS quarter,
            month(d)::SMALLINT AS month, monthname(d) AS month_name,

@@ -35,7 +35,9 @@ class KnownAccounts:
             "customer_id", "best_id", F.lit(FULL_SCORE).alias("score")
         )
         unsure = materialize(in_blocks(arrivals.join(certain, "customer_id", "anti"), *TEXT_FIELDS))
-        compared = block_join(unsure, self._blocks, ["block"], "customer_id").select(
+        wanted = unsure.select("block").distinct()
+        neighbours = lookup(self._blocks, wanted, ["block"], "left_semi", spread_by="customer_id")
+        compared = block_join(unsure, reusable(neighbours), ["block"], "customer_id").select(
             "a.customer_id", F.col("b.customer_id").alias("best_id"), score().alias("score")
         )
         best = (

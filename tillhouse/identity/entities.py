@@ -78,7 +78,7 @@ def single_customer_view(crosswalk: DataFrame, customer_summary: DataFrame) -> D
 
 
 def publish_crosswalk(warehouse: Warehouse, profiles: DataFrame, run_id: str) -> DataFrame:
-    """Resolve the accounts and store whose each one is. The accounts themselves stay as they are."""
+    """Resolve the accounts and store whose each one is. The accounts stay as they are."""
     warehouse.rebuild(IDENTITY, CROSSWALK, lambda: resolve(profiles), run_id)
     return warehouse.read(IDENTITY, CROSSWALK)
 
@@ -130,6 +130,6 @@ def _letters(field: str) -> Column:
 def _least_points_lost(field: str) -> Column:
     """A bound far cheaper than the edit distance: a letter that one text lacks takes an edit."""
     a, b = f"a.{field}", f"b.{field}"
-    edits = f"greatest(bit_count({a}_letters & ~{b}_letters), bit_count({b}_letters & ~{a}_letters))"
-    weight = TEXT_WEIGHTS[field]
+    only_a, only_b = f"{a}_letters & ~{b}_letters", f"{b}_letters & ~{a}_letters"
+    edits, weight = f"greatest(bit_count({only_a}), bit_count({only_b}))", TEXT_WEIGHTS[field]
     return F.expr(f"coalesce({weight} * {edits} DIV greatest({a}_length, {b}_length), {weight})")

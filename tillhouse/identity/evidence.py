@@ -27,6 +27,7 @@ LEVELS = {
     "pan": (EQUAL, DIFFERENT),
 }
 FEATURES = tuple((field, level) for field, levels in LEVELS.items() for level in levels)
+COMPARED = tuple(f"{field}_norm" for field in LEVELS if field != "phone")
 # Texts are similar with one edit, or with up to one for so many characters.
 CHARACTERS_PER_EDIT = 3
 # Summing in another order changes the last digits of a weight, but must not change a decision.
@@ -41,20 +42,31 @@ def pair_evidence(profiles: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``same_person`` and ``first_person_id``, the smaller label, are null unless both are labelled.
     """
-    labelled = profiles.join(labels, "customer_id", "left")
-    pairs = blocked_pairs(
-        labelled, "person_id", *(f"{field}_norm" for field in LEVELS if field != "phone")
-    )
+    pairs = blocked_pairs(profiles.join(labels, "customer_id", "left"), "person_id", *COMPARED)
     same_person = F.col("a.person_id") == F.col("b.person_id")
     first_person = F.when(same_person.isNotNull(), F.least("a.person_id", "b.person_id"))
     return pairs.select(
         *pair_ids(),
-        *(_level(field).alias(field) for field in LEVELS),
+        *map(_level, LEVELS),
         same_person.alias("same_person"),
         first_person.alias("first_person_id"),
     )
 
 
+def telling_pairs(profiles: DataFrame) -> DataFrame:
+    """For each account and pattern the smallest partner, and how many ``pairs`` it stands for.
+
+    No model can tell apart partners of the same pattern. Leaving out the others keeps the result
+    in proportion to the accounts, however crowded a block is.
+    """
+    return (
+        blocked_pairs(profiles, *COMPARED)
+        .select(*pair_ids(), *map(_level, LEVELS))
+        .groupBy("right_id", *LEVELS)
+        .agg(F.min("left_id").alias("left_id"), F.count("*").alias("pairs"))
+    )
+
+
 @dataclass(frozen=True)
 class MatchModel:
     """The log odds of one person: ``prior`` plus the weight of each field's level.
@@ -66,7 +78,7 @@ class MatchModel:
     weights: Mapping[tuple[str, str], float]
 
     def probability(self) -> Column:
-        """The belief that a row of ``pair_evidence`` is one person."""
+        """The belief that a pair with these levels is one person."""
         log_odds = [f"{self.prior:.{WEIGHT_DECIMALS}f}D"]
         for field, levels in LEVELS.items():
             cases = (
@@ -91,11 +103,12 @@ class MatchModel:
 def _level(field: str) -> Column:
     a, b = f"a.{field}_norm", f"b.{field}_norm"
     allowed_edits = f"greatest(1, greatest(length({a}), length({b})) DIV {CHARACTERS_PER_EDIT})"
+    no_initial = f"least(length({a}), length({b})) > 1"
     conditions = {
         EQUAL: f"{a} = {b}",
-        SIMILAR: f"least(length({a}), length({b})) > 1 AND levenshtein({a}, {b}) <= {allowed_edits}",
+        SIMILAR: f"{no_initial} AND levenshtein({a}, {b}) <= {allowed_edits}",
         INITIAL: f"{a} = left({b}, 1) OR {b} = left({a}, 1)",
         DIFFERENT: f"{a} != {b}",
     }
     cases = " ".join(f"WHEN {conditions[level]} THEN '{level}'" for level in LEVELS[field])
-    return F.expr(f"CASE {cases} ELSE '{MISSING}' END")
+    return F.expr(f"CASE {cases} ELSE '{MISSING}' END").alias(field)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.gold.kpis import customer_summary
 from tillhouse.identity import entities, evaluation, learning, pairs, profiles, review
-from tillhouse.identity.evidence import pair_evidence
+from tillhouse.identity.evidence import pair_evidence, telling_pairs
 from tillhouse.identity.products import canonical_products
 from tillhouse.operators.compare import union_all
 from tillhouse.parallel import run_all
@@ -27,7 +27,8 @@ def standardise_customers(spark: SparkSession, folder: str) -> DataFrame:
 def exact_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that share an email address or a personal tax number with another."""
     accounts = profiles.profiles_of(Extracts(spark, folder))
-    return profiles.exact_matches(reusable(accounts.select("customer_id", "email_norm", "pan_norm")))
+    identified = accounts.select("customer_id", *profiles.identifiers().values())
+    return profiles.exact_matches(reusable(identified))
 
 
 def candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,27 +73,27 @@ def match_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_matcher(spark: SparkSession, folder: str) -> DataFrame:
     """Every candidate pair, scored by a model trained on about half of the labelled ones."""
-    evidence = _evidence(spark, folder)
+    labels = Extracts(spark, folder).steward_labels()
+    evidence = materialize(pair_evidence(_profiles(spark, folder), labels))
     model = learning.train(Warehouse.temporary(spark), evidence, FIRST_RUN)
     scored = learning.score(learning.with_split(evidence), model)
     return scored.select("left_id", "right_id", "split", "probability", "is_match")
 
 
 def probabilistic_review_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """Every candidate pair's probability and decision before and after one turn of the loop.
+    """Each account's kinds of partner, with probability and decision before and after retuning.
 
     The first model knows no labels. The stewards' labels then answer its queue of uncertain pairs,
     as far as they cover it, and no other pair. Weights and thresholds are retuned from that.
     """
-    warehouse, evidence = Warehouse.temporary(spark), _evidence(spark, folder)
-    unlabelled = evidence.drop("same_person", "first_person_id")
-    first = review.tune(warehouse, unlabelled, "unsupervised").decide(unlabelled)
-    answered = evidence.join(warehouse.read(IDENTITY, review.QUEUE), review.PAIR, "left_semi")
-    verdicts = answered.select(*review.PAIR, F.col("same_person").alias("verdict"))
+    warehouse, labels = Warehouse.temporary(spark), Extracts(spark, folder).steward_labels()
+    evidence = materialize(telling_pairs(_profiles(spark, folder)))
+    first = review.tune(warehouse, evidence, "unsupervised").decide(evidence)
+    verdicts = review.verdicts_from_labels(warehouse.read(IDENTITY, review.QUEUE), labels)
     earlier = {"probability": "first_probability", "decision": "first_decision"}
-    judged = review.with_verdicts(first.withColumnsRenamed(earlier), verdicts)
-    decided = review.tune(warehouse, judged, "retuned").decide(judged)
-    return decided.select(*review.PAIR, *earlier.values(), "verdict", "probability", "decision")
+    answered = reusable(review.with_verdicts(first.withColumnsRenamed(earlier), verdicts))
+    decided = review.tune(warehouse, answered, "retuned").decide(answered)
+    return decided.select(*review.PAIR, "pairs", *earlier.values(), "verdict", *earlier)
 
 
 def product_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +103,3 @@ def product_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.stored_profiles_of(Extracts(spark, folder))
-
-
-def _evidence(spark: SparkSession, folder: str) -> DataFrame:
-    labels = Extracts(spark, folder).steward_labels()
-    return materialize(pair_evidence(_profiles(spark, folder), labels))

@@ -19,7 +19,7 @@ TOLERANCE = 1e-4
 
 
 def with_split(evidence: DataFrame) -> DataFrame:
-    """Split the labelled pairs by person, so that nobody's duplicates are on both sides."""
+    """Split the labelled pairs by person, so that nobody's duplicates are in both parts."""
     split = (
         F.when(F.col("same_person").isNull(), "unlabelled")
         .when(F.col("first_person_id") % 2 == 0, "train")
@@ -31,10 +31,11 @@ def with_split(evidence: DataFrame) -> DataFrame:
 def train(warehouse: Warehouse, evidence: DataFrame, run_id: str) -> MatchModel:
     """Learn from the training pairs, store the model, and log how it does on the test pairs."""
     with warehouse.log.run(IDENTITY, "matcher_training", run_id) as run:
-        patterns = materialize(with_split(evidence).groupBy("split", "same_person", *LEVELS).count())
+        by_pattern = with_split(evidence).groupBy("split", "same_person", *LEVELS)
+        patterns = materialize(by_pattern.agg(F.count("*").alias("pairs")))
         # Without examples of both kinds there is nothing to tell apart, but the data's own
         # agreements still give a model.
-        model = _fit(patterns.where("split = 'train'")) or estimate(evidence).model
+        model = _fit(patterns.where("split = 'train'")) or estimate(patterns).model
         model.save(warehouse, MODEL, run_id)
         run.details = _precision_and_recall(score(patterns.where("split = 'test'"), model))
     return model
@@ -48,7 +49,7 @@ def score(evidence: DataFrame, model: MatchModel) -> DataFrame:
 
 def _fit(patterns: DataFrame) -> MatchModel | None:
     """Logistic regression on counted patterns, in which both kinds of pair weigh the same."""
-    pairs = dict(patterns.groupBy("same_person").sum("count").collect())
+    pairs = dict(patterns.groupBy("same_person").sum("pairs").collect())
     if len(pairs) < 2:
         return None
     indicators = ", ".join(f"double(`{field}` = '{level}')" for field, level in FEATURES)
@@ -58,7 +59,7 @@ def _fit(patterns: DataFrame) -> MatchModel | None:
     examples = ordered.select(
         array_to_vector(F.expr(f"array({indicators})")).alias("features"),
         F.col("same_person").cast("double").alias("label"),
-        (F.col("count") / of_its_kind).alias("weight"),
+        (F.col("pairs") / of_its_kind).alias("weight"),
     )
     fitted = LogisticRegression(
         weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
@@ -67,10 +68,10 @@ def _fit(patterns: DataFrame) -> MatchModel | None:
 
 
 def _precision_and_recall(scored_patterns: DataFrame) -> dict[str, float | None]:
-    correct = "coalesce(sum(count) FILTER (WHERE is_match AND same_person), 0)"
+    correct = "coalesce(sum(pairs) FILTER (WHERE is_match AND same_person), 0)"
     figures = scored_patterns.selectExpr(
-        "coalesce(sum(count), 0) AS test_pairs",
-        f"try_divide({correct}, sum(count) FILTER (WHERE is_match)) AS precision",
-        f"try_divide({correct}, sum(count) FILTER (WHERE same_person)) AS recall",
+        "coalesce(sum(pairs), 0) AS test_pairs",
+        f"try_divide({correct}, sum(pairs) FILTER (WHERE is_match)) AS precision",
+        f"try_divide({correct}, sum(pairs) FILTER (WHERE same_person)) AS recall",
     )
     return figures.first().asDict()

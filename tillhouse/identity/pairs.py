@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.identity.profiles import joint_value
 from tillhouse.operators.joins import block_join
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
 TEXT_WEIGHTS = {"first": 35, "last": 20, "address": 25}
@@ -29,7 +30,8 @@ def in_blocks(profiles: DataFrame, *fields: str) -> DataFrame:
     """
     area = joint_value("pincode", F.substring("last_norm", 1, AREA_NAME_LETTERS))
     placed = profiles.select("customer_id", area.alias("area"), "phone_norm", *fields)
-    return placed.withColumn("block", F.explode(F.array("area", "phone_norm"))).dropna(subset="block")
+    either = F.explode(F.array("area", "phone_norm"))
+    return placed.withColumn("block", either).dropna(subset="block")
 
 
 def blocked_pairs(profiles: DataFrame, *fields: str) -> DataFrame:
@@ -66,7 +68,7 @@ def scored_pairs(profiles: DataFrame) -> DataFrame:
 
 def score_for_review(warehouse: Warehouse, profiles: DataFrame, run_id: str) -> DataFrame:
     """Return the scored pairs, after storing the doubtful ones as the stewards' queue."""
-    scored = scored_pairs(profiles)
+    scored = materialize(scored_pairs(profiles))
     warehouse.rebuild(IDENTITY, REVIEW_QUEUE, lambda: scored.where("decision = 'review'"), run_id)
     return scored
 

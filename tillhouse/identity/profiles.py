@@ -50,9 +50,8 @@ def joint_value(*fields: Column | str) -> Column:
 
 def values_by_rule(profiles: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per account and ``rule`` under which it has a ``value``."""
-    entries = F.create_map(*(part for name, value in rules.items() for part in (F.lit(name), value)))
-    listed = profiles.select("customer_id", F.explode(entries).alias("rule", "value"))
-    return listed.where(F.col("value").isNotNull())
+    values = profiles.withColumns(dict(rules)).unpivot("customer_id", list(rules), "rule", "value")
+    return values.where(F.col("value").isNotNull())
 
 
 def exact_matches(profiles: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:

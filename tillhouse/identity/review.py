@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.identity.evidence import DIFFERENT, FEATURES, LEVELS, MatchModel
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.warehouse import IDENTITY, Warehouse, stamped
 
 MODEL, QUEUE = "probabilistic_model", "uncertain_pairs"
@@ -50,6 +51,14 @@ class Triage:
         return scored.withColumn("decision", decision)
 
 
+def verdicts_from_labels(queue: DataFrame, labels: DataFrame) -> DataFrame:
+    """The answers for those queued pairs whose two accounts the stewards have identified."""
+    left = labels.toDF("left_id", "left_person")
+    right = labels.toDF("right_id", "right_person")
+    both = lookup(queue, left, ["left_id"], spread_by="right_id").join(right, "right_id")
+    return both.selectExpr(*PAIR, "left_person = right_person AS verdict")
+
+
 def with_verdicts(evidence: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Attach the stewards' answers: the pair's ids and a ``verdict``, true for one person."""
     return evidence.join(verdicts, PAIR, "left")
@@ -68,9 +77,9 @@ def tune(warehouse: Warehouse, evidence: DataFrame, run_id: str) -> Triage:
 
 
 def estimate(evidence: DataFrame) -> Triage:
-    """Fit a model to the pairs' patterns, and to their ``verdict`` if they have that column."""
+    """Fit a model to levels that each stand for some ``pairs``, and to any ``verdict`` on them."""
     verdict = _verdict(evidence)
-    counted = evidence.groupBy(*LEVELS).agg(F.count("*"), F.count(verdict), F.count_if(verdict))
+    counted = evidence.groupBy(*LEVELS).agg(F.sum("pairs"), F.count(verdict), F.count_if(verdict))
     patterns = sorted(counted.collect())
     has_level = np.array([[row[field] == level for field, level in FEATURES] for row in patterns])
     has_level = has_level.reshape(-1, len(FEATURES))

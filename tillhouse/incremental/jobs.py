@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.gold.layer import store_kpis
 from tillhouse.incremental import updates
-from tillhouse.incremental.updates import Increment
+from tillhouse.incremental.updates import LAYOUTS, Increment
 from tillhouse.silver.star import DerivedStar, store_star
 from tillhouse.sources.extracts import PULLS, Extracts
 from tillhouse.storage.warehouse import FIRST_RUN, GOLD, SILVER, Warehouse, written_by
@@ -20,7 +20,7 @@ UPDATE_RUN = "update"
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after rebuilding the accounts that are new or have new addresses."""
     warehouse, increment = Warehouse.temporary(spark), _last_pull(spark, folder)
-    store_star(warehouse, DerivedStar(increment.before), FIRST_RUN, ["dim_customer"])
+    store_star(warehouse, DerivedStar(increment.before), FIRST_RUN, ["dim_customer"], LAYOUTS)
     updates.update_dim_customer(warehouse, increment, UPDATE_RUN)
     return _updated(warehouse, SILVER, "dim_customer").select(
         "customer_id",
@@ -35,7 +35,7 @@ def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 def fact_cart_items(spark: SparkSession, folder: str) -> DataFrame:
     """The cart-line fact after rebuilding the lines that changed or whose cart changed."""
     warehouse, increment = Warehouse.temporary(spark), _last_pull(spark, folder)
-    store_star(warehouse, DerivedStar(increment.before), FIRST_RUN, ["fact_cart_items"])
+    store_star(warehouse, DerivedStar(increment.before), FIRST_RUN, ["fact_cart_items"], LAYOUTS)
     updates.update_fact_cart_items(warehouse, increment, UPDATE_RUN)
     return _updated(warehouse, SILVER, "fact_cart_items").select(
         "cart_item_id",

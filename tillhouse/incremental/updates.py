@@ -23,8 +23,15 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.tables import Source
 from tillhouse.storage import merge
 from tillhouse.storage.scratch import materialize, reusable
+from tillhouse.storage.table import Layout
 from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse, stamped
 
+# Ids rise with time and mostly recent rows change, so in this order updates rewrite few files.
+LAYOUTS = {
+    "dim_customer": Layout(sort_by=("customer_id",)),
+    "fact_cart_items": Layout(sort_by=("cart_item_id",)),
+}
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -46,12 +53,13 @@ class Increment:
 
 def update_dim_customer(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
     """Rebuild the customers who have a new account or a new address."""
-    with warehouse.log.run(SILVER, "dim_customer", run_id) as run:
+    name = "dim_customer"
+    with warehouse.log.run(SILVER, name, run_id) as run:
         inputs = ("customers", "customer_addresses")
         ids = increment.touched("customer_id", *inputs)
         rows = dim_customer(*(increment.after.read_matching(name, ids) for name in inputs))
-        table = warehouse.table(SILVER, "dim_customer")
-        staged = table.stage(stamped(rows, run_id))
+        table = warehouse.table(SILVER, name)
+        staged = table.stage(stamped(rows, run_id), LAYOUTS[name])
         run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, ids).rows
 
 
@@ -60,14 +68,15 @@ def update_fact_cart_items(warehouse: Warehouse, increment: Increment, run_id: s
 
     That adds old lines whose cart came late, and removes lines that now name an unknown cart.
     """
-    with warehouse.log.run(SILVER, "fact_cart_items", run_id) as run:
+    name = "fact_cart_items"
+    with warehouse.log.run(SILVER, name, run_id) as run:
         changed = increment.changes.read("cart_items")
         old = increment.before.read_matching("cart_items", increment.touched("cart_id", "carts"))
         both = changed.withColumn("_is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
         lines = materialize(newest_versions(both, ["cart_item_id"], "_is_new"))
         carts = increment.after.read_matching("carts", lines.select("cart_id").distinct())
-        table = warehouse.table(SILVER, "fact_cart_items")
-        staged = table.stage(stamped(fact_cart_items(lines, carts), run_id))
+        table = warehouse.table(SILVER, name)
+        staged = table.stage(stamped(fact_cart_items(lines, carts), run_id), LAYOUTS[name])
         version = merge.replace_keys(table, staged, lines.select("cart_item_id"))
         run.rows_written, run.table_rows = staged.rows, version.rows
 

@@ -29,7 +29,7 @@ def connected_components(
     passes = []
     while links.count() > max_links_in_one_task:
         leaders = materialize(_leaders(links, seed=len(passes)))
-        links = materialize(_contract(links, leaders))
+        links = materialize(_merge_into_leaders(links, leaders))
         passes.append(leaders)
 
     labels = _label_remainder(links)
@@ -75,7 +75,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(links, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
     both = lookup(half, leaders.toDF("b", "leader_b"), ["b"], spread_by="a")
     return _tidy(both.select("leader_a", "leader_b").toDF("a", "b"))

@@ -126,7 +126,8 @@ def _grids(workload: Workload, partitions: int) -> tuple[dict[int, int], dict[in
 def _in_own_slice(
     rows: DataFrame, keys: Sequence[str], slices: Mapping[int, int], name: str, row_id: str
 ) -> DataFrame:
-    return _with_slice_count(rows, keys, slices, name).withColumn(name, F.pmod(F.hash(row_id), name))
+    own_slice = F.pmod(F.hash(row_id), name)
+    return _with_slice_count(rows, keys, slices, name).withColumn(name, own_slice)
 
 
 def _in_every_slice(

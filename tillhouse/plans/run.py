@@ -6,7 +6,7 @@ and no later phase starts, so nothing is ever built on incomplete data.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.loader import load_tables
 from tillhouse.gold.calendar import CALENDAR, extend_calendar
 from tillhouse.gold.layer import KPI_TABLES, store_kpis
-from tillhouse.incremental.updates import UPDATES, Increment
+from tillhouse.incremental.updates import LAYOUTS, UPDATES, Increment
 from tillhouse.operators.compare import same_rows, union_all
 from tillhouse.parallel import run_all
 from tillhouse.silver.star import STAR_TABLES, DerivedStar, StoredStar, store_star
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import RAW_TABLE_NAMES, Source
+from tillhouse.storage.files import Journal
 from tillhouse.storage.table import Snapshot
 from tillhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse, business_columns
 
@@ -51,23 +52,30 @@ def resume_warehouse(warehouse: Warehouse, layer: str, run_id: str, as_of: date)
 def update_warehouse(warehouse: Warehouse, source: Source, run_id: str, as_of: date) -> None:
     """Like ``run_warehouse``, but tables that can be updated rebuild only what the load changed.
 
-    The run before must have succeeded. After a failure, resume at the star schema instead.
+    That is right only if the last update finished and no table was written since. Otherwise, and
+    the first time, everything is rebuilt and laid out for the updates to come.
     """
-    before = RawLayer(warehouse).frozen()
+    finished = Journal(warehouse.spark, f"{warehouse.root}/control/updates")
+    last, start = finished.read(), _version_numbers(warehouse)
+    is_in_step = bool(last) and last["versions"] == start
     load_tables(warehouse, source, run_id)
-    after = RawLayer(warehouse)
-    increment = Increment(before, after.written_by(run_id), after)
-
-    def phase(names, rebuild) -> None:
-        jobs = {name: partial(rebuild, run_id, [name]) for name in names}
-        for name in jobs.keys() & UPDATES.keys():
-            jobs[name] = partial(UPDATES[name], warehouse, increment, run_id)
+    raw = RawLayer(warehouse)
+    increment = Increment(RawLayer(warehouse, versions=start[BRONZE]), raw.written_by(run_id), raw)
+
+    def phase(names: Iterable[str], rebuild: Callable[[str, list[str]], object]) -> None:
+        jobs = {
+            name: partial(UPDATES[name], warehouse, increment, run_id)
+            if is_in_step and name in UPDATES
+            else partial(rebuild, run_id, [name])
+            for name in names
+        }
         run_all(warehouse.spark, jobs)
 
     star = StoredStar(warehouse)
-    phase(STAR_TABLES, partial(store_star, warehouse, DerivedStar(after, as_of)))
+    phase(STAR_TABLES, partial(store_star, warehouse, DerivedStar(raw, as_of), layouts=LAYOUTS))
     extend_calendar(warehouse, star, run_id)
     phase(KPI_TABLES, partial(store_kpis, warehouse, star))
+    finished.write({"run_id": run_id, "versions": _version_numbers(warehouse)})
 
 
 def versions(warehouse: Warehouse) -> Versions:
@@ -97,3 +105,10 @@ def changes_since(warehouse: Warehouse, earlier: Versions) -> DataFrame:
         )
 
     return union_all(compare(*table, old) for table, old in earlier.items())
+
+
+def _version_numbers(warehouse: Warehouse) -> dict[str, dict[str, int]]:
+    return {
+        layer: {name: warehouse.table(layer, name).last_number() for name in names}
+        for layer, names in LAYERS.items()
+    }

@@ -97,7 +97,9 @@ EXPECTED_AND_ACTUAL = {
     ),
     "payment_status_amounts": (
         _total("total_amount", PAYMENT_SUMMARY),
-        _total("success_amount + failed_amount + pending_amount + refunded_amount", PAYMENT_SUMMARY),
+        _total(
+            "success_amount + failed_amount + pending_amount + refunded_amount", PAYMENT_SUMMARY
+        ),
     ),
 }
 CART_AND_PAYMENT_TOTALS = " UNION ALL ".join(
@@ -138,6 +140,7 @@ CALENDAR_COVERAGE = " UNION ALL ".join(
         FROM ({GOLD_TABLES[name]})"""
     for name in ("daily_sales_summary", "product_performance", "cart_funnel", "payment_summary")
 )
+ORDER_STATUSES = ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")
 CHANNELS = ("MOBILE_APP", "WEB", "MARKETPLACE", "KIOSK")
 METHODS = ("UPI", "CARD", "COD", "WALLET", "NETBANKING")
 UNEXPECTED_VALUES = " UNION ALL ".join(
@@ -145,7 +148,7 @@ UNEXPECTED_VALUES = " UNION ALL ".join(
                count(*) AS row_count
         FROM {current(table)} WHERE {column} NOT IN {usual} GROUP BY 3"""
     for table, column, usual in (
-        ("shop_orders", "order_status", ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")),
+        ("shop_orders", "order_status", ORDER_STATUSES),
         ("shop_orders", "channel", CHANNELS),
         ("shop_orders", "payment_method", METHODS),
         ("payments", "payment_status", ("SUCCESS", "FAILED", "PENDING", "REFUNDED")),

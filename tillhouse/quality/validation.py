@@ -42,7 +42,8 @@ def validate_order_lines(warehouse: Warehouse, source: Source, run_id: str) -> N
         require_schema(lines.schema, ORDER_ITEMS.schema, ORDER_ITEMS.name)
         quarantine, accepted = (warehouse.table(QUALITY, name) for name in (QUARANTINE, ACCEPTED))
 
-        rejected = rejected_lines(lines, source.read("shop_orders"), source.read("product_variants"))
+        orders, variants = source.read("shop_orders"), source.read("product_variants")
+        rejected = rejected_lines(lines, orders, variants)
         per_rule = {rule: F.count_if(F.col("rule") == rule) for rule in violations()}
         bad = quarantine.stage(stamped(rejected, run_id), **per_rule)
         passed = lines.join(quarantine.scan(bad), "order_item_id", "left_anti")

@@ -29,8 +29,8 @@ DEFAULT_ORDER = f"""(
 
 def _quotient(hundredths: str, divisor: str, digits: int) -> str:
     """Rounded half away from zero in whole numbers, since DuckDB divides in floating point."""
-    rounded = f"sign({hundredths}) * ((2 * abs({hundredths}) + {divisor}) // nullif(2 * {divisor}, 0))"
-    return f"(({rounded})::DECIMAL(20, 0) * 0.01)::DECIMAL({digits}, 2)"
+    rounded = f"(2 * abs({hundredths}) + {divisor}) // nullif(2 * {divisor}, 0)"
+    return f"(({rounded})::DECIMAL(20, 0) * sign({hundredths}) * 0.01)::DECIMAL({digits}, 2)"
 
 
 def _carts(status: str) -> str:
@@ -45,10 +45,16 @@ def _payments(status: str) -> str:
     return f"count(*) FILTER (payment_status = '{status}')"
 
 
-REVENUE_BY_CHANNEL = f"SELECT channel, {ORDERS}, {UNITS}, {REVENUE} FROM {SOLD} GROUP BY 1 ORDER BY 1"
+REVENUE_BY_CHANNEL = f"""
+    SELECT channel, {ORDERS}, {UNITS}, {REVENUE} FROM {SOLD} GROUP BY 1 ORDER BY 1"""
 MONTHLY_REVENUE_TREND = f"SELECT {MONTH}, {REVENUE}, {ORDERS} FROM {SOLD} GROUP BY 1 ORDER BY 1"
 DAILY_REVENUE = f"""
     SELECT order_datetime::DATE AS day, {REVENUE}, {ORDERS} FROM {SOLD} GROUP BY 1 ORDER BY 1"""
+DAILY_REVENUE_BY_CHANNEL = f"""
+    SELECT order_datetime::DATE AS day, channel, {REVENUE}, {UNITS}, count(*) AS lines
+    FROM {SOLD} GROUP BY 1, 2 ORDER BY 1, 2"""
+MONTHLY_REVENUE_AND_UNITS = f"""
+    SELECT {MONTH}, {REVENUE}, {UNITS}, count(*) AS lines FROM {SOLD} GROUP BY 1 ORDER BY 1"""
 LAST_7_DAYS_BY_CHANNEL = f"""
     SELECT channel, {REVENUE}, {ORDERS}
     FROM (SELECT *, max(order_datetime) OVER () AS latest FROM {LINES})

@@ -72,10 +72,10 @@ class AudienceSummary:
 
     def active_customers(self) -> DataFrame:
         """Estimated buyers of every month ('YYYY-MM'), every year ('YYYY') and 'all' time."""
-        periods = F.array(F.date_format("day", "yyyy-MM"), F.date_format("day", "yyyy"), F.lit("all"))
+        month, year = F.date_format("day", "yyyy-MM"), F.date_format("day", "yyyy")
         return (
             self._rows()
-            .withColumn("period", F.explode(periods))
+            .withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
             .groupBy("period")
             .agg(total("lines").alias("lines"), _estimate("customers").alias("active_customers"))
         )

@@ -20,7 +20,9 @@ from tillhouse.storage.warehouse import FIRST_RUN, Warehouse, written_by
 
 def daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Store net revenue, units and lines per day and channel, and read them back."""
-    return _summary_of(Extracts(spark, folder)).daily()
+    summary = RevenueSummary(Warehouse.temporary(spark))
+    summary.rebuild(DerivedStar.of_extracts(spark, folder), FIRST_RUN)
+    return summary.daily()
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +38,7 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def range_refresh(spark: SparkSession, folder: str, days: int = 180) -> DataFrame:
     """A summary that lacks the last pull, after refreshing its latest ``days`` and no others."""
     extracts = Extracts(spark, folder)
-    summary = _summary_of(extracts.through(PULLS[-2]))
+    summary = _stale_summary(extracts)
     [last_day] = extracts.read("shop_orders").agg(F.max(day_of("order_datetime"))).first()
     if last_day:
         summary.refresh(DerivedStar(extracts), last_day - timedelta(days - 1), last_day, "refresh")
@@ -46,7 +48,7 @@ def range_refresh(spark: SparkSession, folder: str, days: int = 180) -> DataFram
 def twin_check(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Where a summary that lacks the last pull is stale. With ``strict``, that fails the job."""
     extracts = Extracts(spark, folder)
-    summary = _summary_of(extracts.through(PULLS[-2]))
+    summary = _stale_summary(extracts)
     report = summary.differences_from(DerivedStar(extracts))
     if strict:
         enforce(summary.warehouse, "revenue_summary", report, FIRST_RUN)
@@ -60,7 +62,7 @@ def distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return summary.active_customers()
 
 
-def _summary_of(extracts: Extracts) -> RevenueSummary:
+def _stale_summary(extracts: Extracts) -> RevenueSummary:
     summary = RevenueSummary(Warehouse.temporary(extracts.spark))
-    summary.rebuild(DerivedStar(extracts), FIRST_RUN)
+    summary.rebuild(DerivedStar(extracts.through(PULLS[-2])), FIRST_RUN, verify=False)
     return summary

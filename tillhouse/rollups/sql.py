@@ -41,7 +41,3 @@ EXACT_CUSTOMERS_PER_PERIOD = f"""
                                       strftime(order_datetime, '%Y'), 'all']) AS period
           FROM ({FACT_ORDER_ITEMS}) WHERE {VALID})
     GROUP BY 1"""
-EXACT_DAILY_AUDIENCE = f"""
-    SELECT order_datetime::DATE AS day, count(*) AS lines, count(DISTINCT order_id) AS orders,
-           count(DISTINCT customer_id) AS customers
-    FROM ({FACT_ORDER_ITEMS}) WHERE {VALID} GROUP BY 1"""

@@ -11,7 +11,8 @@ def order_lines(pulls: str = "true") -> str:
                customer_id, variant_id, hsn_code, round(gst_rate, 2)::DECIMAL(5, 2) AS gst_rate,
                qty, unit_price_taxable, line_taxable, discount_line, cgst_line, sgst_line,
                igst_line, gst_line_total, line_total
-        FROM {current("order_items", pulls)} JOIN {current("shop_orders", pulls)} USING (order_id)"""
+        FROM {current("order_items", pulls)}
+        JOIN {current("shop_orders", pulls)} USING (order_id)"""
 
 
 DIM_CUSTOMER_ADDRESS = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -17,6 +17,7 @@ from tillhouse.silver import dimensions, facts
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import Source
+from tillhouse.storage.table import AS_DELIVERED, Layout
 from tillhouse.storage.warehouse import SILVER, Warehouse
 
 # Each table's builder and the raw tables it is given. The first of those sets the table's grain.
@@ -122,12 +123,20 @@ class StoredStar:
 
 
 def store_star(
-    warehouse: Warehouse, star: Star, run_id: str, names: Sequence[str] = tuple(STAR_TABLES)
+    warehouse: Warehouse,
+    star: Star,
+    run_id: str,
+    names: Sequence[str] = tuple(STAR_TABLES),
+    layouts: Mapping[str, Layout] | None = None,
 ) -> StoredStar:
-    """Rebuild the named Silver tables side by side. One failure stops no other."""
-    rebuilds = {
-        name: partial(warehouse.rebuild, SILVER, name, partial(star.table, name), run_id)
-        for name in names
-    }
-    run_all(warehouse.spark, rebuilds)
+    """Rebuild the named Silver tables side by side. One failure stops no other.
+
+    Sorting costs a shuffle, so tables without a layout are stored as their join leaves them.
+    """
+
+    def rebuild(name: str) -> None:
+        layout = (layouts or {}).get(name, AS_DELIVERED)
+        warehouse.rebuild(SILVER, name, partial(star.table, name), run_id, layout)
+
+    run_all(warehouse.spark, {name: partial(rebuild, name) for name in names})
     return StoredStar(warehouse)

@@ -85,10 +85,11 @@ class Extracts(Source):
         table = TABLES[name]
         if not table.changing:
             return super().read_matching(name, keys)
-        history, are_ids = self.delivered(name), tuple(keys.columns) == table.key
-        ids = keys if are_ids else reusable(table.matching(history, keys).select(*table.key).distinct())
-        current = newest_versions(table.matching(history, ids), table.key, PULL).drop(PULL)
-        return current if are_ids else table.matching(current, keys)
+        history = self.delivered(name)
+        if tuple(keys.columns) == table.key:
+            return newest_versions(table.matching(history, keys), table.key, PULL).drop(PULL)
+        ever_matching = reusable(table.matching(history, keys).select(*table.key).distinct())
+        return table.matching(self.read_matching(name, ever_matching), keys)
 
     def delivered(self, name: str) -> DataFrame:
         """Every row as it was delivered, with all versions and repeats."""

@@ -13,16 +13,13 @@ from tillhouse.storage.warehouse import BRONZE, Warehouse, business_columns, wri
 
 @dataclass(frozen=True)
 class RawLayer(Source):
+    """Tables named in ``versions`` are read as of that version, the others as they are now."""
+
     warehouse: Warehouse
     table_names: tuple[str, ...] = RAW_TABLE_NAMES
     versions: Mapping[str, int] = field(default_factory=dict)
     run_id: str | None = None
 
-    def frozen(self) -> RawLayer:
-        """The tables as they are now, whatever is loaded later."""
-        tables = {name: self.warehouse.table(BRONZE, name) for name in self.table_names}
-        return replace(self, versions={name: tables[name].version().number for name in tables})
-
     def written_by(self, run_id: str) -> RawLayer:
         """Only the rows that this run added or overwrote."""
         return replace(self, run_id=run_id)

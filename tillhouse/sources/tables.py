@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -16,6 +16,8 @@ class Source(Protocol):
     """Anything that yields the current rows of the shop's tables."""
 
     table_names: tuple[str, ...]
+    # Whether each task reads one range of keys, so that sorting by key needs no shuffle.
+    reads_key_ranges: ClassVar[bool] = False
 
     def read(self, name: str) -> DataFrame:
         """A table's declared columns, with one row per key if the table has changing rows."""

@@ -36,7 +36,7 @@ def register(warehouse: Warehouse, layer: str, name: str) -> str:
         f"CREATE TABLE {full_name} ({version.schema.toDDL()}) USING parquet "
         + (f"PARTITIONED BY ({partition_columns}) " if partition_columns else "")
         + f"LOCATION {_quoted(folders.get('', f'{home}/{name}'))} "
-        + f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version.number}')"
+        + _version_clause(version.number)
     )
     if partition_columns and folders:
         partitions = " ".join(
@@ -61,7 +61,7 @@ def follow(warehouse: Warehouse, layer: str, name: str) -> None:
             f"ALTER TABLE {full_name} PARTITION ({_partition_values(partition)}) "
             f"SET LOCATION {_quoted(folder)}"
         )
-    spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ('{VERSION_PROPERTY}' = {version.number})")
+    spark.sql(f"ALTER TABLE {full_name} SET {_version_clause(version.number)}")
 
 
 def refresh_statistics(warehouse: Warehouse, full_name: str, columns: Sequence[str]) -> None:
@@ -75,6 +75,10 @@ def _database(warehouse: Warehouse, layer: str) -> str:
     return f"`{warehouse.catalog_prefix}{layer}`"
 
 
+def _version_clause(number: int) -> str:
+    return f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{number}')"
+
+
 def _partition_values(partition: str) -> str:
     pairs = (level.split("=", 1) for level in partition.split("/"))
     return ", ".join(f"{column} = {_quoted(unquote(value))}" for column, value in pairs)

@@ -39,9 +39,10 @@ def insert_missing(
     base = table.current()
     if base and base.files and staged.files:
         stored = table.scan(base)
-        stored_keys = (stored if within is None else stored.where(within)).select(*key)
-        if not stored_keys.isEmpty():
-            unseen = table.scan(staged).join(stored_keys, list(key), "left_anti")
+        candidates = (stored if within is None else stored.where(within)).select(*key)
+        clashes = candidates.join(table.scan(staged), list(key), "left_semi")
+        if not (candidates.isEmpty() or clashes.isEmpty()):
+            unseen = table.scan(staged).join(clashes, list(key), "left_anti")
             staged = table.stage(unseen, staged.layout)
     if staged.files or not base:
         table.amend(base, [staged])

@@ -104,13 +104,17 @@ class Table:
         self._snapshot = lru_cache(1)(lambda number: _from_record(self._versions.read(number)))
         self._rows = lru_cache(1)(lambda number: self.scan(self._snapshot(number)))
 
+    def last_number(self) -> int:
+        """The number of the current version, or 0 before the first."""
+        return self._versions.last_number()
+
     def current(self) -> Snapshot | None:
-        number = self._versions.last_number()
+        number = self.last_number()
         return self._snapshot(number) if number else None
 
     def version(self, number: int | None = None) -> Snapshot:
         """The version with that number, or else the current one."""
-        latest = self._versions.last_number()
+        latest = self.last_number()
         number = latest if number is None else number
         if not 1 <= number <= latest:
             raise MissingTable(f"{self.path} has no version {number or 'yet'}")
@@ -180,7 +184,7 @@ class Table:
 
     def replace(self, staged: Snapshot, **properties: object) -> Snapshot:
         """Publish the staged rows as the whole table."""
-        number = self._versions.last_number() + 1
+        number = self.last_number() + 1
         return self._commit(replace(staged, number=number, properties=properties))
 
     def create(self, schema: T.StructType) -> Snapshot:

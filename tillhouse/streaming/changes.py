@@ -50,8 +50,10 @@ def newer_than_stored(table: Table, block: DataFrame, key: Sequence[str]) -> Dat
     if not table.current():
         return newest
     stored = table.read().select(*key, F.col(VERSION).alias("_stored"))
+    # Narrowing the table first lets Spark broadcast a small block, and not shuffle the table.
+    known = stored.join(newest, list(key), "left_semi")
     is_newer = F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored"))
-    return newest.join(stored, list(key), "left").where(is_newer).drop("_stored")
+    return newest.join(known, list(key), "left").where(is_newer).drop("_stored")
 
 
 def payment_positions(orders: DataFrame, payments: DataFrame) -> DataFrame:

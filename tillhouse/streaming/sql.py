@@ -1,10 +1,14 @@
-"""What the streams end with, as DuckDB SQL for the tests. The summaries' is in ``rollups.sql``."""
+"""What the streams end with, as DuckDB SQL for the tests."""
 
 from __future__ import annotations
 
 from tillhouse.identity.sql import EXACT_MATCHES, SCORED_PAIRS
-from tillhouse.sources.sql import current, money
+from tillhouse.rollups.sql import DAILY_CHANNEL_REVENUE
+from tillhouse.silver.sql import FACT_ORDER_ITEMS
+from tillhouse.sources.sql import VALID, current, money
 
+# However a stream is cut, it ends with the rows of a batch rebuild.
+STREAMED_REVENUE = DAILY_CHANNEL_REVENUE
 PAYMENT_POSITIONS = f"""
     SELECT order_id, order_status, grand_total, count(payment_id) AS payments,
            {money("amount", "payment_status = 'SUCCESS'")} AS success_amount,
@@ -13,6 +17,7 @@ PAYMENT_POSITIONS = f"""
     GROUP BY 1, 2, 3"""
 ARRIVAL_DECISIONS = f"""
     WITH scored AS MATERIALIZED ({SCORED_PAIRS}),
+    known AS (SELECT customer_id AS best_id FROM customers WHERE extract_no = 1),
     exact AS ({EXACT_MATCHES}),
     offers (customer_id, best_id, score) AS (
         SELECT left_id, right_id, score FROM scored
@@ -23,7 +28,12 @@ ARRIVAL_DECISIONS = f"""
            CASE WHEN score >= 80 THEN 'match' WHEN score >= 60 THEN 'review' ELSE 'new' END
                AS decision
     FROM customers
-    LEFT JOIN (FROM offers WHERE best_id IN (SELECT customer_id FROM customers WHERE extract_no = 1))
-        USING (customer_id)
+    LEFT JOIN (FROM offers JOIN known USING (best_id)) USING (customer_id)
     WHERE extract_no > 1
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, best_id) = 1"""
+
+# The exact figures that the sketches estimate.
+EXACT_DAILY_AUDIENCE = f"""
+    SELECT order_datetime::DATE AS day, count(*) AS lines, count(DISTINCT order_id) AS orders,
+           count(DISTINCT customer_id) AS customers
+    FROM ({FACT_ORDER_ITEMS}) WHERE {VALID} GROUP BY 1"""
