@@ -16,7 +16,7 @@ from tillhouse.gold.kpis import daily_sales_summary
 from tillhouse.gold.layer import rebuild_kpi
 from tillhouse.parallel import JobsFailed
 from tillhouse.plans.run import changes_since, update_warehouse, versions
-from tillhouse.quality.suite import CHECKS
+from tillhouse.quality.suite import CHECKS, applicable_checks
 from tillhouse.quality.verdict import CheckFailed
 from tillhouse.reports.catalogue import DASHBOARD_REPORTS, STAR_REPORTS, answer
 from tillhouse.silver.star import DerivedStar, StoredStar
@@ -81,6 +81,8 @@ def test_reports_agree_on_raw_tables_star_schema_and_serving_copy(built):
 
 
 def test_strict_checks_all_run_and_fail_only_on_the_dirt_in_the_data(built):
+    command(built, "check", "--only", "net_revenue")
+    assert "revenue_summary" not in applicable_checks(StoredStar(built))
     command(built, "rollup")
     with pytest.raises(JobsFailed) as failure:
         command(built, "check", "--strict")

@@ -16,7 +16,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.identity.entities import publish_golden_records
 from tillhouse.identity.profiles import stored_profiles_of
 from tillhouse.plans.run import resume_warehouse, run_warehouse, update_warehouse
-from tillhouse.quality.suite import CHECKS, enforce_all
+from tillhouse.quality.suite import CHECKS, applicable_checks, enforce_all
 from tillhouse.reports.catalogue import REPORT_NAMES, answer
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
@@ -33,7 +33,7 @@ from tillhouse.storage.warehouse import GOLD, SERVING, SILVER, Warehouse
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.basicConfig(format="%(asctime)s run %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     options.command(Warehouse(build_session(options.master), options.warehouse), options)
 
@@ -89,7 +89,8 @@ def resolve(warehouse: Warehouse, options: Namespace) -> None:
 
 def check(warehouse: Warehouse, options: Namespace) -> None:
     """Check keys and reconcile the layers and the revenue summary."""
-    star, names = StoredStar(warehouse), options.only or tuple(CHECKS)
+    star = StoredStar(warehouse)
+    names = options.only or applicable_checks(star)
     if options.strict:
         enforce_all(star, options.run_id, names)
         return
@@ -138,7 +139,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--run-id", default=utc_now().isoformat(), help="names the run in the log")
-    parser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="tax day")
+    parser.add_argument(
+        "--as-of", type=date.fromisoformat, default=date.today(), help="the day to look up tax for"
+    )
     parser.add_argument("--rows", type=int, default=50, help="how many rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -77,8 +77,9 @@ def net_revenue(star: StoredStar) -> DataFrame:
     tables = {
         fact: valid_sales.withColumnRenamed("line_total", "net_revenue"),
         **{name: star.warehouse.read(GOLD, name) for name in REVENUE_KPIS},
-        RevenueSummary.NAME: RevenueSummary(star.warehouse).partial_rows(),
     }
+    if (summary := RevenueSummary(star.warehouse)).table.current():
+        tables[summary.name] = summary.partial_rows()
     totals = union_all(
         rows.select(F.lit(name).alias("table_name"), amount("net_revenue").alias("net_revenue"))
         for name, rows in tables.items()

@@ -27,7 +27,13 @@ CHECKS: dict[str, Callable[[StoredStar], DataFrame]] = {
 }
 
 
-def enforce_all(star: StoredStar, run_id: str, names: Sequence[str] = tuple(CHECKS)) -> None:
+def applicable_checks(star: StoredStar) -> list[str]:
+    """All checks, but that of the revenue summary only if the warehouse keeps one."""
+    has_summary = RevenueSummary(star.warehouse).table.current()
+    return [name for name in CHECKS if name != "revenue_summary" or has_summary]
+
+
+def enforce_all(star: StoredStar, run_id: str, names: Sequence[str]) -> None:
     """Run the named checks strictly. All of them list their mismatches before the run fails."""
 
     def check(name: str) -> None:
