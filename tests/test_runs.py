@@ -17,14 +17,17 @@ from tillhouse.gold.layer import rebuild_kpi
 from tillhouse.parallel import JobsFailed
 from tillhouse.plans.run import changes_since, update_warehouse, versions
 from tillhouse.quality.suite import CHECKS, applicable_checks
+from tillhouse.quality.validation import ACCEPTED, QUARANTINE
 from tillhouse.quality.verdict import CheckFailed
 from tillhouse.reports.catalogue import DASHBOARD_REPORTS, STAR_REPORTS, answer
+from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.silver.star import DerivedStar, StoredStar
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.storage.csv import CsvExport
 from tillhouse.storage.faults import InjectedFault, expecting_fault
-from tillhouse.storage.warehouse import GOLD, IDENTITY, QUALITY, SERVING, SILVER, Warehouse
+from tillhouse.storage.warehouse import BRONZE, GOLD, IDENTITY, QUALITY, SERVING, SILVER, Warehouse
+from tillhouse.streaming.feeds import REVENUE_BY_LINES
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +110,27 @@ def test_golden_records_cover_every_account(built):
     assert accounts == [(built.read(SILVER, "dim_customer").count(),)]
 
 
+def test_screening_puts_each_raw_order_line_on_one_side(built):
+    command(built, "screen")
+    sides = [built.read(QUALITY, name).select("order_item_id") for name in (ACCEPTED, QUARANTINE)]
+    everything = built.read(BRONZE, "order_items")
+    assert rows(sides[0].union(sides[1].distinct())) == rows(everything, "order_item_id")
+
+
+def test_fingerprints_are_exported_with_a_header(built, tmp_path):
+    command(built, "export", "fingerprints", str(tmp_path))
+    headers = {file.read_text().splitlines()[0] for file in tmp_path.glob("export-*/*.csv")}
+    assert headers == {"result_name,row_count,fingerprint"}
+
+
+def test_a_stream_that_has_caught_up_finds_nothing_more_to_do(built, data_dir):
+    summary, seen = RevenueSummary(built, REVENUE_BY_LINES), []
+    for _ in range(2):
+        command(built, "stream", "new_lines", "--extracts", f"{data_dir}/sf0.001")
+        seen.append(summary.table.last_number())
+    assert seen == [2, 2]
+
+
 def test_a_drill_does_not_swallow_real_failures():
     with pytest.raises(JobsFailed), expecting_fault():
         raise JobsFailed({"a": InjectedFault(), "b": OSError("disk full")})

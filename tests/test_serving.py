@@ -1,16 +1,18 @@
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import rows, values
+from tests.helpers import plan, rows, values
 from tests.shop import Shop
 from tillhouse.quality.verdict import CheckFailed
+from tillhouse.reports.sales import last_days_by_channel
 from tillhouse.serving import copies
-from tillhouse.silver.star import DerivedStar
+from tillhouse.silver.star import DerivedStar, StoredStar
 from tillhouse.storage.warehouse import SERVING
 
 FACT = "fact_order_items"
@@ -77,3 +79,12 @@ def test_a_status_change_rewrites_one_month_and_reaches_sql_readers(spark, wareh
     for fact in (table.read(), spark.table(in_catalog)):
         assert values(fact.where("order_status = 'RETURNED'"), "order_id") == [2, 2]
         assert fact.count() == 8
+
+
+def test_the_last_days_are_read_from_the_last_months_only(warehouse, shop, deliver):
+    for order_id, day in enumerate(("01-15", "02-21", "02-22", "03-01"), 1):
+        shop.order(order_id, 10, order_datetime=f"2025-{day}")
+    copies.publish_copy(warehouse, DerivedStar(deliver(shop)), FACT, "a")
+    report = last_days_by_channel(StoredStar(warehouse, SERVING), days=7)
+    assert rows(report) == [("WEB", 20, 2)]
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2025-02-01", plan(report))

@@ -66,6 +66,14 @@ def test_restoring_publishes_an_earlier_version_again(table, things):
     assert rows(table.history(), "number", "rows") == [(1, 3), (2, 0), (3, 3)]
 
 
+def test_files_are_obsolete_only_if_no_kept_version_lists_them(table, things):
+    table.overwrite(things(0, 1))
+    [second_file] = table.overwrite(things(1, 2)).files
+    table.restore(1)
+    assert table.obsolete_files(keep=2) == []
+    assert table.obsolete_files(keep=1) == [f"{table.path}/data/{second_file}"]
+
+
 def test_a_change_based_on_an_outdated_version_is_refused(table, things):
     base = table.overwrite(things(0, 1))
     table.amend(base, [table.stage(things(1, 2))])

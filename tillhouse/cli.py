@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 from tillhouse.bronze.loader import STRATEGIES, load_table, reset_table
 from tillhouse.functions.dates import utc_now
 from tillhouse.identity.entities import publish_golden_records
+from tillhouse.identity.products import publish_canonical_products
 from tillhouse.identity.profiles import stored_profiles_of
 from tillhouse.plans.run import resume_warehouse, run_warehouse, update_warehouse
+from tillhouse.quality.outliers import flag_large_payments
 from tillhouse.quality.suite import CHECKS, applicable_checks, enforce_all
+from tillhouse.quality.validation import validate_order_lines
 from tillhouse.reports.catalogue import REPORT_NAMES, answer
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.serving import copies
+from tillhouse.serving.exports import EXPORTS
 from tillhouse.session import build_session
 from tillhouse.silver.star import StoredStar
 from tillhouse.sources.database import Database
@@ -29,6 +33,8 @@ from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import Source
 from tillhouse.storage.csv import CsvExport
 from tillhouse.storage.warehouse import GOLD, SERVING, SILVER, Warehouse
+from tillhouse.streaming.blocks import finish
+from tillhouse.streaming.feeds import FEED_NAMES, Feeds
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -83,8 +89,23 @@ def set_status(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def resolve(warehouse: Warehouse, options: Namespace) -> None:
-    """Find the accounts of each person, and publish the crosswalk and the golden records."""
-    publish_golden_records(warehouse, stored_profiles_of(RawLayer(warehouse)), options.run_id)
+    """Publish which accounts are one person, their golden records, and canonical products."""
+    raw = RawLayer(warehouse)
+    publish_golden_records(warehouse, stored_profiles_of(raw), options.run_id)
+    publish_canonical_products(warehouse, raw.read("products"), options.run_id)
+
+
+def stream(warehouse: Warehouse, options: Namespace) -> None:
+    """Feed new extract files into a table, going on from where the stream last stopped."""
+    feeds = Feeds(warehouse, Extracts(warehouse.spark, options.extracts), options.interval)
+    finish(getattr(feeds, options.feed)())
+
+
+def screen(warehouse: Warehouse, options: Namespace) -> None:
+    """Quarantine order lines that break a rule, and flag unusually large payments."""
+    raw = RawLayer(warehouse)
+    validate_order_lines(warehouse, raw, options.run_id)
+    _show(flag_large_payments(warehouse, raw.read("payments"), options.run_id), options)
 
 
 def check(warehouse: Warehouse, options: Namespace) -> None:
@@ -109,6 +130,11 @@ def report(warehouse: Warehouse, options: Namespace) -> None:
         _show(rows, options)
 
 
+def export(warehouse: Warehouse, options: Namespace) -> None:
+    """Export the customers, or fingerprints of the revenue reports, as CSV."""
+    print(EXPORTS[options.name](StoredStar(warehouse), CsvExport(warehouse.spark, options.folder)))
+
+
 def log(warehouse: Warehouse, options: Namespace) -> None:
     """Summarise the run log by run, layer and status."""
     _show(warehouse.log.summary().orderBy("run_id", "layer", ascending=False), options)
@@ -122,6 +148,11 @@ def history(warehouse: Warehouse, options: Namespace) -> None:
     _show(table.history(), options)
 
 
+def obsolete(warehouse: Warehouse, options: Namespace) -> None:
+    """List the files that a table's latest versions no longer need."""
+    print(*warehouse.table(options.layer, options.table).obsolete_files(options.keep), sep="\n")
+
+
 def _source(warehouse: Warehouse, options: Namespace) -> Source:
     if options.jdbc_url:
         settings = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
@@ -156,7 +187,7 @@ def _parser() -> ArgumentParser:
     command(resume).add_argument("layer", choices=(SILVER, GOLD))
     _with_source(command(backfill)).add_argument("table", choices=STRATEGIES)
     command(rollup).add_argument("--days", nargs=2, type=date.fromisoformat, help="first and last")
-    for plain in (serve, cluster, resolve, log):
+    for plain in (serve, cluster, resolve, screen, log):
         command(plain)
     corrections = command(set_status)
     corrections.add_argument("order_id", type=int)
@@ -169,10 +200,21 @@ def _parser() -> ArgumentParser:
     reports.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "NUMBER"))
     reports.add_argument("--layer", choices=(SILVER, SERVING), default=SILVER)
     reports.add_argument("--csv", metavar="FOLDER")
-    versions = command(history)
-    versions.add_argument("layer")
-    versions.add_argument("table")
-    versions.add_argument("--restore", type=int, metavar="VERSION")
+    exports = command(export)
+    exports.add_argument("name", choices=EXPORTS)
+    exports.add_argument("folder")
+    streams = command(stream)
+    streams.add_argument("feed", choices=FEED_NAMES)
+    streams.add_argument("--extracts", required=True, metavar="FOLDER")
+    streams.add_argument("--interval", help="keep looking for files, such as every '1 minute'")
+    _with_table(command(history)).add_argument("--restore", type=int, metavar="VERSION")
+    _with_table(command(obsolete)).add_argument("--keep", type=int, default=2, metavar="VERSIONS")
+    return parser
+
+
+def _with_table(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("layer")
+    parser.add_argument("table")
     return parser
 
 

@@ -9,9 +9,10 @@ from tillhouse.functions.measures import amount, total
 from tillhouse.identity.pairs import (
     FULL_SCORE,
     MATCH_SCORE,
+    PHONE_WEIGHT,
     TEXT_FIELDS,
     TEXT_WEIGHTS,
-    score,
+    text_points,
 )
 from tillhouse.identity.profiles import exact_matches, identifiers, joint_value
 from tillhouse.operators.components import connected_components
@@ -111,25 +112,25 @@ def _links_by_likeness(profiles: DataFrame) -> DataFrame:
         profiles.dropna(subset=["phone_norm", "first_norm", "address_norm"])
         .groupBy("phone_norm", *TEXT_FIELDS)
         .agg(F.min("customer_id").alias("id"))
-        .withColumn("block", F.col("phone_norm"))
-        .withColumns({f"{field}_letters": _letters(field) for field in TEXT_WEIGHTS})
-        .withColumns({f"{field}_length": F.length(f"{field}_norm") for field in TEXT_WEIGHTS})
+        .select("*", *(column for field in TEXT_WEIGHTS for column in _outline(field)))
     )
-    can_match = sum(map(_least_points_lost, TEXT_WEIGHTS)) <= FULL_SCORE - MATCH_SCORE
-    is_match = can_match & (score() >= MATCH_SCORE)
-    return links_in_blocks(spellings, spellings, ["block"], is_match, F.expr("a.id < b.id"))
+    # Keep this condition short. Past 8 KB of generated code the JVM stops compiling the join's
+    # inner loop, which makes it ten times slower.
+    can_match = sum(map(_least_points_lost, TEXT_WEIGHTS)) < FULL_SCORE - MATCH_SCORE + 0.001
+    is_match = can_match & (sum(map(text_points, TEXT_WEIGHTS), PHONE_WEIGHT) >= MATCH_SCORE)
+    return links_in_blocks(spellings, spellings, ["phone_norm"], is_match, F.expr("a.id < b.id"))
 
 
-def _letters(field: str) -> Column:
-    """The text's characters as a set of 64 bits."""
-    return F.expr(
-        f"aggregate(split({field}_norm, ''), 0L, (bits, c) -> bits | shiftleft(1L, ascii(c) & 63))"
-    )
+def _outline(field: str) -> tuple[Column, Column]:
+    """The text's characters as a set of bits, and the points that one edit to it costs."""
+    text = f"coalesce({field}_norm, ' ')"
+    letters = f"aggregate(split({text}, ''), 0L, (bits, c) -> bits | shiftleft(1L, ascii(c) % 61))"
+    cost = f"{TEXT_WEIGHTS[field]} / length({text})"
+    return F.expr(letters).alias(f"{field}_letters"), F.expr(cost).alias(f"{field}_cost")
 
 
 def _least_points_lost(field: str) -> Column:
     """A bound far cheaper than the edit distance: a letter that one text lacks takes an edit."""
     a, b = f"a.{field}", f"b.{field}"
     only_a, only_b = f"{a}_letters & ~{b}_letters", f"{b}_letters & ~{a}_letters"
-    edits, weight = f"greatest(bit_count({only_a}), bit_count({only_b}))", TEXT_WEIGHTS[field]
-    return F.expr(f"coalesce({weight} * {edits} DIV greatest({a}_length, {b}_length), {weight})")
+    return F.expr(f"greatest(bit_count({only_a}), bit_count({only_b})) * least({a}_cost, {b}_cost)")

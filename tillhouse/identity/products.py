@@ -12,7 +12,9 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.linking import shared_values
 from tillhouse.operators.similarity import similar_set_links
 from tillhouse.storage.scratch import materialize
+from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
+CANONICAL_PRODUCTS = "canonical_products"
 SHELF = ("brand_id", "category_id")
 MIN_SHARED_WORDS = Fraction(3, 4)
 
@@ -32,3 +34,7 @@ def canonical_products(products: DataFrame, threshold: Fraction = MIN_SHARED_WOR
     links = copies.union(similar_set_links(originals, SHELF, threshold))
     groups = connected_components(listings.select("id"), links)
     return groups.toDF("product_id", "canonical_product_id", "group_size")
+
+
+def publish_canonical_products(warehouse: Warehouse, products: DataFrame, run_id: str) -> None:
+    warehouse.rebuild(IDENTITY, CANONICAL_PRODUCTS, lambda: canonical_products(products), run_id)

@@ -16,14 +16,13 @@ from tillhouse.parallel import run_all
 from tillhouse.quality.verdict import enforce
 from tillhouse.schema import BIGINT, INT, TEXT, TIME, conform, fields, literal_rows
 from tillhouse.silver import dimensions, facts
-from tillhouse.silver.star import Star, StoredStar
+from tillhouse.silver.star import MONTH, Star, StoredStar
 from tillhouse.storage import catalog, merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import AS_DELIVERED, Layout
 from tillhouse.storage.warehouse import SERVING, Warehouse, stamp, stamped
 
 TAX_NUMBERS = ("pan", "gstin")
-MONTH = "month"
 SIZES = fields(table_name=TEXT, row_count=BIGINT, partitions=INT, files=INT, size_bytes=BIGINT)
 
 

@@ -38,3 +38,6 @@ def export_fingerprints(star: Star, export: CsvExport) -> str:
     """Export a fingerprint of each main revenue report, to compare with another run or store."""
     results = {name: report(star) for name, report in FINGERPRINTED_RESULTS.items()}
     return export.write(fingerprints(results))
+
+
+EXPORTS = {"customers": export_customers, "fingerprints": export_fingerprints}

@@ -10,7 +10,7 @@ from tillhouse.functions.rules import RETURNED
 from tillhouse.reports.orders import default_order
 from tillhouse.serving import copies, exports
 from tillhouse.silver.jobs import star_with
-from tillhouse.silver.star import DerivedStar, StoredStar
+from tillhouse.silver.star import MONTH, DerivedStar, StoredStar
 from tillhouse.storage.csv import CsvExport
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import FIRST_RUN, SERVING, Warehouse
@@ -41,7 +41,7 @@ def order_status_update(
         copies.set_order_status(warehouse, order_id, status, "correction")
     return (
         warehouse.read(SERVING, name)
-        .groupBy(copies.MONTH, "order_status")
+        .groupBy(MONTH, "order_status")
         .agg(
             F.count("*").alias("lines"),
             amount("line_total").alias("revenue"),

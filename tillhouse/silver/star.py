@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from functools import partial
 from typing import Protocol
 
@@ -37,14 +37,15 @@ STAR_TABLES = {
     ),
 }
 STAR_INPUTS = tuple(dict.fromkeys(name for _, inputs in STAR_TABLES.values() for name in inputs))
+# The column by which the serving copy partitions its line facts.
+MONTH = "month"
 # The self-contained jobs look up tax as of a fixed day, so that their results don't age.
 REPORTING_DAY = date(2026, 1, 31)
 
 
 class Star(Protocol):
-    @property
-    def source(self) -> Source:
-        """The raw tables underneath, for the few columns that the star does not carry."""
+    # The raw tables underneath, for the few columns that the star does not carry.
+    source: Source
 
     def table(self, name: str) -> DataFrame:
         """One of ``STAR_TABLES``."""
@@ -61,9 +62,13 @@ class Star(Protocol):
     def cart_sums(self, *header: str) -> DataFrame:
         """Like ``carts``, but in any number of rows per cart, for questions that only add up."""
 
+    def recent(self, days: int) -> Star:
+        """A star that may leave out orders from more than ``days`` before the latest one."""
+        return self
+
 
 @dataclass(frozen=True)
-class DerivedStar:
+class DerivedStar(Star):
     """Computes what is asked for from the source, and stores nothing."""
 
     source: Source
@@ -91,19 +96,22 @@ class DerivedStar:
 
 
 @dataclass(frozen=True)
-class StoredStar:
+class StoredStar(Star):
     """Reads a warehouse's Silver layer, or its serving copy for the tables that have one."""
 
     warehouse: Warehouse
     layer: str = SILVER
+    first_month: date | None = None
 
     @property
     def source(self) -> Source:
         return RawLayer(self.warehouse)
 
     def table(self, name: str) -> DataFrame:
-        is_copied = self.layer != SILVER and self.warehouse.table(self.layer, name).current()
-        return self.warehouse.read(self.layer if is_copied else SILVER, name)
+        rows = self.warehouse.read(self._layer_of(name), name)
+        if self.first_month and name == "fact_order_items":
+            return rows.where(F.col(MONTH) >= self.first_month)
+        return rows
 
     def orders(self, *header: str) -> DataFrame:
         lines = self.table("fact_order_items")
@@ -121,6 +129,19 @@ class StoredStar:
         measures = (F.lit(1).alias("lines"), "qty", cart_line_value().alias("value"))
         return self.table("fact_cart_items").select("cart_id", "cart_status", *header, *measures)
 
+    def recent(self, days: int) -> StoredStar:
+        name = "fact_order_items"
+        partitions = self.warehouse.table(self._layer_of(name), name).version().partitions()
+        last_month = max(partitions, default="").removeprefix(f"{MONTH}=")
+        if not last_month:
+            return self
+        first_day = date.fromisoformat(last_month) - timedelta(days)
+        return replace(self, first_month=first_day.replace(day=1))
+
+    def _layer_of(self, name: str) -> str:
+        is_copied = self.layer != SILVER and self.warehouse.table(self.layer, name).last_number()
+        return self.layer if is_copied else SILVER
+
 
 def store_star(
     warehouse: Warehouse,

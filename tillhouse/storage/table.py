@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.dates import utc_now
+from tillhouse.operators.sizing import reads_little
 from tillhouse.schema import literal_rows, require_schema
 from tillhouse.storage.files import Folder, Journal
 from tillhouse.storage.scratch import scratch_folder
@@ -50,11 +51,13 @@ class Layout:
         ]
 
     def arrange(self, rows: DataFrame, shuffle: bool) -> DataFrame:
-        """Sort the rows, either as a whole or within the tasks that already hold them."""
+        """Sort the rows as a whole or, if that would gain nothing, in the tasks that hold them."""
         order = self.order()
         if not order:
             return rows
-        return rows.orderBy(*order) if shuffle else rows.sortWithinPartitions(*order)
+        if shuffle and (self.partition_by or not reads_little(rows)):
+            return rows.orderBy(*order)
+        return rows.sortWithinPartitions(*order)
 
 
 AS_DELIVERED = Layout()
@@ -249,6 +252,15 @@ class Table:
         widened = T.StructType([*base.schema, *new])
         return self._commit(replace(base, number=base.number + 1, schema=widened))
 
+    def obsolete_files(self, keep: int) -> list[str]:
+        """The files that only versions before the last ``keep`` need. Nothing is removed here."""
+        if keep < 1:
+            raise ValueError("the current version has to be kept")
+        old, needed, latest = set(), set(), self.last_number()
+        for number in range(1, latest + 1):
+            (needed if number > latest - keep else old).update(self._snapshot(number).files)
+        return [f"{self._data.path}/{name}" for name in sorted(old - needed)]
+
     def partition_folders(self, snapshot: Snapshot) -> dict[str, str]:
         """For each partition whose files are exactly those of one folder, that folder."""
         paths = {name: snapshot.paths(files) for name, files in snapshot.partitions().items()}

@@ -8,59 +8,63 @@ from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.silver.jobs import star_with
 from tillhouse.silver.star import DerivedStar
-from tillhouse.sources.extracts import HISTORY, Extracts
+from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import BRONZE, IDENTITY, ROLLUPS, SILVER, Warehouse
-from tillhouse.streaming import accounts, changes, summaries, windows
+from tillhouse.streaming.accounts import DECISIONS
 from tillhouse.streaming.blocks import finish
+from tillhouse.streaming.changes import payment_positions
+from tillhouse.streaming.feeds import AUDIENCE, REVENUE_BY_LINES, REVENUE_BY_ORDERS, Feeds
+from tillhouse.streaming.windows import WINDOWED_REVENUE, start_windowed_revenue
 
 
 def insert_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per channel, backfilled from the history and then fed by later order lines."""
-    summary, extracts = RevenueSummary(Warehouse.temporary(spark)), Extracts(spark, folder)
-    history = extracts.through(HISTORY).read("order_items")
-    arriving = extracts.after(HISTORY).stream("order_items")
-    finish(summaries.start_adding_lines(summary, history, arriving, extracts.read("shop_orders")))
-    summary.verify(DerivedStar(extracts))
-    return summary.daily()
+    feeds = _feeds(spark, folder)
+    finish(feeds.new_lines())
+    return _verified_revenue(feeds, REVENUE_BY_LINES)
 
 
 def continuous_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per channel, kept right through a stream of order versions."""
-    summary, extracts = RevenueSummary(Warehouse.temporary(spark)), Extracts(spark, folder)
-    versions, lines = extracts.stream("shop_orders"), extracts.read("order_items")
-    finish(summaries.start_following_orders(summary, versions, lines))
-    summary.verify(DerivedStar(extracts))
-    return summary.daily()
+    feeds = _feeds(spark, folder)
+    finish(feeds.order_versions())
+    return _verified_revenue(feeds, REVENUE_BY_ORDERS)
 
 
 def daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's lines and its estimated orders and customers, from a stream of order lines."""
-    summary, extracts = AudienceSummary(Warehouse.temporary(spark)), Extracts(spark, folder)
-    lines, orders = extracts.stream("order_items"), extracts.read("shop_orders")
-    finish(summaries.start_counting_audience(summary, lines, orders))
-    return summary.daily()
+    feeds = _feeds(spark, folder)
+    finish(feeds.audience())
+    return AudienceSummary(feeds.warehouse, AUDIENCE).daily()
 
 
 def order_payment_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's payment position, after streaming both tables' changes into the raw layer."""
-    warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
-    names = ("shop_orders", "payments")
-    finish(*(changes.start_change_stream(warehouse, name, extracts.stream(name)) for name in names))
-    return changes.payment_positions(*(warehouse.read(BRONZE, name) for name in names))
+    feeds = _feeds(spark, folder)
+    finish(feeds.raw_orders(), feeds.raw_payments())
+    read = feeds.warehouse.read
+    return payment_positions(read(BRONZE, "shop_orders"), read(BRONZE, "payments"))
 
 
 def account_matching(spark: SparkSession, folder: str) -> DataFrame:
     """For every account that came after the history, the known account it most resembles."""
-    warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
-    known = extracts.through(HISTORY).read("customers")
-    arriving = extracts.after(HISTORY).stream("customers")
-    finish(accounts.start_matching(warehouse, known, arriving, extracts.read("customer_addresses")))
-    return warehouse.read(IDENTITY, accounts.DECISIONS)
+    feeds = _feeds(spark, folder)
+    finish(feeds.accounts())
+    return feeds.warehouse.read(IDENTITY, DECISIONS)
 
 
 def windowed_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per channel, from day-long windows over a stream of the order-line fact."""
     warehouse = star_with(spark, folder, "fact_order_items").warehouse
-    lines = warehouse.table(SILVER, "fact_order_items").replay()
-    finish(windows.start_windowed_revenue(warehouse, lines))
-    return warehouse.read(ROLLUPS, windows.WINDOWED_REVENUE)
+    finish(start_windowed_revenue(warehouse, warehouse.table(SILVER, "fact_order_items").replay()))
+    return warehouse.read(ROLLUPS, WINDOWED_REVENUE)
+
+
+def _feeds(spark: SparkSession, folder: str) -> Feeds:
+    return Feeds(Warehouse.temporary(spark), Extracts(spark, folder))
+
+
+def _verified_revenue(feeds: Feeds, name: str) -> DataFrame:
+    summary = RevenueSummary(feeds.warehouse, name)
+    summary.verify(DerivedStar(feeds.extracts))
+    return summary.daily()
