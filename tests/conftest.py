@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from tests.awkward_shop import awkward_shop
 from tests.shop import Shop
+from tests.town import town
 from tillhouse.session import build_session
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import Warehouse
@@ -16,7 +18,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(home / "catalog"),
     }
     session = build_session("local[*]", settings)
@@ -39,6 +40,14 @@ def data_dir():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def folders(data_dir, tmp_path_factory):
+    """Folders of extracts by name: two samples, and three shops that the tests make up."""
+    made_up = {"awkward": awkward_shop(), "town": town(), "empty": Shop()}
+    written = {name: shop.write(tmp_path_factory.mktemp(name)) for name, shop in made_up.items()}
+    return {"sample": f"{data_dir}/sf0.01", "large_sample": f"{data_dir}/sf0.1", **written}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"), catalog_prefix=f"{tmp_path.name}_")

@@ -17,9 +17,14 @@ from tillhouse.storage.warehouse import IDENTITY
 PHONE = "5550001234"
 
 
+@pytest.fixture(scope="module", params=["large_sample", "town"])
+def folder(request, folders):
+    return folders[request.param]
+
+
 @pytest.fixture(scope="module")
-def evidence(spark, data_dir):
-    extracts = Extracts(spark, f"{data_dir}/sf0.1")
+def evidence(spark, folder):
+    extracts = Extracts(spark, folder)
     return materialize(pair_evidence(stored_profiles_of(extracts), extracts.steward_labels()))
 
 
@@ -132,8 +137,8 @@ def test_pairs_get_a_probability_with_nothing_to_learn(
     assert len(probabilities) == pairs_listed and all(0 <= value <= 1 for value in probabilities)
 
 
-def test_the_review_loop_decides_well_on_pairs_it_never_asked_about(spark, data_dir, evidence):
-    result = materialize(jobs.probabilistic_review_loop(spark, f"{data_dir}/sf0.1"))
+def test_the_review_loop_decides_well_on_pairs_it_never_asked_about(spark, folder, evidence):
+    result = materialize(jobs.probabilistic_review_loop(spark, folder))
     partners = result.groupBy("right_id").agg(F.sum("pairs"), F.min("left_id"))
     assert rows(partners) == rows(evidence.groupBy("right_id").agg(F.count("*"), F.min("left_id")))
     answered = result.where("verdict IS NOT NULL")

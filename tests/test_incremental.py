@@ -6,6 +6,7 @@ from tests.helpers import rows
 from tillhouse.gold.layer import store_kpis
 from tillhouse.incremental.updates import UPDATES, Increment
 from tillhouse.silver.star import DerivedStar, store_star
+from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import GOLD, SILVER
 
 
@@ -54,3 +55,13 @@ def test_a_corrected_order_leaves_its_old_day_and_enters_the_new(warehouse, shop
     columns = (F.day("order_date"), "net_revenue")
     stored = updated_twice(warehouse, deliver(shop), GOLD, "daily_sales_summary", *columns)
     assert stored == [(2, 30, "new"), (3, 30, "old")]
+
+
+def test_a_keyed_read_goes_by_current_versions_only(large_scale_spark, shop, deliver):
+    shop.add("cart_items", 1, cart_id=7).add("cart_items", 1, cart_id=8, extract_no=2)
+    shop.add("cart_items", 2, cart_id=8)
+    for _ in range(3_000):
+        shop.add("cart_items", 2, cart_id=7, extract_no=2)
+    extracts = Extracts(large_scale_spark, deliver(shop).folder)
+    carts = large_scale_spark.range(7, 8).toDF("cart_id")
+    assert rows(extracts.read_matching("cart_items", carts), "cart_item_id", "cart_id") == [(2, 7)]

@@ -6,9 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.awkward_shop import awkward_shop
 from tests.helpers import plan, spark_result, sql_result
-from tests.shop import Shop
 from tillhouse.bronze import jobs as bronze
 from tillhouse.bronze import sql as bronze_sql
 from tillhouse.gold import jobs as gold
@@ -130,13 +128,10 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def started(request, spark, large_scale_spark, data_dir, tmp_path_factory):
+def started(request, spark, large_scale_spark, folders):
     """A folder of extracts and the selected jobs running on it, a few at a time to save waiting."""
-    session, folder = spark, f"{data_dir}/sf0.01"
-    if request.param == "awkward":
-        session, folder = large_scale_spark, awkward_shop().write(tmp_path_factory.mktemp("shop"))
-    elif request.param == "empty":
-        folder = Shop().write(tmp_path_factory.mktemp("shop"))
+    session = large_scale_spark if request.param == "awkward" else spark
+    folder = folders[request.param]
 
     def run(job):
         result = job(session, folder)

@@ -84,19 +84,22 @@ def test_lines_with_other_columns_than_declared_are_rejected(spark, shop, delive
         jobs.validate_order_lines(spark, folder)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_outliers_are_exactly_those_above_a_near_percentile(spark, warehouse, data_dir, scale):
-    sample = Extracts(spark, f"{data_dir}/{scale}").read("payments")
-    lone = [(0, 0, "", "FAILED", Decimal("9999999999.99"), None, None)]
-    payments = sample.union(spark.createDataFrame(lone, sample.schema))
-    summary = rows(outliers.flag_large_payments(warehouse, payments, "a"))
-
-    paid = rows(payments, "payment_method", "amount")
+@pytest.mark.parametrize("extracts", ["large_sample", "awkward", "empty"])
+def test_outliers_are_exactly_those_above_a_near_percentile(spark, folders, extracts):
+    summary = rows(jobs.payment_amount_outliers(spark, folders[extracts]))
+    paid = rows(Extracts(spark, folders[extracts]).read("payments"), "payment_method", "amount")
     assert [row[0] for row in summary] == sorted({method for method, _ in paid})
     for method, count, threshold, flagged, flagged_amount in summary:
         amounts = [amount for used, amount in paid if used == method]
         above = [amount for amount in amounts if amount > threshold]
         assert (count, flagged, flagged_amount) == (len(amounts), len(above), sum(above))
         assert len(above) <= 0.011 * count and amounts.index(threshold) <= 0.991 * count
+
+
+def test_flagged_payments_are_stored_with_the_threshold_they_exceed(warehouse, shop, deliver):
+    for payment_id in range(1, 150):
+        shop.add("payments", payment_id, amount="9999999999.98")
+    payments = deliver(shop.add("payments", 150, amount="9999999999.99")).read("payments")
+    outliers.flag_large_payments(warehouse, payments, "a")
     stored = warehouse.read(QUALITY, outliers.FLAGGED_PAYMENTS)
-    assert stored.count() == sum(row[3] for row in summary)
+    assert rows(stored, "payment_id", "threshold") == [(150, Decimal("9999999999.98"))]

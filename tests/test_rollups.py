@@ -80,8 +80,9 @@ def test_sketches_stay_small_and_count_a_returning_customer_once(spark, warehous
     ],
     ids=["batch", "stream"],
 )
-def test_estimates_are_close_to_the_exact_counts(spark, data_dir, job, exact_sql):
-    folder = f"{data_dir}/sf0.1"
+@pytest.mark.parametrize("extracts", ["large_sample", "awkward", "empty"])
+def test_estimates_are_close_to_the_exact_counts(spark, folders, extracts, job, exact_sql):
+    folder = folders[extracts]
     _, exact = sql_result(folder, exact_sql)
     for found, expected in zip(rows(job(spark, folder)), sorted(exact), strict=True):
         assert found[:2] == expected[:2] and all(map(is_close, found[2:], expected[2:]))

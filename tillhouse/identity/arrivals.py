@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.identity.pairs import FULL_SCORE, TEXT_FIELDS, decision, in_blocks, score
 from tillhouse.identity.profiles import identifiers, joint_value, values_by_rule
-from tillhouse.operators.joins import block_join, lookup
+from tillhouse.operators.joins import block_join, lookup, matching
 from tillhouse.storage.scratch import materialize, reusable
 
 
@@ -36,7 +36,7 @@ class KnownAccounts:
         )
         unsure = materialize(in_blocks(arrivals.join(certain, "customer_id", "anti"), *TEXT_FIELDS))
         wanted = unsure.select("block").distinct()
-        neighbours = lookup(self._blocks, wanted, ["block"], "left_semi", spread_by="customer_id")
+        neighbours = matching(self._blocks, wanted, spread_by="customer_id")
         compared = block_join(unsure, reusable(neighbours), ["block"], "customer_id").select(
             "a.customer_id", F.col("b.customer_id").alias("best_id"), score().alias("score")
         )

@@ -15,7 +15,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.gold.kpis import daily_sales
 from tillhouse.gold.layer import stage_kpi
 from tillhouse.operators.compare import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import matching
 from tillhouse.operators.picking import newest_versions
 from tillhouse.silver.dimensions import dim_customer
 from tillhouse.silver.facts import fact_cart_items, order_totals
@@ -57,7 +57,7 @@ def update_dim_customer(warehouse: Warehouse, increment: Increment, run_id: str)
     with warehouse.log.run(SILVER, name, run_id) as run:
         inputs = ("customers", "customer_addresses")
         ids = increment.touched("customer_id", *inputs)
-        rows = dim_customer(*(increment.after.read_matching(name, ids) for name in inputs))
+        rows = dim_customer(*(increment.after.read_matching(raw, ids) for raw in inputs))
         table = warehouse.table(SILVER, name)
         staged = table.stage(stamped(rows, run_id), LAYOUTS[name])
         run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, ids).rows
@@ -92,7 +92,7 @@ def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str)
         sides = (increment.before, increment.after)
         days = materialize(union_all(_days_of(order_ids, side) for side in sides).distinct())
         headers = _dated(increment.after.read("shop_orders"))
-        orders = reusable(lookup(headers, days, ["order_date"], "left_semi", spread_by="order_id"))
+        orders = reusable(matching(headers, days, spread_by="order_id"))
         items = increment.after.read_matching("order_items", orders.select("order_id"))
         sales = daily_sales(order_totals(items, orders, "order_datetime", "channel"))
         staged = stage_kpi(warehouse, name, sales, run_id)

@@ -47,6 +47,12 @@ def lookup(
     return sliced.join(repeated, [*on, "_slice"], how).drop("_slice")
 
 
+def matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
+    """The rows that agree with one of the distinct ``keys`` on all its columns."""
+    found = lookup(rows, keys, keys.columns, "left_semi", spread_by=spread_by)
+    return found.select(*rows.columns)
+
+
 def block_join(
     left: DataFrame,
     right: DataFrame,

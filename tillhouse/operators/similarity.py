@@ -28,7 +28,8 @@ def similar_set_links(sets: DataFrame, within: Sequence[str], threshold: Fractio
     def by_leading_items(min_overlap: Fraction) -> DataFrame:
         size = F.size("items")
         shared = F.ceil(size * min_overlap.numerator / min_overlap.denominator).cast("int")
-        return ranked.withColumn("item", F.explode(F.slice("items", 1, size - shared + 1)))
+        leading = F.slice("items", 1, size - shared + 1)
+        return ranked.withColumn("item", F.explode(F.slice(leading, F.col("lone") + 1, size)))
 
     # The smaller set of a pair must share a greater part of its own items than the larger one.
     smaller = by_leading_items(2 * threshold / (1 + threshold))
@@ -41,8 +42,10 @@ def similar_set_links(sets: DataFrame, within: Sequence[str], threshold: Fractio
 
 
 def _rarest_first(sets: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The sets in that order, and how many ``lone`` items each has that no other set does."""
     members = sets.select("id", *within, F.explode("items").alias("item"))
     frequencies = members.groupBy(*within, "item").count()
     counted = lookup(members, frequencies, [*within, "item"], spread_by="id")
     ordered = F.sort_array(F.collect_list(F.struct("count", "item")))
-    return counted.groupBy("id", *within).agg(ordered["item"].alias("items"))
+    lone = F.count_if(F.col("count") == 1)
+    return counted.groupBy("id", *within).agg(ordered["item"].alias("items"), lone.alias("lone"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.operators.joins import matching
 from tillhouse.operators.picking import newest_versions
 from tillhouse.schema import ID, INT, require_schema
 from tillhouse.sources.tables import (
@@ -85,11 +86,13 @@ class Extracts(Source):
         table = TABLES[name]
         if not table.changing:
             return super().read_matching(name, keys)
-        history = self.delivered(name)
+        # Only their place in the file tells apart the copies of a row, however many there are.
+        history = self.delivered(name).withColumn("_place", F.col("_metadata.row_index"))
+        versions = matching(history, keys, spread_by="_place").drop("_place")
         if tuple(keys.columns) == table.key:
-            return newest_versions(table.matching(history, keys), table.key, PULL).drop(PULL)
-        ever_matching = reusable(table.matching(history, keys).select(*table.key).distinct())
-        return table.matching(self.read_matching(name, ever_matching), keys)
+            return newest_versions(versions, table.key, PULL).drop(PULL)
+        current = self.read_matching(name, reusable(versions.select(*table.key).distinct()))
+        return matching(current, keys, spread_by=table.key[0])
 
     def delivered(self, name: str) -> DataFrame:
         """Every row as it was delivered, with all versions and repeats."""

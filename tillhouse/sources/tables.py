@@ -8,7 +8,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import matching
 from tillhouse.schema import DATE, FLAG, ID, INT, MONEY, RATE, TEXT, TIME, fields
 
 
@@ -24,7 +24,7 @@ class Source(Protocol):
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of ``read`` that agree with one of the distinct ``keys`` on its columns."""
-        return TABLES[name].matching(self.read(name), keys)
+        return matching(self.read(name), keys, spread_by=TABLES[name].key[0])
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,6 @@ class SourceTable:
         """The columns that hold 0 for false and any other number for true."""
         return [column.name for column in self.schema if column.dataType == FLAG]
 
-    def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        found = lookup(rows, keys, keys.columns, "left_semi", spread_by=self.key[0])
-        return found.select(*rows.columns)
-
 
 CART_ITEMS = SourceTable(
     "cart_items",

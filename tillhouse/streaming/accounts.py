@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.identity.arrivals import KnownAccounts
 from tillhouse.identity.profiles import standardise
-from tillhouse.sources.tables import CUSTOMER_ADDRESSES
+from tillhouse.operators.joins import matching
 from tillhouse.storage import merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse, stamped
@@ -39,8 +39,8 @@ def decide(
     with warehouse.log.run(IDENTITY, DECISIONS, run_id) as run:
         table = warehouse.table(IDENTITY, DECISIONS)
         accounts = block.dropDuplicates(["customer_id"])
-        their_addresses = CUSTOMER_ADDRESSES.matching(addresses, accounts.select("customer_id"))
-        arrivals = materialize(standardise(accounts, their_addresses))
+        theirs = matching(addresses, accounts.select("customer_id"), spread_by="address_id")
+        arrivals = materialize(standardise(accounts, theirs))
         staged = table.stage(stamped(base.best_matches(arrivals), run_id))
         run.rows_extracted = staged.rows
         run.rows_written = merge.insert_missing(table, staged, ["customer_id"])
