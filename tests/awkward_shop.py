@@ -36,8 +36,8 @@ WORDS = ("Red", "red", "Mug", "Café", "Cafe\u0301", "XL", "2", "set", "Tall", "
 CROWDED_ROWS, CROWDED_BLOCK = 2_300, 260
 
 
-def awkward_shop() -> Shop:
-    shop, random = Shop(), Random(7)
+def awkward_shop(seed: int = 7) -> Shop:
+    shop, random = Shop(), Random(seed)
     for add_rows in (_lists, _catalogue, _accounts, _orders, _payments, _carts):
         add_rows(shop, random)
     return shop

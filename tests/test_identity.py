@@ -155,4 +155,5 @@ def test_verdicts_move_the_weights(evidence):
     rejection = F.when(F.expr("first = 'different' AND email = 'equal'"), False)
     before = review.estimate(single_pairs).model
     after = review.estimate(single_pairs.withColumn("verdict", rejection)).model
-    assert after.weights["email", "equal"] < before.weights["email", "equal"]
+    earlier, later = (model.rivals["housemates"]["email", "equal"] for model in (before, after))
+    assert later < earlier

@@ -1,7 +1,8 @@
-"""Every self-contained job against the plain SQL that states its result, types included."""
+"""Every self-contained job against the plain SQL that states its result, types and order included."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -151,5 +152,7 @@ def test_job_returns_what_its_sql_states(started, job):
     result, (types, rows) = running[job].result()
     assert types == expected_types
     assert (rows - expected_rows, expected_rows - rows) == ({}, {})
+    if re.search(r"ORDER BY [^()]*$", EXPECTED[job]):
+        assert list(rows) == list(expected_rows)
     steps = plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in steps]

@@ -6,7 +6,8 @@ pairs of each pattern, and those counts are all that a model needs to learn from
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,10 @@ CHARACTERS_PER_EDIT = 3
 WEIGHT_DECIMALS = 6
 
 PRIOR = ("prior", "any")
-WEIGHTS = fields(field=TEXT, level=TEXT, weight=DOUBLE)
+MODEL_TABLE = fields(rival=TEXT, field=TEXT, level=TEXT, weight=DOUBLE)
+
+# A weight for each (field, level).
+Weights = Mapping[tuple[str, str], float]
 
 
 def pair_evidence(profiles: DataFrame, labels: DataFrame) -> DataFrame:
@@ -69,35 +73,48 @@ def telling_pairs(profiles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds of one person: ``prior`` plus the weight of each field's level.
+    """For each rival explanation of a pair, what each level adds to the log odds of one person.
 
-    A missing value weighs nothing. Stored as a table, the weights explain any decision.
+    The sum starts at the weight of ``PRIOR``, and a missing value adds nothing. Stored as a table,
+    the weights explain any decision.
     """
 
-    prior: float
-    weights: Mapping[tuple[str, str], float]
+    rivals: Mapping[str, Weights]
 
     def probability(self) -> Column:
         """The belief that a pair with these levels is one person."""
-        log_odds = [f"{self.prior:.{WEIGHT_DECIMALS}f}D"]
-        for field, levels in LEVELS.items():
-            cases = (
-                f"WHEN '{level}' THEN {self.weights[field, level]:.{WEIGHT_DECIMALS}f}D"
-                for level in levels
-            )
-            log_odds.append(f"CASE `{field}` {' '.join(cases)} ELSE 0D END")
-        return F.expr(f"1 / (1 + exp(-({' + '.join(log_odds)})))")
+        odds_against = (f"exp(-({_log_odds(weights)}))" for weights in self.rivals.values())
+        return F.expr(f"1 / (1 + {' + '.join(odds_against)})")
 
     def save(self, warehouse: Warehouse, name: str, run_id: str) -> None:
-        rows = [(*key, weight) for key, weight in {PRIOR: self.prior, **self.weights}.items()]
-        weights = literal_rows(warehouse.spark, WEIGHTS, rows)
-        warehouse.rebuild(IDENTITY, name, lambda: weights, run_id)
+        rows = (
+            (rival, *feature, weight)
+            for rival, weights in self.rivals.items()
+            for feature, weight in weights.items()
+        )
+        table = literal_rows(warehouse.spark, MODEL_TABLE, rows)
+        warehouse.rebuild(IDENTITY, name, lambda: table, run_id)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> MatchModel:
-        rows = warehouse.read(IDENTITY, name).collect()
-        weights = {(field, level): weight for field, level, weight in rows}
-        return cls(weights.pop(PRIOR), weights)
+        rivals = defaultdict(dict)
+        for rival, field, level, weight in sorted(warehouse.read(IDENTITY, name).collect()):
+            rivals[rival][field, level] = weight
+        return cls(dict(rivals))
+
+
+def weights_of(prior: float, per_feature: Iterable[float]) -> Weights:
+    """Fitted numbers, in the order of ``FEATURES``, as the weights against one rival."""
+    numbers = (round(float(number), WEIGHT_DECIMALS) for number in (prior, *per_feature))
+    return dict(zip((PRIOR, *FEATURES), numbers, strict=True))
+
+
+def _log_odds(weights: Weights) -> str:
+    terms = [f"{weights[PRIOR]}D"]
+    for field, levels in LEVELS.items():
+        cases = " ".join(f"WHEN '{level}' THEN {weights[field, level]}D" for level in levels)
+        terms.append(f"CASE `{field}` {cases} ELSE 0D END")
+    return " + ".join(terms)
 
 
 def _level(field: str) -> Column:

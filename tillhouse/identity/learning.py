@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.identity.evidence import FEATURES, LEVELS, MatchModel
+from tillhouse.identity.evidence import FEATURES, LEVELS, MatchModel, weights_of
 from tillhouse.identity.review import estimate
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
@@ -61,10 +61,15 @@ def _fit(patterns: DataFrame) -> MatchModel | None:
         F.col("same_person").cast("double").alias("label"),
         (F.col("pairs") / of_its_kind).alias("weight"),
     )
+    # Scaling the indicators would let a level that was seen only twice weigh as much as any.
     fitted = LogisticRegression(
-        weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        weightCol="weight",
+        standardization=False,
+        regParam=REGULARISATION,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     ).fit(examples)
-    return MatchModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
+    return MatchModel({"two_people": weights_of(fitted.intercept, fitted.coefficients.toArray())})
 
 
 def _precision_and_recall(scored_patterns: DataFrame) -> dict[str, float | None]:

@@ -3,6 +3,9 @@
 The model is that of Fellegi and Sunter (1969), fitted by expectation maximisation: a level weighs
 the more, the more often it occurs among duplicates and the less often among other pairs. Two
 thresholds keep the expected errors of the automatic decisions low. Stewards get what lies between.
+
+The other pairs form two classes, housemates and strangers (Winkler, 1993). With only one, the fit
+finds households and takes each for a person.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.identity.evidence import DIFFERENT, FEATURES, LEVELS, MatchModel
+from tillhouse.identity.evidence import DIFFERENT, FEATURES, LEVELS, MatchModel, weights_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.warehouse import IDENTITY, Warehouse, stamped
 
@@ -25,8 +28,15 @@ MAX_ITERATIONS = 200
 TOLERANCE = 1e-7
 # Against the verdicts on a pattern, the model's own opinion counts as so many more.
 MODEL_VOTES = 2
-# The first guess, in log odds. A household shares the other fields, so they start at nothing.
-PERSONAL_FIELDS = {"first": 3.0, "pan": 3.0, "email": 1.0}
+# The first guess: the fields in which each class of pairs mostly differs. Duplicates come first.
+CLASSES = {
+    "one_person": (),
+    "housemates": ("first", "email", "pan"),
+    "strangers": tuple(LEVELS),
+}
+GUESSED_ODDS = 30
+# Housemates agree in these no more often than strangers. Holding to that keeps the classes apart.
+PERSONAL_FIELDS = ("first", "pan")
 
 FIELD_OF_FEATURE = np.array([field for field, _ in FEATURES])
 
@@ -78,47 +88,86 @@ def tune(warehouse: Warehouse, evidence: DataFrame, run_id: str) -> Triage:
 
 def estimate(evidence: DataFrame) -> Triage:
     """Fit a model to levels that each stand for some ``pairs``, and to any ``verdict`` on them."""
-    verdict = _verdict(evidence)
-    counted = evidence.groupBy(*LEVELS).agg(F.sum("pairs"), F.count(verdict), F.count_if(verdict))
-    patterns = sorted(counted.collect())
-    has_level = np.array([[row[field] == level for field, level in FEATURES] for row in patterns])
-    has_level = has_level.reshape(-1, len(FEATURES))
-    pairs, judged, confirmed = np.array([row[-3:] for row in patterns], float).reshape(-1, 3).T
-
-    prior, weights = 0.0, _first_guess()
+    patterns = _Patterns.of(evidence)
+    # These have a column per class and, but for the sizes, a row per feature.
+    guess = _first_guess()
+    log_sizes, log_shares = np.zeros(len(CLASSES)), _log_shares(guess)
+    by_chance = _log_shares(patterns.levels_of_unrelated()[:, None] + guess[:, 1:])
+    is_personal = np.isin(FIELD_OF_FEATURE, PERSONAL_FIELDS)
+
     for _ in range(MAX_ITERATIONS):
-        probability = 1 / (1 + np.exp(-(prior + has_level @ weights)))
-        belief = (confirmed + MODEL_VOTES * probability) / (judged + MODEL_VOTES)
-        matches = confirmed + (pairs - judged) * belief
-        others = pairs - matches
-        refitted = np.log(_level_shares(matches @ has_level) / _level_shares(others @ has_level))
-        if np.abs(refitted - weights).max() < TOLERANCE:
+        likelihood = np.exp(log_sizes + patterns.has_level @ log_shares)
+        probability, rivals = likelihood[:, 0] / likelihood.sum(axis=1), likelihood[:, 1:]
+        matches = patterns.expected_matches(probability)
+        others = patterns.pairs - matches
+        members = np.column_stack([matches, rivals * (others / rivals.sum(axis=1))[:, None]])
+        refitted = _log_shares(patterns.has_level.T @ members)
+        refitted[is_personal, 1:] = by_chance[is_personal]
+        if np.abs(refitted - log_shares).max() < TOLERANCE:
             break
-        prior, weights = np.log((matches.sum() + 1) / (others.sum() + 1)), refitted
+        log_sizes, log_shares = np.log(members.sum(axis=0) + 1), refitted
 
+    against = {
+        name: weights_of(log_sizes[0] - log_sizes[rival], log_shares[:, 0] - log_shares[:, rival])
+        for rival, name in enumerate(CLASSES)
+        if rival
+    }
     # A pair with a verdict is decided by that, so only the open ones can go wrong.
-    missed = (matches - confirmed) / max(matches.sum(), 1)
-    mismatched = (others - (judged - confirmed)) / max(others.sum(), 1)
+    missed = (matches - patterns.confirmed) / max(matches.sum(), 1)
+    mismatched = (others - patterns.rejected) / max(others.sum(), 1)
     return Triage(
-        MatchModel(float(prior), dict(zip(FEATURES, weights.tolist()))),
+        MatchModel(against),
         review_from=1 - _confident_from(1 - probability, missed),
         match_from=_confident_from(probability, mismatched),
     )
 
 
+@dataclass(frozen=True)
+class _Patterns:
+    """Per pattern: which ``FEATURES`` it has, its pairs, and the verdicts for and against."""
+
+    has_level: np.ndarray
+    pairs: np.ndarray
+    confirmed: np.ndarray
+    rejected: np.ndarray
+
+    @classmethod
+    def of(cls, evidence: DataFrame) -> _Patterns:
+        verdict = _verdict(evidence)
+        counts = (F.sum("pairs"), F.count_if(verdict), F.count_if(~verdict))
+        rows = sorted(evidence.groupBy(*LEVELS).agg(*counts).collect())
+        has_level = np.array([[row[field] == level for field, level in FEATURES] for row in rows])
+        numbers = np.array([row[len(LEVELS) :] for row in rows], float)
+        return cls(has_level.reshape(-1, len(FEATURES)), *numbers.reshape(-1, len(counts)).T)
+
+    def expected_matches(self, probability: np.ndarray) -> np.ndarray:
+        """The verdicts on some of a pattern's pairs also speak for its open ones."""
+        answered = self.confirmed + self.rejected
+        belief = (self.confirmed + MODEL_VOTES * probability) / (answered + MODEL_VOTES)
+        return self.confirmed + (self.pairs - answered) * belief
+
+    def levels_of_unrelated(self) -> np.ndarray:
+        """How often each level occurs among the pairs whose last names differ."""
+        is_unrelated = self.has_level[:, FEATURES.index(("last", DIFFERENT))]
+        return (self.pairs * is_unrelated) @ self.has_level
+
+
 def _verdict(evidence: DataFrame) -> Column:
     return F.col("verdict") if "verdict" in evidence.columns else F.lit(None).cast("boolean")
 
 
 def _first_guess() -> np.ndarray:
-    strength = np.array([PERSONAL_FIELDS.get(field, 0.0) for field, _ in FEATURES])
-    return np.where([level == DIFFERENT for _, level in FEATURES], -strength, strength)
+    is_typical = [
+        [(level == DIFFERENT) == (field in differing) for differing in CLASSES.values()]
+        for field, level in FEATURES
+    ]
+    return GUESSED_ODDS * np.array(is_typical)
 
 
-def _level_shares(counts: np.ndarray) -> np.ndarray:
+def _log_shares(counts: np.ndarray) -> np.ndarray:
     """Each level's share of its field. One more of each keeps unseen levels possible."""
     same_field = FIELD_OF_FEATURE[:, None] == FIELD_OF_FEATURE
-    return (counts + 1) / (same_field @ (counts + 1))
+    return np.log((counts + 1) / (same_field @ (counts + 1)))
 
 
 def _confident_from(confidence: np.ndarray, error_rates: np.ndarray) -> float:
