@@ -1,4 +1,4 @@
-"""Every self-contained job against the plain SQL that states its result, types and order included."""
+"""Every self-contained job against the plain SQL that states its rows, types and order."""
 
 from __future__ import annotations
 

@@ -90,6 +90,12 @@ def test_near_copies_are_grouped_exactly_by_about_one_link_each(cluster):
     assert len(links) < 2 * len(ids)
 
 
+def test_many_large_groups_of_copies_need_few_links_although_none_is_crowded(cluster):
+    members = cluster.range(40 * 250).selectExpr("id", "id DIV 250 AS block")
+    found = links_in_blocks(members, members, ["block"], F.lit(True), F.expr("a.id < b.id"))
+    assert rows(found) == [(member, member // 250 * 250) for member in range(40 * 250)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(1)])
 def test_prefix_filtering_misses_no_similar_sets(cluster, threshold):
     random = Random(2)

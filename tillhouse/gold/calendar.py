@@ -68,8 +68,8 @@ def years_of_facts(star: Star) -> range:
     times = union_all(
         rows.select(F.explode(F.array(*columns)).alias("time"))
         for rows, columns in (
-            (star.orders("order_datetime"), ["order_datetime"]),
-            (star.carts(*cart_times), cart_times),
+            (star.order_sums("order_datetime"), ["order_datetime"]),
+            (star.cart_sums(*cart_times), cart_times),
             (star.table("fact_payments"), ["paid_at"]),
         )
     )

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import block_join, lookup, packed
-from tillhouse.operators.sizing import Workload, key_hash, pairs_per_block
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.joins import block_join, lookup, matching, packed
+from tillhouse.operators.sizing import pairs_per_block
+from tillhouse.storage.scratch import materialize, reusable
 
+LARGE_BLOCK_ROWS = 200
 PIVOTS_PER_BLOCK = 24
 
 
@@ -35,17 +36,18 @@ def links_in_blocks(
     as the structs ``a`` and ``b``. ``is_link`` is symmetric, and ``in_order`` holds for just one
     of the two ways to write a pair.
 
-    A crowded block is often one big group of near copies. Its rows therefore first meet a few
+    A large block is often one big group of near copies. Its rows therefore first meet a few
     pivots, and the members of the largest group found that way are not compared with each other
     (Sutton, Ben-Nun and Barak, 2018). Every other pair still is, so the groups are exact.
     """
     workload = pairs_per_block(left, right, block)
-    if not workload.crowded:
+    if workload.highest <= LARGE_BLOCK_ROWS**2:
         pairs = block_join(left, right, block, "id", workload)
         return _ends(pairs.where(in_order & is_link), "id")
 
-    groups = _groups_around_pivots(right, block, is_link, workload)
-    placed = _placed(right, block, groups)
+    rows = reusable(right)
+    groups = _groups_around_pivots(rows, block, is_link)
+    placed = _placed(rows, block, groups)
     left = placed if left is right else placed.join(left, [*block, "id"], "left_semi")
     # A settled row on the right meets only unsettled rows; an unsettled one meets both kinds.
     partners = F.array_distinct(F.array(F.lit(False), ~F.col("settled")))
@@ -55,16 +57,16 @@ def links_in_blocks(
     return _ends(bridges, "group").union(groups)
 
 
-def _groups_around_pivots(
-    rows: DataFrame, block: Sequence[str], is_link: Column, workload: Workload
-) -> DataFrame:
-    """The ``id`` and provisional ``group`` of every row in a crowded block."""
-    crowded = rows.where(key_hash(block).isin([key.key_hash for key in workload.crowded]))
+def _groups_around_pivots(rows: DataFrame, block: Sequence[str], is_link: Column) -> DataFrame:
+    """The ``id`` and provisional ``group`` of every row in a large block."""
+    large = rows.groupBy(*block).count().where(F.col("count") > LARGE_BLOCK_ROWS).drop("count")
+    members = materialize(matching(rows, large, spread_by="id"))
     rank = F.row_number().over(Window.partitionBy(*block).orderBy(F.xxhash64("id"), "id"))
-    pivots = crowded.withColumn("_rank", rank).where(F.col("_rank") <= PIVOTS_PER_BLOCK)
-    # Safe to broadcast: both the crowded blocks and the pivots of each are limited in number.
-    pairs = packed(crowded, block, "a").join(F.broadcast(packed(pivots, block, "b")), list(block))
-    ids = crowded.select("id").distinct()
+    chosen = members.withColumn("_rank", rank).where(F.col("_rank") <= PIVOTS_PER_BLOCK)
+    pivots = packed(chosen, block, "b").groupBy(*block).agg(F.collect_list("b").alias("pivots"))
+    with_pivots = lookup(packed(members, block, "a"), materialize(pivots), block, spread_by="a.id")
+    pairs = with_pivots.select("a", F.explode("pivots").alias("b"))
+    ids = members.select("id").distinct()
     groups = connected_components(ids, _ends(pairs.where(is_link), "id"))
     return materialize(groups.select("node", "component").toDF("id", "group"))
 

@@ -25,6 +25,7 @@ class Workload:
     """
 
     total: float = 0
+    highest: float = 0
     crowded: Sequence[Row] = ()
 
 
@@ -84,7 +85,8 @@ def _workload(costs: DataFrame, min_crowded_cost: int) -> Workload:
     if not total:
         return Workload()
     limit = max(min_crowded_cost, total / shuffle_partitions(costs) / 2)
-    return Workload(total, costs.where(F.col("cost") > limit).collect() if highest > limit else ())
+    crowded = costs.where(F.col("cost") > limit).collect() if highest > limit else ()
+    return Workload(total, highest, crowded)
 
 
 def _input_bytes(rows: DataFrame) -> int:
