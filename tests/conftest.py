@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries run here, and nobody reads Spark's record of them.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(home / "catalog"),
     }
     session = build_session("local[*]", settings)

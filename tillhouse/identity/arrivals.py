@@ -19,10 +19,13 @@ class KnownAccounts:
         self._owners = reusable(
             values.groupBy("rule", "value").agg(F.min("customer_id").alias("best_id"))
         )
-        spellings = profiles.groupBy("pincode", "phone_norm", *TEXT_FIELDS).agg(
-            F.min("customer_id").alias("customer_id")
+        # An area can ignore phones: where they agree, the pair scores higher in the phone's block.
+        own_phone = F.when(F.col("block") == F.col("phone_norm"), F.col("phone_norm"))
+        self._blocks = reusable(
+            in_blocks(profiles, *TEXT_FIELDS)
+            .groupBy("block", own_phone.alias("phone_norm"), *TEXT_FIELDS)
+            .agg(F.min("customer_id").alias("customer_id"))
         )
-        self._blocks = reusable(in_blocks(spellings, *TEXT_FIELDS))
 
     def best_matches(self, arrivals: DataFrame) -> DataFrame:
         """For each arriving profile the known ``best_id``, its ``score`` and a ``decision``.

@@ -107,7 +107,10 @@ def _links_by_equal_values(profiles: DataFrame) -> DataFrame:
 
 
 def _links_by_likeness(profiles: DataFrame) -> DataFrame:
-    """The matches between different texts under one phone number. One of each copy takes part."""
+    """The matches between different texts under one phone number. One of each copy takes part.
+
+    An account without a first name or an address cannot reach the score, and is left out.
+    """
     spellings = (
         profiles.dropna(subset=["phone_norm", "first_norm", "address_norm"])
         .groupBy("phone_norm", *TEXT_FIELDS)

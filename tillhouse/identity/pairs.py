@@ -13,6 +13,7 @@ from tillhouse.operators.joins import block_join
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
+# Resolving takes shortcuts that follow from these figures; see ``entities`` before changing them.
 TEXT_WEIGHTS = {"first": 35, "last": 20, "address": 25}
 PHONE_WEIGHT = 20
 FULL_SCORE = sum(TEXT_WEIGHTS.values()) + PHONE_WEIGHT
