@@ -59,8 +59,7 @@ def test_a_block_join_spreads_a_crowded_block_with_each_pair_once(cluster, left_
     assert largest_share(pairs) < 0.25
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [40, 10_000])
-def test_components_follow_chains_stars_and_loops_of_any_length(cluster, max_links_in_one_task):
+def test_components_follow_chains_stars_and_loops_of_any_length(cluster):
     random = Random(1)
     nodes = random.sample(range(1, 2**62), 900)
     links = [
@@ -72,7 +71,6 @@ def test_components_follow_chains_stars_and_loops_of_any_length(cluster, max_lin
     found = connected_components(
         cluster.createDataFrame(nodes, "bigint"),
         cluster.createDataFrame(links * 2, "a bigint, b bigint"),
-        max_links_in_one_task,
     )
     assert rows(found) == groups_of(nodes, links)
 

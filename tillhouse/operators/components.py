@@ -2,44 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-# Contraction goes on across the cluster until no more links than this are left.
-MAX_LINKS_IN_ONE_TASK = 100_000
-
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK
-) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """One row per id with ``node``, ``component`` (its smallest id) and the component's ``size``.
 
-    ``nodes`` has one column of unique ids and ``links`` two. This is randomised contraction
-    (Bögeholz, Brand and Todor, 2020): in every pass each node takes the name of a neighbour, which
-    shrinks any graph by a constant factor, so even a long chain needs few passes.
+    ``nodes`` has one column of unique ids and ``links`` two.
     """
-    links = materialize(_tidy(links.toDF("a", "b")))
-    passes = []
-    while links.count() > max_links_in_one_task:
-        leaders = materialize(_leaders(links, seed=len(passes)))
-        links = materialize(_merge_into_leaders(links, leaders))
-        passes.append(leaders)
-
-    labels = _label_remainder(links)
-    for leaders in reversed(passes):
-        later = labels.withColumnRenamed("node", "leader")
-        labels = lookup(leaders, later, ["leader"], "left", spread_by="node").select(
-            "node", F.coalesce("label", "leader").alias("label")
-        )
-    labels = materialize(labels)
-
+    labels = component_labels(links)
     groups = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -55,16 +30,38 @@ def connected_components(
     )
 
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """Every ``node`` that is linked to another, with a ``label``: some node of its component.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): in every pass each node takes
+    the name of a node nearby, which shrinks any graph by a constant factor, so even a long chain
+    needs few passes. It goes on until no link is left, whatever the size of the graph.
+    """
+    links = materialize(_tidy(links.toDF("a", "b")))
+    passes = []
+    while not links.isEmpty():
+        leaders = materialize(_leaders(links, seed=len(passes)))
+        links = materialize(_merge_into_leaders(links, leaders))
+        passes.append(leaders)
+
+    labels = (passes.pop() if passes else links).toDF("node", "label")
+    for leaders in reversed(passes):
+        later = labels.withColumnRenamed("node", "leader")
+        resolved = lookup(leaders, later, ["leader"], "left", spread_by="node")
+        labels = materialize(resolved.select("node", F.coalesce("label", "leader").alias("label")))
+    return labels
+
+
 def _tidy(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where("a < b").distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's first neighbour, itself included, in an order that differs with every pass.
+    """For each node, the first neighbour of its first neighbour, itself included.
 
-    The first pass goes by id. That folds up at once the many groups whose members are all linked
-    to their smallest id.
+    The order differs with every pass. The first goes by id, which folds up at once the many groups
+    whose members are all linked to their smallest id.
     """
 
     def rank(end: str):
@@ -72,28 +69,11 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     first_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    steps = offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("via"))
+    return lookup(steps, steps.toDF("via", "leader"), ["via"], spread_by="node").drop("via")
 
 
 def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(links, leaders.toDF("a", "leader_a"), ["a"], spread_by="b")
     both = lookup(half, leaders.toDF("b", "leader_b"), ["b"], spread_by="a")
     return _tidy(both.select("leader_a", "leader_b").toDF("a", "b"))
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not parts:
-            return
-        ids, positions = np.unique(np.hstack(parts), return_inverse=True)
-        ends = positions.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ids, "label": ids[root]})
-
-    return links.coalesce(1).mapInArrow(label, "node bigint, label bigint")
