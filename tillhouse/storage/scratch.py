@@ -27,14 +27,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).temporary_subfolder("tillhouse-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from the shared folder.
 
     This cuts the lineage and survives the loss of executors. Unlike an RDD checkpoint, Parquet
     lets later steps prune columns and gives the planner true sizes.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
