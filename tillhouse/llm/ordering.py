@@ -1,0 +1,51 @@
+"""Running totals over a whole table, without bringing the table to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.sizing import shuffle_partitions
+from tillhouse.storage.scratch import materialize
+
+
+def with_totals_before(
+    rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add, under each name, the sum of that whole amount over all earlier rows; and the totals.
+
+    The ``order`` must tell all rows apart. They are dealt into even ranges of it, which splits a
+    crowded leading key like any other. The ranges are stored, because Spark draws their bounds
+    anew on every run. Only one sum per range is collected.
+    """
+    count = shuffle_partitions(rows)
+    ranged = rows.repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    per_range = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
+
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    columns, totals = {}, {}
+    for name, amount in amounts.items():
+        steps = (per_range[number][name] if number in per_range else 0 for number in range(count))
+        *starts, totals[name] = accumulate(steps, initial=0)
+        columns[name] = long_array(starts)[F.col("_range")] + F.sum(amount).over(so_far) - amount
+    return ranged.repartitionById(count, "_range").withColumns(columns).drop("_range"), totals
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array, sent to Spark in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
+
+
+def interval_of(value: Column, bounds: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending ``bounds`` the value has reached, as an unrolled binary search."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    above = interval_of(value, bounds[middle + 1 :], first + middle + 1)
+    below = interval_of(value, bounds[:middle], first)
+    return F.when(value >= bounds[middle], above).otherwise(below)
