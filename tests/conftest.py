@@ -3,8 +3,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_shop import awkward_shop
+from tests.helpers import plan
 from tests.shop import Shop
 from tests.town import town
 from tillhouse.session import build_session
@@ -58,6 +60,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"), catalog_prefix=f"{tmp_path.name}_")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every DataFrame that the test writes as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
 @pytest.fixture
 def shop():
     return Shop()

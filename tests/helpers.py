@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,9 +24,15 @@ def values(frame: DataFrame, column: str) -> list:
 
 
 def plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """What ``explain("formatted")`` prints; capturing its output would mix up threads."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def scans(plans: list[str], path_part: str) -> list[str]:
+    """The steps of those plans that read files with this in their path."""
+    steps = (step for steps in plans for step in steps.split("\n\n"))
+    return [step for step in steps if "Location:" in step and path_part in step]
 
 
 def spark_result(frame: DataFrame) -> tuple[list, Counter]:

@@ -18,6 +18,8 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import block_join, lookup
 from tillhouse.operators.linking import links_in_blocks
 from tillhouse.operators.picking import value_at_rank
+from tillhouse.operators.ranges import key_ranges
+from tillhouse.operators.segments import SEGMENT, with_segments
 from tillhouse.operators.similarity import similar_set_links
 
 
@@ -153,3 +155,25 @@ def test_a_fingerprint_is_the_md5_of_the_sorted_text(spark):
         (name, len(text.splitlines()), hashlib.md5(text.encode()).hexdigest()[:10])
         for name, text in texts.items()
     )
+
+
+@pytest.mark.parametrize("percent", [12, 31])
+def test_segments_bring_together_all_texts_within_the_edits(spark, percent):
+    random = Random(percent)
+    texts = {"".join(random.choices("ab", k=random.randint(1, 16))) for _ in range(600)}
+    frame = spark.createDataFrame(sorted(texts), "string")
+    segments = with_segments(frame, "value", percent)
+    met = segments.where("is_own").alias("a").join(segments.alias("b"), list(SEGMENT))
+    is_close = f"100 * levenshtein(a.value, b.value) <= {percent} * length(a.value)"
+    close = frame.alias("a").join(frame.alias("b"), F.expr(is_close))
+    longer_first = close.where("length(a.value) >= length(b.value)")
+    missed = longer_first.subtract(met.select("a.value", "b.value"))
+    assert missed.isEmpty() and close.count() > len(texts)
+
+
+def test_key_ranges_cover_every_key_and_leave_out_the_wide_gaps(spark):
+    everything = spark.range(-50_000, 50_000)
+    keys = everything.where("pmod(id, 10000) < 300 AND id % 7 = 0")
+    nearby = everything.where(key_ranges(keys))
+    assert keys.subtract(nearby).isEmpty() and nearby.count() <= 3_000
+    assert everything.where(key_ranges(keys.limit(0))).isEmpty()

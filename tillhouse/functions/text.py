@@ -12,11 +12,14 @@ PHONE_DIGITS = 10
 
 
 def composed(text: Column) -> Column:
-    """Unicode NFC, through the ICU library that ships with Spark. ASCII text skips the call."""
-    compose = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
-    )
-    return F.when(F.octet_length(text) > F.length(text), compose).otherwise(text)
+    """Unicode NFC."""
+    return _normalised(text, "compose")
+
+
+def sound_code(column: str) -> Column:
+    """The American Soundex code of a lower-case name, accents aside, or null without a to z."""
+    letters = F.regexp_replace(_normalised(F.col(column), "decompose"), "[^a-z]", "")
+    return F.nullif(F.soundex(letters), F.lit(""))
 
 
 def clean_text(column: str) -> Column:
@@ -59,6 +62,12 @@ def clean_pincode(column: str) -> Column:
     return F.regexp_substr(column, F.lit(r"\A[0-9]{6}\z"))
 
 
+def _normalised(text: Column, method: str) -> Column:
+    """Spark has no function for this, but ships the ICU library. ASCII text skips the call."""
+    result = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), result).otherwise(text)
+
+
 def _words(column: str, separator: str) -> Column:
     return F.regexp_replace(F.lower(composed(F.col(column))), NON_WORD, separator)
 

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.measures import total
-
 FINGERPRINT_DIGITS = 10
 
 
@@ -39,6 +35,13 @@ def differences(expected: DataFrame, actual: DataFrame, key: Sequence[str]) -> D
     return both.where(disagree).select(*key, problem.alias("problem"), "expected", "actual")
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables has. Two nulls are equal."""
+    both = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
+    sides = both.groupBy(*before.columns).agg((F.min("_side") == F.max("_side")).alias("_one"))
+    return sides.where("_one").drop("_one")
+
+
 def row_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash of these values. Two nulls are equal."""
     # xxhash64 skips nulls, so without the flags (null, 1) and (1, null) would look alike.
@@ -68,30 +71,19 @@ def fingerprints(results: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``result_name``, the ``row_count`` and a short MD5 ``fingerprint`` of the sorted rows.
 
     Any other tool can compute the same figure: values are joined by '|' and rows by line feeds.
-    MD5 has to read its text in order, so each result streams through one task. That suits reports,
+    MD5 has to read its text in order, so each result is joined up in one task. That suits reports,
     whose size the calendar bounds. To compare tables, use ``same_rows`` instead.
     """
     return union_all(_fingerprint(name, result) for name, result in results.items())
 
 
 def _fingerprint(name: str, result: DataFrame) -> DataFrame:
-    # Nested, so that it is sent by value and executors need not have this package installed.
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        md5, count = hashlib.md5(usedforsecurity=False), 0
-        for batch in filter(len, batches):
-            md5.update(b"\n" * bool(count) + "\n".join(batch["line"].to_pylist()).encode())
-            count += len(batch)
-        short = md5.hexdigest()[:FINGERPRINT_DIGITS]
-        yield pa.record_batch({"row_count": [count], "fingerprint": [short]})
-
-    line = F.concat_ws("|", *map(_as_text, result.schema)).alias("line")
-    lines = result.repartition(1).sortWithinPartitions(*result.columns).select(line)
-    # A task without rows is never run, so the aggregate supplies the figures of an empty result.
-    of_no_text = hashlib.md5(usedforsecurity=False).hexdigest()[:FINGERPRINT_DIGITS]
-    return lines.mapInArrow(digest, "row_count bigint, fingerprint string").select(
+    line = F.concat_ws("|", *map(_as_text, result.schema)).alias("_line")
+    lines = F.sort_array(F.collect_list(F.struct(*result.columns, line)))["_line"]
+    return result.select(
         F.lit(name).alias("result_name"),
-        total("row_count").alias("row_count"),
-        F.coalesce(F.max("fingerprint"), F.lit(of_no_text)).alias("fingerprint"),
+        F.count("*").alias("row_count"),
+        F.md5(F.array_join(lines, "\n")).substr(1, FINGERPRINT_DIGITS).alias("fingerprint"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.ranges import key_ranges
 from tillhouse.operators.sizing import (
     Workload,
     is_broadcastable,
@@ -53,6 +54,11 @@ def matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
     return found.select(*rows.columns)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
+    """Like ``matching``, for a stored table: only the parts that may hold the keys are read."""
+    return matching(rows.where(key_ranges(keys)), keys, spread_by=spread_by)
+
+
 def block_join(
     left: DataFrame,
     right: DataFrame,

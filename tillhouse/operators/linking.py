@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import block_join, lookup, matching, packed
-from tillhouse.operators.sizing import pairs_per_block
 from tillhouse.storage.scratch import materialize, reusable
 
 LARGE_BLOCK_ROWS = 200
@@ -38,13 +37,9 @@ def links_in_blocks(
 
     A large block is often one big group of near copies. Its rows therefore first meet a few
     pivots, and the members of the largest group found that way are not compared with each other
-    (Sutton, Ben-Nun and Barak, 2018). Every other pair still is, so the groups are exact.
+    (Sutton, Ben-Nun and Barak, 2018). Every other pair still is, so the groups are exact. Small
+    blocks take the same route, without pivots.
     """
-    workload = pairs_per_block(left, right, block)
-    if workload.highest <= LARGE_BLOCK_ROWS**2:
-        pairs = block_join(left, right, block, "id", workload)
-        return _ends(pairs.where(in_order & is_link), "id")
-
     rows = reusable(right)
     groups = _groups_around_pivots(rows, block, is_link)
     placed = _placed(rows, block, groups)
