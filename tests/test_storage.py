@@ -15,7 +15,7 @@ from tillhouse.storage import merge
 from tillhouse.storage.csv import CsvExport
 from tillhouse.storage.files import ConcurrentWrite
 from tillhouse.storage.scratch import materialize, shared_folder
-from tillhouse.storage.table import Layout, MissingTable
+from tillhouse.storage.table import Layout, MissingTable, Table
 
 BY_ID = Layout(sort_by=("id",))
 
@@ -166,3 +166,24 @@ def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, tmp_path, thi
         export.write(failing(things(0, 10)))
     assert file.read_text() == "id,label\n5,new\n"
     assert rows(export.read()) == [(5, "new")]
+    plain_reader = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True)
+    assert file.parent == tmp_path / "current" and rows(plain_reader) == [("5", "new")]
+
+
+def test_a_small_change_records_only_its_own_files(spark, table, things):
+    table.replace(table.stage(things(0, 40, files=20), BY_ID, shuffle=False))
+    merge.upsert(table, table.stage(things(39, 41, "new"), BY_ID), ["id"])
+    merge.append(table, table.stage(things(41, 42, "new"), BY_ID))
+    first, *later = (path.stat().st_size for path in sorted(Path(table.path).glob("*/0*.json")))
+    assert max(later) < first / 2
+    reopened = Table(spark, table.path)
+    assert rows(reopened.read()) == [(i, "old" if i < 39 else "new") for i in range(42)]
+
+
+def test_even_a_small_table_gets_files_with_separate_key_ranges(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(session, str(tmp_path))
+    table.overwrite(session.range(400).repartition(4), BY_ID)
+    spans = table.read().groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("*"))
+    assert all(high - low + 1 == count < 400 for _, low, high, count in spans.collect())

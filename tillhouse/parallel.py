@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,8 @@ def run_all(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> d
     """Run every job to its end, then return all results or raise for all failures together."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     errors = {name: future.exception() for name, future in futures.items() if future.exception()}
     if errors:

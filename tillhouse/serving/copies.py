@@ -92,8 +92,7 @@ def publish_copy(
         table = warehouse.table(SERVING, name)
         table.overwrite(stamped(rows, run_id), layout)
         version = merge.compact(table)
-        full_name = catalog.register(warehouse, SERVING, name)
-        catalog.refresh_statistics(warehouse, full_name, COPIES[name].analyzed)
+        catalog.register(warehouse, SERVING, name, COPIES[name].analyzed)
         run.rows_written = run.table_rows = version.rows
         run.details = {"files": len(version.files), "size_bytes": version.size_bytes}
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import matching, with_keys
 from tillhouse.operators.picking import newest_versions
 from tillhouse.schema import ID, INT, require_schema
 from tillhouse.sources.tables import (
@@ -25,7 +25,7 @@ from tillhouse.sources.tables import (
     VARIANT_ATTRIBUTE_VALUES,
     Source,
 )
-from tillhouse.storage.scratch import reusable
+from tillhouse.storage.scratch import materialize
 
 PULL = "extract_no"
 HISTORY = 1
@@ -88,11 +88,16 @@ class Extracts(Source):
             return super().read_matching(name, keys)
         # Only their place in the file tells apart the copies of a row, however many there are.
         history = self.delivered(name).withColumn("_place", F.col("_metadata.row_index"))
-        versions = matching(history, keys, spread_by="_place").drop("_place")
+        versions = with_keys(history, keys, spread_by="_place").drop("_place")
         if tuple(keys.columns) == table.key:
             return newest_versions(versions, table.key, PULL).drop(PULL)
-        current = self.read_matching(name, reusable(versions.select(*table.key).distinct()))
-        return matching(current, keys, spread_by=table.key[0])
+        return matching(self._current_rows_of(name, versions), keys, spread_by=table.key[0])
+
+    def read_where(self, name: str, condition: Column) -> DataFrame:
+        """Picks versions only for the ids that have met the condition at some time."""
+        if not TABLES[name].changing:
+            return super().read_where(name, condition)
+        return self._current_rows_of(name, self.delivered(name).where(condition)).where(condition)
 
     def delivered(self, name: str) -> DataFrame:
         """Every row as it was delivered, with all versions and repeats."""
@@ -120,6 +125,9 @@ class Extracts(Source):
         found = self.spark.read.parquet(self._path(name)).schema
         require_schema(found, delivered_schema(name), self._path(name))
 
+    def _current_rows_of(self, name: str, versions: DataFrame) -> DataFrame:
+        return self.read_matching(name, materialize(versions.select(*TABLES[name].key).distinct()))
+
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import with_keys
 from tillhouse.schema import DATE, FLAG, ID, INT, MONEY, RATE, TEXT, TIME, fields
 
 
@@ -24,7 +24,11 @@ class Source(Protocol):
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of ``read`` that agree with one of the distinct ``keys`` on its columns."""
-        return matching(self.read(name), keys, spread_by=TABLES[name].key[0])
+        return with_keys(self.read(name), keys, spread_by=TABLES[name].key[0])
+
+    def read_where(self, name: str, condition: Column) -> DataFrame:
+        """The rows of ``read`` that meet a condition, which reaches the scan."""
+        return self.read(name).where(condition)
 
 
 @dataclass(frozen=True)

@@ -4,33 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from urllib.parse import unquote
+from uuid import uuid4
 
 from tillhouse.storage.merge import compact
 from tillhouse.storage.warehouse import Warehouse
 
-VERSION_PROPERTY = "tillhouse.version"
+# On a view, the table behind it; on that table, the stored version that it shows.
+TABLE_PROPERTY, VERSION_PROPERTY = "tillhouse.table", "tillhouse.version"
 
 
-def register(warehouse: Warehouse, layer: str, name: str) -> str:
-    """Point the external table ``layer.name`` at the current version, and return its full name.
+def register(warehouse: Warehouse, layer: str, name: str, analyzed: Sequence[str]) -> None:
+    """Make the view ``layer.name`` show the current version, with statistics on some columns.
 
-    The catalog knows folders and not files, so the table is compacted first. The entry keeps
-    showing this version until it is registered again.
+    The version first becomes a complete external table of its own, and the view is switched to it
+    last, so readers keep the old rows if any step fails. The catalog knows folders and not files,
+    which is why the table is compacted first.
     """
     spark, table = warehouse.spark, warehouse.table(layer, name)
     version = compact(table)
     folders = table.partition_folders(version)
     database = _database(warehouse, layer)
-    full_name = f"{database}.`{name}`"
+    full_name = f"{database}.`{name}_v{version.number}_{uuid4().hex[:8]}`"
     home = f"{warehouse.root}/control/catalog/{layer}"
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(home)}")
-    if spark.catalog.tableExists(full_name):
-        # Dropping an external table leaves its files alone; dropping any other kind would not.
-        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
-            raise ValueError(f"{full_name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {full_name}")
-
     partition_columns = ", ".join(version.layout.partition_by)
     spark.sql(
         f"CREATE TABLE {full_name} ({version.schema.toDDL()}) USING parquet "
@@ -44,16 +41,27 @@ def register(warehouse: Warehouse, layer: str, name: str) -> str:
             for partition, folder in folders.items()
         )
         spark.sql(f"ALTER TABLE {full_name} ADD {partitions}")
-    return full_name
+    spark.sql(f"ANALYZE TABLE {full_name} COMPUTE STATISTICS FOR COLUMNS {', '.join(analyzed)}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.`{name}` "
+        f"TBLPROPERTIES ('{TABLE_PROPERTY}' = {_quoted(full_name)}) AS SELECT * FROM {full_name}"
+    )
+
+
+def registered_table(warehouse: Warehouse, layer: str, name: str) -> str | None:
+    """The full name of the table behind the view ``layer.name``, if there is one."""
+    view = f"{_database(warehouse, layer)}.`{name}`"
+    is_registered = warehouse.spark.catalog.tableExists(view)
+    return _property(warehouse, view, TABLE_PROPERTY) if is_registered else None
 
 
 def follow(warehouse: Warehouse, layer: str, name: str) -> None:
     """If the table is registered, repoint the partitions that updates rewrote. Statistics stay."""
     spark, table = warehouse.spark, warehouse.table(layer, name)
-    full_name = f"{_database(warehouse, layer)}.`{name}`"
-    if not spark.catalog.tableExists(full_name):
+    full_name = registered_table(warehouse, layer, name)
+    if not full_name:
         return
-    registered = spark.sql(f"SHOW TBLPROPERTIES {full_name} ('{VERSION_PROPERTY}')").first().value
+    registered = _property(warehouse, full_name, VERSION_PROPERTY)
     version = compact(table)
     before = table.partition_folders(table.version(int(registered)))
     for partition, folder in table.partition_folders(version).items() - before.items():
@@ -64,11 +72,8 @@ def follow(warehouse: Warehouse, layer: str, name: str) -> None:
     spark.sql(f"ALTER TABLE {full_name} SET {_version_clause(version.number)}")
 
 
-def refresh_statistics(warehouse: Warehouse, full_name: str, columns: Sequence[str]) -> None:
-    """Record a registered table's size and the distribution of its join and filter columns."""
-    warehouse.spark.sql(
-        f"ANALYZE TABLE {full_name} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}"
-    )
+def _property(warehouse: Warehouse, full_name: str, key: str) -> str:
+    return warehouse.spark.sql(f"SHOW TBLPROPERTIES {full_name} ('{key}')").first().value
 
 
 def _database(warehouse: Warehouse, layer: str) -> str:

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillhouse.storage.files import Folder, Journal
+from tillhouse.storage.files import Folder
 from tillhouse.storage.table import MissingTable
 
 DIALECT = {
@@ -26,34 +26,46 @@ DIALECT = {
 }
 # A file with line breaks inside fields can only be read by one task, so files are kept short.
 MAX_ROWS_PER_FILE = 2_000_000
+CURRENT, SCHEMA = "current", "_schema.json"
 
 
 class CsvExport:
-    """Every export goes to a new folder. The last record under ``versions/`` names the current."""
+    """Outside tools read the subfolder ``current``, which holds the latest export and no other.
+
+    An export is written under a hidden name and then renamed into place. The one before it is kept
+    under a hidden name. Between those two renames, a reader finds no folder and should try again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
-        self._versions = Journal(spark, f"{self._root.path}/versions")
 
     def write(self, rows: DataFrame) -> str:
         """Replace the earlier export whole, and return the folder of the new files."""
+        root, earlier = self._root, f"_earlier-{uuid4().hex}"
         writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        with self._root.new_subfolder("export-") as name:
-            writer.csv(f"{self._root.path}/{name}")
-        self._versions.write({"folder": name, "schema": rows.schema.jsonValue()})
-        return f"{self._root.path}/{name}"
+        with root.new_subfolder("_draft-") as draft:
+            writer.csv(f"{root.path}/{draft}")
+            root.write_record(f"{draft}/{SCHEMA}", rows.schema.jsonValue())
+            if root.holds(CURRENT):
+                root.rename(CURRENT, earlier)
+            try:
+                root.rename(draft, CURRENT)
+            finally:
+                if root.holds(earlier) and not root.holds(CURRENT):
+                    root.rename(earlier, CURRENT)
+        return f"{root.path}/{CURRENT}"
 
     def read(self) -> DataFrame:
         """The current export with the types it was written with. A damaged row is an error."""
-        record = self._versions.read()
-        if record is None:
+        if not self._root.holds(CURRENT):
             raise MissingTable(f"nothing has been exported to {self._root.path}")
-        reader = self.spark.read.schema(T.StructType.fromJson(record["schema"])).options(**DIALECT)
+        schema = T.StructType.fromJson(self._root.read_record(f"{CURRENT}/{SCHEMA}"))
+        reader = self.spark.read.schema(schema).options(**DIALECT)
         # Spark reads an empty field as nullValue and then nulls whatever equals nullValue. With
         # the default, that would take the quoted empty string too.
         return reader.csv(
-            f"{self._root.path}/{record['folder']}",
+            f"{self._root.path}/{CURRENT}",
             nullValue=uuid4().hex,
             multiLine=True,
             mode="FAILFAST",

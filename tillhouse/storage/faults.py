@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
+from itertools import count
 
 from tillhouse.parallel import JobsFailed
-from tillhouse.storage.control import LoadState
+from tillhouse.storage.control import LoadState, Mark
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -16,23 +18,26 @@ class InjectedFault(RuntimeError):
 
 
 @contextmanager
-def expecting_fault() -> Iterator[None]:
-    """Go on after the injected fault. Any other failure is real, and is raised."""
+def expecting_fault(kind: type[Exception] = InjectedFault) -> Iterator[None]:
+    """Go on after the expected fault. Any other failure is real, and is raised."""
     try:
         yield
-    except InjectedFault:
+    except kind:
         return
     except JobsFailed as failure:
-        if not all(isinstance(error, InjectedFault) for error in failure.errors.values()):
+        if not all(isinstance(error, kind) for error in failure.errors.values()):
             raise
 
 
-def with_unwritable_marks(warehouse: Warehouse) -> Warehouse:
-    """The same warehouse, where a load stops after storing its data and before saving its mark."""
+def with_unwritable_marks(warehouse: Warehouse, after: int = 0) -> Warehouse:
+    """The same warehouse, where loads stop between data and mark once ``after`` marks are saved."""
+    saved = count()
 
     class UnwritableMarks(LoadState):
-        def save(self, table_name: str, *_: object, **__: object) -> None:
-            raise InjectedFault(f"stopped before saving the mark of {table_name}")
+        def save(self, name: str, kind: str, mark: Mark | None, last_run_at: datetime | None):
+            if last_run_at and next(saved) >= after:
+                raise InjectedFault(f"stopped before saving the mark of {name}")
+            super().save(name, kind, mark, last_run_at)
 
     faulty = Warehouse(warehouse.spark, warehouse.root, warehouse.catalog_prefix)
     faulty.load_state = UnwritableMarks(warehouse.spark, warehouse.load_state.path)

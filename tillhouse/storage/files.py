@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -36,6 +36,13 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.holds(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise ConcurrentWrite(f"{self.path}/{name} could not become {new_name}")
+
     def read_record(self, name: str) -> dict:
         stream = self._fs.open(self._at(name))
         try:
@@ -65,12 +72,21 @@ class Folder:
             self._fs.delete(self._at(name), True)
             raise
 
-    def temporary_subfolder(self, prefix: str = "") -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
+    def temporary_subfolder(self, prefix: str = "") -> tuple[str, Callable[[], None]]:
+        """Make a new subfolder that is removed when the application ends.
+
+        Returns its path, and a function that removes it sooner.
+        """
         name = prefix + uuid4().hex
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+        made = self._at(name)
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+
+        def remove() -> None:
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
+        return f"{self.path}/{name}", remove
 
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -81,10 +97,15 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._last_seen = 0
 
     def last_number(self) -> int:
-        name = self.folder.last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Numbers have no gaps, so after one listing it is enough to look for the next record."""
+        number = self._last_seen or int((self.folder.last_name("*.json") or "0").split(".")[0])
+        while number and self.folder.holds(f"{number + 1:010d}.json"):
+            number += 1
+        self._last_seen = number
+        return number
 
     def read(self, number: int | None = None) -> dict | None:
         """The record with that number, or else the current one; None in an empty journal."""

@@ -13,6 +13,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranges import key_ranges
 from tillhouse.operators.sizing import is_broadcastable
 from tillhouse.storage.table import Snapshot, Table
 
@@ -34,12 +35,12 @@ def insert_missing(
     """Add the staged rows whose key is not stored yet, and return how many those are.
 
     ``within`` is a condition that every staged key is known to meet. It lets Parquet skip the
-    stored files that cannot clash.
+    stored files that cannot clash, and is worked out from the keys if it is not given.
     """
     base = table.current()
     if base and base.files and staged.files:
-        stored = table.scan(base)
-        candidates = (stored if within is None else stored.where(within)).select(*key)
+        within = key_ranges(table.scan(staged).select(*key)) if within is None else within
+        candidates = table.scan(base).where(within).select(*key)
         clashes = candidates.join(table.scan(staged), list(key), "left_semi")
         if not (candidates.isEmpty() or clashes.isEmpty()):
             unseen = table.scan(staged).join(clashes, list(key), "left_anti")
@@ -61,7 +62,7 @@ def replace_keys(table: Table, staged: Snapshot, keys: DataFrame) -> Snapshot:
     return _swap(
         table,
         staged,
-        outdated=lambda rows: rows.join(keys, keys.columns, "left_semi"),
+        outdated=lambda rows: rows.where(key_ranges(keys)).join(keys, keys.columns, "left_semi"),
         kept=lambda rows: rows.join(keys, keys.columns, "left_anti"),
         keeps_order=is_broadcastable(keys),
     )

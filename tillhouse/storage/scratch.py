@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.sizing import reads_little
 from tillhouse.storage.files import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a default."""
@@ -23,8 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder of our own below the shared one. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).temporary_subfolder("tillhouse-")
+    """A new folder of our own below the shared one. It ends with its scope or the application."""
+    path, remove = Folder(spark, shared_folder(spark)).temporary_subfolder("tillhouse-")
+    if scope := _scope.get():
+        scope.callback(remove)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this block makes once it ends. Do not read them later."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:

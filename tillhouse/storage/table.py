@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.operators.sizing import reads_little
 from tillhouse.schema import literal_rows, require_schema
 from tillhouse.storage.files import Folder, Journal
-from tillhouse.storage.scratch import scratch_folder
 
 # Named like a partition, so that Spark reads the files of several writes as one table.
 WRITE_PREFIX = "write_id=w"
+# A small change records only the files it adds and drops. Every so many versions list them all.
+VERSIONS_PER_FULL_LIST = 32
 
 
 class MissingTable(LookupError):
@@ -51,13 +51,11 @@ class Layout:
         ]
 
     def arrange(self, rows: DataFrame, shuffle: bool) -> DataFrame:
-        """Sort the rows as a whole or, if that would gain nothing, in the tasks that hold them."""
+        """Sort the rows as a whole or, if they are dealt out in order, within their tasks."""
         order = self.order()
         if not order:
             return rows
-        if shuffle and (self.partition_by or not reads_little(rows)):
-            return rows.orderBy(*order)
-        return rows.sortWithinPartitions(*order)
+        return rows.orderBy(*order) if shuffle else rows.sortWithinPartitions(*order)
 
 
 AS_DELIVERED = Layout()
@@ -104,7 +102,7 @@ class Table:
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Journal(spark, f"{self.path}/versions")
         # A version never changes, so the last one opened need not be parsed and listed again.
-        self._snapshot = lru_cache(1)(lambda number: _from_record(self._versions.read(number)))
+        self._snapshot = lru_cache(1)(self._load)
         self._rows = lru_cache(1)(lambda number: self.scan(self._snapshot(number)))
 
     def last_number(self) -> int:
@@ -141,14 +139,16 @@ class Table:
         reader = self.spark.read.schema(snapshot.schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*snapshot.schema.names)
 
-    def replay(self) -> DataFrame:
-        """The current rows as a stream. They must be one folder, as after a plain overwrite."""
-        version = self.version()
-        folder = self.partition_folders(version).get("")
-        if version.files and not folder:
-            raise ValueError(f"{self.path} is partitioned or not compacted")
-        reader = self.spark.readStream.schema(version.schema)
-        return reader.parquet(folder or scratch_folder(self.spark))
+    def rewritten_since(self, earlier: Snapshot) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that only an earlier version has, and only the current one.
+
+        Files are never modified, so every difference between the two lies in these.
+        """
+        current = self.version()
+        return (
+            self.scan(earlier, earlier.files.keys() - current.files.keys()),
+            self.scan(current, current.files.keys() - earlier.files.keys()),
+        )
 
     def files_holding(
         self, snapshot: Snapshot, select: Callable[[DataFrame], DataFrame]
@@ -190,9 +190,9 @@ class Table:
         number = self.last_number() + 1
         return self._commit(replace(staged, number=number, properties=properties))
 
-    def create(self, schema: T.StructType) -> Snapshot:
+    def create(self, schema: T.StructType, layout: Layout = AS_DELIVERED) -> Snapshot:
         """Publish a first version without rows."""
-        return self._commit(Snapshot(_plain(schema), AS_DELIVERED, {}, {}, rows=0, number=1))
+        return self._commit(Snapshot(_plain(schema), layout, {}, {}, rows=0, number=1))
 
     def overwrite(self, rows: DataFrame, layout: Layout = AS_DELIVERED) -> Snapshot:
         return self.replace(self.stage(rows, layout))
@@ -224,7 +224,8 @@ class Table:
                 folders={folder: folders[folder] for folder in map(dirname, files)},
                 rows=base.rows - dropped_rows + sum(staged.rows for staged in added),
                 properties={**base.properties, **properties},
-            )
+            ),
+            base,
         )
 
     def truncate(self) -> Snapshot:
@@ -270,7 +271,7 @@ class Table:
             if first in snapshot.folders and not others
         }
 
-    def _commit(self, version: Snapshot) -> Snapshot:
+    def _commit(self, version: Snapshot, base: Snapshot | None = None) -> Snapshot:
         record = {
             "committed_at": utc_now().isoformat(),
             "rows": version.rows,
@@ -281,20 +282,24 @@ class Table:
             "folders": version.folders,
             "files": version.files,
         }
+        if base and base.number % VERSIONS_PER_FULL_LIST:
+            record["folders"] = dict(version.folders.items() - base.folders.items())
+            record["files"] = dict(sorted(version.files.items() - base.files.items()))
+            record["dropped_files"] = sorted(base.files.keys() - version.files.keys())
         self._versions.write(record, version.number)
         return version
 
-
-def _from_record(record: dict) -> Snapshot:
-    return Snapshot(
-        T.StructType.fromJson(record["schema"]),
-        Layout(**{name: tuple(columns) for name, columns in record["layout"].items()}),
-        record["files"],
-        record["folders"],
-        record["rows"],
-        record["number"],
-        record["properties"],
-    )
+    def _load(self, number: int) -> Snapshot:
+        record = self._versions.read(number)
+        files, folders = record["files"], record["folders"]
+        if "dropped_files" in record:
+            base, dropped = self._snapshot(number - 1), set(record["dropped_files"])
+            files = {name: size for name, size in base.files.items() if name not in dropped} | files
+            folders = {**base.folders, **folders}
+        schema = T.StructType.fromJson(record["schema"])
+        layout = Layout(**{name: tuple(columns) for name, columns in record["layout"].items()})
+        rows, properties = record["rows"], record["properties"]
+        return Snapshot(schema, layout, files, folders, rows, number, properties)
 
 
 def _plain(schema: T.StructType) -> T.StructType:
