@@ -6,11 +6,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import rows, values
+from tests.helpers import rows, spark_result, sql_result, values
 from tests.shop import Shop
+from tillhouse.bronze.deliveries import Deliveries, Replaces, store_delivery
+from tillhouse.bronze.jobs import backfill_in_batches
 from tillhouse.bronze.lineage import add_lineage_columns
 from tillhouse.bronze.loader import load_table, load_tables, reset_table
+from tillhouse.bronze.sql import batches_around_a_stop
 from tillhouse.parallel import JobsFailed
+from tillhouse.schema import SchemaMismatch
 from tillhouse.sources.tables import INVENTORY, Source
 from tillhouse.storage.control import Mark
 from tillhouse.storage.faults import InjectedFault, with_unreachable_table, with_unwritable_marks
@@ -119,3 +123,21 @@ def test_adding_lineage_twice_keeps_the_time_of_the_first_change(warehouse, shop
     assert changed_at is not None
     stored = rows(table.read(), "_ingested_at", "_source_system", "_batch_id")
     assert stored == [(changed_at, "mysql", None)]
+
+
+@pytest.mark.parametrize("extracts", ["sample", "awkward"])
+def test_a_stopped_backfill_resumes_at_its_last_batch(spark, folders, extracts):
+    lines = spark.read.parquet(f"{folders[extracts]}/cart_items.parquet").count()
+    found = backfill_in_batches(spark, folders[extracts], batch_rows=lines // 5)
+    assert spark_result(found) == sql_result(folders[extracts], batches_around_a_stop(lines // 5))
+
+
+def test_unknown_columns_are_stored_but_read_only_once_explained(spark, warehouse, shop, deliver):
+    payments = deliver(shop.add("payments", 1, amount=1).add("payments", 2)).read("payments")
+    changed = payments.where("payment_id = 2").selectExpr("*", "250 AS cents").drop("amount")
+    for number, delivery in ((9, payments), (10, changed)):
+        store_delivery(warehouse, "payments", number, delivery, "a")
+    with pytest.raises(SchemaMismatch, match="delivery 10 .* amount is missing.* cents is int"):
+        Deliveries(warehouse).read("payments")
+    explained = {"payments": {"cents": Replaces("amount", lambda cents: cents / 100)}}
+    assert values(Deliveries(warehouse, explained).read("payments"), "amount") == [1, 2.5]

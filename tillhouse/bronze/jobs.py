@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.bronze.backfill import BATCHES, load_in_batches
 from tillhouse.bronze.lineage import add_lineage_columns
 from tillhouse.bronze.loader import (
     Strategy,
+    above_mark,
     load_table,
     load_tables,
     reset_table,
+    saved_mark,
     tables_loaded_by,
 )
+from tillhouse.functions.measures import total
 from tillhouse.operators.compare import differences, union_all
+from tillhouse.parallel import run_all
 from tillhouse.sources.extracts import PULLS, Extracts
 from tillhouse.storage.faults import expecting_fault, with_unwritable_marks
 from tillhouse.storage.table import Layout
 from tillhouse.storage.warehouse import BRONZE, Warehouse
 
+MIN_BATCH_ROWS, MAX_BATCHES = 10_000, 8
+
 
 def lookup_tables_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the ten lookup tables twice and count their rows by lineage: only the last stays."""
@@ -142,6 +151,40 @@ def reset_and_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def backfill_in_batches(
+    spark: SparkSession, folder: str, batch_rows: int | None = None
+) -> DataFrame:
+    """A drill: stop a backfill of both line tables halfway, resume it, and show every batch."""
+    warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
+
+    def drill(name: str) -> None:
+        is_pending = above_mark(name, saved_mark(warehouse, name))
+        rows, pending = extracts.read(name).agg(F.count("*"), F.count_if(is_pending)).first()
+        size = batch_rows or max(MIN_BATCH_ROWS, ceil(rows / MAX_BATCHES))
+        load = partial(load_in_batches, batch_rows=size, table_units=total("qty"))
+        faulty = with_unwritable_marks(warehouse, after=ceil(pending / size) // 2)
+        with expecting_fault():
+            load(faulty, extracts, name, "run_1")
+        load(Warehouse(spark, warehouse.root), extracts, name, "run_2")
+
+    run_all(spark, {name: partial(drill, name) for name in ("order_items", "cart_items")})
+    return (
+        warehouse.log.read()
+        .where(F.col("layer") == BATCHES)
+        .selectExpr(
+            "table_name",
+            "run_id",
+            "int(details.batch_no) AS batch_no",
+            "rows_extracted",
+            "bigint(details.rows_inserted) AS rows_inserted",
+            "mark.ids[0] AS last_id",
+            "mark.time AS last_timestamp",
+            "table_rows",
+            "bigint(details.table_units) AS table_units",
+        )
+    )
+
+
 def lineage_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Store the first pull of payments without lineage, add the columns, and go on loading."""
     warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)

@@ -11,6 +11,8 @@ from tillhouse.storage.table import Snapshot, Table
 
 SOURCE_SYSTEM = "mysql"
 LINEAGE = fields(_ingested_at=TIME, _source_system=TEXT, _batch_id=TEXT)
+# Tables that a change stream feeds also have each row's version. A batch load leaves it null.
+VERSION = "_version"
 
 
 def with_lineage(rows: DataFrame, run_id: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading source tables into the raw layer, each by the cheapest strategy that is still right.
+"""Loading source tables into the raw layer. How a table's rows change decides how much is read.
 
 A load stores its rows first and saves its high-water mark second. If it stops in between, the next
 load takes the same rows again, and storing them again changes nothing.
@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.bronze.lineage import with_lineage
+from tillhouse.bronze.lineage import VERSION, with_lineage
 from tillhouse.functions.dates import utc_now, wall_clock
 from tillhouse.parallel import run_all
 from tillhouse.sources.tables import LIST_NAMES, TABLES, Source
@@ -73,23 +73,39 @@ def load_tables(
 
 def load_table(warehouse: Warehouse, source: Source, name: str, run_id: str) -> Run:
     """Take the source's rows above the saved mark, store them, and then move the mark."""
-    strategy = STRATEGIES[name]
     with warehouse.log.run(BRONZE, name, run_id) as run:
-        table = warehouse.table(BRONZE, name)
-        run.mark = warehouse.load_state.seed(name, strategy, _first_mark(name))
-        is_new = above_mark(name, run.mark)
-        rows = flags_as_booleans(name, source.read(name).where(is_new))
-        staged = _stage(table, name, with_lineage(rows, run_id), not source.reads_key_ranges)
-        run.rows_extracted = staged.rows
-        run.rows_written = _publish(table, name, staged, is_new)
-        run.table_rows = table.version().rows
-
-        mark = _greatest_mark(name, staged) or run.mark
-        warehouse.load_state.save(name, strategy, mark, utc_now())
+        run.mark = saved_mark(warehouse, name)
+        mark = store_rows(warehouse, source.read(name), run, not source.reads_key_ranges)
+        save_mark(warehouse, name, mark)
         run.mark = mark
     return run
 
 
+def store_rows(
+    warehouse: Warehouse, rows: DataFrame, run: Run, shuffle: bool = True
+) -> Mark | None:
+    """Store the rows above the run's mark in its table, and return the mark to save next."""
+    name = run.table_name
+    table, is_new = warehouse.table(BRONZE, name), above_mark(name, run.mark)
+    rows = with_lineage(flags_as_booleans(name, rows.where(is_new)), run.run_id)
+    if table.current() and VERSION in table.version().schema.names:
+        rows = rows.withColumn(VERSION, F.lit(None).cast("int"))
+    staged = _stage(table, name, rows, shuffle)
+    run.rows_extracted = staged.rows
+    run.rows_written = _publish(table, name, staged, is_new)
+    run.table_rows = table.version().rows
+    return _greatest_mark(name, staged) or run.mark
+
+
+def saved_mark(warehouse: Warehouse, name: str) -> Mark | None:
+    return warehouse.load_state.seed(name, STRATEGIES[name], _first_mark(name))
+
+
+def save_mark(warehouse: Warehouse, name: str, mark: Mark | None) -> None:
+    """Without a mark, the next load takes every row, however old."""
+    warehouse.load_state.save(name, STRATEGIES[name], mark, utc_now())
+
+
 def reset_table(warehouse: Warehouse, name: str, run_id: str) -> None:
     """Forget the mark and empty the table, so that the next load takes every row again.
 
@@ -97,7 +113,7 @@ def reset_table(warehouse: Warehouse, name: str, run_id: str) -> None:
     then costs a longer load, where the other order would leave a gap.
     """
     with warehouse.log.run(BRONZE, name, run_id) as run:
-        warehouse.load_state.save(name, STRATEGIES[name], None, utc_now())
+        save_mark(warehouse, name, None)
         run.table_rows = warehouse.table(BRONZE, name).truncate().rows
 
 
@@ -106,7 +122,7 @@ def above_mark(name: str, mark: Mark | None) -> Column:
     if mark is None:
         return F.lit(True)
     values = (wall_clock(mark.time), *mark.ids) if mark.time else mark.ids
-    *leading, (last, last_value) = zip(map(F.col, _mark_columns(name)), values, strict=True)
+    *leading, (last, last_value) = zip(map(F.col, mark_columns(name)), values, strict=True)
     condition = last > last_value
     for column, value in reversed(leading):
         condition = (column >= value) & ((column > value) | condition)
@@ -124,7 +140,7 @@ def _first_mark(name: str) -> Mark | None:
     return first.get(STRATEGIES[name])
 
 
-def _mark_columns(name: str) -> tuple[str, ...]:
+def mark_columns(name: str) -> tuple[str, ...]:
     key = TABLES[name].key
     columns = {Strategy.ID_MARK: key, Strategy.TIME_MARK: (UPDATE_TIME, *key)}
     return columns.get(STRATEGIES[name], ())
@@ -134,7 +150,7 @@ def _stage(table: Table, name: str, rows: DataFrame, shuffle: bool) -> Snapshot:
     """Write the rows and find their greatest mark in the same pass: the source is read once."""
     takes_upserts = STRATEGIES[name] in (Strategy.UPSERT, Strategy.TIME_MARK)
     layout = Layout(sort_by=TABLES[name].key) if takes_upserts else AS_DELIVERED
-    columns = _mark_columns(name)
+    columns = mark_columns(name)
     if not columns:
         return table.stage(rows, layout, shuffle)
     with_microseconds = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}

@@ -42,6 +42,34 @@ def _marks(table: str) -> str:
         GROUP BY run_no"""
 
 
+def batches_around_a_stop(size: int | str = "greatest(10000, (count(*) + 7) // 8)") -> str:
+    return " UNION ALL ".join(_batches(table, size) for table in ("order_items", "cart_items"))
+
+
+def _batches(table: str, size: int | str) -> str:
+    by_time = table in TIME_MARKED
+    mark = f"[{'epoch_us(updated_at)' if by_time else 0}, {KEYS[table]}]"
+    return f"""(
+        WITH numbered AS (
+            SELECT qty, {mark} AS mark,
+                   1 + (row_number() OVER (ORDER BY {mark}) - 1)
+                       // (SELECT DISTINCT {size} FROM {current(table)}) AS n
+            FROM {current(table)} WHERE {mark} > [0, 0]),
+        batches AS (
+            SELECT n, count(*) AS taken, max(mark) AS own_mark, max(n) OVER () // 2 + 1 AS stop,
+                   coalesce(lag(max(mark)) OVER (ORDER BY n), [0, 0]) AS mark_before,
+                   sum(count(*)) OVER (ORDER BY n) AS held, sum(sum(qty)) OVER (ORDER BY n) AS units
+            FROM numbered GROUP BY n)
+        SELECT '{table}' AS table_name, 'run_' || run AS run_id, n::INT AS batch_no,
+               taken AS rows_extracted, if(n = stop AND run = 2, 0, taken) AS rows_inserted,
+               saved[2] AS last_id, if({by_time}, make_timestamp(saved[1]), NULL) AS last_timestamp,
+               held::BIGINT AS table_rows, units::BIGINT AS table_units
+        FROM (SELECT *, if(n = stop AND run = 1, mark_before, own_mark) AS saved
+              FROM batches, (VALUES (1), (2)) AS runs (run)
+              WHERE if(run = 1, n <= stop, n >= stop)))"""
+
+
+BATCHES_AROUND_A_STOP = batches_around_a_stop()
 LOOKUP_TABLE_COUNTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, 'mysql' AS _source_system, 'run_2' AS _batch_id,
                count(*) AS row_count FROM {rows} HAVING count(*) > 0"""
