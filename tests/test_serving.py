@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -13,6 +13,8 @@ from tillhouse.quality.verdict import CheckFailed
 from tillhouse.reports.sales import last_days_by_channel
 from tillhouse.serving import copies
 from tillhouse.silver.star import DerivedStar, StoredStar
+from tillhouse.storage.catalog import registered_table
+from tillhouse.storage.faults import InjectedFault
 from tillhouse.storage.warehouse import SERVING
 
 FACT = "fact_order_items"
@@ -37,7 +39,8 @@ def test_the_copy_has_no_tax_numbers_and_the_catalog_has_its_statistics(spark, w
     assert rows(report, "copy_rows", "copy_max_time") == [(1, None), (8, datetime(2025, 4, 1))]
     database = f"{warehouse.catalog_prefix}{SERVING}"
     assert not {"pan", "gstin"} & set(spark.table(f"{database}.dim_customer").columns)
-    described = spark.sql(f"DESCRIBE EXTENDED {database}.{FACT}").where("col_name = 'Statistics'")
+    behind_the_view = registered_table(warehouse, SERVING, FACT)
+    described = spark.sql(f"DESCRIBE EXTENDED {behind_the_view}").where("col_name = 'Statistics'")
     assert described.first().data_type.endswith(" 8 rows")
 
 
@@ -88,3 +91,31 @@ def test_the_last_days_are_read_from_the_last_months_only(warehouse, shop, deliv
     report = last_days_by_channel(StoredStar(warehouse, SERVING), days=7)
     assert rows(report) == [("WEB", 20, 2)]
     assert re.search(r"PartitionFilters: .*month#\d+ >= 2025-02-01", plan(report))
+
+
+def test_a_range_of_days_is_read_from_its_months_only(warehouse, star):
+    copies.publish_copy(warehouse, star, FACT, "a")
+    orders = StoredStar(warehouse, SERVING).orders_between(date(2025, 3, 2), date(2025, 3, 3))
+    assert values(orders, "order_id") == [2, 3]
+    assert re.search(r"PartitionFilters: .*month#\d+ <= 2025-03-03", plan(orders))
+
+
+def test_sql_readers_keep_the_old_rows_whichever_catalog_step_fails(
+    spark, warehouse, star, deliver, monkeypatch
+):
+    copies.publish_copy(warehouse, star, FACT, "a")
+    deliver(Shop().order(9, 10))
+    in_catalog, real_sql = f"{warehouse.catalog_prefix}{SERVING}.{FACT}", spark.sql
+    for step in ("CREATE TABLE", "ALTER TABLE", "ANALYZE", "CREATE OR REPLACE VIEW"):
+
+        def failing_sql(statement: str, step: str = step):
+            if statement.startswith(step):
+                raise InjectedFault(step)
+            return real_sql(statement)
+
+        with monkeypatch.context() as patch, pytest.raises(InjectedFault):
+            patch.setattr(spark, "sql", failing_sql)
+            copies.publish_copy(warehouse, star, FACT, "b")
+        assert spark.table(in_catalog).count() == 8
+    copies.publish_copy(warehouse, star, FACT, "c")
+    assert spark.table(in_catalog).count() == 9

@@ -12,10 +12,10 @@ from tests.shop import Shop
 from tillhouse.gold import kpis
 from tillhouse.gold.calendar import CALENDAR, calendar_days, extend_calendar
 from tillhouse.gold.layer import store_kpis
-from tillhouse.reports import dashboard, orders, sales
+from tillhouse.reports import dashboard, jobs, orders, sales
 from tillhouse.silver.star import DerivedStar, store_star
 from tillhouse.sources.extracts import Extracts
-from tillhouse.storage.warehouse import GOLD, SILVER
+from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse
 
 
 def test_the_default_address_is_the_lowest_id_and_all_from_one_row(shop, deliver):
@@ -115,3 +115,18 @@ def test_a_report_reads_only_its_columns_and_joins_without_a_further_shuffle(
     steps = plan(sales.revenue_by_channel(star))
     assert "ReadSchema: struct<order_id:bigint,qty:int,line_total:decimal(12,2)>" in steps
     assert steps.count("hashpartitioning(order_id") == 2
+
+
+def test_monthly_revenue_goes_by_the_calendar_of_all_facts(
+    spark, warehouse, shop, deliver, monkeypatch
+):
+    monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
+    shop.order(1, 10).add("payments", 1, paid_at="2024-12-31")
+    jobs.monthly_revenue_by_calendar(spark, deliver(shop).folder)
+    assert set(values(warehouse.read(GOLD, CALENDAR), "year")) == {2024, 2025}
+
+
+def test_reports_read_no_table_that_they_do_not_need(spark, folders, written_plans):
+    assert "code_lists" not in plan(jobs.top_products_by_revenue(spark, folders["sample"]))
+    last_days = plan(jobs.last_7_days_by_channel(spark, folders["sample"]))
+    assert "".join([last_days, *written_plans]).count("order_items.parquet") == 1

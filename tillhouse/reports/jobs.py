@@ -7,9 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.gold.calendar import extend_calendar
 from tillhouse.gold.jobs import warehouse_with
+from tillhouse.gold.layer import store_kpis
 from tillhouse.reports import checkout, dashboard, orders, products, sales
 from tillhouse.silver.star import DerivedStar
+from tillhouse.storage.warehouse import FIRST_RUN, Warehouse
 
 
 def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +118,9 @@ def average_order_value_by_channel(spark: SparkSession, folder: str) -> DataFram
 
 def monthly_revenue_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue per calendar month, in whole currency units."""
-    warehouse = warehouse_with(spark, folder, "daily_sales_summary")
+    warehouse, star = Warehouse.temporary(spark), DerivedStar.of_extracts(spark, folder)
+    extend_calendar(warehouse, star, FIRST_RUN)
+    store_kpis(warehouse, star, FIRST_RUN, ["daily_sales_summary"])
     return dashboard.monthly_revenue_by_calendar(warehouse)
 
 

@@ -20,7 +20,7 @@ def top_products_by_revenue(star: Star, top: int = 10) -> DataFrame:
     """The product names with the highest net revenue. Products of the same name count as one."""
     return (
         _sales_per_variant(star)
-        .join(star.table("dim_product"), "variant_id")
+        .join(star.product_names(), "variant_id")
         .groupBy("product_name")
         .agg(units(), net_revenue())
         .orderBy(F.desc("net_revenue"), "product_name")

@@ -41,12 +41,9 @@ def monthly_revenue_and_units(star: Star) -> DataFrame:
 
 def last_days_by_channel(star: Star, days: int = 7) -> DataFrame:
     """Net revenue and orders per channel in the days up to the latest order, not up to today."""
-    star = star.recent(days)
-    latest = star.order_sums("order_datetime").select(F.max("order_datetime").alias("time"))
-    start = latest.select(F.col("time") - F.make_dt_interval(F.lit(days))).scalar()
     return (
-        _valid_orders(star, "order_datetime", "channel")
-        .where(F.col("order_datetime") >= start)
+        star.latest_orders(days, "channel")
+        .where(is_valid_order())
         .groupBy("channel")
         .agg(net_revenue(), _orders())
         .orderBy("channel")

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.measures import total
 from tillhouse.functions.rules import is_valid_order
+from tillhouse.operators.ranges import key_ranges
 from tillhouse.silver.star import Star
-from tillhouse.storage.warehouse import ROLLUPS, Warehouse, stamped
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Layout
+from tillhouse.storage.warehouse import ROLLUPS, Warehouse, business_columns, stamped
 
 KEY = ("day", "channel")
 HEADER = ("order_datetime", "channel", "customer_id")
 # 2^15 registers: at most 32 KiB a sketch, for a standard error of 0.6%.
 LOG_REGISTERS = 15
+BY_DAY = Layout(sort_by=KEY)
 
 
 def sketches(sales: DataFrame) -> DataFrame:
@@ -44,19 +48,27 @@ class AudienceSummary:
 
     def rebuild(self, star: Star, run_id: str) -> None:
         self.warehouse.rebuild(
-            ROLLUPS, self.name, lambda: sketches(star.order_sums(*HEADER)), run_id
+            ROLLUPS, self.name, lambda: sketches(star.order_sums(*HEADER)), run_id, BY_DAY
         )
 
     def absorb(self, sales: DataFrame, run_id: str, **properties: object) -> None:
-        """Merge more sales into the stored sketches; ``properties`` are saved in the same step."""
+        """Merge more sales into the stored sketches; ``properties`` are saved in the same step.
+
+        Only the files that hold one of their days are rewritten.
+        """
         with self.warehouse.log.run(ROLLUPS, self.name, run_id) as run:
-            rows = sketches(sales)
-            if self.table.current():
-                merged = (F.hll_union_agg(name).alias(name) for name in ("orders", "customers"))
-                both = rows.unionByName(self._rows())
-                rows = both.groupBy(*KEY).agg(total("lines").alias("lines"), *merged)
-            version = self.table.replace(self.table.stage(stamped(rows, run_id)), **properties)
-            run.rows_written = run.table_rows = version.rows
+            rows, base = materialize(sketches(sales)), self.table.current()
+            touched, dropped_rows = {}, 0
+            if base:
+                on_their_days = key_ranges(rows.select("day"))
+                touched = self.table.files_holding(base, lambda old: old.where(on_their_days))
+                stored = business_columns(self.table.scan(base, touched))
+                rows, dropped_rows = rows.unionByName(stored), stored.count()
+            merged = (F.hll_union_agg(name).alias(name) for name in ("orders", "customers"))
+            rows = rows.groupBy(*KEY).agg(total("lines").alias("lines"), *merged)
+            staged = self.table.stage(stamped(rows, run_id), BY_DAY)
+            version = self.table.amend(base, [staged], touched, dropped_rows, **properties)
+            run.rows_written, run.table_rows = staged.rows, version.rows
 
     def daily(self) -> DataFrame:
         """Each day's valid lines, and estimates of their orders and customers."""

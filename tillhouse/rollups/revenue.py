@@ -94,7 +94,8 @@ class RevenueSummary:
         """Recompute the days from ``first_day`` to ``last_day``, and leave the others alone."""
         with self.warehouse.log.run(ROLLUPS, self.name, run_id) as run:
             in_range = F.col("day").between(first_day, last_day)
-            staged = self._stage(contributions_of(star).where(in_range), run_id)
+            sales = star.orders_between(first_day, last_day, *HEADER)
+            staged = self._stage(contributions(sales), run_id)
             run.table_rows = merge.replace_where(self.table, staged, in_range).rows
             run.rows_written = staged.rows
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_of
 from tillhouse.functions.rules import cart_line_value
+from tillhouse.operators.joins import lookup
 from tillhouse.parallel import run_all
 from tillhouse.silver import dimensions, facts
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import Source
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import AS_DELIVERED, Layout
 from tillhouse.storage.warehouse import SILVER, Warehouse
 
@@ -62,9 +65,15 @@ class Star(Protocol):
     def cart_sums(self, *header: str) -> DataFrame:
         """Like ``carts``, but in any number of rows per cart, for questions that only add up."""
 
-    def recent(self, days: int) -> Star:
-        """A star that may leave out orders from more than ``days`` before the latest one."""
-        return self
+    def orders_between(self, first_day: date, last_day: date, *header: str) -> DataFrame:
+        """The ``orders`` of those days, without reading the lines of others."""
+
+    def latest_orders(self, days: int, *header: str) -> DataFrame:
+        """The ``orders`` from at most so many days before the latest one, with their time."""
+
+    def product_names(self) -> DataFrame:
+        """The ``variant_id`` and ``product_name`` of the product dimension."""
+        return self.table("dim_product").select("variant_id", "product_name")
 
 
 @dataclass(frozen=True)
@@ -94,6 +103,21 @@ class DerivedStar(Star):
     order_sums = orders
     cart_sums = carts
 
+    def orders_between(self, first_day: date, last_day: date, *header: str) -> DataFrame:
+        in_range = self.source.read_where("shop_orders", _placed_between(first_day, last_day))
+        orders = materialize(in_range.select("order_id", "order_status", *header))
+        lines = self.source.read_matching("order_items", orders.select("order_id"))
+        return facts.order_totals(lines, orders, *header)
+
+    def latest_orders(self, days: int, *header: str) -> DataFrame:
+        return _within_days_of_latest(materialize(self.orders("order_datetime", *header)), days)
+
+    def product_names(self) -> DataFrame:
+        variants, products = map(self.source.read, ("product_variants", "products"))
+        names = products.select("product_id", "product_name")
+        named = lookup(variants, names, ["product_id"], spread_by="variant_id")
+        return named.select("variant_id", "product_name")
+
 
 @dataclass(frozen=True)
 class StoredStar(Star):
@@ -101,17 +125,13 @@ class StoredStar(Star):
 
     warehouse: Warehouse
     layer: str = SILVER
-    first_month: date | None = None
 
     @property
     def source(self) -> Source:
         return RawLayer(self.warehouse)
 
     def table(self, name: str) -> DataFrame:
-        rows = self.warehouse.read(self._layer_of(name), name)
-        if self.first_month and name == "fact_order_items":
-            return rows.where(F.col(MONTH) >= self.first_month)
-        return rows
+        return self.warehouse.read(self._layer_of(name), name)
 
     def orders(self, *header: str) -> DataFrame:
         lines = self.table("fact_order_items")
@@ -129,14 +149,21 @@ class StoredStar(Star):
         measures = (F.lit(1).alias("lines"), "qty", cart_line_value().alias("value"))
         return self.table("fact_cart_items").select("cart_id", "cart_status", *header, *measures)
 
-    def recent(self, days: int) -> StoredStar:
+    def orders_between(self, first_day: date, last_day: date, *header: str) -> DataFrame:
+        lines = self.table("fact_order_items").where(_placed_between(first_day, last_day))
+        if MONTH in lines.columns:
+            lines = lines.where(F.col(MONTH).between(first_day.replace(day=1), last_day))
+        return facts.sum_order_lines(lines, "order_id", "order_status", *header)
+
+    def latest_orders(self, days: int, *header: str) -> DataFrame:
         name = "fact_order_items"
+        lines = self.table(name)
         partitions = self.warehouse.table(self._layer_of(name), name).version().partitions()
-        last_month = max(partitions, default="").removeprefix(f"{MONTH}=")
-        if not last_month:
-            return self
-        first_day = date.fromisoformat(last_month) - timedelta(days)
-        return replace(self, first_month=first_day.replace(day=1))
+        if last_month := max(partitions, default="").removeprefix(f"{MONTH}="):
+            first_day = date.fromisoformat(last_month) - timedelta(days)
+            lines = lines.where(F.col(MONTH) >= first_day.replace(day=1))
+        lines = _within_days_of_latest(lines, days)
+        return facts.sum_order_lines(lines, "order_id", "order_status", "order_datetime", *header)
 
     def _layer_of(self, name: str) -> str:
         is_copied = self.layer != SILVER and self.warehouse.table(self.layer, name).last_number()
@@ -161,3 +188,12 @@ def store_star(
 
     run_all(warehouse.spark, {name: partial(rebuild, name) for name in names})
     return StoredStar(warehouse)
+
+
+def _placed_between(first_day: date, last_day: date) -> Column:
+    return day_of("order_datetime").between(first_day, last_day)
+
+
+def _within_days_of_latest(rows: DataFrame, days: int) -> DataFrame:
+    start = rows.select(F.max("order_datetime") - F.make_dt_interval(F.lit(days))).scalar()
+    return rows.where(F.col("order_datetime") >= start)
