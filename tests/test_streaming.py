@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import rows, values
+from tests.helpers import rows, scans, values
 from tests.shop import Shop
+from tillhouse.bronze.loader import load_table
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
+from tillhouse.silver.star import DerivedStar, store_star
 from tillhouse.storage import merge
 from tillhouse.storage.faults import InjectedFault
+from tillhouse.storage.scratch import shared_folder
 from tillhouse.storage.warehouse import BRONZE, IDENTITY, ROLLUPS
-from tillhouse.streaming import accounts, blocks, changes, summaries, windows
+from tillhouse.streaming import accounts, blocks, changes, feeds, summaries, windows
 from tillhouse.streaming.blocks import finish
 
 DAY = date(2025, 3, 10)
@@ -49,9 +54,9 @@ def test_each_line_is_added_once_and_the_backfill_runs_once(warehouse, deliver,
     for line_id, total in ((5, 10), (4, 20), (3, 40)):
         deliver(Shop().add("order_items", line_id, line_total=total, extract_no=2))
     summary = RevenueSummary(warehouse)
-    history, orders = extracts.pull(1).read("order_items"), extracts.read("shop_orders")
+    history = extracts.pull(1).read("order_items")
     arriving = extracts.after(1).stream("order_items", files_per_block=1)
-    with_replay(lambda: summaries.start_adding_lines(summary, history, arriving, orders))
+    with_replay(lambda: summaries.start_adding_lines(summary, history, arriving, extracts))
     assert rows(summary.daily()) == [(DAY, "WEB", 71, 4, 4)]
 
 
@@ -65,8 +70,7 @@ def follow_orders(warehouse, deliver):
     for block in (first, second, third):
         extracts = deliver(block)
     versions = extracts.stream("shop_orders", files_per_block=1)
-    lines = extracts.read("order_items")
-    return lambda: summaries.start_following_orders(RevenueSummary(warehouse), versions, lines)
+    return lambda: summaries.start_following_orders(RevenueSummary(warehouse), versions, extracts)
 
 
 def test_a_newer_version_withdraws_the_older_in_any_order(warehouse, follow_orders, with_replay):
@@ -89,8 +93,8 @@ def test_an_order_in_several_blocks_is_counted_once(warehouse, deliver, with_rep
     extracts = deliver(Shop().order(1, 5, customer_id=7).order(2, customer_id=7).order(3, 5))
     deliver(Shop().add("order_items", 1, order_id=1).add("order_items", 2, order_id=2))
     summary = AudienceSummary(warehouse)
-    lines, orders = extracts.stream("order_items", files_per_block=1), extracts.read("shop_orders")
-    with_replay(lambda: summaries.start_counting_audience(summary, lines, orders))
+    lines = extracts.stream("order_items", files_per_block=1)
+    with_replay(lambda: summaries.start_counting_audience(summary, lines, extracts))
     assert rows(summary.daily()) == [(DAY, 4, 3, 1)]
 
 
@@ -119,7 +123,7 @@ def test_arrivals_meet_known_accounts_only_and_get_one_decision(warehouse, deliv
     tables = (
         extracts.pull(1).read("customers"),
         extracts.after(1).stream("customers", files_per_block=1),
-        extracts.read("customer_addresses"),
+        extracts,
     )
     with_replay(lambda: accounts.start_matching(warehouse, *tables))
     assert rows(warehouse.read(IDENTITY, accounts.DECISIONS)) == [
@@ -145,3 +149,62 @@ def test_windows_take_late_lines_unless_a_lateness_is_set(
         )
         finish(windows.start_windowed_revenue(warehouse, lines, lateness))
     assert values(warehouse.read(ROLLUPS, windows.WINDOWED_REVENUE), "lines") == lines_per_day
+
+
+@pytest.mark.parametrize(
+    ("feed", "name"),
+    [
+        ("new_lines", feeds.REVENUE_BY_LINES),
+        ("order_versions", feeds.REVENUE_BY_ORDERS),
+        ("audience", feeds.AUDIENCE),
+    ],
+)
+def test_a_running_feed_counts_orders_whichever_part_comes_first(warehouse, deliver, feed, name):
+    extracts = deliver(Shop().order(1, 1).order(3).add("order_items", 400, order_id=4))
+    query = getattr(feeds.Feeds(warehouse, extracts, "0 seconds"), feed)()
+    try:
+        query.processAllAvailable()
+        later = Shop().order(2, 500, extract_no=2).order(4, extract_no=2)
+        deliver(later.add("order_items", 300, order_id=3, extract_no=2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(values(warehouse.read(ROLLUPS, name), "lines")) == 4
+    if feed != "audience":
+        RevenueSummary(warehouse, name).verify(DerivedStar(extracts))
+
+
+def test_windows_follow_the_fact_through_a_rebuild(warehouse, deliver):
+    later = Shop().order(2, order_status="RETURNED", extract_no=2).order(3, 100, extract_no=2)
+    for shop, revenue in ((Shop().order(1, 1).order(2, 10), 11), (later, 101)):
+        extracts = deliver(shop)
+        store_star(warehouse, DerivedStar(extracts), "a", ["fact_order_items"])
+        finish(feeds.Feeds(warehouse, extracts).windowed_revenue())
+        stored = warehouse.read(ROLLUPS, windows.WINDOWED_REVENUE)
+        assert rows(stored) == [(DAY, "WEB", revenue, 2, 2)]
+
+
+def test_batch_loads_and_a_stream_take_turns_on_one_table(warehouse, deliver):
+    load_table(warehouse, deliver(Shop().order(1).order(2)), "shop_orders", "batch")
+    extracts = deliver(Shop().order(1, channel="KIOSK", extract_no=2))
+    finish(feeds.Feeds(warehouse, extracts).raw_orders())
+    deliver(Shop().order(2, channel="MOBILE_APP", extract_no=3))
+    load_table(warehouse, extracts.pull(3), "shop_orders", "batch")
+    stored = warehouse.read(BRONZE, "shop_orders")
+    assert rows(stored) == rows(extracts.read("shop_orders"))
+
+
+def test_a_block_reads_only_near_its_orders_and_leaves_no_scratch(
+    spark, warehouse, deliver, written_plans
+):
+    feed = feeds.Feeds(warehouse, deliver(Shop().order(1, 1).order(2, 1)))
+    finish(feed.order_versions())
+    deliver(Shop().order(700, 1, extract_no=2))
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    written_plans.clear()
+    finish(feed.order_versions())
+    pushed = "GreaterThanOrEqual(order_id,700), LessThanOrEqual(order_id,700)"
+    for table in ("order_items.parquet", "_ledger"):
+        assert pushed in scans(written_plans, table)[0]
+    assert set(scratch.iterdir()) == before

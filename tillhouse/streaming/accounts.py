@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.identity.arrivals import KnownAccounts
 from tillhouse.identity.profiles import standardise
-from tillhouse.operators.joins import matching
+from tillhouse.sources.tables import Source
 from tillhouse.storage import merge
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse, stamped
@@ -22,24 +22,24 @@ def start_matching(
     warehouse: Warehouse,
     known: DataFrame,
     arriving: DataFrame,
-    addresses: DataFrame,
+    source: Source,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Compare arrivals with the ``known`` accounts only, so that their order plays no role."""
-    base = KnownAccounts(materialize(standardise(known, addresses)))
-    apply_block = partial(decide, warehouse, base, addresses)
+    base = KnownAccounts(materialize(standardise(known, source.read("customer_addresses"))))
+    apply_block = partial(decide, warehouse, base, source)
     return blocks.start(warehouse, DECISIONS, arriving, apply_block, interval)
 
 
 def decide(
-    warehouse: Warehouse, base: KnownAccounts, addresses: DataFrame, block: DataFrame, number: int
+    warehouse: Warehouse, base: KnownAccounts, source: Source, block: DataFrame, number: int
 ) -> None:
     """Store a decision for each of the block's accounts that has none yet."""
     run_id = blocks.run_id(number)
     with warehouse.log.run(IDENTITY, DECISIONS, run_id) as run:
         table = warehouse.table(IDENTITY, DECISIONS)
         accounts = block.dropDuplicates(["customer_id"])
-        theirs = matching(addresses, accounts.select("customer_id"), spread_by="address_id")
+        theirs = source.read_matching("customer_addresses", accounts.select("customer_id"))
         arrivals = materialize(standardise(accounts, theirs))
         staged = table.stage(stamped(base.best_matches(arrivals), run_id))
         run.rows_extracted = staged.rows

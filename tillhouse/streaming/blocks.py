@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 
@@ -24,8 +25,13 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Look for new rows at every ``interval``, like '1 minute', or else stop when none are left."""
+
+    def apply(block: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply_block(block, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_block).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
     return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 

@@ -1,6 +1,7 @@
 """Streams of row versions, applied to raw tables. The highest version wins, in any order.
 
-A raw table is fed either by such a stream or by batch loads: only the stream stores versions.
+A stream and batch loads may take turns on a table. A batch load knows no versions, so a row that
+it wrote gives way to the next version that the stream brings.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.bronze.lineage import with_lineage
+from tillhouse.bronze.lineage import VERSION, with_lineage
 from tillhouse.functions.measures import amount_if
 from tillhouse.functions.rules import payment_is
 from tillhouse.operators.picking import newest_versions
+from tillhouse.operators.ranges import key_ranges
+from tillhouse.schema import INT, fields
 from tillhouse.sources.extracts import PULL
 from tillhouse.sources.tables import TABLES
 from tillhouse.storage import merge
@@ -23,8 +26,6 @@ from tillhouse.storage.table import Layout, Table
 from tillhouse.storage.warehouse import BRONZE, Warehouse
 from tillhouse.streaming import blocks
 
-VERSION = "_version"
-
 
 def start_change_stream(
     warehouse: Warehouse, name: str, versions: DataFrame, interval: str | None = None
@@ -39,6 +40,8 @@ def apply_changes(warehouse: Warehouse, name: str, block: DataFrame, number: int
     run_id, key = blocks.run_id(number), TABLES[name].key
     with warehouse.log.run(BRONZE, name, run_id) as run:
         table = warehouse.table(BRONZE, name)
+        if table.current():
+            table.add_columns(fields(**{VERSION: INT}), defaults={})
         rows = with_lineage(newer_than_stored(table, block, key), run_id)
         staged = table.stage(rows, Layout(sort_by=key))
         run.rows_written, run.table_rows = staged.rows, merge.upsert(table, staged, key).rows
@@ -49,7 +52,8 @@ def newer_than_stored(table: Table, block: DataFrame, key: Sequence[str]) -> Dat
     newest = newest_versions(block, key, PULL).withColumnRenamed(PULL, VERSION)
     if not table.current():
         return newest
-    stored = table.read().select(*key, F.col(VERSION).alias("_stored"))
+    nearby = table.read().where(key_ranges(block.select(*key)))
+    stored = nearby.select(*key, F.col(VERSION).alias("_stored"))
     # Narrowing the table first lets Spark broadcast a small block, and not shuffle the table.
     known = stored.join(newest, list(key), "left_semi")
     is_newer = F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored"))

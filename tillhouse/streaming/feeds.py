@@ -1,24 +1,33 @@
 """The streams that a folder of extracts can feed into a warehouse.
 
 Each looks for new files at every ``interval``, or else stops when it has caught up. Tables that are
-not streamed are taken as they stand when the feed starts.
+not streamed are taken as they stand at each block.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.sources.extracts import HISTORY, Extracts
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming import accounts, changes, summaries
+from tillhouse.streaming import accounts, changes, summaries, windows
 
 REVENUE_BY_LINES, REVENUE_BY_ORDERS = "revenue_from_line_stream", "revenue_from_order_stream"
 AUDIENCE = "audience_from_line_stream"
-FEED_NAMES = ("new_lines", "order_versions", "audience", "raw_orders", "raw_payments", "accounts")
+FEED_NAMES = (
+    "new_lines",
+    "order_versions",
+    "audience",
+    "windowed_revenue",
+    "raw_orders",
+    "raw_payments",
+    "accounts",
+)
 
 
 @dataclass(frozen=True)
@@ -32,8 +41,8 @@ class Feeds:
         return summaries.start_adding_lines(
             RevenueSummary(self.warehouse, REVENUE_BY_LINES),
             history=self.extracts.through(HISTORY).read("order_items"),
-            arriving=self.extracts.after(HISTORY).stream("order_items"),
-            orders=self.extracts.read("shop_orders"),
+            arriving=self._with_news(self.extracts.after(HISTORY), "order_items", "shop_orders"),
+            source=self.extracts,
             interval=self.interval,
         )
 
@@ -41,8 +50,8 @@ class Feeds:
         """Daily revenue that follows every new version of an order."""
         return summaries.start_following_orders(
             RevenueSummary(self.warehouse, REVENUE_BY_ORDERS),
-            versions=self.extracts.stream("shop_orders"),
-            lines=self.extracts.read("order_items"),
+            versions=self._with_news(self.extracts, "shop_orders", "order_items"),
+            source=self.extracts,
             interval=self.interval,
         )
 
@@ -50,11 +59,17 @@ class Feeds:
         """Daily sketches of the orders and customers behind the arriving lines."""
         return summaries.start_counting_audience(
             AudienceSummary(self.warehouse, AUDIENCE),
-            lines=self.extracts.stream("order_items"),
-            orders=self.extracts.read("shop_orders"),
+            lines=self._with_news(self.extracts, "order_items", "shop_orders"),
+            source=self.extracts,
             interval=self.interval,
         )
 
+    def windowed_revenue(self) -> StreamingQuery:
+        """Daily revenue in event-time windows, after publishing what changed in the stored fact."""
+        lines = windows.LineFeed(self.warehouse)
+        lines.publish()
+        return windows.start_windowed_revenue(self.warehouse, lines.stream(), None, self.interval)
+
     def raw_orders(self) -> StreamingQuery:
         return self._raw_table("shop_orders")
 
@@ -67,10 +82,15 @@ class Feeds:
             self.warehouse,
             known=self.extracts.through(HISTORY).read("customers"),
             arriving=self.extracts.after(HISTORY).stream("customers"),
-            addresses=self.extracts.read("customer_addresses"),
+            source=self.extracts,
             interval=self.interval,
         )
 
+    def _with_news(self, extracts: Extracts, name: str, other: str) -> DataFrame:
+        """A stream of one order table, and of the bare order ids that arrive in the ``other``."""
+        news = self.extracts.stream(other).select("order_id")
+        return extracts.stream(name).unionByName(news, allowMissingColumns=True)
+
     def _raw_table(self, name: str) -> StreamingQuery:
         versions = self.extracts.stream(name)
         return changes.start_change_stream(self.warehouse, name, versions, self.interval)

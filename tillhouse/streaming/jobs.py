@@ -9,12 +9,12 @@ from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.silver.jobs import star_with
 from tillhouse.silver.star import DerivedStar
 from tillhouse.sources.extracts import Extracts
-from tillhouse.storage.warehouse import BRONZE, IDENTITY, ROLLUPS, SILVER, Warehouse
+from tillhouse.storage.warehouse import BRONZE, IDENTITY, ROLLUPS, Warehouse
 from tillhouse.streaming.accounts import DECISIONS
 from tillhouse.streaming.blocks import finish
 from tillhouse.streaming.changes import payment_positions
 from tillhouse.streaming.feeds import AUDIENCE, REVENUE_BY_LINES, REVENUE_BY_ORDERS, Feeds
-from tillhouse.streaming.windows import WINDOWED_REVENUE, start_windowed_revenue
+from tillhouse.streaming.windows import WINDOWED_REVENUE
 
 
 def insert_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def account_matching(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per channel, from day-long windows over a stream of the order-line fact."""
     warehouse = star_with(spark, folder, "fact_order_items").warehouse
-    finish(start_windowed_revenue(warehouse, warehouse.table(SILVER, "fact_order_items").replay()))
+    finish(Feeds(warehouse, Extracts(spark, folder)).windowed_revenue())
     return warehouse.read(ROLLUPS, WINDOWED_REVENUE)
 
 

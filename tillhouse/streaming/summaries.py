@@ -2,7 +2,11 @@
 
 Their state is a stored table and not Spark's state store. It can therefore be backfilled and
 queried, and needs no watermark: a row counts however late it comes. A block's lines are added up
-per order before they meet anything else. Each summary has one stream as its only writer.
+per order before they meet anything else, and other tables are read afresh for the block's orders
+only. Each summary has one stream as its only writer.
+
+A stream of lines or orders may also hold rows with nothing but an ``order_id``. They announce news
+of that order in the other table, so that an order and its lines may come in either order.
 """
 
 from __future__ import annotations
@@ -10,87 +14,135 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.measures import amount, total
+from tillhouse.operators.joins import with_keys
+from tillhouse.operators.picking import newest_versions
 from tillhouse.rollups import audience
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import HEADER, RevenueSummary, contributions, withdrawals
-from tillhouse.silver.facts import order_totals, sum_order_lines
+from tillhouse.schema import BIGINT, ID, INT, TEXT, TIME, TOTAL, fields
 from tillhouse.sources.extracts import PULL
+from tillhouse.sources.tables import Source
 from tillhouse.storage import merge
-from tillhouse.storage.scratch import reusable
-from tillhouse.storage.table import Layout
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Layout, Table
 from tillhouse.storage.warehouse import ROLLUPS
 from tillhouse.streaming import blocks
-from tillhouse.streaming.changes import newer_than_stored
 
 ORDER_KEY = ("order_id",)
+BY_ORDER = Layout(sort_by=ORDER_KEY)
+SUMS = {"lines": BIGINT, "qty": BIGINT, "line_total": TOTAL}
+WAITING = fields(order_id=ID, **SUMS)
+LEDGER = fields(
+    order_id=ID, order_status=TEXT, order_datetime=TIME, channel=TEXT, extract_no=INT, **SUMS
+)
+
+Summary = RevenueSummary | AudienceSummary
 
 
 def start_adding_lines(
     summary: RevenueSummary,
     history: DataFrame,
     arriving: DataFrame,
-    orders: DataFrame,
+    source: Source,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Backfill a new summary from the ``history`` of lines, then add each arriving line once."""
-    headers = reusable(orders.select("order_id", "order_status", *HEADER))
+    """Backfill a new summary from the ``history`` of lines, then add each arriving line once.
+
+    A line counts under its order's header as the ``source`` has it when the two meet.
+    """
     if not summary.table.current():
-        summary.append(contributions(order_totals(history, headers, *HEADER)), "backfill")
-    apply_block = partial(add_lines, summary, headers)
+        sales, waiting = _meet_orders(summary, source, history)
+        summary.append(contributions(sales), "backfill", waiting=waiting)
+    apply_block = partial(add_lines, summary, source)
     return blocks.start(summary.warehouse, summary.name, arriving, apply_block, interval)
 
 
-def add_lines(summary: RevenueSummary, orders: DataFrame, block: DataFrame, number: int) -> None:
+def add_lines(summary: RevenueSummary, source: Source, block: DataFrame, number: int) -> None:
     if not blocks.is_applied(summary.table, number):
-        sales = order_totals(block, orders, *HEADER)
-        summary.append(contributions(sales), blocks.run_id(number), last_block=number)
+        sales, waiting = _meet_orders(summary, source, block)
+        run_id = blocks.run_id(number)
+        summary.append(contributions(sales), run_id, last_block=number, waiting=waiting)
 
 
 def start_following_orders(
-    summary: RevenueSummary, versions: DataFrame, lines: DataFrame, interval: str | None = None
+    summary: RevenueSummary, versions: DataFrame, source: Source, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the summary right while orders are placed, cancelled, returned or corrected."""
-    totals = sum_order_lines(lines, "order_id").select("order_id", "lines", "qty", "line_total")
-    apply_block = partial(follow_orders, summary, reusable(totals))
+    apply_block = partial(follow_orders, summary, source)
     return blocks.start(summary.warehouse, summary.name, versions, apply_block, interval)
 
 
-def follow_orders(
-    summary: RevenueSummary, line_totals: DataFrame, block: DataFrame, number: int
-) -> None:
-    """Add what each newer version contributes, and withdraw what the one before it did.
-
-    A ledger remembers how each order is counted. It is updated last, so that a block that stopped
-    halfway finds the same versions to be new again.
-    """
-    ledger = summary.warehouse.table(ROLLUPS, f"{summary.name}_ledger")
-    versions = block.select("order_id", "order_status", *HEADER, PULL)
-    newer = newer_than_stored(ledger, versions, ORDER_KEY).join(line_totals, "order_id")
-    staged = ledger.stage(newer, Layout(sort_by=ORDER_KEY))
-    if not blocks.is_applied(summary.table, number):
-        entering = ledger.scan(staged)
-        changes = contributions(entering)
-        if ledger.current():
-            leaving = ledger.read().join(entering, "order_id", "left_semi")
-            changes = changes.unionByName(withdrawals(leaving))
-        summary.append(changes, blocks.run_id(number), last_block=number)
-    merge.upsert(ledger, staged, ORDER_KEY)
+def follow_orders(summary: RevenueSummary, source: Source, block: DataFrame, number: int) -> None:
+    """Count the block's orders anew, and withdraw what a ledger says they contributed before."""
+    if blocks.is_applied(summary.table, number):
+        return
+    ledger = _companion(summary, "ledger", LEDGER)
+    versions = materialize(block.select("order_id", "order_status", *HEADER, PULL).distinct())
+    ids = versions.select("order_id").distinct()
+    leaving = materialize(with_keys(ledger.read(), ids, spread_by="order_id"))
+    candidates = versions.dropna(subset=PULL).unionByName(leaving.drop(*SUMS))
+    sums = _line_sums(source.read_matching("order_items", ids))
+    entering = newest_versions(candidates, ORDER_KEY, PULL).join(sums, "order_id", "left")
+    staged = ledger.stage(entering, BY_ORDER)
+    version = merge.upsert(ledger, staged, ORDER_KEY)
+    changes = contributions(ledger.scan(staged)).unionByName(withdrawals(leaving))
+    summary.append(changes, blocks.run_id(number), last_block=number, ledger=version.number)
 
 
 def start_counting_audience(
-    summary: AudienceSummary, lines: DataFrame, orders: DataFrame, interval: str | None = None
+    summary: AudienceSummary, lines: DataFrame, source: Source, interval: str | None = None
 ) -> StreamingQuery:
     """Merge each arriving line's order and customer into the sketches of its day."""
-    headers = reusable(orders.select("order_id", "order_status", *audience.HEADER))
-    apply_block = partial(count_audience, summary, headers)
+    apply_block = partial(count_audience, summary, source)
     return blocks.start(summary.warehouse, summary.name, lines, apply_block, interval)
 
 
-def count_audience(
-    summary: AudienceSummary, orders: DataFrame, block: DataFrame, number: int
-) -> None:
+def count_audience(summary: AudienceSummary, source: Source, block: DataFrame, number: int) -> None:
     if not blocks.is_applied(summary.table, number):
-        sales = order_totals(block, orders, *audience.HEADER)
-        summary.absorb(sales, blocks.run_id(number), last_block=number)
+        sales, waiting = _meet_orders(summary, source, block)
+        summary.absorb(sales, blocks.run_id(number), last_block=number, waiting=waiting)
+
+
+def _meet_orders(summary: Summary, source: Source, block: DataFrame) -> tuple[DataFrame, int]:
+    """The sales that count now, and the version of the table in which lines await their order."""
+    waiting = _companion(summary, "waiting", WAITING)
+    arrived = materialize(_line_sums(block))
+    held = waiting.read().join(arrived, "order_id", "left_semi")
+    due = materialize(_added_up(arrived.unionByName(held)).where("lines > 0"))
+    orders = source.read_matching("shop_orders", due.select("order_id"))
+    headers = orders.select("order_id", "order_status", *audience.HEADER, F.lit(True).alias("met"))
+    joined = materialize(due.join(headers, "order_id", "left"))
+    unmet = waiting.stage(joined.where("met IS NULL").select(*WAITING.names))
+    return joined.where("met"), merge.replace_keys(waiting, unmet, due.select("order_id")).number
+
+
+def _companion(summary: Summary, role: str, schema: StructType) -> Table:
+    """A table that changes together with the summary, which saves its version as ``role``.
+
+    It is written first. If a block stopped before the summary followed, it is rolled back here.
+    """
+    table = summary.warehouse.table(ROLLUPS, f"{summary.name}_{role}")
+    if not table.current():
+        table.create(schema, BY_ORDER)
+    saved = summary.table.current()
+    agreed = saved.properties.get(role, 1) if saved else 1
+    if table.last_number() != agreed:
+        table.restore(agreed)
+    return table
+
+
+def _line_sums(lines: DataFrame) -> DataFrame:
+    return _added_up(lines.withColumn("lines", F.col("order_item_id").isNotNull().cast("int")))
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        total("lines").alias("lines"),
+        total("qty").alias("qty"),
+        amount("line_total").alias("line_total"),
+    )

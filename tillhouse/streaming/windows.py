@@ -7,23 +7,63 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.measures import net_revenue, units
+from tillhouse.functions.measures import amount, net_revenue, total, units
 from tillhouse.functions.rules import is_valid_order
 from tillhouse.rollups.revenue import KEY, MEASURES
+from tillhouse.schema import BIGINT, ID, TEXT, TIME, TOTAL, conform, fields, literal_rows
 from tillhouse.storage import merge
-from tillhouse.storage.warehouse import ROLLUPS, Warehouse, stamped
+from tillhouse.storage.files import Folder
+from tillhouse.storage.warehouse import ROLLUPS, SILVER, Warehouse, stamped
 from tillhouse.streaming import blocks
 
 WINDOWED_REVENUE = "windowed_channel_revenue"
+LINE = fields(order_item_id=ID, order_datetime=TIME, order_status=TEXT, channel=TEXT)
+SUMS = fields(line_total=TOTAL, qty=BIGINT, lines=BIGINT)
+LINE_CHANGE = StructType([*LINE, *SUMS])
+
+
+class LineFeed:
+    """The order-line fact as a folder that only ever grows, so that a stream can follow it.
+
+    A line that has changed or gone is taken back by a row with negative sums.
+    """
+
+    NAME = "order_line_feed"
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.path = f"{warehouse.root}/{SILVER}/{self.NAME}"
+        if not Folder(warehouse.spark, f"{warehouse.root}/{SILVER}").holds(self.NAME):
+            literal_rows(warehouse.spark, LINE_CHANGE, []).write.parquet(self.path)
+
+    def publish(self) -> None:
+        """Append the difference between the stored fact and the feed. A retry adds what is left."""
+        fact = self.warehouse.read(SILVER, "fact_order_items").withColumn("lines", F.lit(1))
+        fed = self.warehouse.spark.read.schema(LINE_CHANGE).parquet(self.path)
+        difference = (
+            conform(fact, LINE_CHANGE)
+            .union(fed.withColumns({name: -F.col(name) for name in SUMS.names}))
+            .groupBy(*LINE.names)
+            .agg(amount("line_total"), total("qty"), total("lines"))
+            .toDF(*LINE_CHANGE.names)
+            .where("lines != 0 OR qty != 0 OR line_total != 0")
+        )
+        difference.write.parquet(self.path, mode="append")
+
+    def stream(self) -> DataFrame:
+        return self.warehouse.spark.readStream.schema(LINE_CHANGE).parquet(self.path)
 
 
 def revenue_per_window(lines: DataFrame, lateness: str | None = None) -> DataFrame:
     """Running totals per day and channel, held in Spark's state store.
 
     With a ``lateness`` like '7 days', Spark closes older days and ignores lines for them. Without
-    one no line is lost, and the state grows only with the calendar.
+    one no line is lost, and the state grows only with the calendar. A row is one line, unless a
+    column ``lines`` says otherwise.
     """
+    count = total("lines") if "lines" in lines.columns else F.count("*")
     # Watermarks need an instant. Reading wall-clock times as UTC keeps every line on its own day.
     instant = "timestamp_seconds(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', order_datetime))"
     events = lines.where(is_valid_order()).withColumn("event_time", F.expr(instant))
@@ -31,7 +71,7 @@ def revenue_per_window(lines: DataFrame, lateness: str | None = None) -> DataFra
         events = events.withWatermark("event_time", lateness)
     return (
         events.groupBy(F.window("event_time", "1 day"), "channel")
-        .agg(net_revenue(), units(), F.count("*").alias("lines"))
+        .agg(net_revenue(), units(), count.alias("lines"))
         .withColumn("day", F.expr("date_from_unix_date(unix_seconds(window.start) DIV 86400)"))
         .select(*KEY, *MEASURES)
     )
