@@ -103,3 +103,17 @@ def test_flagged_payments_are_stored_with_the_threshold_they_exceed(warehouse, s
     outliers.flag_large_payments(warehouse, payments, "a")
     stored = warehouse.read(QUALITY, outliers.FLAGGED_PAYMENTS)
     assert rows(stored, "payment_id", "threshold") == [(150, Decimal("9999999999.98"))]
+
+
+def test_row_counts_include_rows_older_than_any_first_mark(spark, shop, deliver):
+    shop.add("carts", 1).add("cart_items", 1).add("cart_items", 2, updated_at="1969-12-31")
+    counts = jobs.reconcile_row_counts(spark, deliver(shop).folder)
+    assert max(values(counts, "bronze_rows")) == 2
+
+
+def test_a_quarantined_line_stays_out_of_the_cleaned_fact(spark, shop, deliver):
+    shop.order(1, 0, -5, order_status=" cancelled ", channel="null", customer_id=9)
+    cleaned = jobs.cleaned_order_lines(spark, deliver(shop.add("product_variants", 1)).folder)
+    assert rows(cleaned.drop("order_id", "order_datetime", "variant_id", "qty", "line_total")) == [
+        (100, "CANCELLED", "UNKNOWN", "CARD", 9, "unknown", 1, True, True)
+    ]

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.bronze.jobs import play_pulls
-from tillhouse.bronze.loader import load_tables
+from tillhouse.bronze.loader import load_tables, save_mark
 from tillhouse.gold.calendar import extend_calendar
 from tillhouse.gold.jobs import warehouse_with
 from tillhouse.gold.layer import store_kpis
 from tillhouse.parallel import run_all
 from tillhouse.quality import assumptions, domains, keys, outliers, reconciliation, validation
+from tillhouse.quality.cleaning import CLEANED, clean_order_lines
 from tillhouse.quality.verdict import enforce
 from tillhouse.rollups.revenue import RevenueSummary
 from tillhouse.silver.jobs import star_with
@@ -20,7 +21,7 @@ from tillhouse.silver.star import REPORTING_DAY, STAR_INPUTS, STAR_TABLES, Deriv
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import DELIVERED_TABLES
-from tillhouse.storage.warehouse import FIRST_RUN, QUALITY, Warehouse
+from tillhouse.storage.warehouse import FIRST_RUN, QUALITY, SILVER, Warehouse
 
 
 def reconcile_raw_layer(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -32,6 +33,8 @@ def reconcile_raw_layer(spark: SparkSession, folder: str, strict: bool = False)
 def reconcile_row_counts(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Store the raw layer and the star schema, and show how many rows each join lost."""
     warehouse = Warehouse.temporary(spark)
+    for name in STAR_INPUTS:
+        save_mark(warehouse, name, None)
     load_tables(warehouse, Extracts(spark, folder), FIRST_RUN, STAR_INPUTS)
     star = store_star(warehouse, DerivedStar(RawLayer(warehouse), REPORTING_DAY), FIRST_RUN)
     return _judged("row_counts", reconciliation.row_counts(star), strict)
@@ -111,6 +114,15 @@ def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.select("order_item_id", "rule", "order_id", "line_total")
 
 
+def cleaned_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that pass the gate, stored with standardised statuses and filled billing ids."""
+    warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
+    for name in ("order_items", "shop_orders", "product_variants", "customers"):
+        extracts.require_declared_schema(name)
+    clean_order_lines(warehouse, extracts, FIRST_RUN)
+    return warehouse.read(SILVER, CLEANED)
+
+
 def payment_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Per method, the 99th percentile of the amounts and the payments flagged for exceeding it."""
     payments = DerivedStar.of_extracts(spark, folder).table("fact_payments")

@@ -203,3 +203,22 @@ QUARANTINED_LINES = " UNION ALL ".join(
         ("unknown_variant", "variant_id NOT IN (SELECT variant_id FROM product_variants)"),
     )
 )
+STANDARD_SPELLINGS = ", ".join(
+    f"""coalesce(nullif(nullif(translate(trim({column}, ' '), 'abcdefghijklmnopqrstuvwxyz',
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), ''), 'NULL'), 'UNKNOWN')"""
+    for column in ("order_status", "channel", "payment_method")
+)
+CLEANED_LINES = f"""
+    SELECT order_item_id, order_id, order_datetime, clean[1] AS order_status, clean[2] AS channel,
+           clean[3] AS payment_method, customer_id,
+           CASE WHEN customer_id IS NULL THEN 'guest'
+                WHEN customer_id IN (SELECT customer_id FROM customers) THEN 'known'
+                ELSE 'unknown' END AS customer_kind,
+           coalesce(o.billing_address_id, shipping_address_id) AS billing_address_id,
+           variant_id, qty, line_total,
+           clean <> [o.order_status, o.channel, o.payment_method] AS standardised,
+           o.billing_address_id IS NULL AS billing_filled
+    FROM order_items
+    JOIN (SELECT *, [{STANDARD_SPELLINGS}] AS clean FROM {current("shop_orders")}) AS o
+        USING (order_id)
+    WHERE order_item_id NOT IN (SELECT order_item_id FROM ({QUARANTINED_LINES}))"""
