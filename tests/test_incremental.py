@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+from tests.helpers import rows, scans
 from tillhouse.gold.layer import store_kpis
 from tillhouse.incremental.updates import UPDATES, Increment
 from tillhouse.silver.star import DerivedStar, store_star
@@ -65,3 +66,30 @@ def test_a_keyed_read_goes_by_current_versions_only(large_scale_spark, shop, del
     extracts = Extracts(large_scale_spark, deliver(shop).folder)
     carts = large_scale_spark.range(7, 8).toDF("cart_id")
     assert rows(extracts.read_matching("cart_items", carts), "cart_item_id", "cart_id") == [(2, 7)]
+
+
+@pytest.mark.parametrize(
+    ("layer", "name", "key"),
+    [
+        (SILVER, "dim_customer", "customer_id"),
+        (SILVER, "fact_cart_items", "cart_id"),
+        (SILVER, "fact_order_items", "order_id"),
+        (GOLD, "daily_sales_summary", "order_id"),
+    ],
+)
+def test_every_scan_of_the_history_is_narrowed_to_the_change(
+    warehouse, shop, deliver, written_plans, layer, name, key
+):
+    for number, pull in ((1, 1), (700, 2)):
+        shop.order(number, 10, extract_no=pull).account(number, "A/B", extract_no=pull)
+        shop.add("carts", number, extract_no=pull).add("cart_items", number, cart_id=number)
+    increment = Increment.of_pull(deliver(shop), 2)
+    store = store_star if layer == SILVER else store_kpis
+    store(warehouse, DerivedStar(increment.before), "old", [name])
+    written_plans.clear()
+    UPDATES[name](warehouse, increment, "new")
+
+    of_the_pull = "GreaterThanOrEqual(extract_no,2)"
+    of_history = [scan for scan in scans(written_plans, "/extracts/") if of_the_pull not in scan]
+    assert any(f"GreaterThanOrEqual({key},700)" in scan for scan in of_history)
+    assert all(",700)" in scan or "(order_datetime,2025-03-10" in scan for scan in of_history)

@@ -36,7 +36,7 @@ def fact_cart_items(spark: SparkSession, folder: str) -> DataFrame:
     """The cart-line fact after rebuilding the lines that changed or whose cart changed."""
     warehouse, increment = Warehouse.temporary(spark), _last_pull(spark, folder)
     store_star(warehouse, DerivedStar(increment.before), FIRST_RUN, ["fact_cart_items"], LAYOUTS)
-    updates.update_fact_cart_items(warehouse, increment, UPDATE_RUN)
+    updates.update_line_fact("fact_cart_items", warehouse, increment, UPDATE_RUN)
     return _updated(warehouse, SILVER, "fact_cart_items").select(
         "cart_item_id",
         "cart_id",

@@ -7,6 +7,8 @@ rows are recomputed and never adjusted, applying an increment twice does no harm
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +16,39 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.gold.kpis import daily_sales
 from tillhouse.gold.layer import stage_kpi
-from tillhouse.operators.compare import union_all
-from tillhouse.operators.joins import matching
+from tillhouse.operators.compare import changed_rows, union_all
+from tillhouse.operators.joins import in_force, matching
 from tillhouse.operators.picking import newest_versions
-from tillhouse.silver.dimensions import dim_customer
-from tillhouse.silver.facts import fact_cart_items, order_totals
+from tillhouse.operators.ranges import on_days
+from tillhouse.silver.dimensions import dim_customer, dim_product, dim_variant_attribute
+from tillhouse.silver.facts import order_totals
+from tillhouse.silver.star import REPORTING_DAY, STAR_TABLES
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.tables import Source
+from tillhouse.sources.tables import TABLES, Source
 from tillhouse.storage import merge
-from tillhouse.storage.scratch import materialize, reusable
+from tillhouse.storage.control import Run
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Layout
 from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse, stamped
 
 # Ids rise with time and mostly recent rows change, so in this order updates rewrite few files.
 LAYOUTS = {
-    "dim_customer": Layout(sort_by=("customer_id",)),
-    "fact_cart_items": Layout(sort_by=("cart_item_id",)),
+    name: Layout(sort_by=TABLES[grain].key) for name, (_, (grain, *_)) in STAR_TABLES.items()
 }
 
 
 @dataclass(frozen=True)
 class Increment:
-    """The source ``before`` and ``after`` a delivery, and the new or changed rows it brought."""
+    """The source ``before`` and ``after`` a delivery, and the new or changed rows it brought.
+
+    Products had the tax in force on ``as_of_before``, and get that of ``as_of``.
+    """
 
     before: Source
     changes: Source
     after: Source
+    as_of_before: date = REPORTING_DAY
+    as_of: date = REPORTING_DAY
 
     @classmethod
     def of_pull(cls, extracts: Extracts, number: int) -> Increment:
@@ -47,38 +56,89 @@ class Increment:
 
     def touched(self, column: str, *tables: str) -> DataFrame:
         """The distinct values of a column among the changes of those tables."""
-        values = union_all(self.changes.read(name).select(column) for name in tables)
-        return materialize(values.distinct())
+        return _distinct(column, *map(self.changes.read, tables))
+
+    def differing(self, name: str) -> DataFrame:
+        """The rows that only one side has, of a table that every delivery brings whole."""
+        return changed_rows(self.before.read(name), self.after.read(name))
+
+    def relabelled(self, name: str, column: str, code_list: str) -> DataFrame:
+        """The table's rows whose ``column`` names an entry that changed in a code list."""
+        codes = self.differing(code_list).select(F.col("code_id").alias(column)).distinct()
+        return self.after.read_matching(name, codes)
 
 
 def update_dim_customer(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
     """Rebuild the customers who have a new account or a new address."""
-    name = "dim_customer"
-    with warehouse.log.run(SILVER, name, run_id) as run:
+    with warehouse.log.run(SILVER, "dim_customer", run_id) as run:
         inputs = ("customers", "customer_addresses")
         ids = increment.touched("customer_id", *inputs)
         rows = dim_customer(*(increment.after.read_matching(raw, ids) for raw in inputs))
-        table = warehouse.table(SILVER, name)
-        staged = table.stage(stamped(rows, run_id), LAYOUTS[name])
-        run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, ids).rows
+        _swap_in(warehouse, run, rows, ids)
+
+
+def update_dim_product(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+    """Rebuild the products that are new or have a new variant, category or brand name, or tax."""
+    with warehouse.log.run(SILVER, "dim_product", run_id) as run:
+        after = increment.after
+        days = ((increment.before, increment.as_of_before), (after, increment.as_of))
+        taxes = (
+            source.read("product_tax_profiles").where(in_force(F.lit(day)))
+            for source, day in days
+        )
+        ids = _distinct(
+            "product_id",
+            *map(increment.changes.read, ("products", "product_variants")),
+            increment.relabelled("products", "category_id", "categories"),
+            increment.relabelled("products", "brand_id", "brands"),
+            changed_rows(*taxes),
+        )
+        variants, products, profiles = (
+            after.read_matching(name, ids)
+            for name in ("product_variants", "products", "product_tax_profiles")
+        )
+        lists = map(after.read, ("categories", "brands"))
+        rows = dim_product(variants, products, *lists, profiles, increment.as_of)
+        _swap_in(warehouse, run, rows, ids)
+
+
+def update_dim_variant_attribute(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+    """Rebuild the variants that gained, lost or changed an attribute, or whose names changed."""
+    with warehouse.log.run(SILVER, "dim_variant_attribute", run_id) as run:
+        assigned = "variant_attribute_values"
+        ids = _distinct(
+            "variant_id",
+            increment.differing(assigned),
+            increment.relabelled(assigned, "attribute_id", "attributes"),
+            increment.relabelled(assigned, "attribute_value_id", "attribute_values"),
+        )
+        lists = map(increment.after.read, ("attributes", "attribute_values"))
+        rows = dim_variant_attribute(increment.after.read_matching(assigned, ids), *lists)
+        _swap_in(warehouse, run, rows, ids)
+
+
+def update_copy(name: str, warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+    """Rebuild the changed rows of a table that is made from one raw table, row by row."""
+    build, (raw,) = STAR_TABLES[name]
+    with warehouse.log.run(SILVER, name, run_id) as run:
+        changed = increment.changes.read(raw)
+        _swap_in(warehouse, run, build(changed), changed.select(*TABLES[raw].key))
 
 
-def update_fact_cart_items(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
-    """Rebuild the cart lines that changed themselves or whose cart did.
+def update_line_fact(name: str, warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+    """Rebuild the order or cart lines that changed themselves or whose header did.
 
-    That adds old lines whose cart came late, and removes lines that now name an unknown cart.
+    That adds old lines whose header came late, and removes lines that now name an unknown one.
     """
-    name = "fact_cart_items"
+    build, (items, headers) = STAR_TABLES[name]
+    (line_id,), (header_id,) = TABLES[items].key, TABLES[headers].key
     with warehouse.log.run(SILVER, name, run_id) as run:
-        changed = increment.changes.read("cart_items")
-        old = increment.before.read_matching("cart_items", increment.touched("cart_id", "carts"))
+        changed = increment.changes.read(items)
+        old = increment.before.read_matching(items, increment.touched(header_id, headers))
         both = changed.withColumn("_is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
-        lines = materialize(newest_versions(both, ["cart_item_id"], "_is_new"))
-        carts = increment.after.read_matching("carts", lines.select("cart_id").distinct())
-        table = warehouse.table(SILVER, name)
-        staged = table.stage(stamped(fact_cart_items(lines, carts), run_id), LAYOUTS[name])
-        version = merge.replace_keys(table, staged, lines.select("cart_item_id"))
-        run.rows_written, run.table_rows = staged.rows, version.rows
+        lines = materialize(newest_versions(both, [line_id], "_is_new"))
+        theirs = increment.after.read_matching(headers, lines.select(header_id).distinct())
+        _swap_in(warehouse, run, build(lines, theirs), lines.select(line_id))
 
 
 def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
@@ -90,9 +150,9 @@ def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str)
     with warehouse.log.run(GOLD, name, run_id) as run:
         order_ids = increment.touched("order_id", "shop_orders", "order_items")
         sides = (increment.before, increment.after)
-        days = materialize(union_all(_days_of(order_ids, side) for side in sides).distinct())
-        headers = _dated(increment.after.read("shop_orders"))
-        orders = reusable(matching(headers, days, spread_by="order_id"))
+        days = _distinct("order_date", *(_days_of(order_ids, side) for side in sides))
+        nearby = increment.after.read_where("shop_orders", on_days(days, "order_datetime"))
+        orders = materialize(matching(_dated(nearby), days, spread_by="order_id"))
         items = increment.after.read_matching("order_items", orders.select("order_id"))
         sales = daily_sales(order_totals(items, orders, "order_datetime", "channel"))
         staged = stage_kpi(warehouse, name, sales, run_id)
@@ -102,11 +162,26 @@ def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str)
 
 UPDATES = {
     "dim_customer": update_dim_customer,
-    "fact_cart_items": update_fact_cart_items,
+    "dim_customer_address": partial(update_copy, "dim_customer_address"),
+    "dim_product": update_dim_product,
+    "dim_variant_attribute": update_dim_variant_attribute,
+    "fact_cart_items": partial(update_line_fact, "fact_cart_items"),
+    "fact_order_items": partial(update_line_fact, "fact_order_items"),
+    "fact_payments": partial(update_copy, "fact_payments"),
     "daily_sales_summary": update_daily_sales,
 }
 
 
+def _swap_in(warehouse: Warehouse, run: Run, rows: DataFrame, keys: DataFrame) -> None:
+    table = warehouse.table(SILVER, run.table_name)
+    staged = table.stage(stamped(rows, run.run_id), LAYOUTS[run.table_name])
+    run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, keys).rows
+
+
+def _distinct(column: str, *tables: DataFrame) -> DataFrame:
+    return materialize(union_all(rows.select(column) for rows in tables).distinct())
+
+
 def _days_of(order_ids: DataFrame, source: Source) -> DataFrame:
     """The days of those of the orders that have lines."""
     with_lines = source.read_matching("order_items", order_ids).select("order_id").distinct()

@@ -1,4 +1,4 @@
-"""Self-contained runs of a whole temporary warehouse: a rerun, a recovery and a rule change."""
+"""Self-contained runs of a whole temporary warehouse: rerun, update, recovery and rule change."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.bronze.loader import load_tables
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.measures import amount, total
 from tillhouse.functions.rules import DELIVERED, is_valid_order, order_is
 from tillhouse.gold.kpis import RevenueRule, daily_sales_summary
 from tillhouse.gold.layer import rebuild_kpi
-from tillhouse.plans.run import changes_since, resume_warehouse, run_warehouse, versions
+from tillhouse.plans.audit import audit_update
+from tillhouse.plans.run import (
+    changes_since,
+    resume_warehouse,
+    run_warehouse,
+    update_warehouse,
+    versions,
+)
 from tillhouse.silver.jobs import star_with
 from tillhouse.silver.star import REPORTING_DAY
 from tillhouse.sources.extracts import Extracts
@@ -28,6 +36,16 @@ def full_run(spark: SparkSession, folder: str) -> DataFrame:
     return changes_since(warehouse, before)
 
 
+def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all tables from two pulls, update them with the third, and audit that update."""
+    warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
+    load_tables(warehouse, extracts.pull(1), "run_1")
+    update_warehouse(warehouse, extracts.pull(2), "run_2", REPORTING_DAY)
+    before = versions(warehouse)
+    update_warehouse(warehouse, extracts.pull(3), "run_3", REPORTING_DAY)
+    return audit_update(warehouse, before, REPORTING_DAY)
+
+
 def resume_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """A drill: let the cart-line fact fail, resume at its layer, and summarise the run log."""
     warehouse = Warehouse.temporary(spark)

@@ -6,7 +6,7 @@ and no later phase starts, so nothing is ever built on incomplete data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from tillhouse.bronze.loader import load_tables
 from tillhouse.gold.calendar import CALENDAR, extend_calendar
 from tillhouse.gold.layer import KPI_TABLES, store_kpis
+from tillhouse.incremental.kpis import KPI_INPUTS, PartOfStar, update_kpi
 from tillhouse.incremental.updates import LAYOUTS, UPDATES, Increment
-from tillhouse.operators.compare import same_rows, union_all
+from tillhouse.operators.compare import changed_rows, same_rows, union_all
 from tillhouse.parallel import run_all
-from tillhouse.silver.star import STAR_TABLES, DerivedStar, StoredStar, store_star
+from tillhouse.silver.star import STAR_TABLES, DerivedStar, Star, StoredStar, store_star
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import RAW_TABLE_NAMES, Source
 from tillhouse.storage.files import Journal
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.storage.table import Snapshot
 from tillhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse, business_columns
 
@@ -49,31 +51,32 @@ def resume_warehouse(warehouse: Warehouse, layer: str, run_id: str, as_of: date)
     store_kpis(warehouse, star, run_id)
 
 
+def rebuild_tables(
+    warehouse: Warehouse, star: Star, run_id: str, names: Sequence[str], kpis: Sequence[str]
+) -> None:
+    """Store some tables of ``star`` and, only if all succeed, rebuild some KPI tables from them."""
+    store_kpis(warehouse, store_star(warehouse, star, run_id, names), run_id, kpis)
+
+
 def update_warehouse(warehouse: Warehouse, source: Source, run_id: str, as_of: date) -> None:
-    """Like ``run_warehouse``, but tables that can be updated rebuild only what the load changed.
+    """Like ``run_warehouse``, but every table rebuilds only what the load changed.
 
     That is right only if the last update finished and no table was written since. Otherwise, and
     the first time, everything is rebuilt and laid out for the updates to come.
     """
     finished = Journal(warehouse.spark, f"{warehouse.root}/control/updates")
-    last, start = finished.read(), _version_numbers(warehouse)
-    is_in_step = bool(last) and last["versions"] == start
+    last, start = finished.read() or {}, _version_numbers(warehouse)
     load_tables(warehouse, source, run_id)
     raw = RawLayer(warehouse)
-    increment = Increment(RawLayer(warehouse, versions=start[BRONZE]), raw.written_by(run_id), raw)
-
-    def phase(names: Iterable[str], rebuild: Callable[[str, list[str]], object]) -> None:
-        jobs = {name: partial(rebuild, run_id, [name]) for name in names}
-        if is_in_step:
-            for name in jobs.keys() & UPDATES.keys():
-                jobs[name] = partial(UPDATES[name], warehouse, increment, run_id)
-        run_all(warehouse.spark, jobs)
-
-    star = StoredStar(warehouse)
-    phase(STAR_TABLES, partial(store_star, warehouse, DerivedStar(raw, as_of), layouts=LAYOUTS))
-    extend_calendar(warehouse, star, run_id)
-    phase(KPI_TABLES, partial(store_kpis, warehouse, star))
-    finished.write({"run_id": run_id, "versions": _version_numbers(warehouse)})
+    if last.get("versions") == start and "as_of" in last:
+        before, earlier_day = RawLayer(warehouse, versions=start[BRONZE]), last["as_of"]
+        sources = (before, raw.written_by(run_id), raw)
+        with scratch_scope():
+            _update(warehouse, Increment(*sources, date.fromisoformat(earlier_day), as_of), run_id)
+    else:
+        store_star(warehouse, DerivedStar(raw, as_of), run_id, layouts=LAYOUTS)
+        resume_warehouse(warehouse, GOLD, run_id, as_of)
+    finished.write({"run_id": run_id, "as_of": as_of, "versions": _version_numbers(warehouse)})
 
 
 def versions(warehouse: Warehouse) -> Versions:
@@ -85,26 +88,35 @@ def versions(warehouse: Warehouse) -> Versions:
 
 
 def changes_since(warehouse: Warehouse, earlier: Versions) -> DataFrame:
-    """Each table's ``row_count``, and whether it is ``unchanged`` but for lineage and load times.
-
-    Files are never modified, so those that both versions share need not be read.
-    """
+    """Each table's ``row_count``, and whether it is ``unchanged`` but for its load times."""
 
     def compare(layer: str, name: str, old: Snapshot) -> DataFrame:
         table = warehouse.table(layer, name)
-        new = table.version()
-        dropped = table.scan(old, old.files.keys() - new.files.keys())
-        added = table.scan(new, new.files.keys() - old.files.keys())
-        return same_rows(business_columns(dropped), business_columns(added)).select(
+        return same_rows(*map(business_columns, table.rewritten_since(old))).select(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
-            F.lit(new.rows).cast("bigint").alias("row_count"),
+            F.lit(table.version().rows).cast("bigint").alias("row_count"),
             F.col("same").alias("unchanged"),
         )
 
     return union_all(compare(*table, old) for table, old in earlier.items())
 
 
+def _update(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+    def update_star_table(name: str) -> DataFrame | None:
+        table = warehouse.table(SILVER, name)
+        earlier = table.version()
+        UPDATES[name](warehouse, increment, run_id)
+        rewritten = map(business_columns, table.rewritten_since(earlier))
+        return materialize(changed_rows(*rewritten)) if name in KPI_INPUTS else None
+
+    spark = warehouse.spark
+    changes = run_all(spark, {name: partial(update_star_table, name) for name in STAR_TABLES})
+    extend_calendar(warehouse, PartOfStar(warehouse, tables=changes), run_id)
+    updates = {name: partial(update_kpi, warehouse, name, changes, run_id) for name in KPI_TABLES}
+    run_all(spark, updates)
+
+
 def _version_numbers(warehouse: Warehouse) -> dict[str, dict[str, int]]:
     return {
         layer: {name: warehouse.table(layer, name).last_number() for name in names}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from tillhouse.bronze.sql import ID_MARKED, TIME_MARKED, taken
 from tillhouse.gold.sql import GOLD_TABLES
 from tillhouse.silver.sql import FACT_ORDER_ITEMS, STAR_TABLES
-from tillhouse.sources.sql import RAW_TABLES, VALID, money, month
+from tillhouse.sources.sql import KEYS, RAW_TABLES, VALID, money, month
 
 LAYERS = {
     "bronze": {name: f"FROM {rows}" for name, rows in RAW_TABLES.items()},
@@ -12,7 +13,55 @@ LAYERS = {
     "gold": GOLD_TABLES,
 }
 DELIVERED = "order_status = 'DELIVERED'"
+# Each updated table's key, and the column that its total adds up.
+UPDATED_TABLES = {
+    "dim_customer_address": ("address_id", None),
+    "dim_customer": ("customer_id", None),
+    "dim_product": ("variant_id", None),
+    "dim_variant_attribute": ("variant_id, attribute_id", None),
+    "fact_order_items": ("order_item_id", "line_total"),
+    "fact_payments": ("payment_id", "amount"),
+    "fact_cart_items": ("cart_item_id", None),
+    "dim_date": ("date_key", None),
+    "daily_sales_summary": ("date_key, channel", "net_revenue"),
+    "product_performance": ("date_key, variant_id", "net_revenue"),
+    "customer_summary": ("customer_id", "net_revenue"),
+    "cart_funnel": ("date_key, channel", "cart_value"),
+    "payment_summary": ("date_key, channel, payment_method", "total_amount"),
+}
+
+
+def _after_pull(pull: int, rows: str) -> str:
+    """The query ``rows``, on what loading the pulls up to that one leaves in the raw layer."""
+    loaded = {name: taken(name) if name in ID_MARKED + TIME_MARKED else name for name in KEYS}
+    shadows = ", ".join(
+        f"{name} AS (FROM {kept} WHERE extract_no <= {pull})".replace(
+            f"FROM {name} ", f"FROM main.{name} "
+        )
+        for name, kept in loaded.items()
+    )
+    return f"(WITH {shadows} FROM ({rows}))"
+
 
+def _update_of(layer: str, name: str) -> str:
+    key, summed = UPDATED_TABLES[name]
+    old, new = (_after_pull(pull, LAYERS[layer][name]) for pull in (2, 3))
+    return f"""(
+        WITH old AS MATERIALIZED {old},
+        new AS MATERIALIZED ({new} {"UNION FROM old" if name == "dim_date" else ""})
+        SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count,
+               (SELECT count(*) FROM new ANTI JOIN old USING ({key})) AS rows_added,
+               (SELECT count(*) FROM old ANTI JOIN new USING ({key})) AS rows_removed,
+               (SELECT count(*) FROM (FROM new EXCEPT FROM old) SEMI JOIN old USING ({key}))
+                   AS rows_changed,
+               {money(summed) if summed else "NULL::DECIMAL(18, 2)"} AS total,
+               true AS equals_rebuild
+        FROM new)"""
+
+
+UPDATE_PER_TABLE = " UNION ALL ".join(
+    _update_of(layer, name) for layer in ("silver", "gold") for name in LAYERS[layer]
+)
 ROWS_PER_TABLE = " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count, true AS unchanged
         FROM ({rows})"""
