@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from random import Random
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import groups_of, rows, values
-from tillhouse.identity import entities, jobs, learning, pairs, review
-from tillhouse.identity.evidence import MatchModel, pair_evidence
+from tests.shop import Shop
+from tillhouse.identity import entities, jobs, learning, likeness, pairs, review, upkeep, verdicts
+from tillhouse.identity.evidence import MatchModel, compared_pairs, pair_evidence
+from tillhouse.identity.master import DOUBTFUL_ENTITIES, publish_master_records
 from tillhouse.identity.products import canonical_products
 from tillhouse.identity.profiles import profiles_of, stored_profiles_of
+from tillhouse.identity.variants import name_variant_matches
+from tillhouse.incremental.updates import Increment
+from tillhouse.operators.segments import SEGMENT
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY
@@ -125,7 +133,7 @@ def test_held_out_labels_and_row_order_do_not_change_the_model(warehouse, eviden
         (jobs.learned_matcher, 0, 0),
         (jobs.learned_matcher, 20, 190),
         (jobs.probabilistic_review_loop, 0, 0),
-        (jobs.probabilistic_review_loop, 20, 19),
+        (jobs.probabilistic_review_loop, 20, 190),
     ],
 )
 def test_pairs_get_a_probability_with_nothing_to_learn(
@@ -139,8 +147,10 @@ def test_pairs_get_a_probability_with_nothing_to_learn(
 
 def test_the_review_loop_decides_well_on_pairs_it_never_asked_about(spark, folder, evidence):
     result = materialize(jobs.probabilistic_review_loop(spark, folder))
-    partners = result.groupBy("right_id").agg(F.sum("pairs"), F.min("left_id"))
-    assert rows(partners) == rows(evidence.groupBy("right_id").agg(F.count("*"), F.min("left_id")))
+    partners = result.groupBy("right_id").agg(F.sum("pairs"))
+    assert rows(partners) == rows(evidence.groupBy("right_id").count())
+    only_counted = "first_decision = 'non_match' AND decision = 'non_match'"
+    assert share(result, f"if({only_counted}, left_id IS NULL, left_id > 0 AND pairs = 1)") == 1
     answered = result.where("verdict IS NOT NULL")
     assert share(answered, "first_decision = 'review' AND verdict = (decision = 'match')") == 1
 
@@ -157,3 +167,108 @@ def test_verdicts_move_the_weights(evidence):
     after = review.estimate(single_pairs.withColumn("verdict", rejection)).model
     earlier, later = (model.rivals["housemates"]["email", "equal"] for model in (before, after))
     assert later < earlier
+
+
+def test_every_partner_of_one_uncertain_pattern_is_queued(warehouse, shop, deliver, monkeypatch):
+    for customer_id, name in enumerate(("Anna", "Boris", "Chloe", "Dmitri"), 1):
+        shop.account(customer_id, f"{name}/Voss", "1 Elm Rd")
+    compared = compared_pairs(stored_profiles_of(deliver(shop)))
+    patterns = compared.withColumn("pairs", F.lit(1))
+    undecided = review.Triage(review.estimate(patterns).model, review_from=0, match_from=1)
+    monkeypatch.setattr(review, "estimate", lambda _: undecided)
+    review.tune(warehouse, patterns, compared, "a")
+    queue = warehouse.read(IDENTITY, review.QUEUE)
+    assert values(queue.where("right_id = 4"), "left_id") == [1, 2, 3]
+
+
+def test_without_both_kinds_to_train_on_no_other_pair_shapes_the_model(warehouse, evidence):
+    one_kind = evidence.where("same_person IS NOT FALSE")
+    only_training = one_kind.where("first_person_id % 2 = 0")
+    assert learning.train(warehouse, one_kind, "a") == learning.train(warehouse, only_training, "a")
+    logged = warehouse.log.read().where("table_name = 'matcher_training'")
+    assert values(logged, "details.used_fallback") == [1, 1]
+
+
+def test_strangers_on_one_phone_are_seldom_compared(shop, deliver):
+    random = Random(1)
+    for customer_id in range(2_000):
+        first, last, street = ("".join(random.choices(ascii_lowercase, k=k)) for k in (6, 9, 12))
+        shop.account(customer_id, f"{first}/{last}", f"{customer_id} {street} Rd", phone=PHONE)
+    own, sought = likeness.segments_of(likeness.spellings_of(profiles_of(deliver(shop))))
+    met = own.alias("a").join(sought.alias("b"), ["field", *SEGMENT]).where("a.id != b.id")
+    assert met.count() < 3 * 2_000
+
+
+def test_names_agree_in_the_first_way_that_applies(shop, deliver):
+    cases = {
+        ("Bob/Voss", "Robert/Voss"): ("nickname", "equal", True),
+        ("R/Smith", "Robert/Smyth"): ("initial", "sound", True),
+        ("Rob/Müller", "Robert/Miller"): ("short", "sound", True),
+        ("Rupert/Ashcraft", "Robert/Asrift"): ("sound", "sound", True),
+        ("Émile/Pfister", "Emil/Pister"): ("sound", "sound", True),
+        ("Mira/Tymczak", "Mira/Timsak"): ("equal", "sound", True),
+        ("Mira/Voss", "Mira/Voss"): None,
+        ("Mira/Vo", "Mira/Voss"): None,
+        ("明/Voss", "華/Voss"): None,
+        ("/Voss", "Mira/Vos"): None,
+    }
+    for case, names in enumerate(cases):
+        for side, name in enumerate(names):
+            shop.account(2 * case + side, name, "1 Elm Rd", f"{case:06d}")
+    assert rows(name_variant_matches(stored_profiles_of(deliver(shop)))) == [
+        (2 * case, 2 * case + 1, *found[:2], 80, found[2])
+        for case, found in enumerate(cases.values())
+        if found
+    ]
+
+
+def test_a_confirmed_pair_joins_two_entities_and_open_pairs_stay_queued(warehouse, shop, deliver):
+    for customer_id, name in enumerate(("Mira", "Mina", "Mila", "Mika"), 1):
+        shop.account(customer_id, f"{name}/Voss", "1 Elm Rd")
+    profiles = stored_profiles_of(deliver(shop))
+    entities.publish_crosswalk(warehouse, profiles, "a")
+    pairs.queue_for_review(warehouse, pairs.scored_pairs(profiles), "a")
+    answers = [(2, 1, True), (2, 3, True), (1, 3, False)]
+    for _ in range(2):
+        given = warehouse.spark.createDataFrame(answers, [*review.PAIR, "verdict"])
+        verdicts.record_verdicts(warehouse, given, "b")
+        assert rows(verdicts.apply_verdicts(warehouse, "b")) == [
+            *((account, account, 1, 3, 1, True) for account in (1, 2, 3)),
+            (4, 4, 4, 1, 3, False),
+        ]
+    assert values(warehouse.read(IDENTITY, pairs.REVIEW_QUEUE), "right_id") == [4, 4, 4]
+
+
+def test_a_master_record_trusts_by_attribute_and_is_as_sure_as_its_weakest_link(
+    warehouse, shop, deliver
+):
+    shop.account(1, "Mira/Voss", "1 Elm Rd", phone=PHONE).order(1, customer_id=1)
+    shop.account(2, "Mina/Voss", "2 Elm Rd", phone=PHONE, email="m@x.test")
+    shop.order(2, customer_id=2, channel="MOBILE_APP").order(3, customer_id=2)
+    extracts = deliver(shop.account(3, "M/V", email="m@x.test").account(4, "All/Alone"))
+    profiles, orders = stored_profiles_of(extracts), extracts.read("shop_orders")
+    assert rows(publish_master_records(warehouse, profiles, orders, "a")) == [
+        (1, 88, True, "mira voss", 1, "m@x.test", 2, PHONE, 2, "2 elm road", 2),
+        (4, None, False, "all alone", 4, *[None] * 6),
+    ]
+    assert values(warehouse.read(IDENTITY, DOUBTFUL_ENTITIES), "entity_id") == [1]
+
+
+def test_a_pull_merges_and_splits_entities_and_may_be_repeated(warehouse, shop, deliver):
+    shop.account(11, "Mira/Voss", "1 Elm Rd", phone=PHONE).account(15, "Left/Alone")
+    shop.account(12, "Mina/Voss", "1 Elm Rd", phone=PHONE)
+    shop.account(13, "A/B", email="a@x.test").account(14, "C/D", pan="AAAAA0000A")
+    upkeep.start_crosswalk(warehouse, stored_profiles_of(deliver(shop)), "old")
+    later = Shop().account(16, "E/F", email="a@x.test", pan="AAAAA0000A", extract_no=2)
+    later.add("customer_addresses", 1, customer_id=12, line1="Quay 77", extract_no=2)
+    increment = Increment.of_pull(deliver(later.account(17, "New/Comer", extract_no=2)), 2)
+    for _ in range(2):
+        upkeep.update_crosswalk(warehouse, increment, 2, "new")
+        assert rows(warehouse.read(IDENTITY, upkeep.CHANGE_LOG)) == [
+            (2, 12, 11, 12, 1, "moved"),
+            (2, 14, 14, 13, 3, "moved"),
+            (2, 16, None, 13, 3, "joined"),
+            (2, 17, None, 17, 1, "created"),
+        ]
+    stored = warehouse.table(IDENTITY, upkeep.LIVE_CROSSWALK).read()
+    assert values(stored.where("_batch_id = 'old'"), "customer_id") == [15]

@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import amount, total
-from tillhouse.identity.pairs import (
-    FULL_SCORE,
-    MATCH_SCORE,
-    PHONE_WEIGHT,
-    TEXT_FIELDS,
-    TEXT_WEIGHTS,
-    text_points,
-)
+from tillhouse.identity.likeness import links_by_likeness, spelling, spellings_of
+from tillhouse.identity.pairs import TEXT_FIELDS
 from tillhouse.identity.profiles import exact_matches, identifiers, joint_value
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.linking import links_in_blocks
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
 CROSSWALK, GOLDEN_RECORDS = "account_crosswalk", "golden_records"
@@ -27,7 +20,7 @@ def resolve(profiles: DataFrame) -> DataFrame:
 
     Accounts are linked by a shared identifier, or by being a candidate pair that scores a match.
     """
-    links = _links_by_equal_values(profiles).union(_links_by_likeness(profiles))
+    links = links_by_equal_values(profiles).union(links_by_likeness(spellings_of(profiles)))
     entities = connected_components(profiles.select("customer_id"), links)
     return entities.toDF("customer_id", "entity_id", "entity_size")
 
@@ -91,49 +84,15 @@ def publish_golden_records(warehouse: Warehouse, profiles: DataFrame, run_id: st
     return warehouse.read(IDENTITY, GOLDEN_RECORDS)
 
 
-def _links_by_equal_values(profiles: DataFrame) -> DataFrame:
-    """The links that need no comparison of pairs, however many accounts share a value.
+def equal_value_rules() -> dict[str, Column]:
+    """The values that link all accounts which share them, by the name of their rule.
 
     Without the phone's points a match needs all the others, so within an area only equal texts
     match. And copies that share a phone match each other even if they have no last name.
     """
-    last_name = F.coalesce("last_norm", F.lit(""))
-    rules = {
-        **identifiers(),
-        "area": joint_value("pincode", *TEXT_FIELDS),
-        "phone": joint_value("phone_norm", "first_norm", last_name, "address_norm"),
-    }
-    return exact_matches(profiles, rules).select("customer_id", "anchor_id")
+    return {**identifiers(), "area": joint_value("pincode", *TEXT_FIELDS), "phone": spelling()}
 
 
-def _links_by_likeness(profiles: DataFrame) -> DataFrame:
-    """The matches between different texts under one phone number. One of each copy takes part.
-
-    An account without a first name or an address cannot reach the score, and is left out.
-    """
-    spellings = (
-        profiles.dropna(subset=["phone_norm", "first_norm", "address_norm"])
-        .groupBy("phone_norm", *TEXT_FIELDS)
-        .agg(F.min("customer_id").alias("id"))
-        .select("*", *(column for field in TEXT_WEIGHTS for column in _outline(field)))
-    )
-    # Keep this condition short. Past 8 KB of generated code the JVM stops compiling the join's
-    # inner loop, which makes it ten times slower.
-    can_match = sum(map(_least_points_lost, TEXT_WEIGHTS)) < FULL_SCORE - MATCH_SCORE + 0.001
-    is_match = can_match & (sum(map(text_points, TEXT_WEIGHTS), PHONE_WEIGHT) >= MATCH_SCORE)
-    return links_in_blocks(spellings, spellings, ["phone_norm"], is_match, F.expr("a.id < b.id"))
-
-
-def _outline(field: str) -> tuple[Column, Column]:
-    """The text's characters as a set of bits, and the points that one edit to it costs."""
-    text = f"coalesce({field}_norm, ' ')"
-    letters = f"aggregate(split({text}, ''), 0L, (bits, c) -> bits | shiftleft(1L, ascii(c) % 61))"
-    cost = f"{TEXT_WEIGHTS[field]} / length({text})"
-    return F.expr(letters).alias(f"{field}_letters"), F.expr(cost).alias(f"{field}_cost")
-
-
-def _least_points_lost(field: str) -> Column:
-    """A bound far cheaper than the edit distance: a letter that one text lacks takes an edit."""
-    a, b = f"a.{field}", f"b.{field}"
-    only_a, only_b = f"{a}_letters & ~{b}_letters", f"{b}_letters & ~{a}_letters"
-    return F.expr(f"greatest(bit_count({only_a}), bit_count({only_b})) * least({a}_cost, {b}_cost)")
+def links_by_equal_values(profiles: DataFrame) -> DataFrame:
+    """The links that need no comparison of pairs, however many accounts share a value."""
+    return exact_matches(profiles, equal_value_rules()).select("customer_id", "anchor_id")

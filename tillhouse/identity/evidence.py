@@ -57,18 +57,9 @@ def pair_evidence(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def telling_pairs(profiles: DataFrame) -> DataFrame:
-    """For each account and pattern the smallest partner, and how many ``pairs`` it stands for.
-
-    No model can tell apart partners of the same pattern. Leaving out the others keeps the result
-    in proportion to the accounts, however crowded a block is.
-    """
-    return (
-        blocked_pairs(profiles, *COMPARED)
-        .select(*pair_ids(), *map(_level, LEVELS))
-        .groupBy("right_id", *LEVELS)
-        .agg(F.min("left_id").alias("left_id"), F.count("*").alias("pairs"))
-    )
+def compared_pairs(profiles: DataFrame) -> DataFrame:
+    """Every candidate pair with a level per field."""
+    return blocked_pairs(profiles, *COMPARED).select(*pair_ids(), *map(_level, LEVELS))
 
 
 @dataclass(frozen=True)

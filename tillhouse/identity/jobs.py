@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.gold.kpis import customer_summary
 from tillhouse.identity import entities, evaluation, learning, pairs, profiles, review
-from tillhouse.identity.evidence import pair_evidence, telling_pairs
+from tillhouse.identity.evidence import compared_pairs, pair_evidence
+from tillhouse.identity.master import publish_master_records
 from tillhouse.identity.products import canonical_products
+from tillhouse.identity.upkeep import CHANGE_LOG, start_crosswalk, update_crosswalk
+from tillhouse.identity.variants import name_variant_matches
+from tillhouse.identity.verdicts import apply_verdicts, record_verdicts
+from tillhouse.incremental.updates import Increment
 from tillhouse.operators.compare import union_all
 from tillhouse.parallel import run_all
 from tillhouse.silver.star import DerivedStar
@@ -81,19 +86,49 @@ def learned_matcher(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def probabilistic_review_loop(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's kinds of partner, with probability and decision before and after retuning.
+    """The candidate pairs' probabilities and decisions before and after retuning.
 
     The first model knows no labels. The stewards' labels then answer its queue of uncertain pairs,
     as far as they cover it, and no other pair. Weights and thresholds are retuned from that.
     """
     warehouse, labels = Warehouse.temporary(spark), Extracts(spark, folder).steward_labels()
-    evidence = materialize(telling_pairs(_profiles(spark, folder)))
-    first = review.tune(warehouse, evidence, "unsupervised").decide(evidence)
-    verdicts = review.verdicts_from_labels(warehouse.read(IDENTITY, review.QUEUE), labels)
-    earlier = {"probability": "first_probability", "decision": "first_decision"}
-    answered = reusable(review.with_verdicts(first.withColumnsRenamed(earlier), verdicts))
-    decided = review.tune(warehouse, answered, "retuned").decide(answered)
-    return decided.select(*review.PAIR, "pairs", *earlier.values(), "verdict", *earlier)
+    return review.review_loop(warehouse, compared_pairs(_profiles(spark, folder)), labels)
+
+
+def candidate_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's blocks and their sizes, which show crowding before a pair is compared."""
+    return pairs.candidate_blocks(_profiles(spark, folder))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate pairs whose names agree by nickname, initial, short form or sound."""
+    return name_variant_matches(_profiles(spark, folder))
+
+
+def reviewed_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The crosswalk after the stewards' labels have answered what they can of the review queue."""
+    warehouse, accounts = Warehouse.temporary(spark), _profiles(spark, folder)
+    entities.publish_crosswalk(warehouse, accounts, FIRST_RUN)
+    queue = pairs.queue_for_review(warehouse, pairs.scored_pairs(accounts), FIRST_RUN)
+    verdicts = review.verdicts_from_labels(queue, Extracts(spark, folder).steward_labels())
+    record_verdicts(warehouse, verdicts, "review")
+    return apply_verdicts(warehouse, "review")
+
+
+def trusted_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person from the most trusted channels, with the confidence of its cluster."""
+    warehouse, orders = Warehouse.temporary(spark), Extracts(spark, folder).read("shop_orders")
+    return publish_master_records(warehouse, _profiles(spark, folder), orders, FIRST_RUN)
+
+
+def incremental_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve the history, apply each later pull, and list whose entity is new or has changed."""
+    warehouse, extracts = Warehouse.temporary(spark), Extracts(spark, folder)
+    first, *later = PULLS
+    start_crosswalk(warehouse, profiles.stored_profiles_of(extracts.through(first)), FIRST_RUN)
+    for pull in later:
+        update_crosswalk(warehouse, Increment.of_pull(extracts, pull), pull, f"run_{pull}")
+    return warehouse.read(IDENTITY, CHANGE_LOG)
 
 
 def product_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.identity.evidence import FEATURES, LEVELS, MatchModel, weights_of
-from tillhouse.identity.review import estimate
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
@@ -16,6 +15,16 @@ MODEL = "learned_model"
 REGULARISATION = 0.01
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
+# Log odds by rule of thumb, for when there are no training pairs of both kinds to learn from.
+FALLBACK_PRIOR = -2
+FALLBACK_WEIGHTS = {
+    "first": (2, 1.5, 1, -4),
+    "last": (1, 0.5, -2),
+    "address": (1.5, 1, -1),
+    "phone": (1.5, -0.5),
+    "email": (1.5, -0.5),
+    "pan": (5, -5),
+}
 
 
 def with_split(evidence: DataFrame) -> DataFrame:
@@ -33,11 +42,11 @@ def train(warehouse: Warehouse, evidence: DataFrame, run_id: str) -> MatchModel:
     with warehouse.log.run(IDENTITY, "matcher_training", run_id) as run:
         by_pattern = with_split(evidence).groupBy("split", "same_person", *LEVELS)
         patterns = materialize(by_pattern.agg(F.count("*").alias("pairs")))
-        # Without examples of both kinds there is nothing to tell apart, but the data's own
-        # agreements still give a model.
-        model = _fit(patterns.where("split = 'train'")) or estimate(patterns).model
+        fitted = _fit(patterns.where("split = 'train'"))
+        model = fitted or _fallback()
         model.save(warehouse, MODEL, run_id)
         run.details = _precision_and_recall(score(patterns.where("split = 'test'"), model))
+        run.details["used_fallback"] = float(fitted is None)
     return model
 
 
@@ -72,6 +81,11 @@ def _fit(patterns: DataFrame) -> MatchModel | None:
     return MatchModel({"two_people": weights_of(fitted.intercept, fitted.coefficients.toArray())})
 
 
+def _fallback() -> MatchModel:
+    weights = (weight for field in LEVELS for weight in FALLBACK_WEIGHTS[field])
+    return MatchModel({"two_people": weights_of(FALLBACK_PRIOR, weights)})
+
+
 def _precision_and_recall(scored_patterns: DataFrame) -> dict[str, float | None]:
     correct = "coalesce(sum(pairs) FILTER (WHERE is_match AND same_person), 0)"
     figures = scored_patterns.selectExpr(

@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.identity.profiles import joint_value
-from tillhouse.operators.joins import block_join
+from tillhouse.identity.profiles import joint_value, values_by_rule
+from tillhouse.operators.joins import block_join, lookup
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
-# Resolving takes shortcuts that follow from these figures; see ``entities`` before changing them.
+# The shortcuts in ``entities``, ``likeness`` and ``master`` follow from these figures.
 TEXT_WEIGHTS = {"first": 35, "last": 20, "address": 25}
 PHONE_WEIGHT = 20
 FULL_SCORE = sum(TEXT_WEIGHTS.values()) + PHONE_WEIGHT
@@ -35,6 +35,18 @@ def in_blocks(profiles: DataFrame, *fields: str) -> DataFrame:
     return placed.withColumn("block", either).dropna(subset="block")
 
 
+def candidate_blocks(profiles: DataFrame) -> DataFrame:
+    """Each account's blocks with their size and smallest id. Unlike their pairs, this is linear."""
+    area = F.concat("pincode", F.lit("|"), F.substring("last_norm", 1, AREA_NAME_LETTERS))
+    members = values_by_rule(profiles, {"area": area, "phone": F.col("phone_norm")})
+    members, block = members.withColumnRenamed("value", "block_key"), ["rule", "block_key"]
+    sizes = members.groupBy(*block).agg(
+        F.count("*").alias("block_size"), F.min("customer_id").alias("anchor_id")
+    )
+    sized = lookup(members, sizes, block, spread_by="customer_id")
+    return sized.select("customer_id", *sizes.columns)
+
+
 def blocked_pairs(profiles: DataFrame, *fields: str) -> DataFrame:
     """Every two accounts that share a block, once and with the smaller id as ``a``.
 
@@ -70,10 +82,16 @@ def scored_pairs(profiles: DataFrame) -> DataFrame:
 def score_for_review(warehouse: Warehouse, profiles: DataFrame, run_id: str) -> DataFrame:
     """Return the scored pairs, after storing the doubtful ones as the stewards' queue."""
     scored = materialize(scored_pairs(profiles))
-    warehouse.rebuild(IDENTITY, REVIEW_QUEUE, lambda: scored.where("decision = 'review'"), run_id)
+    queue_for_review(warehouse, scored, run_id)
     return scored
 
 
+def queue_for_review(warehouse: Warehouse, scored: DataFrame, run_id: str) -> DataFrame:
+    """Store the doubtful ones of the ``scored`` pairs as the stewards' queue, and return it."""
+    warehouse.rebuild(IDENTITY, REVIEW_QUEUE, lambda: scored.where("decision = 'review'"), run_id)
+    return warehouse.read(IDENTITY, REVIEW_QUEUE)
+
+
 def pair_ids() -> tuple[Column, Column]:
     return F.col("a.customer_id").alias("left_id"), F.col("b.customer_id").alias("right_id")
 

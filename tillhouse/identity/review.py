@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.identity.evidence import DIFFERENT, FEATURES, LEVELS, MatchModel, weights_of
 from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse, stamped
 
 MODEL, QUEUE = "probabilistic_model", "uncertain_pairs"
@@ -69,17 +70,44 @@ def verdicts_from_labels(queue: DataFrame, labels: DataFrame) -> DataFrame:
     return both.selectExpr(*PAIR, "left_person = right_person AS verdict")
 
 
-def with_verdicts(evidence: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Attach the stewards' answers: the pair's ids and a ``verdict``, true for one person."""
-    return evidence.join(verdicts, PAIR, "left")
-
-
-def tune(warehouse: Warehouse, evidence: DataFrame, run_id: str) -> Triage:
-    """Fit weights and thresholds, store the model, and queue the pairs that remain uncertain."""
+def review_loop(warehouse: Warehouse, pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Decide all ``pairs`` without labels, let those answer the queue, retune and decide again.
+
+    Every pair is scored, and each that either model matches or queues has its own row. Those that
+    both rule out are only counted: as ``pairs`` of a ``right_id``, with a null ``left_id``.
+    """
+    patterns = materialize(pairs.groupBy(*LEVELS).agg(F.count("*").alias("pairs")))
+    first = tune(warehouse, patterns, pairs, "unsupervised")
+    queue = warehouse.read(IDENTITY, QUEUE)
+    verdicts = materialize(verdicts_from_labels(queue, labels))
+    answers = queue.join(verdicts, PAIR).select(*LEVELS, F.lit(0).alias("pairs"), "verdict")
+    answered = patterns.unionByName(answers, allowMissingColumns=True)
+    retuned = tune(warehouse, answered, pairs, "retuned", verdicts)
+
+    earlier = {"probability": "first_probability", "decision": "first_decision"}
+    both = retuned.decide(first.decide(pairs).withColumnsRenamed(earlier))
+    left_id = F.expr("if(first_decision = 'non_match' AND decision = 'non_match', NULL, left_id)")
+    listed = both.groupBy(left_id.alias("left_id"), "right_id", *LEVELS, *earlier.values()).agg(
+        F.count("*").alias("pairs")
+    )
+    decided = retuned.decide(listed.join(verdicts, PAIR, "left"))
+    return decided.select(*PAIR, "pairs", *earlier.values(), "verdict", *earlier)
+
+
+def tune(
+    warehouse: Warehouse,
+    patterns: DataFrame,
+    pairs: DataFrame,
+    run_id: str,
+    verdicts: DataFrame | None = None,
+) -> Triage:
+    """Fit a model to counted ``patterns``, store it, and queue all uncertain, unanswered pairs."""
     with warehouse.log.run(IDENTITY, QUEUE, run_id) as run:
-        triage = estimate(evidence)
+        triage = estimate(patterns)
         triage.model.save(warehouse, MODEL, run_id)
-        uncertain = triage.decide(evidence).where("decision = 'review'")
+        uncertain = triage.decide(pairs).where("decision = 'review'")
+        if verdicts is not None:
+            uncertain = uncertain.join(verdicts, PAIR, "left_anti")
         queue = stamped(uncertain.select(*PAIR, *LEVELS, "probability"), run_id)
         run.rows_written = run.table_rows = warehouse.table(IDENTITY, QUEUE).overwrite(queue).rows
         run.details = {"review_from": triage.review_from, "match_from": triage.match_from}

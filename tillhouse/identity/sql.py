@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillhouse.silver.sql import DIM_CUSTOMER, FACT_ORDER_ITEMS
-from tillhouse.sources.sql import VALID, money
+from tillhouse.sources.sql import VALID, current, money
 
 
 def _words(column: str) -> str:
@@ -46,6 +46,18 @@ def _pairs_with_equal(columns: str) -> str:
                 WHERE a.customer_id < b.customer_id)"""
 
 
+def _trusted(name: str, value: str, best: str, second: str) -> str:
+    order = f"""ORDER BY CASE channel WHEN '{best}' THEN 1 WHEN '{second}' THEN 2 ELSE 3 END,
+                created_at DESC, customer_id DESC) FILTER ({value} IS NOT NULL)"""
+    return f"first({value} {order} AS {name}, first(customer_id {order} AS {name}_source_id"
+
+
+def _after_pull(pull: int, rows: str) -> str:
+    return f"""(WITH customers AS (FROM main.customers WHERE extract_no <= {pull}),
+        customer_addresses AS (FROM main.customer_addresses WHERE extract_no <= {pull})
+        FROM ({rows}))"""
+
+
 ADDRESS_WORDS = f"""[
     CASE w WHEN 'rd' THEN 'road' WHEN 'st' THEN 'street' WHEN 'apt' THEN 'apartment' ELSE w END
     FOR w IN {_words("default_line1")}]"""
@@ -124,6 +136,64 @@ MATCH_QUALITY = " UNION ALL ".join(
                FROM resolved))"""
     for pull in (1, 2, 3)
 )
+CANDIDATE_BLOCKS = f"""
+    SELECT *, count(*) OVER block AS block_size, min(customer_id) OVER block AS anchor_id
+    FROM (SELECT customer_id, unnest(['area', 'phone']) AS rule,
+                 unnest([pincode || '|' || left(last_norm, 2), phone_norm]) AS block_key
+          FROM ({PROFILES}))
+    WHERE block_key IS NOT NULL WINDOW block AS (PARTITION BY rule, block_key)"""
+ENTITY_CHANGES = " UNION ALL ".join(
+    f"""(SELECT {pull} AS extract_no, customer_id, old.entity_id AS old_entity_id, new.entity_id,
+                new.entity_size,
+                CASE WHEN old.entity_id IS NOT NULL THEN 'moved'
+                     WHEN count(old.entity_id) OVER (PARTITION BY new.entity_id) > 0 THEN 'joined'
+                     ELSE 'created' END AS change
+         FROM {_after_pull(pull, CROSSWALK)} AS new
+         LEFT JOIN {_after_pull(pull - 1, CROSSWALK)} AS old USING (customer_id)
+         QUALIFY old.entity_id IS DISTINCT FROM new.entity_id)"""
+    for pull in (2, 3)
+)
+REVIEWED_LINKS = f"{ACCOUNT_LINKS} UNION SELECT left_id, right_id FROM queue WHERE verdict"
+REVIEWED_CROSSWALK = f"""
+    WITH queue AS MATERIALIZED (
+        SELECT left_id, right_id, a.reviewed_person_id = b.reviewed_person_id AS verdict
+        FROM ({SCORED_PAIRS})
+        JOIN customers AS a ON a.customer_id = left_id
+        JOIN customers AS b ON b.customer_id = right_id
+        WHERE decision = 'review'),
+    reviewed AS MATERIALIZED ({_components("SELECT customer_id FROM customers", REVIEWED_LINKS)}),
+    placed AS MATERIALIZED (
+        SELECT queue.*, a.component AS home, a.component = b.component AS together
+        FROM queue JOIN reviewed AS a ON a.node = left_id JOIN reviewed AS b ON b.node = right_id)
+    SELECT customer_id, auto.entity_id AS auto_entity_id, component AS entity_id,
+           size AS entity_size,
+           (SELECT count(*) FROM placed
+            WHERE node IN (left_id, right_id) AND verdict IS NULL AND NOT together) AS open_reviews,
+           component IN (SELECT home FROM placed WHERE together AND NOT verdict) AS has_conflict
+    FROM ({CROSSWALK}) AS auto JOIN reviewed ON node = customer_id"""
+CONFIDENCES = f"""
+    WITH RECURSIVE links (a, b, score) AS MATERIALIZED (
+        SELECT customer_id, anchor_id, 100 FROM ({EXACT_MATCHES})
+        UNION SELECT left_id, right_id, score FROM ({SCORED_PAIRS}) WHERE decision = 'match'),
+    edges AS MATERIALIZED (FROM links UNION SELECT b, a, score FROM links),
+    paths (entity_id, node, weakest) AS (
+        SELECT entity_id, entity_id, 100 FROM crosswalk
+        UNION SELECT entity_id, b, least(weakest, score) FROM paths JOIN edges ON a = node)
+    SELECT entity_id, min(best) AS confidence
+    FROM (SELECT entity_id, node, max(weakest) AS best FROM paths GROUP BY ALL)
+    WHERE node <> entity_id GROUP BY 1"""
+MASTER_RECORDS = f"""
+    WITH crosswalk AS MATERIALIZED ({CROSSWALK})
+    SELECT entity_id, confidence, coalesce(confidence < 90, false) AS needs_review,
+           {_trusted("name", "(first_norm || ' ' || last_norm)", "WEB", "MOBILE_APP")},
+           {_trusted("email", "email_norm", "WEB", "MOBILE_APP")},
+           {_trusted("phone", "phone_norm", "MOBILE_APP", "WEB")},
+           {_trusted("address", "address_norm", "MOBILE_APP", "WEB")}
+    FROM crosswalk JOIN ({PROFILES}) USING (customer_id) JOIN customers USING (customer_id)
+    LEFT JOIN (SELECT customer_id, arg_min(channel, order_id) AS channel
+               FROM {current("shop_orders")} GROUP BY 1) USING (customer_id)
+    LEFT JOIN ({CONFIDENCES}) USING (entity_id)
+    GROUP BY 1, 2"""
 PRODUCT_LINKS = f"""
     WITH p AS (SELECT *, list_distinct({_words("product_name")}) AS words FROM products)
     SELECT a.product_id, b.product_id FROM p AS a JOIN p AS b USING (brand_id, category_id)
