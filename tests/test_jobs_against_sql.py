@@ -6,6 +6,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import plan, spark_result, sql_result
 from tillhouse.bronze import jobs as bronze
@@ -124,10 +125,27 @@ EXPECTED = {
     identity.match_quality: identity_sql.MATCH_QUALITY,
     streaming.account_matching: streaming_sql.ARRIVAL_DECISIONS,
     identity.product_duplicates: identity_sql.CANONICAL_PRODUCTS,
+    bronze.backfill_in_batches: bronze_sql.BATCHES_AROUND_A_STOP,
+    plans.incremental_run: plans_sql.UPDATE_PER_TABLE,
+    quality.cleaned_order_lines: quality_sql.CLEANED_LINES,
+    identity.candidate_blocks: identity_sql.CANDIDATE_BLOCKS,
+    identity.reviewed_entities: identity_sql.REVIEWED_CROSSWALK,
+    identity.trusted_master_records: identity_sql.MASTER_RECORDS,
+    identity.incremental_entities: identity_sql.ENTITY_CHANGES,
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(frame) -> None:
+    steps = plan(frame)
+    assert not [step for step in UNSCALABLE_STEPS if step in steps]
+
+
+def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options) -> None:
+    assert_scalable(writer._df)
+    write(writer, *arguments, **options)
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def started(request, spark, large_scale_spark, folders):
     """A folder of extracts and the selected jobs running on it, a few at a time to save waiting."""
@@ -140,7 +158,10 @@ def started(request, spark, large_scale_spark, folders):
 
     tests = [item.callspec for item in request.session.items if item.module is request.module]
     jobs = [test.params["job"] for test in tests if test.params["started"] == request.param]
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        # Most jobs return what they stored, so their real work is in the plans that they write.
+        if session is large_scale_spark:
+            patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield folder, {job: pool.submit(run, job) for job in jobs}
         pool.shutdown(cancel_futures=True)
 
@@ -154,5 +175,4 @@ def test_job_returns_what_its_sql_states(started, job):
     assert (rows - expected_rows, expected_rows - rows) == ({}, {})
     if re.search(r"ORDER BY [^()]*$", EXPECTED[job]):
         assert list(rows) == list(expected_rows)
-    steps = plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in steps]
+    assert_scalable(result)

@@ -9,12 +9,14 @@ from functools import partial
 import pytest
 
 from tests.helpers import rows, spark_result, values
+from tests.shop import Shop
 from tillhouse import cli
 from tillhouse.bronze.loader import load_tables
 from tillhouse.functions.rules import order_is
 from tillhouse.gold.kpis import daily_sales_summary
 from tillhouse.gold.layer import rebuild_kpi
 from tillhouse.parallel import JobsFailed
+from tillhouse.plans.audit import audit_update
 from tillhouse.plans.run import changes_since, update_warehouse, versions
 from tillhouse.quality.suite import CHECKS, applicable_checks
 from tillhouse.quality.validation import ACCEPTED, QUARANTINE
@@ -60,6 +62,24 @@ def test_an_update_after_an_unfinished_one_rebuilds_what_that_one_loaded(built,
     assert rows(built.read(SILVER, "fact_cart_items")) == rows(rebuilt)
 
 
+def test_an_update_follows_renamed_lists_and_a_new_tax_day(spark, warehouse, tmp_path):
+    def delivery(label: str) -> Extracts:
+        shop = Shop().order(1, 10).add("products", 1).add("product_variants", 1)
+        shop.add("product_tax_profiles", 1, gst_rate="0.05", effective_from="2025-06-01")
+        shop.add("variant_attribute_values", 1, attribute_id=2, attribute_value_id=3)
+        for code_id, name in enumerate(("brands", "attributes", "attribute_values"), 1):
+            shop.add("code_lists", code_id, list_name=name, label=label)
+        return Extracts(spark, shop.write(tmp_path / label))
+
+    update_warehouse(warehouse, delivery("old"), "a", date(2025, 5, 31))
+    before = versions(warehouse)
+    update_warehouse(warehouse, delivery("new"), "b", date(2025, 6, 1))
+    audit = audit_update(warehouse, before, date(2025, 6, 1))
+    assert values(audit, "equals_rebuild") == [True] * 13
+    changed = values(audit.where("rows_added + rows_removed + rows_changed > 0"), "table_name")
+    assert changed == ["dim_product", "dim_variant_attribute", "product_performance"]
+
+
 def test_a_changed_table_is_noticed_and_can_be_rolled_back(built):
     name, before = "daily_sales_summary", versions(built)
     only_shipped = partial(daily_sales_summary, StoredStar(built), partial(order_is, "SHIPPED"))
@@ -110,6 +130,15 @@ def test_golden_records_cover_every_account(built):
     assert accounts == [(built.read(SILVER, "dim_customer").count(),)]
 
 
+def test_a_file_of_verdicts_reaches_the_reviewed_crosswalk(built, tmp_path):
+    command(built, "master")
+    first, second, *_ = sorted(set(values(built.read(IDENTITY, "master_records"), "entity_id")))
+    (tmp_path / "verdicts.csv").write_text(f"left_id,right_id,verdict\n{first},{second},true\n")
+    command(built, "review", "--verdicts", str(tmp_path / "verdicts.csv"))
+    moved = built.read(IDENTITY, "reviewed_crosswalk").where("entity_id != auto_entity_id")
+    assert set(rows(moved, "auto_entity_id", "entity_id")) == {(second, first)}
+
+
 def test_screening_puts_each_raw_order_line_on_one_side(built):
     command(built, "screen")
     sides = [built.read(QUALITY, name).select("order_item_id") for name in (ACCEPTED, QUARANTINE)]
@@ -119,7 +148,7 @@ def test_screening_puts_each_raw_order_line_on_one_side(built):
 
 def test_fingerprints_are_exported_with_a_header(built, tmp_path):
     command(built, "export", "fingerprints", str(tmp_path))
-    headers = {file.read_text().splitlines()[0] for file in tmp_path.glob("export-*/*.csv")}
+    headers = {file.read_text().splitlines()[0] for file in tmp_path.glob("current/*.csv")}
     assert headers == {"result_name,row_count,fingerprint"}
 
 

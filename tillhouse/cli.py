@@ -11,15 +11,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tillhouse.bronze.backfill import load_in_batches
 from tillhouse.bronze.loader import STRATEGIES, load_table, reset_table
 from tillhouse.functions.dates import utc_now
 from tillhouse.identity.entities import publish_golden_records
+from tillhouse.identity.master import publish_master_records
+from tillhouse.identity.pairs import queue_for_review, scored_pairs
 from tillhouse.identity.products import publish_canonical_products
 from tillhouse.identity.profiles import stored_profiles_of
+from tillhouse.identity.verdicts import apply_verdicts, record_verdicts
 from tillhouse.plans.run import resume_warehouse, run_warehouse, update_warehouse
+from tillhouse.quality.cleaning import clean_order_lines
 from tillhouse.quality.outliers import flag_large_payments
 from tillhouse.quality.suite import CHECKS, applicable_checks, enforce_all
-from tillhouse.quality.validation import validate_order_lines
 from tillhouse.reports.catalogue import REPORT_NAMES, answer
 from tillhouse.rollups.audience import AudienceSummary
 from tillhouse.rollups.revenue import RevenueSummary
@@ -32,7 +36,7 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import Source
 from tillhouse.storage.csv import CsvExport
-from tillhouse.storage.warehouse import GOLD, SERVING, SILVER, Warehouse
+from tillhouse.storage.warehouse import BRONZE, GOLD, SERVING, SILVER, Warehouse
 from tillhouse.streaming.blocks import finish
 from tillhouse.streaming.feeds import FEED_NAMES, Feeds
 
@@ -57,8 +61,13 @@ def resume(warehouse: Warehouse, options: Namespace) -> None:
 
 def backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Reset a raw table and its high-water mark, and load it from scratch."""
-    reset_table(warehouse, options.table, options.run_id)
-    load_table(warehouse, _source(warehouse, options), options.table, options.run_id)
+    name, source = options.table, _source(warehouse, options)
+    if not options.resume and warehouse.table(BRONZE, name).current():
+        reset_table(warehouse, name, options.run_id)
+    if options.batch_rows:
+        load_in_batches(warehouse, source, name, options.run_id, options.batch_rows)
+    else:
+        load_table(warehouse, source, name, options.run_id)
 
 
 def rollup(warehouse: Warehouse, options: Namespace) -> None:
@@ -95,6 +104,27 @@ def resolve(warehouse: Warehouse, options: Namespace) -> None:
     publish_canonical_products(warehouse, raw.read("products"), options.run_id)
 
 
+def master(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish each person's record from the most trusted channels, and show the doubtful ones."""
+    raw = RawLayer(warehouse)
+    profiles, orders = stored_profiles_of(raw), raw.read("shop_orders")
+    records = publish_master_records(warehouse, profiles, orders, options.run_id)
+    _show(records.where("needs_review").select("entity_id", "confidence"), options)
+
+
+def review(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the pairs that need a steward; or, after `resolve`, apply a file of verdicts."""
+    scored = scored_pairs(stored_profiles_of(RawLayer(warehouse)))
+    queue = queue_for_review(warehouse, scored, options.run_id)
+    if not options.verdicts:
+        _show(queue, options)
+        return
+    columns = "left_id bigint, right_id bigint, verdict boolean"
+    verdicts = warehouse.spark.read.csv(options.verdicts, columns, header=True, mode="FAILFAST")
+    record_verdicts(warehouse, verdicts, options.run_id)
+    _show(apply_verdicts(warehouse, options.run_id).where("entity_id != auto_entity_id"), options)
+
+
 def stream(warehouse: Warehouse, options: Namespace) -> None:
     """Feed new extract files into a table, going on from where the stream last stopped."""
     feeds = Feeds(warehouse, Extracts(warehouse.spark, options.extracts), options.interval)
@@ -102,9 +132,9 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def screen(warehouse: Warehouse, options: Namespace) -> None:
-    """Quarantine order lines that break a rule, and flag unusually large payments."""
+    """Quarantine order lines that break a rule, clean the others, and flag large payments."""
     raw = RawLayer(warehouse)
-    validate_order_lines(warehouse, raw, options.run_id)
+    clean_order_lines(warehouse, raw, options.run_id)
     _show(flag_large_payments(warehouse, raw.read("payments"), options.run_id), options)
 
 
@@ -185,9 +215,13 @@ def _parser() -> ArgumentParser:
     runs = _with_source(command(run))
     runs.add_argument("--incremental", action="store_true", help="rebuild only what changed")
     command(resume).add_argument("layer", choices=(SILVER, GOLD))
-    _with_source(command(backfill)).add_argument("table", choices=STRATEGIES)
+    backfills = _with_source(command(backfill))
+    backfills.add_argument("table", choices=STRATEGIES)
+    backfills.add_argument("--batch-rows", type=int, help="save the mark after so many rows")
+    backfills.add_argument("--resume", action="store_true", help="go on from the saved mark")
+    command(review).add_argument("--verdicts", metavar="CSV", help="left_id, right_id, verdict")
     command(rollup).add_argument("--days", nargs=2, type=date.fromisoformat, help="first and last")
-    for plain in (serve, cluster, resolve, screen, log):
+    for plain in (serve, cluster, resolve, master, screen, log):
         command(plain)
     corrections = command(set_status)
     corrections.add_argument("order_id", type=int)
