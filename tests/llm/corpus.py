@@ -22,7 +22,8 @@ CLASHING_NAMES = (
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(SYLLABLES, k=random.randint(1, 3))) for _ in range(words))
+    spelled = (random.choices(SYLLABLES, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 LONG_TEXT = prose(Random(0), 250_000)
@@ -32,7 +33,7 @@ ODD_DOCUMENTS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, "two Words"),
-    (6, "ÄÖ É no break 🙂 汉字 é \x00 \x1f it's 12,345 <|endoftext|>  \n\n end "),
+    (6, "ÄÖ É\u00a0no break 🙂 汉字 e\u0301 \x00 \x1f it's 12,345 <|endoftext|>  \n\n end "),
     (7, "the same row twice over"),
     (7, "the same row twice over"),
     (8, "one id with this text"),

@@ -25,7 +25,7 @@ def stage_results(spark, docs, folder):
     return results[1:]
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, folders):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, folders, tmp_path):
     folder = folders["sample"]
     docs = jobs.read_table(spark, folder, "documents")
     harmless, distinct, mixed, encoded = stage_results(spark, docs, folder)
@@ -37,7 +37,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folders):
     repeats = dict(rows(jobs.weighted_mix(distinct).allocation(), "doc_id", "repeats"))
     assert Counter(values(mixed, "doc_id")) == Counter(repeats)
     assert distinct.count() < harmless.count() < docs.count() and mixed.subtract(docs).isEmpty()
-    assert rows(corpus_pipeline.run(spark, folder)) == rows(encoded)
+    corpus_pipeline.main([folder, f"{tmp_path}/ids"])
+    assert rows(spark.read.parquet(f"{tmp_path}/ids")) == rows(encoded)
 
 
 @pytest.mark.parametrize("given", [ODD_DOCUMENTS, []], ids=["odd", "empty"])

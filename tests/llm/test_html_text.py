@@ -26,6 +26,7 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Then rain.</p><p>{SECOND}</p><p>The end
 EXPECTED = f"Flood\n{FIRST}\nThen rain.\n{SECOND}\nThe end."
 LINKS = "<ul>" + "<li><a href='/x'>Another section</a></li>" * 8 + "</ul>"
 CHATTER = "I live nearby and I can tell you that it was a good deal worse than that. " * 6
+SCRAPS = "< > </ <![ <!-- <? &# ; <p> </p> <a> <div> </div> <nav> x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Gazette</h1></header><nav>{LINKS}</nav><main><article>{STORY}"
@@ -36,7 +37,7 @@ LAYOUTS = {
     f"<div><div>Read more</div>{LINKS}</div><div><b>2024</b> <i>Gazette</i></div>",
     "layout_table": f"<table><tr><td>{LINKS}<td>{STORY}<td><b>Weather</b><br>Fair</table>",
     "one_form": f"<form><div class='menu'>{LINKS}</div><div>{STORY}</div></form>",
-    "only_divs": f"<div>{LINKS}</div><div>{re.sub('h1>|p>', 'div>', STORY)}</div><div>Imprint</div>",
+    "only_divs": f"<div>{LINKS}</div><div>{re.sub('h1>|p>', 'div>', STORY)}</div><div>Legal</div>",
     "furniture_inside": "<article><header>"
     + STORY.replace("</h1>", f"</h1></header><div class='ad-slot'>{CHATTER}</div>{LINKS}")
     + f"<form><p>{CHATTER}</p></form><p hidden>unseen<p style='display: none'>unseen</article>",
@@ -62,13 +63,13 @@ def test_smoothing_keeps_the_mass_and_clustering_parts_high_from_low():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <? &# ; <p> </p> <a> <div> </div> <nav> x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_an_error(pieces):
     assert "\n\n" not in main_text("".join(pieces))
 
 
 def test_deep_nesting_and_huge_references_are_read():
-    assert main_text("<div><b>" * 50_000 + FIRST + "&#" + "9" * 5_000 + ";") == FIRST + "�"
+    assert main_text("<div><b>" * 50_000 + FIRST + "&#" + "9" * 5_000 + ";") == FIRST + "\ufffd"
 
 
 def test_sample_pages_give_exactly_their_articles(spark, folders):
@@ -79,7 +80,8 @@ def test_sample_pages_give_exactly_their_articles(spark, folders):
 
     pages = sample_rows(folders["large_sample"], "pages", "page_id", "url", "html")
     found = jobs.page_texts(spark, folders["large_sample"])
-    assert rows(found) == sorted((*page[:2], article(page[2]), len(article(page[2]))) for page in pages)
+    articles = sorted((page_id, url, article(page)) for page_id, url, page in pages)
+    assert rows(found) == [(*row, len(row[2])) for row in articles]
     assert "Exchange" not in plan(found)
 
 

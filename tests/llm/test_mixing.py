@@ -60,7 +60,7 @@ def test_named_weights_leave_others_out_and_a_budget_too_large_stops_at_the_clam
 
 
 def test_odd_rows_come_out_whole_as_often_as_they_are_taken(spark):
-    sources = ["no words"] * 3 + [None, "", "￿", "🙂", "🙂", "Z", None, "a", "a", "Z"]
+    sources = ["no words"] * 3 + [None, "", "\uffff", "🙂", "🙂", "Z", None, "a", "a", "Z"]
     docs = table(spark, [(*doc, source) for doc, source in zip(ODD_DOCUMENTS, sources)], SOURCED)
     mix = jobs.weighted_mix(with_clashes(docs))
     assert_meets_its_targets(mix.allocation(), docs)

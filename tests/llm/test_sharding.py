@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import plan, rows
 from tests.llm.corpus import ODD_DOCUMENTS, in_order, table, with_clashes
 from tillhouse.llm import jobs, sharding
-from tillhouse.llm.ordering import with_totals_before
-from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.sharding import assign_shards, write_shards
 
 
 def smallest_maximum(sizes: list[int], shards: int) -> int:
@@ -62,14 +61,6 @@ def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_balanced(large_scale_
     assert copies == 10_000 * 22 and len(others) == 9 and max(others) - min(others) < 9 * 21
 
 
-def test_running_totals_split_a_crowded_key_over_all_tasks(spark):
-    numbers = spark.range(8_000).withColumn("key", F.lit("same"))
-    summed, totals = with_totals_before(numbers, ["key", "id"], {"before": F.col("id")})
-    assert totals == {"before": sum(range(8_000))}
-    assert summed.where("before != id * (id - 1) / 2").isEmpty()
-    assert summed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_000
-
-
 def test_odd_rows_each_get_a_slot(spark):
     placed = assign_shards(with_clashes(table(spark, ODD_DOCUMENTS)), 40)
     contents = [(doc_id, (text or "").encode()) for doc_id, text in ODD_DOCUMENTS]
@@ -79,6 +70,15 @@ def test_odd_rows_each_get_a_slot(spark):
     assert len(loads(placed.collect())) == len({content for _, content in contents})
 
 
+def test_written_shards_hold_every_row_in_its_place(spark, tmp_path):
+    docs = with_clashes(table(spark, ODD_DOCUMENTS))
+    write_shards(docs, f"{tmp_path}/shards", 3)
+    written, place = spark.read.parquet(f"{tmp_path}/shards"), ("shard", "slot", "doc_id")
+    assert rows(written, *place) == rows(assign_shards(docs, 3), *place)
+    assert rows(written, "doc_id", "text") == in_order(ODD_DOCUMENTS)
+    assert set(written.columns) == set(docs.columns)
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(table(spark, []), 40).isEmpty()
 

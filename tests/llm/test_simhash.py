@@ -41,7 +41,8 @@ def plain_groups(docs: list[tuple]) -> list[tuple]:
     for (doc_id, _), code in zip(docs, prints):
         if doc_id is not None:
             ids[group[code]] = min(doc_id, ids.get(group[code], doc_id))
-    return in_order((doc[0], f"{code:016x}", ids.get(group[code])) for doc, code in zip(docs, prints))
+    named = ((doc[0], f"{code:016x}", ids.get(group[code])) for doc, code in zip(docs, prints))
+    return in_order(named)
 
 
 def clustered_codes(seed: int, count: int) -> list[int]:
@@ -50,7 +51,8 @@ def clustered_codes(seed: int, count: int) -> list[int]:
     codes = [0, 2**64 - 1, *(random.getrandbits(64) for _ in range(count // 4))]
     while len(codes) < count:
         origin = codes[2] if len(codes) % 3 == 0 else random.choice(codes)
-        codes.append(origin ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 5))))
+        flipped = random.sample(range(64), random.randint(1, 5))
+        codes.append(origin ^ sum(1 << bit for bit in flipped))
     return sorted(set(codes))
 
 

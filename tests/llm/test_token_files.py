@@ -39,7 +39,7 @@ def encoders(request):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("aSt' \n\x0b\x1c\x85\xa0́İΣ19.汉", max_size=20), min_size=1))
+@given(st.lists(st.text("aSt' \n\x0b\x1c\x85\xa0\u0301İΣ19.汉", max_size=20), min_size=1))
 def test_remembering_words_never_changes_the_ids(encoders, texts):
     tokenizer, encoder = encoders
     found = encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist()
@@ -103,13 +103,14 @@ def test_damage_is_noticed_and_files_are_never_overwritten(spark, tmp_path):
     # Copies that are corrupted on purpose.
     blocks = spark.read.parquet(f"{tmp_path}/good/blocks")
     damaged = {
-        "unwind|ends too early": blocks.withColumn("payload", F.expr("overlay(payload, X'5A5A', 3)")),
+        "unwind|too early": blocks.withColumn("payload", F.expr("overlay(payload, X'5A5A', 3)")),
         "fails its checksum": blocks.withColumn("crc32", F.col("crc32") + 1),
         "hold the blocks": blocks.where("start != 200"),
     }
     for number, (message, copy) in enumerate(damaged.items()):
         copy.write.parquet(f"{tmp_path}/{number}/blocks")
         for name in ("frequencies", "segments"):
-            spark.read.parquet(f"{tmp_path}/good/{name}").write.parquet(f"{tmp_path}/{number}/{name}")
+            intact = spark.read.parquet(f"{tmp_path}/good/{name}")
+            intact.write.parquet(f"{tmp_path}/{number}/{name}")
         with pytest.raises((PythonException, ValueError), match=message):
             read_token_files(spark, f"{tmp_path}/{number}").collect()

@@ -1,4 +1,4 @@
-"""Byte-level BPE: texts to token ids and ids back to raw bytes, by tiktoken and a local rank file."""
+"""Byte-level BPE: texts to token ids and back to raw bytes, by tiktoken and a local rank file."""
 
 from __future__ import annotations
 
@@ -108,4 +108,6 @@ class ByteCodec:
         return self._encoding(r"[\s\S]+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "local", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )

@@ -60,10 +60,10 @@ class Line:
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The lines of a page in order, and the block elements that hold any. Bad markup is no error."""
+    """A page's lines in order, and the block elements that hold any. Bad markup is no error."""
     reader = _LineReader()
     # Python refuses to convert such a number, which names no character anyway.
-    html = _OVERLONG_REFERENCE.sub("�", html)
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html)
     for start in range(0, len(html), FEED_CHARS):
         reader.feed(html[start : start + FEED_CHARS])
     reader.close()

@@ -86,10 +86,11 @@ def _eligible(lines: list[Line], blocks: list[Element], plain_chars: np.ndarray)
     landmarks_before = np.append(0, np.cumsum(_covered(len(lines), _ranges(landmarks))))
 
     def wraps_the_page(block: Element) -> bool:
+        if block.tag not in ("article", "div", "form", "section"):
+            return block.tag in ("html", "body", "main")
         has_most_text = chars_before[block.end] - chars_before[block.start] > chars_before[-1] / 2
         has_landmark = landmarks_before[block.end] > landmarks_before[block.start]
-        is_wrapper = block.tag in ("article", "div", "form", "section")
-        return block.tag in ("html", "body", "main") or is_wrapper and has_most_text and has_landmark
+        return has_most_text and has_landmark
 
     furniture = (block for block in blocks if block.is_furniture and not wraps_the_page(block))
     eligible = ~_covered(len(lines), _ranges(furniture))

@@ -40,9 +40,9 @@ def compare_texts(
 ) -> DataFrame:
     """Like ``fingerprint_documents``, and hold ``text`` against each of the ``others`` columns.
 
-    Each of those becomes a struct: its own ``fingerprint``; ``common_prefix`` and ``common_suffix``,
-    the longest common extensions from either end, which don't overlap; and ``likeness``, their
-    share of the longer text. Two empty texts have the likeness 1.
+    Each of those becomes a struct: its own ``fingerprint``; the longest common extensions from
+    either end, ``common_prefix`` and ``common_suffix``, which don't overlap; and ``likeness``,
+    their share of the longer text. Two empty texts have the likeness 1.
     """
     hasher = Hasher()
 
@@ -60,7 +60,7 @@ def fingerprint_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The ``fingerprint`` of each of the ``spans``: ``doc_id``, ``start`` (from 0) and ``length``.
 
     Group or join by it to find equal passages. It is null for a span with a null or negative
-    field, of an unknown document, or beyond the end of its text. Repeated spans come out repeatedly,
+    field, of an unknown document, or beyond the end of its text. Repeated spans are all answered,
     and of rows with one ``doc_id`` the greatest text counts. A document is hashed once per batch of
     its spans, so one that is asked about very often is spread over many tasks.
     """

@@ -13,11 +13,11 @@ from math import ceil
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.ordering import interval_of, long_array, with_totals_before
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import interval_of, long_array, with_totals_before
 from tillhouse.storage.scratch import materialize
 
 ROW_OVERHEAD = 16
@@ -37,31 +37,61 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD
     text, and repeated rows get a slot each. Other columns are ignored, and an empty table gives an
     empty one. Texts of any length are read once and never shuffled.
     """
+    placed, starts = _cut(docs, shards, row_overhead)
+    positions = F.sequence("position", F.col("position") + F.col("repeats") - 1)
+    each_row = placed.withColumn("position", F.explode(positions))
+    return each_row.select("doc_id", "size", "text_crc32", *_shard_and_slot(starts))
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
+    """Write the rows to a new folder as ``assign_shards`` places them, one subfolder per shard.
+
+    They keep all their columns, except that ``shard`` and ``slot`` are replaced. A shard's files
+    are in the order of its slots, and many tasks share the writing of a large one.
+    """
+    placed, starts = _cut(docs, shards, ROW_OVERHEAD)
+    positions = placed.select(F.struct("doc_id", "digest").alias("key"), "position")
+    keyed = docs.drop("shard", "slot").select(
+        F.struct("doc_id", _digest()).alias("key"), F.struct("*").alias("row")
+    )
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    position = F.col("position") + F.row_number().over(repeats) - 1
+    rows = keyed.join(positions, "key").withColumn("position", position)
+    ordered = rows.select("row.*", *_shard_and_slot(starts)).orderBy("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _cut(docs: DataFrame, shards: int, row_overhead: int) -> tuple[DataFrame, list[int]]:
+    """The documents with their ``position``, and the position at which each later shard starts."""
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be positive")
     ordered, totals = _in_group_order(docs, row_overhead)
     heads = ordered.where("is_head")
     cuts = _minimax_cuts(_Boundaries(heads, totals["offset"], totals["group"]), shards)
     positions = heads.where(F.col("group").isin(cuts)).select("position").collect()
-    starts = sorted(row.position for row in positions)
+    return ordered, sorted(row.position for row in positions)
 
-    positions = F.sequence("position", F.col("position") + F.col("repeats") - 1)
-    return (
-        ordered.withColumn("position", F.explode(positions))
-        .withColumn("shard", interval_of(F.col("position"), starts))
-        .withColumn("slot", F.col("position") - long_array([0, *starts])[F.col("shard")])
-        .select("doc_id", "size", "text_crc32", "shard", "slot")
-    )
+
+def _shard_and_slot(starts: list[int]) -> tuple[Column, Column]:
+    shard = interval_of(F.col("position"), starts)
+    return shard.alias("shard"), (F.col("position") - long_array([0, *starts])[shard]).alias("slot")
+
+
+def _content() -> Column:
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(_content(), 256)).alias("digest")
 
 
 def _in_group_order(docs: DataFrame, row_overhead: int) -> tuple[DataFrame, dict[str, int]]:
     """Each document with the rows (``position``), bytes (``offset``) and groups before it."""
-    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     measured = docs.select(
         "doc_id",
-        (F.length(content).cast("bigint") + row_overhead).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
+        (F.length(_content()).cast("bigint") + row_overhead).alias("size"),
+        F.crc32(_content()).alias("text_crc32"),
+        _digest(),
     )
     measured = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("repeats")))
     first_id = F.min(F.struct("doc_id"))["doc_id"].alias("first_id")
@@ -76,7 +106,7 @@ def _in_group_order(docs: DataFrame, row_overhead: int) -> tuple[DataFrame, dict
             "group": F.col("is_head").cast("bigint"),
         },
     )
-    return materialize(ordered.drop("digest", "first_id")), totals
+    return materialize(ordered.drop("first_id")), totals
 
 
 class _Boundary(NamedTuple):

@@ -81,8 +81,10 @@ def drop_near_duplicates(
     )
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, max_cell: int = MAX_CELL) -> DataFrame:
-    """Links ``a``, ``b`` that connect the distinct ``fingerprint`` values as all close pairs would."""
+def hamming_links(
+    fingerprints: DataFrame, max_distance: int, max_cell: int = MAX_CELL
+) -> DataFrame:
+    """Links ``a``, ``b`` that connect distinct ``fingerprint`` values as all close pairs would."""
     if not 0 <= max_distance < max_cell.bit_length():
         raise ValueError("max_distance must lie between 0 and the binary logarithm of max_cell")
     everything = fingerprints.select(

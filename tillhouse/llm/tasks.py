@@ -59,7 +59,7 @@ def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 def per_worker(spark: SparkSession, build: Callable[..., Tool], *inputs: Any) -> Callable[[], Tool]:
     """A getter for tasks, which builds a tool once per Python worker and then keeps it.
 
-    The ``inputs`` are broadcast, so they must be plain values of a fixed size, such as a vocabulary.
+    The ``inputs`` are broadcast, so they must be plain values of a fixed size, like a vocabulary.
     """
     shared = spark.sparkContext.broadcast({"inputs": inputs})
 

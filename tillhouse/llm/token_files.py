@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
-from tillhouse.llm.ordering import long_array
 from tillhouse.llm.rans import SCALE_BITS, Coder, quantised
 from tillhouse.llm.tasks import SLICE_BYTES, per_worker, slices
 from tillhouse.llm.token_ids import packed
+from tillhouse.operators.ordering import long_array
 from tillhouse.operators.sizing import shuffle_partitions
 from tillhouse.schema import BIGINT, INT, fields, literal_rows
 from tillhouse.storage.scratch import materialize

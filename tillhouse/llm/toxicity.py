@@ -68,11 +68,10 @@ def train_toxicity(
         arguments=["text"],
         returns="entries array<int>, shares array<float>",
     )
-    table = bags.toArrow().sort_by("doc_id")
-    entries, shares, toxic = (table[name].combine_chunks() for name in ("entries", "shares", "toxic"))
+    _, toxic, entries, shares = (x.combine_chunks() for x in bags.toArrow().sort_by("doc_id"))
     cells = (pc.list_parent_indices(entries), entries.flatten(), shares.flatten())
-    fitted = subwords.train([cell.to_numpy() for cell in cells], toxic.to_numpy(), spread, seed=seed)
-    return ToxicityModel(buckets, *fitted)
+    cells = [cell.to_numpy() for cell in cells]
+    return ToxicityModel(buckets, *subwords.train(cells, toxic.to_numpy(), spread, seed=seed))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
