@@ -26,6 +26,10 @@ from tillhouse.storage.scratch import materialize
 HALF_WIDTH = 1.15
 FIRST_RADIUS = 0.3
 RADIUS_GROWTH = 1.3
+# A sorted array is read in whole pages, of which it has this many.
+PAGES = 255
+# So many of a block's own vectors are looked up first, to learn which radii are too small to try.
+TRIAL_QUERIES = 16
 MIN_GRID_SIDE = 4
 MAX_TASKS = 100_000
 
@@ -118,58 +122,81 @@ class CollisionIndex:
 
     The vectors are scaled into the unit ball and lifted onto its sphere by one more coordinate.
     There, the nearest to a query of unit length is the one with the largest inner product.
+
+    For every page of an array, a bit set holds the vectors on the pages before it. The members of
+    a window are then the difference of two sets, however wide it is.
     """
 
     def __init__(
         self, ids: np.ndarray, vectors: np.ndarray, projections: int, miss_rate: float, seed: int
     ):
         self.ids, self.vectors = ids, vectors
-        self.scaled = _into_unit_ball(vectors)
-        lift = np.sqrt(np.maximum(0, 1 - (self.scaled**2).sum(axis=1)))
+        scaled = _into_unit_ball(vectors)
+        self.scaled = scaled.astype(np.float32)
+        self.rounding = 4 * vectors.shape[1] * np.finfo(np.float32).eps
+        lift = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         self.directions = _directions(projections, vectors.shape[1] + 1, seed)
-        projected = self.directions @ np.column_stack([self.scaled, lift]).T
+        projected = self.directions @ np.column_stack([scaled, lift]).T
 
         # The arrays lie end to end, so far apart that one search places all windows.
         self.reach = np.abs(projected).max() + 1
         self.origins = np.arange(projections) * 3 * self.reach
         order = np.argsort(projected, axis=1, kind="stable")
-        self.members = order.ravel()
-        self.values = (np.take_along_axis(projected, order, 1) + self.origins[:, None]).ravel()
+        page_starts = np.minimum(-(np.arange(PAGES) * -len(ids) // PAGES), len(ids) - 1)
+        lowest = np.take_along_axis(projected, order[:, page_starts], 1)
+        self.lowest_on_page = (lowest + self.origins[:, None]).ravel()
+        pages = (np.argsort(order, axis=1) * PAGES // len(ids)).astype(np.uint8)
+        limits = np.arange(PAGES + 1, dtype=np.uint8)[:, None]
+        self.before_page = np.stack([np.packbits(own < limits, axis=1) for own in pages])
 
         chance = 2 * NormalDist().cdf(HALF_WIDTH) - 1
         at_radius = NormalDist(projections * chance, sqrt(projections * chance * (1 - chance)))
         self.threshold = min(projections, max(1, int(at_radius.inv_cdf(miss_rate))))
+        self.first_radii: dict[int, float] = {}
 
     def search(self, query: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k``, once the radius has grown to take in the last."""
+        """The ids and exact scores of the best ``k``, leaving out the id ``without``."""
+        if k not in self.first_radii:
+            trials = zip(self.vectors[:TRIAL_QUERIES], self.ids)
+            radii = (self._widen(vector, k, own_id, FIRST_RADIUS)[1] for vector, own_id in trials)
+            self.first_radii[k] = min(radii)
+        best, _ = self._widen(query, k, without, self.first_radii[k])
+        scores = (self.vectors[best] * query).sum(axis=1)
+        top = np.lexsort((best, -scores))[:k]
+        return self.ids[best[top]], scores[top]
+
+    def _widen(
+        self, query: np.ndarray, k: int, without: int, first_radius: float
+    ) -> tuple[np.ndarray, float]:
+        """The places of the best ``k`` and their ties, and the radius that took in the last one."""
         unit = _into_unit_ball(query[None])[0]
         centres = self.directions[:, :-1] @ unit
-        low = high = self._positions(centres)
-        collisions = np.zeros(len(self.ids), np.int64)
         unverified = self.ids != without
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        radius, needed = FIRST_RADIUS / RADIUS_GROWTH, np.inf
+        best, nearness = np.empty(0, np.int64), np.empty(0, np.float32)
+        radius, needed = first_radius / RADIUS_GROWTH, np.inf
         while radius < needed and unverified.any():
             radius = min(radius * RADIUS_GROWTH, needed)
-            lower = self._positions(centres - HALF_WIDTH * radius)
-            higher = self._positions(centres + HALF_WIDTH * radius)
-            strips = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()])
-            entered = np.concatenate([self.members[start:end] for start, end in strips])
-            collisions += np.bincount(entered, minlength=len(collisions))
-            low, high = lower, higher
-
+            collisions = self._collisions(centres, HALF_WIDTH * radius)
             frequent = np.flatnonzero((collisions >= self.threshold) & unverified)
             unverified[frequent] = False
             best = np.append(best, frequent)
-            scores = np.append(scores, (self.vectors[frequent] * query).sum(axis=1))
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-            if len(best) == k:
-                needed = sqrt(max(0, 2 - 2 * self.scaled[best[-1]] @ unit))
-        return self.ids[best], scores
-
-    def _positions(self, edges: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.values, edges.clip(-self.reach, self.reach) + self.origins)
+            nearness = np.append(nearness, self.scaled.take(frequent, 0) @ unit.astype(np.float32))
+            if len(best) >= k:
+                # Single precision rules out only what is farther by more than its rounding.
+                enough = np.partition(nearness, -k)[-k] - self.rounding
+                best, nearness = best[nearness >= enough], nearness[nearness >= enough]
+                needed = sqrt(max(0, 2 - 2 * enough))
+        return best, radius
+
+    def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
+        """For each vector, how many of the windows around the ``centres`` it lies in."""
+        arrays = np.arange(len(centres))
+        edges = (centres + [[-half_width], [half_width]]).clip(-self.reach, self.reach)
+        low, high = np.searchsorted(self.lowest_on_page, edges + self.origins) - arrays * PAGES
+        windows = self.before_page[arrays, high]
+        windows ^= self.before_page[arrays, np.maximum(low - 1, 0)]
+        inside = np.unpackbits(windows, axis=1, count=len(self.ids))
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
 def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
