@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +19,12 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.tasks import per_worker, slices, text_of
 
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 32 * 1024 * 1024
 MAX_REMEMBERED_BYTES = 64 * 1024 * 1024
-TEXTS_PER_CALL = 1_000
+TEXTS_PER_CALL = 64
 # A tokenizer that drops white space gives this text the ids of its words, one after another.
-PROBE = " New York  isn't\n\n1 , 2\tof the é ́x ! ? "
+PROBE = " New York  isn't\n\n1 , 2\tof the \u00e9 \u0301x ! ? "
+PLAIN_PROBES = ("a", "the", "unbelievably", ascii_lowercase)
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -61,6 +66,10 @@ class TextEncoder:
         self.end = np.array([end_id], self.width).tobytes()
         whole, *words = self._ask_library(pa.array([PROBE, *PROBE.split()])).to_pylist()
         self.by_word = whole == b"".join(words)
+        # Where the steps before the model leave words of a to z alone, such words skip them.
+        plain = pa.array(PLAIN_PROBES)
+        only_special = all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.skips_steps = only_special and self._ask_model(plain) == self._ask_library(plain)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -73,20 +82,31 @@ class TextEncoder:
         split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self.words)
         # Words are numbered as they first appear, so the remembered ones keep their numbers.
         numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        new_ids = self._ask_library(numbered.dictionary[known:])
+        new_ids = self._encode_words(numbered.dictionary[known:])
         self.words, self.word_ids = numbered.dictionary, pa.concat_arrays([self.word_ids, new_ids])
         ids = self.word_ids.take(numbered.indices[known:])
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.match_substring_regex(words, "^[a-z]+$"), self.skips_steps)
+        plain, others = pc.indices_nonzero(is_plain), pc.indices_nonzero(pc.invert(is_plain))
+        ids = [self._ask_model(words.take(plain)), self._ask_library(words.take(others))]
+        return pa.concat_arrays(ids).take(pc.sort_indices(pa.concat_arrays([plain, others])))
+
     def _ask_library(self, texts: pa.Array) -> pa.Array:
-        lists = pa.list_(pa.from_numpy_dtype(self.width))
-        parts = [pa.array([], lists)]
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], lists))
-        ids = pa.concat_arrays(parts)
-        return packed(ids.values.to_numpy(), ids.value_lengths().to_numpy())
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return self._packed(encoding.ids for some in _in_calls(texts) for encoding in encode(some))
+
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        tokens = map(self.tokenizer.model.tokenize, chain.from_iterable(_in_calls(words)))
+        return self._packed([token.id for token in of_word] for of_word in tokens)
+
+    def _packed(self, runs: Iterable[list[int]]) -> pa.Array:
+        ids, lengths = array(self.width.char), array("q")
+        for run in runs:
+            ids.fromlist(run)
+            lengths.append(len(run))
+        return packed(np.asarray(ids, self.width), np.asarray(lengths))
 
     def _forget(self) -> None:
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
@@ -97,3 +117,8 @@ def packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = pa.array(np.append(0, np.cumsum(lengths)) * ids.itemsize, pa.int32())
     buffers = [None, offsets.buffers()[1], pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _in_calls(texts: pa.Array) -> Iterator[tuple[str, ...]]:
+    """So few texts at a time that the library's results stay in the processor's cache."""
+    return batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL)
