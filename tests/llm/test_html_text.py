@@ -35,6 +35,11 @@ LAYOUTS = {
     f"</div><div class='post-comments'><article><p>{CHATTER * 3}</p></article></div>",
     "no_hints": f"<div>{LINKS}</div><div><span>Buy two, pay for one</span></div><div>{STORY}</div>"
     f"<div><div>Read more</div>{LINKS}</div><div><b>2024</b> <i>Gazette</i></div>",
+    "meaningless_classes": f"<body><div class='x1'>{CHATTER}</div><div class='x2'>"
+    + STORY.replace("</h1>", "</h1><div class='x3'>")
+    + f"</div></div><div class='x4'>{f'<p>{CHATTER}</p>' * 3}</div><div class='x5'>{CHATTER}</div>",
+    "cut_in_two": "<div class='part'>"
+    + STORY.replace("rain.</p>", "rain.</p></div><div>Buy now</div><div class='part'>"),
     "layout_table": f"<table><tr><td>{LINKS}<td>{STORY}<td><b>Weather</b><br>Fair</table>",
     "one_form": f"<form><div class='menu'>{LINKS}</div><div>{STORY}</div></form>",
     "only_divs": f"<div>{LINKS}</div><div>{re.sub('h1>|p>', 'div>', STORY)}</div><div>Legal</div>",

@@ -45,6 +45,7 @@ class Element:
     parent: Element | None
     start: int
     end: int = 0
+    classes: str | None = None
     is_unseen: bool = False
     is_furniture: bool = False
 
@@ -90,7 +91,7 @@ class _LineReader(HTMLParser):
         if tag in VOID:
             return
         attributes = dict(attrs)
-        element = Element(tag, self.current, len(self.lines))
+        element = Element(tag, self.current, len(self.lines), classes=attributes.get("class"))
         element.is_unseen = self.current.is_unseen or tag in UNSEEN or _is_hidden(attributes)
         if tag in BLOCKS:
             signs = _furniture_words(attributes) | ({tag} & FURNITURE)

@@ -8,6 +8,7 @@ calls a menu, an advert or a comment, doesn't count as text.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable
 
@@ -19,8 +20,10 @@ from tillhouse.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_l
 from tillhouse.llm.tasks import map_rows, text_of
 
 SMOOTHING_LINES = 1.0
-# Beside the region with the most content, others count if they have this share of it.
+# A region with less than this share of the content of the fullest one is no part of the article.
 MIN_REGION_SHARE = 0.25
+# The title, with a byline and a lead, may stand so many lines above the article's first region.
+TITLE_REACH = 4
 MAX_LINK_SHARE = 0.8
 
 
@@ -59,8 +62,9 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     density = np.minimum(ratios, smoothed)
     dense = np.flatnonzero(density >= min(cluster_threshold(smoothed), density.max()))
 
+    titles = [number for number in np.flatnonzero(ratios) if lines[number].element.tag == "h1"]
     is_prose = np.array([line.element.tag == "p" or line.element.tag in HEADINGS for line in lines])
-    selected = _covered(len(lines), _regions(lines, dense)) & eligible
+    selected = _covered(len(lines), _regions(lines, dense, titles)) & eligible
     selected &= is_prose | (link_chars <= MAX_LINK_SHARE * chars)
     return "\n".join(lines[number].text for number in np.flatnonzero(selected))
 
@@ -101,8 +105,12 @@ def _eligible(lines: list[Line], blocks: list[Element], plain_chars: np.ndarray)
     return eligible
 
 
-def _regions(lines: list[Line], dense: np.ndarray) -> list[tuple[int, int]]:
-    """The ranges of lines around the dense ones, which take in headings and short paragraphs."""
+def _regions(lines: list[Line], dense: np.ndarray, titles: list[int]) -> list[tuple[int, int]]:
+    """The ranges of lines around the dense ones, which take in headings and short paragraphs.
+
+    The main region is the one under the title, or else the fullest. An article that is cut into
+    several regions has them in elements of one kind.
+    """
     found: dict[Element, Element] = {}
     owners = [_container(line.element, found) for line in lines]
     content = Counter()
@@ -111,7 +119,19 @@ def _regions(lines: list[Line], dense: np.ndarray) -> list[tuple[int, int]]:
     first = {owner: number for number, owner in reversed(list(enumerate(owners)))}
     last = {owner: number for number, owner in enumerate(owners)}
     enough = MIN_REGION_SHARE * max(content.values())
-    return [(first[owner], last[owner] + 1) for owner, chars in content.items() if chars >= enough]
+    regions = [owner for owner, chars in content.items() if chars >= enough]
+
+    def title_of(owner: Element) -> int | None:
+        nearest = bisect_right(titles, last[owner])
+        is_near = nearest and titles[nearest - 1] >= first[owner] - TITLE_REACH
+        return titles[nearest - 1] if is_near else None
+
+    titled = [owner for owner in regions if title_of(owner) is not None]
+    main = min(titled, key=last.get) if titled else max(regions, key=content.get)
+    if titled:
+        first[main] = min(first[main], title_of(main))
+    alike = (owner for owner in regions if (owner.tag, owner.classes) == (main.tag, main.classes))
+    return [(first[owner], last[owner] + 1) for owner in alike]
 
 
 def _container(element: Element, found: dict[Element, Element]) -> Element:
