@@ -204,9 +204,9 @@ def test_names_agree_in_the_first_way_that_applies(shop, deliver):
         ("Bob/Voss", "Robert/Voss"): ("nickname", "equal", True),
         ("R/Smith", "Robert/Smyth"): ("initial", "sound", True),
         ("Rob/Müller", "Robert/Miller"): ("short", "sound", True),
-        ("Rupert/Ashcraft", "Robert/Asrift"): ("sound", "sound", True),
-        ("Émile/Pfister", "Emil/Pister"): ("sound", "sound", True),
-        ("Mira/Tymczak", "Mira/Timsak"): ("equal", "sound", True),
+        ("Rupert/Ashcraft", "Robert/Asrift"): ("sound", "sound", False),
+        ("Émile/Pfister", "Emil/Pister"): ("sound", "sound", False),
+        ("Mira/Tymczak", "Mira/Timsak"): ("equal", "sound", False),
         ("Mira/Voss", "Mira/Voss"): None,
         ("Mira/Vo", "Mira/Voss"): None,
         ("明/Voss", "華/Voss"): None,
@@ -214,9 +214,9 @@ def test_names_agree_in_the_first_way_that_applies(shop, deliver):
     }
     for case, names in enumerate(cases):
         for side, name in enumerate(names):
-            shop.account(2 * case + side, name, "1 Elm Rd", f"{case:06d}")
+            shop.account(2 * case + side, name, "1 Elm Rd", f"{case:06d}", phone=f"555{case:07d}")
     assert rows(name_variant_matches(stored_profiles_of(deliver(shop)))) == [
-        (2 * case, 2 * case + 1, *found[:2], 80, found[2])
+        (2 * case, 2 * case + 1, *found[:2], 100, found[2])
         for case, found in enumerate(cases.values())
         if found
     ]

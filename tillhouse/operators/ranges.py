@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from heapq import nlargest
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ MAX_RANGES = 32
 BUNCHES_PER_DOUBLING = 256
 
 
+@lru_cache(16)
 def key_ranges(keys: DataFrame) -> Column:
     """A condition that every value of the first column of ``keys`` meets, and few others do.
 
