@@ -154,7 +154,8 @@ def test_the_review_loop_decides_well_on_pairs_it_never_asked_about(spark, folde
     answered = result.where("verdict IS NOT NULL")
     assert share(answered, "first_decision = 'review' AND verdict = (decision = 'match')") == 1
 
-    held_out = result.join(evidence, review.PAIR).where("verdict IS NULL")
+    decided = evidence.join(result, review.PAIR, "left").fillna({"decision": "non_match"})
+    held_out = decided.where("verdict IS NULL")
     assert share(held_out.where("decision = 'match'"), "same_person") > 0.95
     assert share(held_out.where("decision = 'non_match'"), "NOT same_person") > 0.9
     assert share(result, "decision = 'review'") < 0.2
