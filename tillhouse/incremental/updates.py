@@ -6,6 +6,7 @@ rows are recomputed and never adjusted, applying an increment twice does no harm
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -148,9 +149,7 @@ def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str)
     """
     name = "daily_sales_summary"
     with warehouse.log.run(GOLD, name, run_id) as run:
-        order_ids = increment.touched("order_id", "shop_orders", "order_items")
-        sides = (increment.before, increment.after)
-        days = _distinct("order_date", *(_days_of(order_ids, side) for side in sides))
+        days = _touched_days(increment)
         nearby = increment.after.read_where("shop_orders", on_days(days, "order_datetime"))
         orders = materialize(matching(_dated(nearby), days, spread_by="order_id"))
         items = increment.after.read_matching("order_items", orders.select("order_id"))
@@ -182,11 +181,22 @@ def _distinct(column: str, *tables: DataFrame) -> DataFrame:
     return materialize(union_all(rows.select(column) for rows in tables).distinct())
 
 
-def _days_of(order_ids: DataFrame, source: Source) -> DataFrame:
-    """The days of those of the orders that have lines."""
-    with_lines = source.read_matching("order_items", order_ids).select("order_id").distinct()
-    orders = _dated(source.read_matching("shop_orders", order_ids))
-    return orders.join(with_lines, "order_id").select("order_date")
+def _touched_days(increment: Increment) -> DataFrame:
+    """The days on which a touched order had lines or has them, from one look at each history."""
+    ids = increment.touched("order_id", "shop_orders", "order_items")
+
+    def known(read: Callable[[str], DataFrame], side: str) -> DataFrame:
+        days = read("shop_orders").select("order_id", day_of("order_datetime").alias(f"{side}_day"))
+        lines = read("order_items").select("order_id", F.lit(True).alias(f"{side}_lines"))
+        return days.unionByName(lines, allowMissingColumns=True)
+
+    old = known(partial(increment.before.read_matching, keys=ids), "old")
+    both = old.unionByName(known(increment.changes.read, "new"), allowMissingColumns=True)
+    orders = both.groupBy("order_id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    before = "if(old_lines, old_day, NULL)"
+    now = "if(old_lines OR new_lines, nvl(new_day, old_day), NULL)"
+    days = orders.selectExpr(f"explode(array({before}, {now})) AS order_date")
+    return _distinct("order_date", days.dropna())
 
 
 def _dated(orders: DataFrame) -> DataFrame:
