@@ -48,8 +48,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     for leaders in reversed(passes):
         later = labels.withColumnRenamed("node", "leader")
         resolved = lookup(leaders, later, ["leader"], "left", spread_by="node")
-        labels = materialize(resolved.select("node", F.coalesce("label", "leader").alias("label")))
-    return labels
+        labels = resolved.select("node", F.coalesce("label", "leader").alias("label"))
+    return materialize(labels) if passes else labels
 
 
 def _tidy(links: DataFrame) -> DataFrame:
