@@ -41,6 +41,48 @@ def test_recall_holds_for_differently_shaped_data(kind):
     assert sum(hits) >= 0.95 * 20 * 50
 
 
+@pytest.mark.parametrize("kind", ["clustered", "uneven_norms", "off_centre"])
+def test_recall_holds_over_many_shelves_of_several_blocks(spark, kind):
+    vectors = made_up_vectors(kind)
+    stored = table(spark, list(enumerate(vectors.tolist())), VECTORS.replace("float", "double"))
+    asked = stored.where("vec_id < 50")
+    found = rows(nearest_neighbours(stored, asked, 20, block_rows=100, shelf_values=20_000))
+    truth = [exact_nearest(vectors, query, 20) for query in range(50)]
+    assert len(found) == 20 * 50
+    assert sum(other in truth[query] for query, _, other, _ in found) >= 0.95 * len(found)
+
+
+def test_a_floor_narrows_the_windows_and_spares_a_block_of_short_vectors(monkeypatch):
+    vectors = made_up_vectors("wide")
+    index = CollisionIndex(np.arange(len(vectors)), vectors, 96, 0.05, seed=0)
+    ids, scores = index.search(vectors[0], 20, 0)
+    widths, count = [], index._collisions
+    monkeypatch.setattr(index, "_collisions", lambda at, by: widths.append(by) or count(at, by))
+
+    def widest(floor: float) -> float:
+        widths.clear()
+        index.search(vectors[0], 20, 0, floor)
+        return max(widths, default=0)
+
+    assert 0 == widest(2 * index.longest**2) < widest(scores[4]) < widest(-inf)
+    assert list(index.search(vectors[0], 20, 0, scores[4])[0]) == list(ids[:5])
+
+
+def test_scores_hold_at_both_ends_of_single_precision(spark):
+    sizes = [float(np.float32(size)) for size in (3e38, 1.0, 1e-44, -1e-44, -3e38)]
+    given = [(n, [size, size]) for n, size in enumerate(sizes * 8)]
+    vectors = table(spark, given, VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 5"), 3, block_rows=2)
+    expected = [
+        (query, rank, other, -score)
+        for query, (a, _) in given[:5]
+        for rank, (score, other) in enumerate(
+            sorted((-2 * a * b, n) for n, (b, _) in given if n != query)[:3], 1
+        )
+    ]
+    assert rows(found) == expected
+
+
 def test_sample_neighbours_have_exact_scores_and_high_recall(spark, folders):
     stored = sorted(sample_rows(folders["large_sample"], "embeddings", "vec_id", "embedding"))
     vectors = np.array([vector for _, vector in stored])

@@ -5,14 +5,18 @@ sorted array per random projection. A query opens a window around its own projec
 and widens all windows step by step, which stands in for rehashing at a larger radius. A vector
 that lies in enough windows is verified by its exact inner product.
 
-Spark cuts the vectors into blocks and the queries into batches, both of a bounded size and by a
-hash of their ids, so a crowd of equal vectors is spread like any others. Each task indexes one
-block and answers one batch, and Spark merges the best answers.
+Spark cuts the vectors into shelves and the queries into batches, both of a bounded size and by a
+hash of their ids, so a crowd of equal vectors is spread like any others. A task answers one batch
+from one shelf, and Spark merges the best answers. The task indexes its shelf block by block, the
+longest vectors first. What a query has found so far bounds its windows in all later blocks, and it
+skips those whose vectors are too short to beat that.
 """
 
 from __future__ import annotations
 
-from math import ceil, sqrt
+from collections.abc import Callable
+from functools import partial
+from math import ceil, inf, isfinite, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -42,6 +46,7 @@ def nearest_neighbours(
     projections: int = 96,
     miss_rate: float = 0.05,
     block_rows: int = 32_768,
+    shelf_values: int = 1 << 24,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -51,29 +56,32 @@ def nearest_neighbours(
     the last answer is missed with a probability of about ``miss_rate``, and nearer ones far less
     often. If there are fewer than ``k`` candidates, all are returned.
 
+    A task's memory is bounded however wide the vectors are: a shelf, and a batch with its answers,
+    each hold about ``shelf_values`` numbers, and one index covers at most ``block_rows`` vectors.
+
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
     non-finite component. Rows with one id count once, with their greatest vector. Vectors of
     different lengths never meet. Other columns are ignored, and an empty input gives no rows.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
+    if min(k, block_rows, shelf_values) < 1:
+        raise ValueError("k, block_rows and shelf_values must be positive")
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    blocks, batches = (
-        max(MIN_GRID_SIDE, ceil(rows.count() / block_rows)) for rows in (vectors, queries)
-    )
-    tasks = min(blocks * batches, MAX_TASKS)
+    shelves = _pieces(vectors, F.col("length") + 1, shelf_values)
+    batches = _pieces(queries, F.col("length") + 4 * k, shelf_values)
+    tasks = min(shelves * batches, MAX_TASKS)
 
-    def in_cells(rows: DataFrame, block: Column, batch: Column):
-        placed = rows.withColumn("block", block).withColumn("batch", batch)
-        cell = F.col("block").cast("bigint") * batches + F.col("batch")
+    def in_cells(rows: DataFrame, shelf: Column, batch: Column):
+        placed = rows.withColumn("shelf", shelf).withColumn("batch", batch)
+        cell = F.col("shelf").cast("bigint") * batches + F.col("batch")
         placed = placed.withColumn("task", (cell % tasks).cast("int"))
-        return placed.repartitionById(tasks, "task").groupBy("task", "block", "batch", "length")
+        return placed.repartitionById(tasks, "task").groupBy("task", "shelf", "batch", "length")
 
-    def search(block: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_cell(block, batch, k, projections, miss_rate, seed)
+    def search(shelf: pa.Table, batch: pa.Table) -> pa.Table:
+        index = partial(CollisionIndex, projections=projections, miss_rate=miss_rate, seed=seed)
+        return _search_cell(shelf, batch, k, block_rows, index)
 
-    indexed = in_cells(vectors, _own_of(blocks), _each_of(batches))
-    asked = in_cells(queries, _each_of(blocks), _own_of(batches))
+    indexed = in_cells(vectors, _own_of(shelves), _each_of(batches))
+    asked = in_cells(queries, _each_of(shelves), _own_of(batches))
     found = indexed.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first))
@@ -81,9 +89,12 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """Single precision is kept through the shuffles, and widened only inside the tasks."""
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
     return (
-        rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+        rows.select(F.col("vec_id").cast("bigint"), embedding)
         .where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
@@ -91,6 +102,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(rows: DataFrame, values_per_row: Column, values_per_piece: int) -> int:
+    (values,) = rows.agg(F.sum(values_per_row)).first()
+    return max(MIN_GRID_SIDE, ceil((values or 0) / values_per_piece))
+
+
 def _own_of(count: int) -> Column:
     return F.pmod(F.hash("vec_id"), F.lit(count))
 
@@ -100,23 +116,46 @@ def _each_of(count: int) -> Column:
 
 
 def _search_cell(
-    block: pa.Table, batch: pa.Table, k: int, projections: int, miss_rate: float, seed: int
+    shelf: pa.Table,
+    batch: pa.Table,
+    k: int,
+    block_rows: int,
+    build_index: Callable[[np.ndarray, np.ndarray], CollisionIndex],
 ) -> pa.Table:
-    answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if block.num_rows and batch.num_rows:
-        index = CollisionIndex(*_arrays(block), projections, miss_rate, seed)
-        for query_id, query in zip(*_arrays(batch)):
-            ids, scores = index.search(query, k, without=query_id)
-            answers.append((np.full(len(ids), query_id), ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "vec_id", "score"])
+    best_ids = np.zeros((batch.num_rows, k), np.int64)
+    best_scores = np.full((batch.num_rows, k), -inf)
+    counts = np.zeros(batch.num_rows, np.int64)
+    if shelf.num_rows and batch.num_rows:
+        (shelf_ids, vectors), (query_ids, queries) = _arrays(shelf), _arrays(batch)
+        for block in _blocks_by_length(shelf_ids, vectors, block_rows):
+            index = build_index(shelf_ids[block], vectors[block])
+            for row, (query_id, query) in enumerate(zip(query_ids, queries)):
+                ids, scores = index.search(query, k, query_id, floor=best_scores[row, -1])
+                if len(ids):
+                    ids = np.append(best_ids[row, : counts[row]], ids)
+                    scores = np.append(best_scores[row, : counts[row]], scores)
+                    top = np.lexsort((ids, -scores))[:k]
+                    counts[row] = len(top)
+                    best_ids[row, : len(top)], best_scores[row, : len(top)] = ids[top], scores[top]
+    is_found = np.arange(k) < counts[:, None]
+    askers = np.repeat(batch["vec_id"].to_numpy(), counts)
+    return pa.table(
+        {"query_id": askers, "vec_id": best_ids[is_found], "score": best_scores[is_found]}
+    )
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     components = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), components.reshape(rows.num_rows, -1)
 
 
+def _blocks_by_length(ids: np.ndarray, vectors: np.ndarray, block_rows: int) -> list[np.ndarray]:
+    """The places of each block's vectors by ascending id, from the longest vectors down."""
+    squares = np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)
+    blocks = np.array_split(np.lexsort((ids, -squares)), ceil(len(ids) / block_rows))
+    return [block[np.argsort(ids[block])] for block in blocks]
+
+
 class CollisionIndex:
     """The sorted projections of one block of vectors, whose ``ids`` ascend.
 
@@ -131,9 +170,9 @@ class CollisionIndex:
         self, ids: np.ndarray, vectors: np.ndarray, projections: int, miss_rate: float, seed: int
     ):
         self.ids, self.vectors = ids, vectors
-        scaled = _into_unit_ball(vectors)
+        scaled, self.longest = _into_unit_ball(vectors)
         self.scaled = scaled.astype(np.float32)
-        self.rounding = 4 * vectors.shape[1] * np.finfo(np.float32).eps
+        self.rounding = 4 * vectors.shape[1] * float(np.finfo(np.float32).eps)
         lift = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         self.directions = _directions(projections, vectors.shape[1] + 1, seed)
         projected = self.directions @ np.column_stack([scaled, lift]).T
@@ -154,38 +193,44 @@ class CollisionIndex:
         self.threshold = min(projections, max(1, int(at_radius.inv_cdf(miss_rate))))
         self.first_radii: dict[int, float] = {}
 
-    def search(self, query: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k``, leaving out the id ``without``."""
+    def search(
+        self, query: np.ndarray, k: int, without: int, floor: float = -inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best ``k``, leaving out the id ``without``.
+
+        Vectors that score below the ``floor`` are left out, so there may be fewer.
+        """
         if k not in self.first_radii:
             trials = zip(self.vectors[:TRIAL_QUERIES], self.ids)
             radii = (self._widen(vector, k, own_id, FIRST_RADIUS)[1] for vector, own_id in trials)
-            self.first_radii[k] = min(radii)
-        best, _ = self._widen(query, k, without, self.first_radii[k])
-        scores = (self.vectors[best] * query).sum(axis=1)
-        top = np.lexsort((best, -scores))[:k]
+            self.first_radii[k] = min(radii) or FIRST_RADIUS
+        best, _ = self._widen(query, k, without, self.first_radii[k], floor)
+        scores = np.multiply(self.vectors[best], query, dtype=np.float64).sum(axis=1)
+        top = np.lexsort((best, -scores))[: min(k, np.count_nonzero(~(scores < floor)))]
         return self.ids[best[top]], scores[top]
 
     def _widen(
-        self, query: np.ndarray, k: int, without: int, first_radius: float
+        self, query: np.ndarray, k: int, without: int, first_radius: float, floor: float = -inf
     ) -> tuple[np.ndarray, float]:
         """The places of the best ``k`` and their ties, and the radius that took in the last one."""
-        unit = _into_unit_ball(query[None])[0]
+        (unit,), length = _into_unit_ball(query[None])
         centres = self.directions[:, :-1] @ unit
         unverified = self.ids != without
         best, nearness = np.empty(0, np.int64), np.empty(0, np.float32)
-        radius, needed = first_radius / RADIUS_GROWTH, np.inf
-        while radius < needed and unverified.any():
-            radius = min(radius * RADIUS_GROWTH, needed)
+        # Single precision rules out only what is farther by more than its rounding.
+        enough = float(floor) / length / self.longest - self.rounding if isfinite(floor) else -inf
+        radius = 0.0
+        while radius < (needed := sqrt(max(0, 2 - 2 * enough))) and unverified.any():
+            radius = min(max(radius * RADIUS_GROWTH, first_radius), needed)
             collisions = self._collisions(centres, HALF_WIDTH * radius)
             frequent = np.flatnonzero((collisions >= self.threshold) & unverified)
             unverified[frequent] = False
             best = np.append(best, frequent)
             nearness = np.append(nearness, self.scaled.take(frequent, 0) @ unit.astype(np.float32))
             if len(best) >= k:
-                # Single precision rules out only what is farther by more than its rounding.
-                enough = np.partition(nearness, -k)[-k] - self.rounding
-                best, nearness = best[nearness >= enough], nearness[nearness >= enough]
-                needed = sqrt(max(0, 2 - 2 * enough))
+                enough = max(enough, float(np.partition(nearness, -k)[-k]) - self.rounding)
+            is_near = nearness >= np.float64(enough)
+            best, nearness = best[is_near], nearness[is_near]
         return best, radius
 
     def _collisions(self, centres: np.ndarray, half_width: float) -> np.ndarray:
@@ -199,10 +244,13 @@ class CollisionIndex:
         return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
 
 
-def _into_unit_ball(vectors: np.ndarray) -> np.ndarray:
+def _into_unit_ball(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The vectors over the length of the longest, and that length."""
     # In two steps, so that squaring neither overflows nor vanishes.
-    vectors = vectors / np.abs(vectors).max()
-    return vectors / np.linalg.norm(vectors, axis=1).max()
+    peak = float(np.abs(vectors).max())
+    vectors = np.divide(vectors, peak, dtype=np.float64)
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    return vectors / longest, peak * longest
 
 
 def _directions(count: int, length: int, seed: int) -> np.ndarray:
