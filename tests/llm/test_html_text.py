@@ -26,6 +26,8 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Then rain.</p><p>{SECOND}</p><p>The end
 EXPECTED = f"Flood\n{FIRST}\nThen rain.\n{SECOND}\nThe end."
 LINKS = "<ul>" + "<li><a href='/x'>Another section</a></li>" * 8 + "</ul>"
 CHATTER = "I live nearby and I can tell you that it was a good deal worse than that. " * 6
+REPLY = f"<article><p>A reader</p><p>{CHATTER}</p></article>"
+THREAD = f"<div id='comments'>{REPLY * 5}</div>"
 SCRAPS = "< > </ <![ <!-- <? &# ; <p> </p> <a> <div> </div> <nav> x".split()
 
 LAYOUTS = {
@@ -46,6 +48,19 @@ LAYOUTS = {
     "furniture_inside": "<article><header>"
     + STORY.replace("</h1>", f"</h1></header><div class='ad-slot'>{CHATTER}</div>{LINKS}")
     + f"<form><p>{CHATTER}</p></form><p hidden>unseen<p style='display: none'>unseen</article>",
+    "nested_replies": f"<article>{STORY}<section>{REPLY * 3}</section></article>",
+    "replies_beside": f"<main><article>{STORY}</article>{REPLY * 3}</main>",
+    "long_thread_in_main": f"<main><div>{STORY}</div>{THREAD}</main>",
+    "joined_names": f"<div><div id='cookiebar'>{CHATTER}</div>{STORY}"
+    f"<ol class='commentlist'><li>{CHATTER}</ol><div class='werbung'>{CHATTER}</div></div>",
+    "commentary": f"<div>{LINKS}</div><div class='commentary'>{STORY}</div>{THREAD}",
+    "topic_classes": f"<div class='post category-social tag-cookies'>{STORY}</div>{THREAD}",
+    "misleading_wrapper": f"<div class='content-sidebar-wrap'><article>{STORY}</article></div>"
+    + THREAD,
+    "title_in_a_header": "<div class='site-header'>Gazette</div><div><div class='entry-header'>"
+    + STORY.replace("</h1>", "</h1></div>"),
+    "header_of_main": "<main><header>" + STORY.replace("</h1>", "</h1></header>"),
+    "inline_advert": STORY.replace("rain.", "rain.<span class='ad'> Buy an umbrella</span>"),
     "never_closed": "<title>Gazette</title><script>let end = '</p>';</script><style>p {}</style>"
     + STORY.replace("</p>", "<!-- <p>unseen</p> -->"),
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 FEED_CHARS = 1 << 20
@@ -25,14 +26,22 @@ UNSEEN = frozenset(
 )
 CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 # Words by which a class, id or role announces something other than the article.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sidebar"
-    " social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert anzeige publicidad publicite werbung".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb comentario comment complementary consent contentinfo cookie dialog"
+    " footer gdpr header kommentar masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo related replies share sidebar social sponsor sponsored subscribe"
+    " widget".split()
 )
+# Words by which it announces the article, whose own header holds the title.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_OF_LAYOUT = re.compile(r"\S*\b(?:has|no|with)-\S*")
+# These also count inside a longer word, as in "commentlist" or "mainmenu".
+_STEM = re.compile(
+    r"advert|breadcrumb|comentario|comment(?!ar)|cookie|footer|kommentar|menu|navbar|sidebar"
+)
+# Classes that tell the state of the layout or the topic of the text, not what the element is.
+_STATE_OR_TOPIC = re.compile(r"(?<!\S)(?:\S*\b(?:has|no|with)|category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -92,11 +101,15 @@ class _LineReader(HTMLParser):
             return
         attributes = dict(attrs)
         element = Element(tag, self.current, len(self.lines), classes=attributes.get("class"))
+        words = _words_of(attributes)
         element.is_unseen = self.current.is_unseen or tag in UNSEEN or _is_hidden(attributes)
         if tag in BLOCKS:
-            signs = _furniture_words(attributes) | ({tag} & FURNITURE)
-            # The header of an article holds its title.
-            element.is_furniture = bool(signs - {"header"} if self.open_tags["article"] else signs)
+            signs = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
+            if self.open_tags["article"] or self.open_tags["main"] or words & ARTICLE_WORDS:
+                signs -= {"header"}
+            element.is_furniture = bool(signs)
+        elif words & ADVERT_WORDS:
+            element.is_unseen = True
         self.current = element
         self.open_tags[tag] += 1
 
@@ -149,9 +162,11 @@ def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _furniture_words(attributes: dict) -> frozenset[str]:
-    if not attributes:
-        return frozenset()
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = _WORD.findall(_STATE_OF_LAYOUT.sub("", names))
-    return FURNITURE_WORDS.intersection(map(str.lower, words))
+def _words_of(attributes: dict) -> frozenset[str]:
+    return _words_in(" ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
+
+
+@lru_cache(1_024)
+def _words_in(names: str) -> frozenset[str]:
+    names = _STATE_OR_TOPIC.sub("", names)
+    return frozenset([*map(str.lower, _WORD.findall(names)), *_STEM.findall(names.lower())])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ MIN_REGION_SHARE = 0.25
 # The title, with a byline and a lead, may stand so many lines above the article's first region.
 TITLE_REACH = 4
 MAX_LINK_SHARE = 0.8
+LANDMARKS = ("h1", "main", "article")
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -84,25 +85,35 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _eligible(lines: list[Line], blocks: list[Element], plain_chars: np.ndarray) -> np.ndarray:
-    """The lines outside furniture; and inside the article, if the page marks one."""
-    chars_before = np.append(0, np.cumsum(plain_chars))
-    landmarks = [block for block in blocks if block.tag in ("h1", "main")]
-    landmarks_before = np.append(0, np.cumsum(_covered(len(lines), _ranges(landmarks))))
+    """The lines outside furniture; and inside the article, if the page marks one.
+
+    Beside or inside an article with a title and a text, those without a title are reader comments
+    or teasers.
+    """
+    titles, mains, articles = ([b for b in blocks if b.tag == tag] for tag in LANDMARKS)
+    is_title = _covered(len(lines), _ranges(titles))
+    chars_in, titles_in = _summing(plain_chars), _summing(is_title)
+    around_main = _ancestors(mains)
+    headed = [article for article in articles if titles_in(article)]
+    in_headed = _covered(len(lines), _ranges(headed))
+    sure_titles_in = _summing(is_title & in_headed & (len(titles) == 1))
+    half_of_text = plain_chars.sum() / 2
 
     def wraps_the_page(block: Element) -> bool:
         if block.tag not in ("article", "div", "form", "section"):
             return block.tag in ("html", "body", "main")
-        has_most_text = chars_before[block.end] - chars_before[block.start] > chars_before[-1] / 2
-        has_landmark = landmarks_before[block.end] > landmarks_before[block.start]
-        return has_most_text and has_landmark
+        has_landmark = titles_in(block) or block in around_main
+        return bool(sure_titles_in(block) or (has_landmark and chars_in(block) > half_of_text))
 
     furniture = (block for block in blocks if block.is_furniture and not wraps_the_page(block))
     eligible = ~_covered(len(lines), _ranges(furniture))
-    for tag in ("main", "article"):
-        marked = eligible & _covered(len(lines), _ranges(b for b in blocks if b.tag == tag))
+    for landmarks in (mains, articles):
+        marked = eligible & _covered(len(lines), _ranges(landmarks))
         if plain_chars[marked].any():
             eligible = marked
-    return eligible
+    unheaded = (article for article in articles if not titles_in(article))
+    own = eligible & in_headed & ~_covered(len(lines), _ranges(unheaded))
+    return own if plain_chars[own & ~is_title].any() else eligible
 
 
 def _regions(lines: list[Line], dense: np.ndarray, titles: list[int]) -> list[tuple[int, int]]:
@@ -149,6 +160,20 @@ def _container(element: Element, found: dict[Element, Element]) -> Element:
     return owner
 
 
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while (element := element.parent) and element not in found:
+            found.add(element)
+    return found
+
+
+def _summing(per_line: np.ndarray) -> Callable[[Element], int]:
+    """A function that adds up the values of an element's lines in constant time."""
+    before = np.append(0, np.cumsum(per_line))
+    return lambda element: before[element.end] - before[element.start]
+
+
 def _ranges(elements: Iterable[Element]) -> list[tuple[int, int]]:
     return [(element.start, element.end) for element in elements]
 
