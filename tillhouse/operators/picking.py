@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranges import bunch_of
 from tillhouse.storage.scratch import materialize
 
 HISTOGRAM_BUCKETS = 4_096
@@ -50,22 +51,28 @@ def value_at_rank(
     """The id reached by skipping ``rank_for(total weight)`` units of weight in ascending order.
 
     Sorting to a deep offset would send that many rows of every partition to one task. Instead a
-    few histograms of fixed size narrow the range of ids until it holds just one.
+    few histograms of fixed size narrow the range of ids until it holds just one. The first is on a
+    logarithmic scale, so that no pass is spent on finding that range.
     """
     value = F.col(column)
-    summary = (F.sum(weight), F.min(value), F.max(value))
     weighted = materialize(rows.select(column, weight).where(value.isNotNull()))
-    total, low, high = weighted.agg(*summary).first()
-    rank = rank_for(total or 0)
-    if not 0 <= rank < (total or 0):
+
+    def histogram(part: DataFrame, bucket: Column) -> list[tuple[int, int, int]]:
+        buckets = part.groupBy(bucket).agg(F.min(value), F.max(value), F.sum(weight))
+        return sorted(row[1:] for row in buckets.collect())
+
+    buckets = histogram(weighted, bunch_of(value))
+    total = sum(size for _, _, size in buckets)
+    rank = rank_for(total)
+    if not 0 <= rank < total:
         return None
-    while low < high:
+    while True:
+        for low, high, size in buckets:
+            if rank < size:
+                break
+            rank -= size
+        if low == high:
+            return low
         width = (high - low) // HISTOGRAM_BUCKETS + 1
         bucket = F.call_function("div", value - low, F.lit(width))
-        histogram = weighted.where(value.between(low, high)).groupBy(bucket).agg(*summary)
-        for _, bucket_weight, bucket_low, bucket_high in sorted(histogram.collect()):
-            if rank < bucket_weight:
-                low, high = bucket_low, bucket_high
-                break
-            rank -= bucket_weight
-    return low
+        buckets = histogram(weighted.where(value.between(low, high)), bucket)

@@ -41,11 +41,15 @@ def on_days(days: DataFrame, time: str) -> Column:
     )
 
 
+def bunch_of(key: Column) -> Column:
+    """A number that never falls as the key rises, and has few values whatever the keys are."""
+    return F.floor(F.signum(key) * F.log2(F.abs(key.cast("double")) + 1) * BUNCHES_PER_DOUBLING)
+
+
 def _ranges(keys: DataFrame, key: Column) -> list[tuple[int, int]]:
     """At most ``MAX_RANGES`` ranges that cover the keys and leave out the widest gaps."""
-    bunch = F.floor(F.signum(key) * F.log2(F.abs(key.cast("double")) + 1) * BUNCHES_PER_DOUBLING)
-    found = keys.where(key.isNotNull()).groupBy(bunch).agg(F.min(key), F.max(key)).collect()
-    bunches = sorted((low, high) for _, low, high in found)
+    found = keys.where(key.isNotNull()).groupBy(bunch_of(key)).agg(F.min(key), F.max(key))
+    bunches = sorted((low, high) for _, low, high in found.collect())
     if not bunches:
         return []
     gaps = range(1, len(bunches))
