@@ -61,12 +61,15 @@ EXPECTED = {
     silver.fact_order_items: silver_sql.FACT_ORDER_ITEMS,
     silver.fact_payments: silver_sql.FACT_PAYMENTS,
     silver.fact_cart_items: silver_sql.FACT_CART_ITEMS,
+    silver.order_history: silver_sql.ORDER_HISTORY,
+    silver.order_status_transitions: silver_sql.ORDER_STATUS_TRANSITIONS,
     gold.dim_date: gold_sql.DIM_DATE,
     gold.daily_sales_summary: gold_sql.DAILY_SALES_SUMMARY,
     gold.product_performance: gold_sql.PRODUCT_PERFORMANCE,
     gold.customer_summary: gold_sql.CUSTOMER_SUMMARY,
     gold.cart_funnel: gold_sql.CART_FUNNEL,
     gold.payment_summary: gold_sql.PAYMENT_SUMMARY,
+    reports.cohort_retention: reports_sql.COHORT_RETENTION,
     reports.revenue_by_channel: reports_sql.REVENUE_BY_CHANNEL,
     reports.monthly_revenue_trend: reports_sql.MONTHLY_REVENUE_TREND,
     reports.top_products_by_revenue: reports_sql.TOP_PRODUCTS_BY_REVENUE,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.reports import checkout, dashboard, orders, products, sales
+from tillhouse.reports import checkout, customers, dashboard, orders, products, sales
 from tillhouse.silver.star import StoredStar
 
 STAR_REPORTS = {
@@ -19,6 +19,7 @@ STAR_REPORTS = {
         sales.active_customers_by_month,
         sales.top_customers_by_revenue,
         sales.sales_by_geography,
+        customers.cohort_retention,
         orders.order_lookup,
         orders.tax_rate_at_order_date,
         products.top_products_by_revenue,

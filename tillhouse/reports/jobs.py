@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.gold.calendar import extend_calendar
 from tillhouse.gold.jobs import warehouse_with
 from tillhouse.gold.layer import store_kpis
-from tillhouse.reports import checkout, dashboard, orders, products, sales
+from tillhouse.reports import checkout, customers, dashboard, orders, products, sales
 from tillhouse.silver.star import DerivedStar
 from tillhouse.storage.warehouse import FIRST_RUN, Warehouse
 
@@ -143,3 +143,8 @@ def customer_value_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts, non-buyers, revenue and the latest order per home city."""
     warehouse = warehouse_with(spark, folder, "customer_summary")
     return dashboard.customer_value_by_city(warehouse, DerivedStar.of_extracts(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers and revenue by the month of the first purchase and the months since."""
+    return customers.cohort_retention(DerivedStar.of_extracts(spark, folder))

@@ -157,3 +157,14 @@ CUSTOMER_VALUE_BY_CITY = f"""
     FROM ({DIM_CUSTOMER}) LEFT JOIN {SOLD} USING (customer_id)
     LEFT JOIN {code_list("cities")} ON code_id = default_city_id
     GROUP BY 1, 2"""
+
+COHORT_RETENTION = f"""
+    WITH bought AS (SELECT customer_id, {MONTH}, line_total FROM {SOLD}),
+    firsts AS (SELECT customer_id, min(month) AS cohort FROM bought GROUP BY ALL),
+    sizes AS (SELECT cohort, count(customer_id) AS size FROM firsts GROUP BY ALL),
+    cells AS (
+        SELECT cohort, date_diff('month', cohort, month)::INT AS months_later,
+               count(DISTINCT customer_id) AS buyers, {money("line_total")} AS net_revenue
+        FROM bought JOIN firsts USING (customer_id) GROUP BY ALL)
+    SELECT cells.*, ((20000 * buyers + size) // (2 * size) * 0.01)::DECIMAL(5, 2) AS retained_pct
+    FROM cells JOIN sizes USING (cohort) ORDER BY cohort, months_later"""

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.silver import history
 from tillhouse.silver.star import REPORTING_DAY, DerivedStar, StoredStar, store_star
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import FIRST_RUN, Warehouse
@@ -46,6 +47,17 @@ def fact_cart_items(spark: SparkSession, folder: str) -> DataFrame:
     return _rebuilt(spark, folder, "fact_cart_items")
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that an order's header has had, with the pulls between which it held."""
+    warehouse = Warehouse.temporary(spark)
+    return history.store_order_history(warehouse, Extracts(spark, folder), FIRST_RUN)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that each pull moved from one status to another. Nothing is stored."""
+    return history.status_transitions(Extracts(spark, folder))
+
+
 def star_with(
     spark: SparkSession, folder: str, *names: str, as_of: date = REPORTING_DAY
 ) -> StoredStar:

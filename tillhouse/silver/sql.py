@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillhouse.sources.sql import code_list, current
+from tillhouse.sources.sql import code_list, current, money
 
 
 def order_lines(pulls: str = "true") -> str:
@@ -63,3 +63,25 @@ STAR_TABLES = {
     "fact_cart_items": FACT_CART_ITEMS,
 }
 CART_LINE_VALUE = "qty * unit_price::DECIMAL(20, 2) - discount_amount"
+
+ORDER_VERSIONS = """(SELECT DISTINCT order_id, extract_no, order_status, channel, customer_id,
+    order_datetime, grand_total FROM shop_orders)"""
+VERSION_STEPS = f"""{ORDER_VERSIONS} n ASOF LEFT JOIN {ORDER_VERSIONS} o
+    ON n.order_id = o.order_id AND n.extract_no > o.extract_no"""
+
+ORDER_HISTORY = f"""
+    WITH opened AS (
+        SELECT n.* FROM {VERSION_STEPS}
+        WHERE o.order_id IS NULL OR n.order_status <> o.order_status OR n.channel <> o.channel
+           OR n.customer_id IS DISTINCT FROM o.customer_id
+           OR n.order_datetime <> o.order_datetime OR n.grand_total <> o.grand_total)
+    SELECT order_id, (count(*) FILTER (b.extract_no <= a.extract_no))::INT AS version,
+           a.order_status, a.channel, a.customer_id, a.order_datetime, a.grand_total,
+           a.extract_no AS valid_from,
+           min(b.extract_no) FILTER (b.extract_no > a.extract_no) AS valid_to
+    FROM opened a JOIN opened b USING (order_id) GROUP BY ALL"""
+
+ORDER_STATUS_TRANSITIONS = f"""
+    SELECT n.extract_no, o.order_status AS from_status, n.order_status AS to_status,
+           count(*) AS orders, {money("n.grand_total")} AS order_value
+    FROM {VERSION_STEPS} WHERE n.order_status IS DISTINCT FROM o.order_status GROUP BY ALL"""
