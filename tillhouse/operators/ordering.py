@@ -41,11 +41,13 @@ def long_array(values: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
 
 
-def interval_of(value: Column, bounds: Sequence[int], first: int = 0) -> Column:
-    """How many of the ascending ``bounds`` the value has reached, as an unrolled binary search."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    above = interval_of(value, bounds[middle + 1 :], first + middle + 1)
-    below = interval_of(value, bounds[:middle], first)
-    return F.when(value >= bounds[middle], above).otherwise(below)
+def interval_of(value: Column, bounds: Sequence[int]) -> Column:
+    """How many of the ascending ``bounds`` the value has reached, by a binary search."""
+    ascending = long_array(bounds)
+    steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length() or 1))])
+
+    def advance(reached: Column, step: Column) -> Column:
+        further = reached + step
+        return F.when(value >= F.get(ascending, further - 1), further).otherwise(reached)
+
+    return F.aggregate(steps, F.lit(0), advance)
