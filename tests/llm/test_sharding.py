@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
@@ -41,6 +42,7 @@ def loads(placed) -> list[int]:
 @pytest.mark.parametrize(("seed", "shards"), [(1, 1), (2, 7), (3, 40)])
 def test_the_largest_shard_is_as_small_as_possible(spark, monkeypatch, seed, shards):
     monkeypatch.setattr(sharding, "BOUNDARIES_PER_GAP", 4)
+    monkeypatch.setattr(sharding, "BOUNDARIES_PER_LOOK", 4)
     random = Random(seed)
     docs = [(number, "x" * int(random.paretovariate(1.5) * 100)) for number in range(250)]
     placed = sorted(assign_shards(table(spark, docs), shards).collect())
@@ -54,6 +56,19 @@ def test_the_largest_shard_is_as_small_as_possible(spark, monkeypatch, seed, sha
     assert max(loads(placed)) == smallest_maximum(list(groups.values()), shards)
 
 
+def test_a_thousand_shards_could_not_be_one_byte_smaller(spark):
+    text = F.expr("concat(id, repeat('x', pmod(hash(id), 300))) AS text")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text)
+    placed = sorted(assign_shards(docs, 1_000).collect())
+    sizes, homes = loads(placed), [row.shard for row in placed]
+    assert len(sizes) == 1_000 and homes == sorted(homes)
+
+    before, reached = list(accumulate((row.size for row in placed), initial=0)), 0
+    for _ in sizes:
+        reached = before[bisect_right(before, reached + max(sizes) - 1) - 1]
+    assert reached < before[-1]
+
+
 def test_a_huge_group_gets_its_own_shard_and_the_rest_stay_balanced(large_scale_spark):
     text = F.when(F.col("id") % 3 == 0, "a copy").otherwise(F.col("id").cast("string"))
     docs = large_scale_spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))

@@ -8,9 +8,9 @@ search finds the smallest such capacity. All row work is done by built-in Spark
 from __future__ import annotations
 
 from bisect import bisect_right
-from functools import reduce
+from collections.abc import Sequence
+from itertools import batched
 from math import ceil
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +21,11 @@ from tillhouse.operators.ordering import interval_of, long_array, with_totals_be
 from tillhouse.storage.scratch import materialize
 
 ROW_OVERHEAD = 16
-# One look at the table fetches at most the product of these in boundaries.
-GAPS_PER_LOOK = 64
-BOUNDARIES_PER_GAP = 256
+# One look at the table fills in all open gaps, with the larger of these two amounts.
+BOUNDARIES_PER_LOOK = 8_192
+BOUNDARIES_PER_GAP = 16
+# The scan skips what lies outside so many ranges of groups.
+SCAN_RANGES = 64
 
 
 def assign_shards(docs: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD) -> DataFrame:
@@ -68,8 +70,21 @@ def _cut(docs: DataFrame, shards: int, row_overhead: int) -> tuple[DataFrame, li
     ordered, totals = _in_group_order(docs, row_overhead)
     heads = ordered.where("is_head")
     cuts = _minimax_cuts(_Boundaries(heads, totals["offset"], totals["group"]), shards)
-    positions = heads.where(F.col("group").isin(cuts)).select("position").collect()
-    return ordered, sorted(row.position for row in positions)
+    firsts = _heads_in(heads, [range(cut, cut + 1) for cut in cuts])
+    return ordered, sorted(row.position for row in firsts.select("position").collect())
+
+
+def _heads_in(heads: DataFrame, ranges: Sequence[range]) -> DataFrame:
+    """The first documents of the groups in those ascending ranges, none of which is empty."""
+    if not ranges:
+        return heads.where("false")
+    runs = batched(ranges, ceil(len(ranges) / SCAN_RANGES))
+    nearby = " OR ".join(f"`group` >= {run[0][0]} AND `group` <= {run[-1][-1]}" for run in runs)
+    columns = zip(*((groups[0], groups[-1], groups.step) for groups in ranges))
+    each_group = F.explode(F.sequence(*(long_array(values)[F.col("id")] for values in columns)))
+    wanted = heads.sparkSession.range(0, len(ranges), 1, 1).select(each_group.alias("group"))
+    # Safe to broadcast: there is at most one range per shard, and one look's worth of groups.
+    return heads.where(nearby).join(F.broadcast(wanted), "group", "left_semi")
 
 
 def _shard_and_slot(starts: list[int]) -> tuple[Column, Column]:
@@ -119,38 +134,43 @@ class _Boundary(NamedTuple):
 class _Boundaries:
     """The few boundaries that the search has needed so far; all others stay in the table.
 
-    Like a skip list, it starts with both ends and fills in a gap only once a cut falls into it.
-    What it holds grows with the shards and the logarithm of the data.
+    Like a skip list, it starts with both ends and fills in a gap only once a cut is likely to fall
+    into it. What it holds depends on the shards and on the logarithm of the data.
     """
 
     def __init__(self, heads: DataFrame, total_bytes: int, groups: int):
         self.heads = heads
         self.end = _Boundary(total_bytes, groups)
         self.known = [_Boundary(0, 0), self.end]
+        # The groups that a shard's capacity has been seen to end in, with their bytes.
+        self.straddling: dict[int, int] = {}
 
     def is_feasible(self, capacity: int, shards: int) -> bool:
         while True:
-            if self._fill(capacity, shards, hopeful=False)[0][-1] == self.end.offset:
+            if self._fill(capacity, shards, slack=None)[0][-1] == self.end.offset:
                 return True
-            ends, gaps = self._fill(capacity, shards, hopeful=True)
-            if ends[-1] < self.end.offset:
+            if self._fill(capacity, shards, slack=0)[0][-1] < self.end.offset:
                 return False
-            self._look_into(gaps)
+            self._look_into(self._fill(capacity, shards, self._usual_slack())[1])
 
     def greedy_cuts(self, capacity: int, shards: int) -> list[int]:
         """The number of groups before the end of each shard."""
         while True:
-            ends, gaps = self._fill(capacity, shards, hopeful=True)
+            ends, gaps = self._fill(capacity, shards, self._usual_slack())
             if not gaps:
                 groups_before = dict(self.known)
                 return [groups_before[offset] for offset in ends]
             self._look_into(gaps)
 
-    def _fill(self, capacity: int, shards: int, hopeful: bool) -> tuple[list[int], list[tuple]]:
+    def _usual_slack(self) -> int:
+        """The room that a full shard leaves unused. It steers where to look, never a result."""
+        return sum(self.straddling.values()) // max(2 * len(self.straddling), 1)
+
+    def _fill(self, capacity: int, shards: int, slack: int | None) -> tuple[list[int], list[tuple]]:
         """The offset at which each greedy shard ends, and the gaps that made it uncertain.
 
-        A hopeful filling assumes a boundary wherever one might be, so it gets at least as far as
-        the true one. The other uses known boundaries only, and gets at most as far.
+        In a gap, a boundary is assumed ``slack`` bytes short of the capacity. With 0 the filling
+        gets at least as far as the true one. None uses known boundaries only: at most as far.
         """
         offset, ends, gaps = 0, [], []
         for _ in range(shards):
@@ -160,25 +180,27 @@ class _Boundaries:
             else:
                 after = bisect_right(self.known, (reach, self.end.group))
                 low, high = self.known[after - 1], self.known[after]
-                is_one_group = high.group - low.group == 1
-                if not is_one_group:
+                if high.group - low.group > 1:
                     gaps.append((low.group, high.group))
-                if low.offset > offset:
-                    offset = reach if hopeful and not is_one_group else low.offset
-                elif hopeful or is_one_group:
+                    if slack is None:
+                        offset = low.offset
+                    elif low.offset > offset:
+                        offset = max(low.offset, reach - slack)
+                    else:
+                        offset = high.offset
+                elif low.offset > offset:
+                    self.straddling[low.group] = high.offset - low.offset
+                    offset = low.offset
+                else:
                     offset = high.offset
             ends.append(offset)
         return ends, gaps
 
     def _look_into(self, gaps: list[tuple]) -> None:
-        wanted = (
-            F.expr(
-                f"`group` > {low} AND `group` < {high}"
-                f" AND (`group` - {low}) % {ceil((high - low) / BOUNDARIES_PER_GAP)} = 0"
-            )
-            for low, high in sorted(set(gaps))[:GAPS_PER_LOOK]
-        )
-        found = self.heads.where(reduce(or_, wanted)).select("offset", "group").collect()
+        gaps = sorted(set(gaps))
+        pieces = max(BOUNDARIES_PER_GAP, BOUNDARIES_PER_LOOK // len(gaps))
+        inside = [range(low, high, ceil((high - low) / pieces))[1:] for low, high in gaps]
+        found = _heads_in(self.heads, inside).select("offset", "group").collect()
         self.known = sorted([*self.known, *map(_Boundary._make, found)])
 
 
