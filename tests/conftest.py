@@ -73,6 +73,19 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def written_counts(spark, monkeypatch):
+    """The number of rows of every DataFrame that the test writes as Parquet."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting_write(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(spark.read.schema(writer._df.schema).parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    return counts
+
+
 @pytest.fixture
 def shop():
     return Shop()

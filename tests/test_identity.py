@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import product
 from random import Random
 from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import groups_of, rows, values
+from tests.helpers import groups_of, plan, rows, values
 from tests.shop import Shop
 from tillhouse.identity import entities, jobs, learning, likeness, pairs, review, upkeep, verdicts
 from tillhouse.identity.evidence import MatchModel, compared_pairs, pair_evidence
-from tillhouse.identity.master import DOUBTFUL_ENTITIES, publish_master_records
+from tillhouse.identity.master import DOUBTFUL_ENTITIES, confidences, publish_master_records
 from tillhouse.identity.products import canonical_products
 from tillhouse.identity.profiles import profiles_of, stored_profiles_of
 from tillhouse.identity.variants import name_variant_matches
@@ -273,3 +274,27 @@ def test_a_pull_merges_and_splits_entities_and_may_be_repeated(warehouse, shop,
         ]
     stored = warehouse.table(IDENTITY, upkeep.LIVE_CROSSWALK).read()
     assert values(stored.where("_batch_id = 'old'"), "customer_id") == [15]
+
+
+def test_confidence_lays_out_only_the_scores_that_occur(shop, deliver, written_counts):
+    for number in range(20):
+        name = ("Mira/Voss", "Mina/Voss")[number % 2]
+        shop.account(number, name, "1 Elm Rd", f"{number:06d}", phone=f"555{number // 2:07d}")
+    profiles = stored_profiles_of(deliver(shop))
+    couples = ("customer_id", "customer_id DIV 2 * 2 AS entity_id", "2L AS entity_size")
+    found = rows(confidences(profiles, profiles.selectExpr(*couples)))
+    assert found == [(entity_id, 91) for entity_id in range(0, 20, 2)]
+    assert max(written_counts) == 20
+
+
+def test_confidence_of_an_entity_with_very_many_spellings(shop, deliver):
+    for number, ending in enumerate(product(ascii_lowercase[:15], repeat=2)):
+        shop.account(number, f"Mirab{''.join(ending)}/Voss", "1 Elm Rd", phone=PHONE)
+    profiles = stored_profiles_of(deliver(shop))
+    crosswalk = profiles.selectExpr("customer_id", "0L AS entity_id", "225L AS entity_size")
+    assert rows(confidences(profiles, crosswalk)) == [(0, 95)]
+
+
+def test_rows_repeated_per_block_are_never_broadcast(shop, deliver):
+    profiles = stored_profiles_of(deliver(shop.account(1, "Mira/Voss", "1 Elm Rd", phone=PHONE)))
+    assert "Broadcast" not in plan(pairs.candidate_pairs(profiles))

@@ -21,7 +21,8 @@ from tillhouse.identity.pairs import (
 )
 from tillhouse.identity.profiles import joint_value
 from tillhouse.operators.compare import union_all
-from tillhouse.operators.linking import links_in_blocks, shared_values
+from tillhouse.operators.joins import block_join
+from tillhouse.operators.linking import LARGE_BLOCK_ROWS, links_in_blocks, shared_values
 from tillhouse.operators.segments import SEGMENT, with_segments
 from tillhouse.storage.scratch import materialize
 
@@ -36,16 +37,26 @@ def spelling() -> Column:
     return joint_value("phone_norm", "first_norm", last_name, "address_norm")
 
 
-def spellings_of(profiles: DataFrame) -> DataFrame:
-    """The spellings that share their phone with another, each with its smallest account ``id``."""
+def spellings_of(profiles: DataFrame, within: Sequence[str] = ("phone_norm",)) -> DataFrame:
+    """The spellings that share their phone with another, each with its smallest account ``id``.
+
+    ``is_crowded`` marks those that share it with too many to compare all with all.
+    """
     distinct = (
         profiles.where(spelling().isNotNull())
-        .groupBy("phone_norm", *TEXT_FIELDS)
+        .groupBy(*within, *TEXT_FIELDS)
         .agg(F.min("customer_id").alias("id"))
     )
     outlines = (column for field in TEXT_WEIGHTS for column in _outline(field))
-    rivals = shared_values(distinct, ["phone_norm"], "id")
-    return materialize(rivals.select(*distinct.columns, *outlines))
+    is_crowded = (F.col("group_size") > LARGE_BLOCK_ROWS).alias("is_crowded")
+    rivals = shared_values(distinct, within, "id")
+    return materialize(rivals.select(*distinct.columns, is_crowded, *outlines))
+
+
+def scored_matches(spellings: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Ids ``a`` and ``b`` and the ``score`` of every match, for spellings that are not crowded."""
+    pairs = block_join(spellings, spellings, within, "id").where(F.expr("a.id < b.id") & reaches())
+    return pairs.select("a.id", "b.id", _points()).toDF("a", "b", "score")
 
 
 def links_by_likeness(
@@ -76,7 +87,11 @@ def reaches(score: Column | int = MATCH_SCORE) -> Column:
     # Keep this condition short. Past 8 KB of generated code the JVM stops compiling the join's
     # inner loop, which makes it ten times slower.
     can_match = sum(map(_least_points_lost, TEXT_WEIGHTS)) < FULL_SCORE - MATCH_SCORE + 0.001
-    return can_match & (sum(map(text_points, TEXT_WEIGHTS), PHONE_WEIGHT) >= score)
+    return can_match & (_points() >= score)
+
+
+def _points() -> Column:
+    return sum(map(text_points, TEXT_WEIGHTS), PHONE_WEIGHT)
 
 
 def _outline(field: str) -> tuple[Column, Column]:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.identity.entities import equal_value_rules, publish_crosswalk
-from tillhouse.identity.likeness import links_by_likeness, spellings_of
+from tillhouse.identity.likeness import links_by_likeness, scored_matches, spellings_of
 from tillhouse.identity.pairs import FULL_SCORE, MATCH_SCORE
 from tillhouse.identity.profiles import exact_matches, identifiers
 from tillhouse.operators.components import component_labels
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import IDENTITY, Warehouse
 
@@ -78,33 +79,54 @@ def trusted_attributes(
 def confidences(profiles: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """For each entity of several accounts, the highest score whose links still connect all of it.
 
-    The graph is laid out once per score, with the links that reach that score, and all these
-    layers are clustered together. Like resolving, this never lists all pairs.
+    An entity is laid out once per score that occurs among its links, with the links that reach
+    that score, and all these layers are clustered together. Most entities have a single layer.
     """
     members = materialize(profiles.join(crosswalk.where("entity_size > 1"), "customer_id"))
+    owners = members.selectExpr("customer_id AS a", "entity_id")
+    best = _scored_links(members).groupBy("a", "b").agg(F.max("score").alias("score"))
+    links = materialize(lookup(materialize(best), owners, ["a"], spread_by="b"))
+    scores = links.groupBy("entity_id").agg(F.collect_set("score").alias("layers"))
+    layered = (
+        lookup(links, scores, ["entity_id"], spread_by="a")
+        .withColumn("layer", F.explode("layers"))
+        .where("layer <= score")
+        .select(_node("a"), _node("b"))
+    )
+    parts = component_labels(layered).groupBy("label").agg(
+        F.min("node.customer_id").alias("entity_id"), F.count("*").alias("entity_size")
+    )
+    entities = members.where("customer_id = entity_id")
+    whole = parts.join(entities, ["entity_id", "entity_size"], "left_semi")
+    return whole.groupBy("entity_id").agg(F.max("label.layer").alias("confidence"))
 
-    def layers_up_to(score: Column) -> Column:
-        return F.explode(F.sequence(F.lit(MATCH_SCORE), score))
 
-    def node(account: str) -> Column:
-        return F.struct("layer", F.col(account).alias("customer_id"))
+def _scored_links(members: DataFrame) -> DataFrame:
+    """Ids ``a`` and ``b`` with a ``score``, which connect at every score as all links would.
 
+    Like resolving, this never lists all pairs of a large group.
+    """
     # Equal texts earn the full score only with a shared phone and a last name.
     is_copy = (F.col("rule") == "phone") & F.col("last_norm").isNotNull()
     score = F.when(F.col("rule").isin(*identifiers()) | is_copy, FULL_SCORE).otherwise(MATCH_SCORE)
     equal = (
         exact_matches(members, equal_value_rules())
+        .where("customer_id != anchor_id")
         .join(members, "customer_id")
-        .withColumn("layer", layers_up_to(score))
-        .select(node("customer_id"), node("anchor_id"))
+        .select("customer_id", "anchor_id", score)
     )
-    layered = spellings_of(members).withColumn("layer", layers_up_to(F.lit(FULL_SCORE - 1)))
-    layered = layered.withColumn("id", node("id"))
-    alike = links_by_likeness(layered, ["phone_norm", "layer"], F.col("a.id.layer"))
+    within = ["entity_id", "phone_norm"]
+    spellings = spellings_of(members, within)
+    links = scored_matches(spellings.where("NOT is_crowded"), within).union(equal)
 
-    parts = component_labels(equal.union(alike)).groupBy("label").agg(
-        F.min("node.customer_id").alias("entity_id"), F.count("*").alias("entity_size")
-    )
-    entities = members.where("customer_id = entity_id")
-    whole = parts.join(entities, ["entity_id", "entity_size"], "left_semi")
-    return whole.groupBy("entity_id").agg(F.max("label.layer").alias("confidence"))
+    crowded = spellings.where("is_crowded")
+    if not crowded.isEmpty():
+        layers = F.explode(F.sequence(F.lit(MATCH_SCORE), F.lit(FULL_SCORE - 1)))
+        layered = crowded.withColumn("layer", layers).withColumn("id", _node("id"))
+        alike = links_by_likeness(layered, [*within, "layer"], F.col("a.id.layer"))
+        links = links.union(alike.select("a.customer_id", "b.customer_id", "a.layer"))
+    return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "score")
+
+
+def _node(account: str) -> Column:
+    return F.struct("layer", F.col(account).alias("customer_id"))

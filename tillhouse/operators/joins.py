@@ -83,8 +83,9 @@ def block_join(
         b = _in_own_slice(b, block, slices_b, "_slice_b", f"b.{row_id}")
         b = _in_every_slice(b, block, slices_a, "_slice_a")
         cell += ["_slice_a", "_slice_b"]
-    pairs = a.repartition(partitions, *cell).join(b.repartition(partitions, *cell), cell)
-    return pairs.select(*block, "a", "b")
+    a, b = a.repartition(partitions, *cell), b.repartition(partitions, *cell)
+    # Never broadcast: a side whose rows are repeated per block is far larger than Spark estimates.
+    return a.join(b.hint("merge"), cell).select(*block, "a", "b")
 
 
 def packed(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:

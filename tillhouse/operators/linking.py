@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import block_join, lookup, matching, packed
-from tillhouse.storage.scratch import materialize, reusable
+from tillhouse.storage.scratch import materialize
 
 LARGE_BLOCK_ROWS = 200
 PIVOTS_PER_BLOCK = 24
@@ -40,10 +40,12 @@ def links_in_blocks(
     (Sutton, Ben-Nun and Barak, 2018). Every other pair still is, so the groups are exact. Small
     blocks take the same route, without pivots.
     """
-    rows = reusable(right)
+    # Callers repeat each row per block, which Spark's size estimates overlook. So the rows are
+    # stored, and never broadcast.
+    rows = materialize(right)
     groups = _groups_around_pivots(rows, block, is_link)
     placed = _placed(rows, block, groups)
-    left = placed if left is right else placed.join(left, [*block, "id"], "left_semi")
+    left = placed if left is right else placed.join(left.hint("merge"), [*block, "id"], "left_semi")
     # A settled row on the right meets only unsettled rows; an unsettled one meets both kinds.
     partners = F.array_distinct(F.array(F.lit(False), ~F.col("settled")))
     right = placed.withColumn("settled", F.explode(partners))
