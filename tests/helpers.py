@@ -35,6 +35,12 @@ def scans(plans: list[str], path_part: str) -> list[str]:
     return [step for step in steps if "Location:" in step and path_part in step]
 
 
+def shuffles(plans: list[str], column: str) -> list[str]:
+    """The steps of those plans that shuffle this column."""
+    steps = (step for steps in plans for step in steps.split("\n\n"))
+    return [step for step in steps if ") Exchange\n" in step and f"{column}#" in step]
+
+
 def spark_result(frame: DataFrame) -> tuple[list, Counter]:
     """The column names and types, and how often each row occurs."""
     return frame.dtypes, Counter(map(tuple, frame.collect()))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import plan, rows, values
+from tests.helpers import plan, rows, shuffles, values
 from tillhouse.schema import TEXT, SchemaMismatch, fields
 from tillhouse.storage import merge
 from tillhouse.storage.csv import CsvExport
@@ -187,3 +187,29 @@ def test_even_a_small_table_gets_files_with_separate_key_ranges(spark, tmp_path)
     table.overwrite(session.range(400).repartition(4), BY_ID)
     spans = table.read().groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("*"))
     assert all(high - low + 1 == count < 400 for _, low, high, count in spans.collect())
+
+
+def test_replacing_many_keys_shuffles_no_stored_values(large_scale_spark, tmp_path, written_plans):
+    table = Table(large_scale_spark, str(tmp_path))
+    stored = large_scale_spark.range(0, 20_000, 1, 2).selectExpr("nullif(id, 0) id", "id load")
+    table.replace(table.stage(stored, BY_ID, shuffle=False))
+    staged = table.stage(large_scale_spark.range(0, 20_000, 7).withColumn("load", -F.col("id")))
+    written_plans.clear()
+    assert merge.upsert(table, staged, ["id"]).rows == 20_001
+    assert rows(table.read()) == [(None, 0), *((n, n if n % 7 else -n) for n in range(20_000))]
+    assert shuffles(written_plans, "id") and not shuffles(written_plans, "load")
+
+
+def test_files_are_split_in_batches_also_in_odd_folders(large_scale_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MASKS_PER_BATCH", 2)
+    table = Table(large_scale_spark, str(tmp_path / "a table"))
+    kind = "if(id % 2 = 0, 'a b', 'é+%') AS kind"
+    stored = large_scale_spark.range(0, 12, 1, 2).selectExpr("id", kind)
+    layout = Layout(partition_by=("kind",))
+    before = table.replace(table.stage(stored, layout, shuffle=False))
+    keys = large_scale_spark.sql("SELECT explode(array(0L, 0L, 1L, 6L, 99L, NULL)) AS id")
+    split = merge.split_by_keys(table, keys)
+    assert [values(batch, "id") for batch in split.outdated] == [[0, 6], [1]]
+    after = merge.swap(table, table.stage(stored.where("id = 0"), layout), split)
+    assert rows(table.read()) == rows(stored.where("id NOT IN (1, 6)"))
+    assert after.rows == 10 and len(before.files.keys() & after.files.keys()) == 1

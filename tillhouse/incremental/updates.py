@@ -6,7 +6,7 @@ rows are recomputed and never adjusted, applying an increment twice does no harm
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -30,7 +30,7 @@ from tillhouse.storage import merge
 from tillhouse.storage.control import Run
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Layout
-from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse, stamped
+from tillhouse.storage.warehouse import GOLD, SILVER, Warehouse, business_columns, stamped
 
 # Ids rise with time and mostly recent rows change, so in this order updates rewrite few files.
 LAYOUTS = {
@@ -69,16 +69,30 @@ class Increment:
         return self.after.read_matching(name, codes)
 
 
-def update_dim_customer(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+@dataclass(frozen=True)
+class Swap:
+    """The rows that an update took out of a star table, in batches, and those that it put in."""
+
+    removed: Sequence[DataFrame]
+    added: DataFrame
+
+    def changes(self) -> DataFrame:
+        """The old and new rows, without those that were rebuilt just as they had been."""
+        added = business_columns(self.added)
+        removed = (materialize(business_columns(rows)) for rows in self.removed)
+        return changed_rows(union_all([added.limit(0), *removed]), added)
+
+
+def update_dim_customer(warehouse: Warehouse, increment: Increment, run_id: str) -> Swap:
     """Rebuild the customers who have a new account or a new address."""
     with warehouse.log.run(SILVER, "dim_customer", run_id) as run:
         inputs = ("customers", "customer_addresses")
         ids = increment.touched("customer_id", *inputs)
         rows = dim_customer(*(increment.after.read_matching(raw, ids) for raw in inputs))
-        _swap_in(warehouse, run, rows, ids)
+        return _swap_in(warehouse, run, rows, ids)
 
 
-def update_dim_product(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+def update_dim_product(warehouse: Warehouse, increment: Increment, run_id: str) -> Swap:
     """Rebuild the products that are new or have a new variant, category or brand name, or tax."""
     with warehouse.log.run(SILVER, "dim_product", run_id) as run:
         after = increment.after
@@ -100,10 +114,10 @@ def update_dim_product(warehouse: Warehouse, increment: Increment, run_id: str)
         )
         lists = map(after.read, ("categories", "brands"))
         rows = dim_product(variants, products, *lists, profiles, increment.as_of)
-        _swap_in(warehouse, run, rows, ids)
+        return _swap_in(warehouse, run, rows, ids)
 
 
-def update_dim_variant_attribute(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+def update_dim_variant_attribute(warehouse: Warehouse, increment: Increment, run_id: str) -> Swap:
     """Rebuild the variants that gained, lost or changed an attribute, or whose names changed."""
     with warehouse.log.run(SILVER, "dim_variant_attribute", run_id) as run:
         assigned = "variant_attribute_values"
@@ -115,18 +129,18 @@ def update_dim_variant_attribute(warehouse: Warehouse, increment: Increment, run
         )
         lists = map(increment.after.read, ("attributes", "attribute_values"))
         rows = dim_variant_attribute(increment.after.read_matching(assigned, ids), *lists)
-        _swap_in(warehouse, run, rows, ids)
+        return _swap_in(warehouse, run, rows, ids)
 
 
-def update_copy(name: str, warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+def update_copy(name: str, warehouse: Warehouse, increment: Increment, run_id: str) -> Swap:
     """Rebuild the changed rows of a table that is made from one raw table, row by row."""
     build, (raw,) = STAR_TABLES[name]
     with warehouse.log.run(SILVER, name, run_id) as run:
         changed = increment.changes.read(raw)
-        _swap_in(warehouse, run, build(changed), changed.select(*TABLES[raw].key))
+        return _swap_in(warehouse, run, build(changed), changed.select(*TABLES[raw].key))
 
 
-def update_line_fact(name: str, warehouse: Warehouse, increment: Increment, run_id: str) -> None:
+def update_line_fact(name: str, warehouse: Warehouse, increment: Increment, run_id: str) -> Swap:
     """Rebuild the order or cart lines that changed themselves or whose header did.
 
     That adds old lines whose header came late, and removes lines that now name an unknown one.
@@ -139,7 +153,7 @@ def update_line_fact(name: str, warehouse: Warehouse, increment: Increment, run_
         both = changed.withColumn("_is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
         lines = materialize(newest_versions(both, [line_id], "_is_new"))
         theirs = increment.after.read_matching(headers, lines.select(header_id).distinct())
-        _swap_in(warehouse, run, build(lines, theirs), lines.select(line_id))
+        return _swap_in(warehouse, run, build(lines, theirs), lines.select(line_id))
 
 
 def update_daily_sales(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
@@ -171,10 +185,12 @@ UPDATES = {
 }
 
 
-def _swap_in(warehouse: Warehouse, run: Run, rows: DataFrame, keys: DataFrame) -> None:
+def _swap_in(warehouse: Warehouse, run: Run, rows: DataFrame, keys: DataFrame) -> Swap:
     table = warehouse.table(SILVER, run.table_name)
     staged = table.stage(stamped(rows, run.run_id), LAYOUTS[run.table_name])
-    run.rows_written, run.table_rows = staged.rows, merge.replace_keys(table, staged, keys).rows
+    split = merge.split_by_keys(table, keys)
+    run.rows_written, run.table_rows = staged.rows, merge.swap(table, staged, split).rows
+    return Swap(split.outdated, table.scan(staged))
 
 
 def _distinct(column: str, *tables: DataFrame) -> DataFrame:

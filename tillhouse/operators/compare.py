@@ -49,6 +49,11 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(values)})")
 
 
+def digests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row as its key and one hash of its values, which is far less to shuffle."""
+    return rows.select(*key, row_hash(rows.columns).alias("digest"))
+
+
 def same_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row with both tables' row counts, and whether they hold the ``same`` rows in any order.
 

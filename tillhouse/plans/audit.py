@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import amount
 from tillhouse.gold.calendar import CALENDAR, calendar_days, years_between, years_of_facts
 from tillhouse.gold.layer import KPI_TABLES
-from tillhouse.operators.compare import differences, same_rows
+from tillhouse.operators.compare import differences, digests, same_rows
 from tillhouse.parallel import run_all
 from tillhouse.plans.run import Versions
 from tillhouse.quality.keys import WAREHOUSE_KEYS
@@ -50,9 +50,9 @@ def audit_update(warehouse: Warehouse, earlier: Versions, as_of: date) -> DataFr
 
     def audit(layer: str, name: str) -> tuple:
         stored, table = warehouse.read(layer, name), warehouse.table(layer, name)
-        old, new = map(business_columns, table.rewritten_since(earlier[layer, name]))
-        problems = differences(old, new, WAREHOUSE_KEYS[layer, name]).groupBy("problem").count()
-        found = dict(problems.collect())
+        key, rewritten = WAREHOUSE_KEYS[layer, name], table.rewritten_since(earlier[layer, name])
+        old, new = (digests(business_columns(rows), key) for rows in rewritten)
+        found = dict(differences(old, new, key).groupBy("problem").count().collect())
         counts = (found.get(problem, 0) for problem in ("extra", "missing", "different"))
         money = [amount(column) for column in MONEY_COLUMNS if column in stored.columns]
         rows, total = stored.agg(F.count("*"), *money or [F.lit(None)]).first()

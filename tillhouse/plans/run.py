@@ -18,7 +18,7 @@ from tillhouse.gold.calendar import CALENDAR, extend_calendar
 from tillhouse.gold.layer import KPI_TABLES, store_kpis
 from tillhouse.incremental.kpis import KPI_INPUTS, PartOfStar, update_kpi
 from tillhouse.incremental.updates import LAYOUTS, UPDATES, Increment
-from tillhouse.operators.compare import changed_rows, same_rows, union_all
+from tillhouse.operators.compare import same_rows, union_all
 from tillhouse.parallel import run_all
 from tillhouse.silver.star import STAR_TABLES, DerivedStar, Star, StoredStar, store_star
 from tillhouse.sources.raw import RawLayer
@@ -104,11 +104,8 @@ def changes_since(warehouse: Warehouse, earlier: Versions) -> DataFrame:
 
 def _update(warehouse: Warehouse, increment: Increment, run_id: str) -> None:
     def update_star_table(name: str) -> DataFrame | None:
-        table = warehouse.table(SILVER, name)
-        earlier = table.version()
-        UPDATES[name](warehouse, increment, run_id)
-        rewritten = map(business_columns, table.rewritten_since(earlier))
-        return materialize(changed_rows(*rewritten)) if name in KPI_INPUTS else None
+        swap = UPDATES[name](warehouse, increment, run_id)
+        return materialize(swap.changes()) if name in KPI_INPUTS else None
 
     spark = warehouse.spark
     changes = run_all(spark, {name: partial(update_star_table, name) for name in STAR_TABLES})

@@ -7,24 +7,42 @@ rewrites a few recent files. Each function publishes at most one version.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.masks import page_masks, page_start, split_by_masks
 from tillhouse.operators.ranges import key_ranges
-from tillhouse.operators.sizing import is_broadcastable
-from tillhouse.storage.table import Snapshot, Table
+from tillhouse.operators.sizing import is_broadcastable, reads_little
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import ROW_INDEX_BITS, Snapshot, Table
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 # A sorted write leaves a few small files where a task's range ends; those are not worth a rewrite.
 MAX_SMALL_FILES = 3
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Files are rewritten in batches whose masks take about 16 MB, whatever the size of the table.
+MASKS_PER_BATCH = 32_768
 
 Selection = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Split:
+    """The ``files`` of a version that hold outdated rows, with how many each has.
+
+    ``outdated`` and ``kept`` are the rows of those files, in batches to be read one at a time.
+    """
+
+    base: Snapshot | None
+    files: Mapping[str, int] = field(default_factory=dict)
+    outdated: Sequence[DataFrame] = ()
+    kept: Sequence[DataFrame] = ()
+
+
 def append(table: Table, staged: Snapshot, **properties: object) -> Snapshot:
     return table.amend(table.current(), [staged], **properties)
 
@@ -59,26 +77,47 @@ def upsert(table: Table, staged: Snapshot, key: Sequence[str]) -> Snapshot:
 
 def replace_keys(table: Table, staged: Snapshot, keys: DataFrame) -> Snapshot:
     """Add the staged rows in place of the stored rows that match a row of ``keys``."""
-    return _swap(
-        table,
-        staged,
-        outdated=lambda rows: rows.where(key_ranges(keys)).join(keys, keys.columns, "left_semi"),
-        kept=lambda rows: rows.join(keys, keys.columns, "left_anti"),
-        keeps_order=is_broadcastable(keys),
-    )
+    return swap(table, staged, split_by_keys(table, keys))
 
 
 def replace_where(table: Table, staged: Snapshot, condition: Column) -> Snapshot:
     """Add the staged rows in place of the stored rows that meet ``condition``."""
-    return _swap(
+    split = _split(
         table,
-        staged,
         outdated=lambda rows: rows.where(condition),
         kept=lambda rows: rows.where(~condition.eqNullSafe(True)),
-        keeps_order=True,
+    )
+    return swap(table, staged, split)
+
+
+def split_by_keys(table: Table, keys: DataFrame) -> Split:
+    """Find the stored rows that match a row of ``keys``. Whole rows are never shuffled.
+
+    Keys that are too many to broadcast meet only the stored keys and their places in the files.
+    The rows are then told apart by one bit per place.
+    """
+    if not (is_broadcastable(keys) and reads_little(keys)):
+        return _split_by_places(table, keys)
+    return _split(
+        table,
+        outdated=lambda rows: rows.where(key_ranges(keys)).join(keys, keys.columns, "left_semi"),
+        kept=lambda rows: rows.join(keys, keys.columns, "left_anti"),
     )
 
 
+def swap(table: Table, staged: Snapshot, split: Split) -> Snapshot:
+    """Add the staged rows in place of the outdated ones, whose files are rewritten."""
+    base, dropped_rows = split.base, sum(split.files.values())
+    if not split.files or dropped_rows == base.rows:
+        return table.amend(base, [staged], split.files, dropped_rows)
+    rest = [
+        table.stage(rows.select(*base.schema.names), base.layout, shuffle=False)
+        for rows in split.kept
+    ]
+    dropped_rows += sum(part.rows for part in rest)
+    return table.amend(base, [*rest, staged], split.files, dropped_rows)
+
+
 def update(table: Table, condition: Column, values: Mapping[str, Column]) -> int:
     """Set columns on the rows that meet ``condition``, and return how many those are."""
     base = table.version()
@@ -112,15 +151,43 @@ def compact(table: Table) -> Snapshot:
     return table.amend(base, [staged], untidy, staged.rows)
 
 
-def _swap(
-    table: Table, staged: Snapshot, outdated: Selection, kept: Selection, keeps_order: bool
-) -> Snapshot:
-    """Rewrite the files with outdated rows; with no shuffle if ``kept`` leaves rows in place."""
+def _split(table: Table, outdated: Selection, kept: Selection) -> Split:
+    base = table.current()
+    files = table.files_holding(base, outdated) if base else {}
+    if not files:
+        return Split(base)
+    rows = table.scan(base, files)
+    return Split(base, files, [outdated(rows)], [kept(rows)])
+
+
+def _split_by_places(table: Table, keys: DataFrame) -> Split:
     base = table.current()
-    touched = table.files_holding(base, outdated) if base else {}
-    dropped_rows = sum(touched.values())
-    if not touched or dropped_rows == base.rows:
-        return table.amend(base, [staged], touched, dropped_rows)
-    survivors = kept(table.scan(base, touched)).select(*base.schema.names)
-    rest = table.stage(survivors, base.layout, shuffle=not keeps_order)
-    return table.amend(base, [rest, staged], touched, dropped_rows + rest.rows)
+    if not (base and base.files):
+        return Split(base)
+    names = list(base.files)
+    numbers = {name: number for number, name in enumerate(names)}
+    nearby = table.scan_with_places(base, numbers).where(key_ranges(keys))
+    # Spark would move a semi join down to the scan, and shuffle a file's path with every row.
+    masks = page_masks(nearby.join(keys.distinct().hint("merge"), keys.columns), "_place")
+    masks = materialize(masks.withColumn("file", F.shiftright(page_start(), ROW_INDEX_BITS)))
+    found = sorted(masks.groupBy("file").agg(F.sum("_count"), F.count("*")).collect())
+
+    def split(batch: list[int]) -> tuple[DataFrame, DataFrame]:
+        rows = table.scan_with_places(base, {names[number]: number for number in batch})
+        theirs = masks.where(F.col("file").between(batch[0], batch[-1]))
+        return split_by_masks(rows, "_place", theirs)
+
+    batches = map(split, _batches({number: pages for number, _, pages in found}))
+    return Split(base, {names[number]: count for number, count, _ in found}, *zip(*batches))
+
+
+def _batches(masks_per_file: Mapping[int, int]) -> Iterator[list[int]]:
+    batch, size = [], 0
+    for number, masks in masks_per_file.items():
+        if batch and size + masks > MASKS_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+        batch.append(number)
+        size += masks
+    if batch:
+        yield batch

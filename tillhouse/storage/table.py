@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.functions.dates import utc_now
-from tillhouse.schema import literal_rows, require_schema
+from tillhouse.schema import BIGINT, TEXT, fields, literal_rows, require_schema
 from tillhouse.storage.files import Folder, Journal
 
 # Named like a partition, so that Spark reads the files of several writes as one table.
 WRITE_PREFIX = "write_id=w"
 # A small change records only the files it adds and drops. Every so many versions list them all.
 VERSIONS_PER_FULL_LIST = 32
+# A row's place has its index within the file in this many bits, and the file's number above them.
+ROW_INDEX_BITS = 36
 
 
 class MissingTable(LookupError):
@@ -162,6 +164,19 @@ class Table:
             for uri, count in select(rows).groupBy("_file").count().collect()
         }
 
+    def scan_with_places(self, snapshot: Snapshot, numbers: Mapping[str, int]) -> DataFrame:
+        """The rows of the files that have ``numbers``, each with a unique ``_place``."""
+        rows = self.scan(snapshot, numbers)
+        tails = (uri.rsplit(WRITE_PREFIX, 1)[1] for uri in rows.inputFiles())
+        starts = [(tail, numbers[WRITE_PREFIX + unquote(tail)] << ROW_INDEX_BITS) for tail in tails]
+        files = literal_rows(self.spark, fields(_file=TEXT, _start=BIGINT), starts)
+        file = F.substring_index("_metadata.file_path", WRITE_PREFIX, -1).alias("_file")
+        return (
+            rows.select("*", file, F.col("_metadata.row_index").alias("_index"))
+            .join(F.broadcast(files), "_file", "left")
+            .select(*rows.columns, F.expr("_start + _index AS _place"))
+        )
+
     def stage(
         self,
         rows: DataFrame,
