@@ -298,3 +298,11 @@ def test_confidence_of_an_entity_with_very_many_spellings(shop, deliver):
 def test_rows_repeated_per_block_are_never_broadcast(shop, deliver):
     profiles = stored_profiles_of(deliver(shop.account(1, "Mira/Voss", "1 Elm Rd", phone=PHONE)))
     assert "Broadcast" not in plan(pairs.candidate_pairs(profiles))
+
+
+def test_the_few_spellings_of_a_phone_are_not_cut_into_segments(shop, deliver, written_counts):
+    for number, name in enumerate(("Mira/Voss", "Mina/Voss", "Ravi/Lund")):
+        shop.account(number, name, "1 Long Elm Rd", phone=PHONE)
+    crosswalk = entities.resolve(stored_profiles_of(deliver(shop)))
+    assert rows(crosswalk) == [(0, 0, 2), (1, 0, 2), (2, 2, 1)]
+    assert max(written_counts) == 3

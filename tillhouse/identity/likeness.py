@@ -23,7 +23,7 @@ from tillhouse.identity.profiles import joint_value
 from tillhouse.operators.compare import union_all
 from tillhouse.operators.joins import block_join
 from tillhouse.operators.linking import LARGE_BLOCK_ROWS, links_in_blocks, shared_values
-from tillhouse.operators.segments import SEGMENT, with_segments
+from tillhouse.operators.segments import SEGMENT, with_empty_segment, with_segments
 from tillhouse.storage.scratch import materialize
 
 # With more edits than this, per hundred characters, in all three fields, a pair loses over twenty
@@ -64,8 +64,8 @@ def links_by_likeness(
 ) -> DataFrame:
     """Ids ``a`` and ``b`` that connect the spellings as all pairs that reach the ``score`` would.
 
-    Two spellings are compared only if a piece of one field is the same in both, which every match
-    has. Strangers who share a switchboard number therefore seldom meet.
+    Two crowded spellings are compared only if a piece of one field is the same in both, which
+    every match has. Strangers who share a switchboard number therefore seldom meet.
     """
     own, sought = segments_of(spellings)
     is_longer = "a.length > b.length OR a.length = b.length AND a.id < b.id"
@@ -74,11 +74,18 @@ def links_by_likeness(
 
 
 def segments_of(spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per ``field``, each spelling's own segments, and those it seeks in texts at least as long."""
-    sought = union_all(
-        with_segments(spellings.withColumn("field", F.lit(field)), f"{field}_norm", percent)
+    """Per ``field``, each spelling's own segments, and those it seeks in texts at least as long.
+
+    Cutting makes about a hundred rows of a spelling, which pays only if it is crowded. Any other
+    has one empty segment, and so meets the few other spellings of its phone once each.
+    """
+    crowded = spellings.where("is_crowded")
+    cut = (
+        with_segments(crowded.withColumn("field", F.lit(field)), f"{field}_norm", percent)
         for field, percent in EDIT_PERCENT.items()
     )
+    whole = with_empty_segment(spellings.where("NOT is_crowded").withColumn("field", F.lit("")))
+    sought = union_all([*cut, whole])
     return sought.where("is_own").drop("is_own"), sought.drop("is_own")
 
 

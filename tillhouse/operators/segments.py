@@ -36,3 +36,9 @@ def with_segments(rows: DataFrame, text: str, edit_percent: int) -> DataFrame:
         .selectExpr("*", f"explode(array_distinct({found})) AS segment")
         .selectExpr(*rows.columns, "length", *SEGMENT, is_own)
     )
+
+
+def with_empty_segment(rows: DataFrame) -> DataFrame:
+    """Like ``with_segments``, but each row once, with the one segment that all texts share."""
+    numbers = ("0 AS length", "0 AS cut_length", "0 AS segment_no")
+    return rows.selectExpr("*", *numbers, "'' AS segment", "true AS is_own")
