@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.helpers import rows, spark_result, sql_result, values
+from tests.helpers import rows, scans, shuffles, spark_result, sql_result, values
 from tests.shop import Shop
 from tillhouse.bronze.deliveries import Deliveries, Replaces, store_delivery
 from tillhouse.bronze.jobs import backfill_in_batches
@@ -141,3 +141,20 @@ def test_unknown_columns_are_stored_but_read_only_once_explained(spark, warehous
         Deliveries(warehouse).read("payments")
     explained = {"payments": {"cents": Replaces("amount", lambda cents: cents / 100)}}
     assert values(Deliveries(warehouse, explained).read("payments"), "amount") == [1, 2.5]
+
+
+def test_a_history_is_shuffled_once_and_later_only_near_new_rows(
+    warehouse, shop, deliver, written_plans
+):
+    shop.add("carts", 1).add("carts", 1, cart_status="EXPIRED", extract_no=2)
+    load_table(warehouse, deliver(shop), "carts", "a")
+    assert len(shuffles(written_plans, "cart_status")) == 1
+
+    written_plans.clear()
+    later = Shop().add("carts", 700).add("carts", 701)
+    later.add("carts", 701, updated_at="2001-01-01", extract_no=2)
+    load_table(warehouse, deliver(later), "carts", "b")
+    (scan,) = scans(written_plans, "/extracts/")
+    assert "GreaterThanOrEqual(cart_id,700)" in scan
+    stored = rows(warehouse.read(BRONZE, "carts"), "cart_id", "cart_status")
+    assert stored == [(1, "EXPIRED"), (700, "ACTIVE")]

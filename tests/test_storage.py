@@ -213,3 +213,10 @@ def test_files_are_split_in_batches_also_in_odd_folders(large_scale_spark, tmp_p
     after = merge.swap(table, table.stage(stored.where("id = 0"), layout), split)
     assert rows(table.read()) == rows(stored.where("id NOT IN (1, 6)"))
     assert after.rows == 10 and len(before.files.keys() & after.files.keys()) == 1
+
+
+def test_line_facts_are_packed_tighter_than_other_tables(warehouse, table, things):
+    fact = warehouse.table("silver", "fact_cart_items")
+    tight, usual = (target.overwrite(things(0, 50_000)) for target in (fact, table))
+    assert tight.size_bytes < usual.size_bytes / 2
+    assert rows(fact.read()) == rows(table.read())

@@ -75,7 +75,11 @@ def load_table(warehouse: Warehouse, source: Source, name: str, run_id: str) ->
     """Take the source's rows above the saved mark, store them, and then move the mark."""
     with warehouse.log.run(BRONZE, name, run_id) as run:
         run.mark = saved_mark(warehouse, name)
-        mark = store_rows(warehouse, source.read(name), run, not source.reads_key_ranges)
+        if _takes_upserts(name):
+            rows = source.read_in_key_ranges(name, above_mark(name, run.mark))
+        else:
+            rows = source.read(name)
+        mark = store_rows(warehouse, rows, run, shuffle=False)
         save_mark(warehouse, name, mark)
         run.mark = mark
     return run
@@ -146,10 +150,13 @@ def mark_columns(name: str) -> tuple[str, ...]:
     return columns.get(STRATEGIES[name], ())
 
 
+def _takes_upserts(name: str) -> bool:
+    return STRATEGIES[name] in (Strategy.UPSERT, Strategy.TIME_MARK)
+
+
 def _stage(table: Table, name: str, rows: DataFrame, shuffle: bool) -> Snapshot:
     """Write the rows and find their greatest mark in the same pass: the source is read once."""
-    takes_upserts = STRATEGIES[name] in (Strategy.UPSERT, Strategy.TIME_MARK)
-    layout = Layout(sort_by=TABLES[name].key) if takes_upserts else AS_DELIVERED
+    layout = Layout(sort_by=TABLES[name].key) if _takes_upserts(name) else AS_DELIVERED
     columns = mark_columns(name)
     if not columns:
         return table.stage(rows, layout, shuffle)

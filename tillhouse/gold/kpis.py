@@ -123,9 +123,11 @@ def product_performance(star: Star, counts: RevenueRule = is_valid_order) -> Dat
 
     ``total_orders`` does not add up across variants, since one order may hold several.
     """
-    lines = star.table("fact_order_items")
-    per_order = sum_order_lines(lines, "order_id", "variant_id", "order_datetime", "order_status")
-    sales = per_order.groupBy(_order_date(), "variant_id").agg(*_sales(counts(), "units_sold"))
+    key = ("order_date", "variant_id")
+    # Few lines share their order and variant, so summing them first would only add a shuffle.
+    lines = star.table("fact_order_items").withColumn("order_date", _order_date()).repartition(*key)
+    per_order = sum_order_lines(lines, *key, "order_id", "order_datetime", "order_status")
+    sales = per_order.groupBy(*key).agg(*_sales(counts(), "units_sold"))
     rows = sales.join(star.table("dim_product"), "variant_id", "left")
     return conform(rows.withColumn("date_key", date_key("order_date")), PRODUCT_PERFORMANCE)
 

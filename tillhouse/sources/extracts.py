@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tillhouse.operators.joins import matching, with_keys
 from tillhouse.operators.picking import newest_versions
+from tillhouse.operators.ranges import key_ranges
 from tillhouse.schema import ID, INT, require_schema
 from tillhouse.sources.tables import (
     CODE_LISTS,
@@ -75,7 +76,7 @@ class Extracts(Source):
         rows = self.delivered(name)
         if not table.changing:
             return rows.select(*table.schema.names)
-        if self.first_pull is not None and self.first_pull == self.last_pull:
+        if self._is_one_pull():
             # Within one pull repeats are copies. Unlike picking a version, this lets a filter on
             # any column reach the scan.
             return rows.select(*table.schema.names).distinct()
@@ -99,6 +100,16 @@ class Extracts(Source):
             return super().read_where(name, condition)
         return self._current_rows_of(name, self.delivered(name).where(condition)).where(condition)
 
+    def read_in_key_ranges(self, name: str, condition: Column) -> DataFrame:
+        """Picks versions within the ranges, so that one shuffle serves both ends."""
+        table = TABLES[name]
+        if not table.changing or self._is_one_pull():
+            return super().read_in_key_ranges(name, condition)
+        history = self.delivered(name)
+        nearby = key_ranges(history.where(condition).select(*table.key)) | F.isnull(table.key[0])
+        versions = history.where(nearby).repartitionByRange(*table.key)
+        return newest_versions(versions, table.key, PULL).drop(PULL).where(condition)
+
     def delivered(self, name: str) -> DataFrame:
         """Every row as it was delivered, with all versions and repeats."""
         rows = self.spark.read.schema(delivered_schema(name)).parquet(self._path(name))
@@ -128,6 +139,9 @@ class Extracts(Source):
     def _current_rows_of(self, name: str, versions: DataFrame) -> DataFrame:
         return self.read_matching(name, materialize(versions.select(*TABLES[name].key).distinct()))
 
+    def _is_one_pull(self) -> bool:
+        return self.first_pull is not None and self.first_pull == self.last_pull
+
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 

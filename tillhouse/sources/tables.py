@@ -30,6 +30,11 @@ class Source(Protocol):
         """The rows of ``read`` that meet a condition, which reaches the scan."""
         return self.read(name).where(condition)
 
+    def read_in_key_ranges(self, name: str, condition: Column) -> DataFrame:
+        """The rows of ``read`` that meet a condition, with one range of keys in each task."""
+        rows = self.read(name).where(condition)
+        return rows if self.reads_key_ranges else rows.repartitionByRange(*TABLES[name].key)
+
 
 @dataclass(frozen=True)
 class SourceTable:

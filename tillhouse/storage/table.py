@@ -27,6 +27,8 @@ from tillhouse.storage.files import Folder, Journal
 WRITE_PREFIX = "write_id=w"
 # A small change records only the files it adds and drops. Every so many versions list them all.
 VERSIONS_PER_FULL_LIST = 32
+# Parquet's second version stores rising ids and times as their differences.
+TIGHT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
 # A row's place has its index within the file in this many bits, and the file's number above them.
 ROW_INDEX_BITS = 36
 
@@ -98,9 +100,10 @@ class Snapshot:
 
 
 class Table:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tight: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._file_options = TIGHT_FILES if tight else {}
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Journal(spark, f"{self.path}/versions")
         # A version never changes, so the last one opened need not be parsed and listed again.
@@ -191,8 +194,9 @@ class Table:
             F.count("*").alias("_rows"),
             *(metric.alias(name) for name, metric in metrics.items()),
         )
+        writer = observed.write.options(**self._file_options).partitionBy(*layout.partition_by)
         with self._data.new_subfolder(WRITE_PREFIX) as name:
-            observed.write.partitionBy(*layout.partition_by).parquet(f"{self._data.path}/{name}")
+            writer.parquet(f"{self._data.path}/{name}")
         measured = dict(observation.get)
         count = measured.pop("_rows")
         pattern = f"{name}/{'*/' * len(layout.partition_by)}part-*"

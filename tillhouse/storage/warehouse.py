@@ -18,6 +18,9 @@ ROLLUPS, SERVING, QUALITY, IDENTITY = "rollups", "serving", "quality", "identity
 
 # The run id of a self-contained job that loads only once.
 FIRST_RUN = "run_1"
+# These take most of the bytes of every run. Smaller tables are packed no tighter than usual, since
+# Spark decides by the size of their files whether to broadcast them.
+TIGHT_TABLES = ((SILVER, "fact_cart_items"), (SILVER, "fact_order_items"))
 
 
 class Warehouse:
@@ -38,7 +41,7 @@ class Warehouse:
         return cls(spark, root, catalog_prefix=f"scratch_{root[-12:]}_")
 
     def table(self, layer: str, name: str) -> Table:
-        return self._open(f"{self.root}/{layer}/{name}")
+        return self._open(f"{self.root}/{layer}/{name}", (layer, name) in TIGHT_TABLES)
 
     def read(self, layer: str, name: str, version: int | None = None) -> DataFrame:
         """A table's business columns, without lineage and load times."""
