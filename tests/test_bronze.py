@@ -158,3 +158,12 @@ def test_a_history_is_shuffled_once_and_later_only_near_new_rows(
     assert "GreaterThanOrEqual(cart_id,700)" in scan
     stored = rows(warehouse.read(BRONZE, "carts"), "cart_id", "cart_status")
     assert stored == [(1, "EXPIRED"), (700, "ACTIVE")]
+
+
+def test_one_shuffle_drops_the_repeats_of_a_pull_and_sorts_it(
+    warehouse, shop, deliver, written_plans
+):
+    shop.add("carts", 2).add("carts", 1).add("carts", 2).add("carts", 3, extract_no=2)
+    load_table(warehouse, deliver(shop).pull(1), "carts", "a")
+    assert [row.cart_id for row in warehouse.read(BRONZE, "carts").collect()] == [1, 2]
+    assert len(shuffles(written_plans, "cart_status")) == 1

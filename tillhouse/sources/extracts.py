@@ -103,9 +103,11 @@ class Extracts(Source):
     def read_in_key_ranges(self, name: str, condition: Column) -> DataFrame:
         """Picks versions within the ranges, so that one shuffle serves both ends."""
         table = TABLES[name]
-        if not table.changing or self._is_one_pull():
+        if not table.changing:
             return super().read_in_key_ranges(name, condition)
         history = self.delivered(name)
+        if self._is_one_pull():
+            return history.where(condition).drop(PULL).repartitionByRange(*table.key).distinct()
         nearby = key_ranges(history.where(condition).select(*table.key)) | F.isnull(table.key[0])
         versions = history.where(nearby).repartitionByRange(*table.key)
         return newest_versions(versions, table.key, PULL).drop(PULL).where(condition)
