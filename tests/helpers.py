@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -41,6 +42,12 @@ def shuffles(plans: list[str], column: str) -> list[str]:
     return [step for step in steps if ") Exchange\n" in step and f"{column}#" in step]
 
 
+def shuffled_rows(frame: DataFrame) -> list[float]:
+    """The rows in each shuffle of a DataFrame that has been collected, to three digits."""
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan(frame))
+    return list(map(float, counts))
+
+
 def spark_result(frame: DataFrame) -> tuple[list, Counter]:
     """The column names and types, and how often each row occurs."""
     return frame.dtypes, Counter(map(tuple, frame.collect()))

@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows, scans
+from tests.helpers import rows, scans, shuffled_rows
 from tillhouse.gold.layer import store_kpis
 from tillhouse.incremental.updates import UPDATES, Increment
+from tillhouse.operators.joins import with_keys
 from tillhouse.silver.star import DerivedStar, store_star
 from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import GOLD, SILVER
@@ -93,3 +94,11 @@ def test_every_scan_of_the_history_is_narrowed_to_the_change(
     of_history = [scan for scan in scans(written_plans, "/extracts/") if of_the_pull not in scan]
     assert any(f"GreaterThanOrEqual({key},700)" in scan for scan in of_history)
     assert all(",700)" in scan or "(order_datetime,2025-03-10" in scan for scan in of_history)
+
+
+def test_a_keyed_read_shuffles_few_rows_besides_those_it_finds(large_scale_spark):
+    history = large_scale_spark.range(40_000).selectExpr("id AS line_id", "id DIV 2 AS cart_id")
+    carts = large_scale_spark.range(0, 20_000, 20).toDF("cart_id")
+    found = with_keys(history, carts.union(carts), spread_by="line_id")
+    assert rows(found) == [(line, line // 2) for line in range(40_000) if line % 40 < 2]
+    assert max(shuffled_rows(found)) < 6_000

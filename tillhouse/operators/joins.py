@@ -8,6 +8,7 @@ from math import ceil, sqrt
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.masks import sieved
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.ranges import key_ranges
 from tillhouse.operators.sizing import (
@@ -55,8 +56,16 @@ def matching(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, *, spread_by: str) -> DataFrame:
-    """Like ``matching``, for a stored table: only the parts that may hold the keys are read."""
-    return matching(rows.where(key_ranges(keys)), keys, spread_by=spread_by)
+    """Like ``matching``, for a stored table: only the parts that may hold the keys are read.
+
+    If the keys are too many to broadcast, most other rows are sieved out before the shuffle.
+    """
+    nearby = rows.where(key_ranges(keys))
+    if reads_little(rows) or is_broadcastable(keys) or not set(keys.dtypes) <= set(rows.dtypes):
+        return matching(nearby, keys, spread_by=spread_by)
+    # An inner join, because Spark would move a semi join ahead of the sieve.
+    found = lookup(sieved(nearby, keys), keys.distinct(), keys.columns, spread_by=spread_by)
+    return found.select(*rows.columns)
 
 
 def block_join(
