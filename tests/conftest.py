@@ -73,6 +73,20 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def collected_plans(spark, monkeypatch):
+    """The plan of every DataFrame that the test collects, in order."""
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def recording_collect(frame):
+        plans.append(plan(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(frame_type, "collect", recording_collect)
+    return plans
+
+
 @pytest.fixture
 def written_counts(spark, monkeypatch):
     """The number of rows of every DataFrame that the test writes as Parquet."""

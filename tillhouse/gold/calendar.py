@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.compare import union_all
 from tillhouse.schema import BOOLEAN, DATE, INT, SMALLINT, TEXT, conform, fields
-from tillhouse.silver.star import Star
+from tillhouse.silver.star import FACT_TIMES, Star, YearSpans
 from tillhouse.storage.warehouse import GOLD, Warehouse, stamped
 
 CALENDAR = "dim_date"
@@ -62,15 +62,21 @@ def years_between(first: int | None, last: int | None) -> range:
     return range(0) if first is None else range(first, last + 1)
 
 
-def years_of_facts(star: Star) -> range:
-    """The years from the earliest to the latest time in any fact."""
-    cart_times = ("cart_created_at", "cart_updated_at", "abandoned_at")
+def years_of_facts(star: Star, known: YearSpans | None = None) -> range:
+    """The years from the earliest to the latest time in any fact.
+
+    The facts are not read if the span of each is ``known`` from an earlier pass over it.
+    """
+    if known and known.keys() >= FACT_TIMES.keys():
+        years = [year for name in FACT_TIMES for year in years_between(**known[name])]
+        return years_between(min(years, default=None), max(years, default=None))
+    order_times, cart_times = FACT_TIMES["fact_order_items"], FACT_TIMES["fact_cart_items"]
     times = union_all(
         rows.select(F.explode(F.array(*columns)).alias("time"))
         for rows, columns in (
-            (star.order_sums("order_datetime"), ["order_datetime"]),
+            (star.order_sums(*order_times), order_times),
             (star.cart_sums(*cart_times), cart_times),
-            (star.table("fact_payments"), ["paid_at"]),
+            (star.table("fact_payments"), FACT_TIMES["fact_payments"]),
         )
     )
     return years_between(*times.agg(F.year(F.min("time")), F.year(F.max("time"))).first())

@@ -54,21 +54,27 @@ def digests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*key, row_hash(rows.columns).alias("digest"))
 
 
-def same_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+def same_rows(first: DataFrame, second: DataFrame, /, **figures: Column) -> DataFrame:
     """One row with both tables' row counts, and whether they hold the ``same`` rows in any order.
 
     Equal rows cancel out in an exclusive or of their hashes, so nothing is shuffled. Since repeats
     within one table would cancel too, a part of the hash, too short to overflow, is also summed.
+
+    ``figures`` are aggregates over ``first`` to compute in the same pass. They must skip nulls.
     """
-    hashes = union_all(
-        rows.select(row_hash(first.columns).alias("hash"), F.lit(sign).alias("sign"))
-        for rows, sign in ((first, 1), (second, -1))
-    )
-    leftover = "sum(sign) != 0 OR bit_xor(hash) != 0 OR sum(sign * (hash >> 44)) != 0"
-    return hashes.selectExpr(
-        "count_if(sign > 0) AS first_rows",
-        "count_if(sign < 0) AS second_rows",
-        f"({leftover}) IS NOT TRUE AS same",
+
+    def hashed(rows: DataFrame, sign: int, *kept: str) -> DataFrame:
+        digest = row_hash(first.columns)
+        return rows.select(digest.alias("_hash"), F.lit(sign).alias("_sign"), *kept)
+
+    measured = hashed(first, 1, "*") if figures else hashed(first, 1)
+    hashes = measured.unionByName(hashed(second, -1), allowMissingColumns=True)
+    leftover = "sum(_sign) != 0 OR bit_xor(_hash) != 0 OR sum(_sign * (_hash >> 44)) != 0"
+    return hashes.select(
+        F.expr("count_if(_sign > 0) AS first_rows"),
+        F.expr("count_if(_sign < 0) AS second_rows"),
+        F.expr(f"({leftover}) IS NOT TRUE AS same"),
+        *(figure.alias(name) for name, figure in figures.items()),
     )
 
 

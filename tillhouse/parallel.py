@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,3 +37,14 @@ def run_all(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> d
     if errors:
         raise JobsFailed(errors) from next(iter(errors.values()))
     return {name: future.result() for name, future in futures.items()}
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A result that jobs share: the first to ask computes it, and the others wait for that."""
+    lock, remembered = Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -6,7 +6,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import amount
 from tillhouse.gold.calendar import CALENDAR, calendar_days, years_between, years_of_facts
@@ -16,8 +15,9 @@ from tillhouse.parallel import run_all
 from tillhouse.plans.run import Versions
 from tillhouse.quality.keys import WAREHOUSE_KEYS
 from tillhouse.schema import BIGINT, BOOLEAN, TEXT, TOTAL, fields, literal_rows
-from tillhouse.silver.star import DerivedStar
+from tillhouse.silver.star import DerivedStar, SharedStar, year_span
 from tillhouse.sources.raw import RawLayer
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.warehouse import GOLD, Warehouse, business_columns
 
 # A table's total is the sum of whichever of these it has.
@@ -37,14 +37,16 @@ AUDIT = fields(
 def audit_update(warehouse: Warehouse, earlier: Versions, as_of: date) -> DataFrame:
     """Per table, its keys added, removed and changed since ``earlier``, and its size and total.
 
-    For ``equals_rebuild``, each table is derived from the raw layer again, but not stored.
+    For ``equals_rebuild``, each table is derived from the raw layer again, but not stored. The
+    pass that compares a table also counts and sums it, and notes the years of a fact. The calendar
+    goes last, and derives the facts once more only if one of them differs from its rebuild.
     """
-    star = DerivedStar(RawLayer(warehouse), as_of)
+    star, spans = SharedStar(DerivedStar(RawLayer(warehouse), as_of)), {}
 
     def rebuilt(name: str) -> DataFrame:
         if name != CALENDAR:
             return KPI_TABLES[name](star) if name in KPI_TABLES else star.table(name)
-        years = [*range(*earlier[GOLD, name].properties["years"]), *years_of_facts(star)]
+        years = [*range(*earlier[GOLD, name].properties["years"]), *years_of_facts(star, spans)]
         covered = years_between(min(years, default=None), max(years, default=None))
         return calendar_days(warehouse.spark, covered)
 
@@ -54,9 +56,15 @@ def audit_update(warehouse: Warehouse, earlier: Versions, as_of: date) -> DataFr
         old, new = (digests(business_columns(rows), key) for rows in rewritten)
         found = dict(differences(old, new, key).groupBy("problem").count().collect())
         counts = (found.get(problem, 0) for problem in ("extra", "missing", "different"))
-        money = [amount(column) for column in MONEY_COLUMNS if column in stored.columns]
-        rows, total = stored.agg(F.count("*"), *money or [F.lit(None)]).first()
-        return layer, name, rows, *counts, total, same_rows(stored, rebuilt(name)).first().same
+        money = {"total": amount(column) for column in MONEY_COLUMNS if column in stored.columns}
+        span = year_span(name)
+        seen = same_rows(stored, rebuilt(name), **money, **span).first().asDict()
+        if span and seen["same"]:
+            spans[name] = {end: seen[end] for end in span}
+        return layer, name, seen["first_rows"], *counts, seen.get("total"), seen["same"]
 
-    audits = run_all(warehouse.spark, {table: partial(audit, *table) for table in WAREHOUSE_KEYS})
-    return literal_rows(warehouse.spark, AUDIT, audits.values())
+    jobs = {table: partial(audit, *table) for table in WAREHOUSE_KEYS if table != (GOLD, CALENDAR)}
+    with scratch_scope():
+        audits = run_all(warehouse.spark, jobs)
+        audits[GOLD, CALENDAR] = audit(GOLD, CALENDAR)
+    return literal_rows(warehouse.spark, AUDIT, map(audits.get, WAREHOUSE_KEYS))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.rules import cart_line_value
 from tillhouse.operators.joins import lookup
-from tillhouse.parallel import run_all
+from tillhouse.parallel import once, run_all
 from tillhouse.silver import dimensions, facts
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
@@ -40,11 +40,20 @@ STAR_TABLES = {
     ),
 }
 STAR_INPUTS = tuple(dict.fromkeys(name for _, inputs in STAR_TABLES.values() for name in inputs))
+# The times in each fact, all of which the calendar has to cover.
+FACT_TIMES = {
+    "fact_cart_items": ("cart_created_at", "cart_updated_at", "abandoned_at"),
+    "fact_order_items": ("order_datetime",),
+    "fact_payments": ("paid_at",),
+}
 # The column by which the serving copy partitions its line facts.
 MONTH = "month"
 # The self-contained jobs look up tax as of a fixed day, so that their results don't age.
 REPORTING_DAY = date(2026, 1, 31)
 
+# What ``year_span`` came to, by the name of the fact.
+YearSpans = Mapping[str, Mapping[str, int | None]]
+
 
 class Star(Protocol):
     # The raw tables underneath, for the few columns that the star does not carry.
@@ -170,6 +179,40 @@ class StoredStar(Star):
         return self.layer if is_copied else SILVER
 
 
+class SharedStar:
+    """A star for several readers, which does only once what they have in common.
+
+    Each table is planned, and so probed for crowded keys, once. The first reader of the order
+    totals stores them in its scratch scope. Everything else is left to the star underneath.
+    """
+
+    def __init__(self, star: Star):
+        header = [name for name in facts.ORDER_HEADER if name != "order_status"]
+        self._star = star
+        self._tables = {name: once(partial(star.table, name)) for name in STAR_TABLES}
+        self._orders = once(lambda: materialize(star.orders(*header)))
+
+    def table(self, name: str) -> DataFrame:
+        return self._tables[name]()
+
+    def orders(self, *header: str) -> DataFrame:
+        if not set(header) <= set(facts.ORDER_HEADER):
+            return self._star.orders(*header)
+        sums = ("lines", "qty", *facts.ORDER_AMOUNTS)
+        return self._orders().select("order_id", "order_status", *header, *sums)
+
+    def __getattr__(self, name: str):
+        return getattr(self._star, name)
+
+
+def year_span(name: str) -> dict[str, Column]:
+    """Aggregates for the ``first`` and ``last`` year of a fact. Other tables have none."""
+    if name not in FACT_TIMES:
+        return {}
+    ends = F.array(*(end(time) for time in FACT_TIMES[name] for end in (F.min, F.max)))
+    return {"first": F.year(F.array_min(ends)), "last": F.year(F.array_max(ends))}
+
+
 def store_star(
     warehouse: Warehouse,
     star: Star,
