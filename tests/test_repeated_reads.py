@@ -7,12 +7,14 @@ import pytest
 from tests.helpers import rows, scans, spark_result, values
 from tests.shop import Shop
 from tillhouse.bronze.loader import load_tables
+from tillhouse.gold.calendar import years_of_facts
 from tillhouse.gold.layer import KPI_TABLES
+from tillhouse.incremental.updates import LAYOUTS
 from tillhouse.plans.audit import audit_update
-from tillhouse.plans.run import run_warehouse, versions
-from tillhouse.silver.star import REPORTING_DAY, DerivedStar, SharedStar
+from tillhouse.plans.run import changes_since, resume_warehouse, run_warehouse, versions
+from tillhouse.silver.star import FACT_TIMES, REPORTING_DAY, DerivedStar, SharedStar, store_star
 from tillhouse.sources.extracts import Extracts
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import SILVER, Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +72,25 @@ def test_shared_order_totals_give_the_same_kpis(spark, folders, extracts):
     for build in KPI_TABLES.values():
         assert spark_result(build(shared)) == spark_result(build(star))
     assert spark_result(shared.orders("order_number")) == spark_result(star.orders("order_number"))
+
+
+def test_a_rebuild_reads_no_fact_for_the_calendar_and_adds_up_orders_once(
+    built, collected_plans, written_plans
+):
+    before = versions(built)
+    resume_warehouse(built, SILVER, "b", REPORTING_DAY)
+    plans = collected_plans + written_plans
+    reads = {name: len(scans(plans, f"/silver/{name}/")) for name in FACT_TIMES}
+    assert reads == {"fact_cart_items": 1, "fact_order_items": 2, "fact_payments": 1}
+    assert values(changes_since(built, before), "unchanged") == [True] * 32
+
+
+@pytest.mark.parametrize("extracts", ["awkward", "empty"])
+def test_years_noted_while_writing_are_those_of_the_stored_facts(warehouse, folders, extracts):
+    derived = DerivedStar.of_extracts(warehouse.spark, folders[extracts])
+    star = store_star(warehouse, derived, "a", list(FACT_TIMES), LAYOUTS)
+    stored = years_of_facts(star)
+    assert years_of_facts(star, star.written_years) == stored
+
+    partly_rebuilt = store_star(warehouse, derived, "b", ["fact_payments"])
+    assert years_of_facts(partly_rebuilt, partly_rebuilt.written_years) == stored

@@ -82,10 +82,12 @@ def years_of_facts(star: Star, known: YearSpans | None = None) -> range:
     return years_between(*times.agg(F.year(F.min("time")), F.year(F.max("time"))).first())
 
 
-def extend_calendar(warehouse: Warehouse, star: Star, run_id: str) -> int:
+def extend_calendar(
+    warehouse: Warehouse, star: Star, run_id: str, known: YearSpans | None = None
+) -> int:
     """Cover every year that the facts touch, as one logged run. Returns the days added."""
     with warehouse.log.run(GOLD, CALENDAR, run_id) as run:
-        run.rows_written = cover_years(warehouse, years_of_facts(star), run_id)
+        run.rows_written = cover_years(warehouse, years_of_facts(star, known), run_id)
         run.table_rows = warehouse.table(GOLD, CALENDAR).version().rows
     return run.rows_written
 

@@ -20,12 +20,12 @@ from tillhouse.incremental.kpis import KPI_INPUTS, PartOfStar, update_kpi
 from tillhouse.incremental.updates import LAYOUTS, UPDATES, Increment
 from tillhouse.operators.compare import same_rows, union_all
 from tillhouse.parallel import run_all
-from tillhouse.silver.star import STAR_TABLES, DerivedStar, Star, StoredStar, store_star
+from tillhouse.silver.star import STAR_TABLES, DerivedStar, SharedStar, Star, StoredStar, store_star
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import RAW_TABLE_NAMES, Source
 from tillhouse.storage.files import Journal
 from tillhouse.storage.scratch import materialize, scratch_scope
-from tillhouse.storage.table import Snapshot
+from tillhouse.storage.table import Layout, Snapshot
 from tillhouse.storage.warehouse import BRONZE, GOLD, SILVER, Warehouse, business_columns
 
 LAYERS = {BRONZE: RAW_TABLE_NAMES, SILVER: tuple(STAR_TABLES), GOLD: (CALENDAR, *KPI_TABLES)}
@@ -40,15 +40,24 @@ def run_warehouse(warehouse: Warehouse, source: Source, run_id: str, as_of: date
     resume_warehouse(warehouse, SILVER, run_id, as_of)
 
 
-def resume_warehouse(warehouse: Warehouse, layer: str, run_id: str, as_of: date) -> None:
+def resume_warehouse(
+    warehouse: Warehouse,
+    layer: str,
+    run_id: str,
+    as_of: date,
+    layouts: Mapping[str, Layout] | None = None,
+) -> None:
     """Rebuild ``layer`` and those after it from what is stored, without reading the source."""
     if layer not in (SILVER, GOLD):
         raise ValueError(f"a run resumes at {SILVER} or {GOLD}, not at {layer}")
     if layer == SILVER:
-        store_star(warehouse, DerivedStar(RawLayer(warehouse), as_of), run_id)
-    star = StoredStar(warehouse)
-    extend_calendar(warehouse, star, run_id)
-    store_kpis(warehouse, star, run_id)
+        derived = DerivedStar(RawLayer(warehouse), as_of)
+        star = store_star(warehouse, derived, run_id, layouts=layouts)
+    else:
+        star = StoredStar(warehouse)
+    extend_calendar(warehouse, star, run_id, star.written_years)
+    with scratch_scope():
+        store_kpis(warehouse, SharedStar(star), run_id)
 
 
 def rebuild_tables(
@@ -74,8 +83,7 @@ def update_warehouse(warehouse: Warehouse, source: Source, run_id: str, as_of: d
         with scratch_scope():
             _update(warehouse, Increment(*sources, date.fromisoformat(earlier_day), as_of), run_id)
     else:
-        store_star(warehouse, DerivedStar(raw, as_of), run_id, layouts=LAYOUTS)
-        resume_warehouse(warehouse, GOLD, run_id, as_of)
+        resume_warehouse(warehouse, SILVER, run_id, as_of, LAYOUTS)
     finished.write({"run_id": run_id, "as_of": as_of, "versions": _version_numbers(warehouse)})
 
 

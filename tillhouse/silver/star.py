@@ -20,7 +20,7 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.raw import RawLayer
 from tillhouse.sources.tables import Source
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import AS_DELIVERED, Layout
+from tillhouse.storage.table import AS_DELIVERED, Layout, Snapshot
 from tillhouse.storage.warehouse import SILVER, Warehouse
 
 # Each table's builder and the raw tables it is given. The first of those sets the table's grain.
@@ -130,10 +130,14 @@ class DerivedStar(Star):
 
 @dataclass(frozen=True)
 class StoredStar(Star):
-    """Reads a warehouse's Silver layer, or its serving copy for the tables that have one."""
+    """Reads a warehouse's Silver layer, or its serving copy for the tables that have one.
+
+    ``written_years`` are those of the facts as ``store_star`` wrote them, before any later change.
+    """
 
     warehouse: Warehouse
     layer: str = SILVER
+    written_years: YearSpans = field(default_factory=dict, compare=False, kw_only=True)
 
     @property
     def source(self) -> Source:
@@ -225,12 +229,13 @@ def store_star(
     Sorting costs a shuffle, so tables without a layout are stored as their join leaves them.
     """
 
-    def rebuild(name: str) -> None:
-        layout = (layouts or {}).get(name, AS_DELIVERED)
-        warehouse.rebuild(SILVER, name, partial(star.table, name), run_id, layout)
+    def rebuild(name: str) -> Snapshot:
+        build, layout = partial(star.table, name), (layouts or {}).get(name, AS_DELIVERED)
+        return warehouse.rebuild(SILVER, name, build, run_id, layout, **year_span(name))
 
-    run_all(warehouse.spark, {name: partial(rebuild, name) for name in names})
-    return StoredStar(warehouse)
+    written = run_all(warehouse.spark, {name: partial(rebuild, name) for name in names})
+    years = {name: written[name].metrics for name in names if name in FACT_TIMES}
+    return StoredStar(warehouse, written_years=years)
 
 
 def _placed_between(first_day: date, last_day: date) -> Column:

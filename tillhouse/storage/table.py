@@ -213,8 +213,10 @@ class Table:
         """Publish a first version without rows."""
         return self._commit(Snapshot(_plain(schema), layout, {}, {}, rows=0, number=1))
 
-    def overwrite(self, rows: DataFrame, layout: Layout = AS_DELIVERED) -> Snapshot:
-        return self.replace(self.stage(rows, layout))
+    def overwrite(
+        self, rows: DataFrame, layout: Layout = AS_DELIVERED, **metrics: Column
+    ) -> Snapshot:
+        return self.replace(self.stage(rows, layout, **metrics))
 
     def amend(
         self,

@@ -58,10 +58,14 @@ class Warehouse:
         build: Callable[[], DataFrame],
         run_id: str,
         layout: Layout = AS_DELIVERED,
+        **metrics: Column,
     ) -> Snapshot:
-        """Replace a table whole with freshly stamped rows, as one logged run."""
+        """Replace a table whole with freshly stamped rows, as one logged run.
+
+        The aggregates ``metrics`` are computed during the write, and come back with the version.
+        """
         with self.log.run(layer, name, run_id) as run:
-            version = self.table(layer, name).overwrite(stamped(build(), run_id), layout)
+            version = self.table(layer, name).overwrite(stamped(build(), run_id), layout, **metrics)
             run.rows_written = run.table_rows = version.rows
         return version
 
