bronze_backfill_in_batches: stop re-reading what is already loaded

Symptom: Every batch searched the stored table for its keys and summed the whole table again, so reads grew with the square of the number of batches.
Evidence: At 0.06 GB the query read 62,825,314 rows in 122 scans and 210 stages, to load about 3 million lines. It shuffled 641 MB and wrote 417 MB.
Fix: One join per call finds the batches that bring a stored key, and the others are appended. Totals marked as additive are carried forward from the files that a batch adds and drops. Extract files are ranked without a scratch copy; a database is still read only once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1520 -> 1144 s, shuffle 6.64 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 4.99 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5086 -> 4256 s, shuffle 40.54 -> 38.20 GB, spill 0.00 -> 0.00 GB, read 42.78 -> 29.42 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 1499 -> 1135 s, shuffle 6.51 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.95 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.bronze.loader import above_mark, mark_columns, save_mark, saved_mark, store_rows
 from tillhouse.operators.ordering import with_totals_before
-from tillhouse.sources.tables import Source
+from tillhouse.operators.ranges import key_ranges
+from tillhouse.sources.tables import TABLES, Source
 from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.table import Snapshot, Table
 from tillhouse.storage.warehouse import BRONZE, Warehouse
 
 # The layer under which the run log lists single batches, beside the entry of their run.
@@ -16,13 +20,22 @@ BATCHES = "bronze_batches"
 
 
 def load_in_batches(
-    warehouse: Warehouse, source: Source, name: str, run_id: str, batch_rows: int, **totals: Column
+    warehouse: Warehouse,
+    source: Source,
+    name: str,
+    run_id: str,
+    batch_rows: int,
+    additive: bool = False,
+    **totals: Column,
 ) -> None:
     """Load the rows above the saved mark, the lowest ``batch_rows`` at a time.
 
     Each batch is stored whole, and then its greatest row becomes the mark. After a stop, the same
-    call goes on with the batch whose mark was not saved. The source is read and ranked once per
-    call. Each batch's log entry has its number, its new keys and the ``totals`` over the table.
+    call goes on with the batch whose mark was not saved. The rows are ranked, and held against the
+    stored keys, once per call.
+
+    Each batch's log entry has its number, its new keys and the ``totals`` over the table. If those
+    are ``additive``, as sums and counts are, later batches read only the files that they change.
     """
     order, table = mark_columns(name), warehouse.table(BRONZE, name)
     if not order or batch_rows < 1:
@@ -31,22 +44,68 @@ def load_in_batches(
         run.mark = saved_mark(warehouse, name)
         is_pending = above_mark(name, run.mark)
         done = table.read().where(~is_pending).count() if table.current() else 0
-        pending = materialize(source.read(name).where(is_pending))
+        pending = source.read(name).where(is_pending)
+        # Ranking goes over its input twice. Files can be read again, but a live database is spared.
+        pending = pending if pending.inputFiles() else materialize(pending)
         ranked, counted = with_totals_before(pending, order, {"_rank": F.lit(1)})
         ranked, run.rows_extracted = materialize(ranked), counted["_rank"]
         run.table_rows = table.version().rows if table.current() else 0
+        overlapping = _batches_with_stored_keys(table, ranked, TABLES[name].key, batch_rows)
+        figures = None
 
         for first in range(0, run.rows_extracted, batch_rows):
             with warehouse.log.run(BATCHES, name, run_id) as batch:
                 rows = ranked.where(F.col("_rank").between(first, first + batch_rows - 1))
-                batch.mark = run.mark
-                mark = store_rows(warehouse, rows.drop("_rank"), batch)
+                batch.mark, earlier = run.mark, table.current()
+                all_new = first // batch_rows not in overlapping
+                mark = store_rows(warehouse, rows.drop("_rank"), batch, all_new=all_new)
+                if additive and figures:
+                    figures = _carried_forward(figures, table, earlier, totals)
+                else:
+                    figures = _aggregated(table.read(), totals)
                 batch.details = {
                     "batch_no": (done + first) // batch_rows + 1,
                     "rows_inserted": batch.table_rows - run.table_rows,
-                    **{key: table.read().agg(value).first()[0] for key, value in totals.items()},
+                    **figures,
                 }
                 run.rows_written += batch.rows_written
                 run.table_rows = batch.table_rows
                 save_mark(warehouse, name, mark)
                 run.mark = batch.mark = mark
+
+
+def _batches_with_stored_keys(
+    table: Table, ranked: DataFrame, key: Sequence[str], batch_rows: int
+) -> set[int]:
+    """The batches, counted from 0, that bring a key which the table holds already.
+
+    Batches cannot clash with each other: a source has one row per key of a changing table, and in
+    the other tables a stored id lies below the mark of the next batch.
+    """
+    if not (table.current() and table.version().rows):
+        return set()
+    stored = table.read().where(key_ranges(ranked.select(*key))).select(*key)
+    clashes = ranked.join(stored, list(key), "left_semi")
+    batches = clashes.selectExpr(f"_rank DIV {batch_rows} AS batch").distinct()
+    return {row.batch for row in batches.collect()}
+
+
+def _aggregated(rows: DataFrame, totals: Mapping[str, Column]) -> dict[str, float | None]:
+    return dict(zip(totals, rows.agg(*totals.values()).first())) if totals else {}
+
+
+def _carried_forward(
+    figures: Mapping[str, float | None],
+    table: Table,
+    earlier: Snapshot,
+    totals: Mapping[str, Column],
+) -> dict[str, float | None]:
+    """The ``figures`` of an earlier version, less the files dropped since and plus those added."""
+    figures = dict(figures)
+    dropped, added = table.rewritten_since(earlier)
+    for rows, sign in ((dropped, -1), (added, 1)):
+        change = _aggregated(rows, totals) if rows.inputFiles() else {}
+        for name, value in change.items():
+            if value is not None:
+                figures[name] = (figures[name] or 0) + sign * value
+    return figures

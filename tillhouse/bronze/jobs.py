@@ -161,7 +161,7 @@ def backfill_in_batches(
         is_pending = above_mark(name, saved_mark(warehouse, name))
         rows, pending = extracts.read(name).agg(F.count("*"), F.count_if(is_pending)).first()
         size = batch_rows or max(MIN_BATCH_ROWS, ceil(rows / MAX_BATCHES))
-        load = partial(load_in_batches, batch_rows=size, table_units=total("qty"))
+        load = partial(load_in_batches, batch_rows=size, additive=True, table_units=total("qty"))
         faulty = with_unwritable_marks(warehouse, after=ceil(pending / size) // 2)
         with expecting_fault():
             load(faulty, extracts, name, "run_1")

@@ -86,9 +86,12 @@ def load_table(warehouse: Warehouse, source: Source, name: str, run_id: str) ->
 
 
 def store_rows(
-    warehouse: Warehouse, rows: DataFrame, run: Run, shuffle: bool = True
+    warehouse: Warehouse, rows: DataFrame, run: Run, shuffle: bool = True, all_new: bool = False
 ) -> Mark | None:
-    """Store the rows above the run's mark in its table, and return the mark to save next."""
+    """Store the rows above the run's mark in its table, and return the mark to save next.
+
+    If their keys are known to be ``all_new``, the table is not searched for them.
+    """
     name = run.table_name
     table, is_new = warehouse.table(BRONZE, name), above_mark(name, run.mark)
     rows = with_lineage(flags_as_booleans(name, rows.where(is_new)), run.run_id)
@@ -96,7 +99,11 @@ def store_rows(
         rows = rows.withColumn(VERSION, F.lit(None).cast("int"))
     staged = _stage(table, name, rows, shuffle)
     run.rows_extracted = staged.rows
-    run.rows_written = _publish(table, name, staged, is_new)
+    if all_new and staged.files:
+        merge.append(table, staged)
+        run.rows_written = staged.rows
+    else:
+        run.rows_written = _publish(table, name, staged, is_new)
     run.table_rows = table.version().rows
     return _greatest_mark(name, staged) or run.mark
 
